@@ -1,0 +1,177 @@
+"""Splitting groups that are too large for one task.
+
+One customer or region may hold a third of a table. The functions here find such groups in a
+bounded sample and divide their rows into pieces of a task's fair share. The sample only decides
+where rows are processed: every row is kept, and results do not depend on it.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tallymill.functions.columns import SortKey, column, columns
+from tallymill.operators.matching import join_on
+from tallymill.session import shuffle_width
+from tallymill.settings import MIN_PIECE_ROWS
+
+SLICE, SALT, PIECES = "_slice", "_salt", "_pieces"
+
+# Bounds everything that this module broadcasts: one entry per piece, whatever the input's size.
+MAX_PIECES = 50_000
+
+_CUTS = "_cuts"
+# Pieces are hashed to tasks, so several per task even out the collisions.
+_PIECES_PER_TASK = 4
+_SAMPLES_PER_PIECE = 32
+
+
+@dataclass(frozen=True)
+class Slices:
+    """A table whose large groups are cut into consecutive ranges of a sort order.
+
+    ``rows`` is the input with the column ``SLICE``: the number of the row's range within its
+    group, or null if the group is left whole. No group has more than ``count`` slices.
+
+    A window function is evaluated in each slice, and then corrected with a summary of the
+    group's other slices. That table has one row per slice, so it is safe to broadcast.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[SortKey]
+    count: int
+
+    def grouping(self) -> list[Column]:
+        """Return the columns that identify a slice."""
+        return columns([*self.keys, SLICE])
+
+    def within(self) -> WindowSpec:
+        """Return the window over the ordered rows of one slice."""
+        return Window.partitionBy(self.grouping()).orderBy([key.expression() for key in self.order])
+
+    def across(self) -> WindowSpec:
+        """Return the window over one group's slices, for a table with one row per slice."""
+        return Window.partitionBy(columns(self.keys)).orderBy(SLICE)
+
+    def earlier(self) -> WindowSpec:
+        """Return the frame of ``across`` that holds the slices before the current one."""
+        return self.across().rowsBetween(Window.unboundedPreceding, -1)
+
+    def sum_earlier(self, amount: Column) -> Column:
+        """Sum a figure of the summaries over the slices before the current one."""
+        return F.coalesce(F.sum(amount).over(self.earlier()), F.lit(0))
+
+    def cut_rows(self) -> DataFrame:
+        """Return the rows of the groups that were cut, which are the ones to summarize."""
+        return self.rows.where(F.col(PIECES).isNotNull())
+
+    def with_summaries(self, df: DataFrame, summaries: DataFrame) -> DataFrame:
+        """Add its slice's summary to each row; rows of whole groups get nulls."""
+        return join_on(df, F.broadcast(summaries), [*self.keys, SLICE], "left")
+
+
+def slice_groups(
+    df: DataFrame, keys: Sequence[str], order: Sequence[SortKey], pieces: int | None = None
+) -> Slices:
+    """Cut the groups above ``1 / pieces`` of the table into ranges of about that size.
+
+    Without keys the table is one group. Rows that tie on the whole order stay together, so end
+    the order with a unique column or aggregate the ties.
+    """
+    sample, stride = _sample(df.select(columns([*keys, *(key.name for key in order)])), pieces)
+    cuts = _cut_points(sample, stride, keys, order)
+    fetched = cuts.toArrow()
+    most_cuts = pc.max(pc.list_value_length(fetched[_CUTS])).as_py() or 0
+    cuts = df.sparkSession.createDataFrame(fetched, cuts.schema)
+    if keys:
+        rows = join_on(df, F.broadcast(cuts), keys, "left")
+    else:
+        rows = df.withColumn(_CUTS, cuts.scalar())
+    return Slices(_with_slice(rows, order, most_cuts), keys, order, most_cuts + 1)
+
+
+def large_groups(df: DataFrame, keys: Sequence[str], pieces: int | None = None) -> DataFrame:
+    """Return the keys above ``1 / pieces`` of the table, each with its number of ``PIECES``."""
+    sample, stride = _sample(df.select(columns(keys)), pieces)
+    sizes = sample.groupBy(columns(keys)).agg(F.ceil(F.count("*") / stride).alias(PIECES))
+    large = sizes.where(F.col(PIECES) > 1)
+    return df.sparkSession.createDataFrame(large.toArrow(), large.schema)
+
+
+def with_salt(df: DataFrame, large: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``SALT``, which deals the rows of each of the ``large_groups`` over its pieces.
+
+    The salt follows the input partition. Unlike a random number it is the same when a lost task
+    is run again, and unlike a hash of the row it also separates identical rows.
+    """
+    salt = F.coalesce(F.pmod(F.spark_partition_id(), F.col(PIECES)), F.lit(0))
+    return join_on(df, F.broadcast(large), keys, "left").withColumn(SALT, salt).drop(PIECES)
+
+
+def with_every_salt(df: DataFrame, large: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Repeat each row once for every ``SALT`` that ``with_salt`` may give to its key."""
+    salts = F.sequence(F.lit(0), F.coalesce(F.col(PIECES), F.lit(1)) - 1)
+    joined = join_on(df, F.broadcast(large), keys, "left")
+    return joined.withColumn(SALT, F.explode(salts)).drop(PIECES)
+
+
+def _sample(df: DataFrame, pieces: int | None) -> tuple[DataFrame, int]:
+    """Return a sample of bounded size, and how many of its rows stand for one piece."""
+    spark = df.sparkSession
+    pieces = min(pieces or _PIECES_PER_TASK * shuffle_width(spark), MAX_PIECES)
+    row_count = df.count()
+    min_rows = MIN_PIECE_ROWS.get(spark)
+    if row_count < 2 * min_rows:
+        return df.where(F.lit(False)), 1
+    piece_rows = max(min_rows, math.ceil(row_count / pieces))
+    stride = min(_SAMPLES_PER_PIECE, piece_rows)
+    return df.sample(stride / piece_rows, seed=0), stride
+
+
+def _cut_points(
+    sample: DataFrame, stride: int, keys: Sequence[str], order: Sequence[SortKey]
+) -> DataFrame:
+    """Return each large group with the ordered array of the points where its slices start."""
+    in_order = Window.partitionBy(columns(keys)).orderBy([key.expression() for key in order])
+    values = [column(key.name).alias(f"key_{place}") for place, key in enumerate(order)]
+    point = F.struct(F.row_number().over(in_order).alias("place"), *values)
+    points = F.col("_points")
+    starts = F.sequence(F.lit(stride), F.size(points) - 1, F.lit(stride))
+    return (
+        sample.select(*columns(keys), point.alias("_point"))
+        .groupBy(columns(keys))
+        .agg(F.sort_array(F.collect_list("_point")).alias("_points"))
+        .where(F.size(points) > stride)
+        .select(*columns(keys), F.transform(starts, lambda start: points[start]).alias(_CUTS))
+    )
+
+
+def _with_slice(rows: DataFrame, order: Sequence[SortKey], most_cuts: int) -> DataFrame:
+    """Count the cut points at or before each row, by binary search.
+
+    The search is unrolled into projections so that it stays in generated code, where the array
+    is read in place rather than copied into every row. Filters belong on ``PIECES``: one on
+    ``SLICE`` would be pushed through these projections and grow with each of them.
+    """
+    cuts, found = F.col(_CUTS), F.col(SLICE)
+    rows = rows.withColumns({PIECES: F.array_size(cuts) + 1, SLICE: F.when(cuts.isNotNull(), 0)})
+    for power in reversed(range(most_cuts.bit_length())):
+        candidate = found + (1 << power)
+        reached = (candidate < F.col(PIECES)) & _at_or_after(F.get(cuts, candidate - 1), order)
+        rows = rows.withColumn(SLICE, F.when(reached, candidate).otherwise(found))
+    return rows.drop(_CUTS)
+
+
+def _at_or_after(point: Column, order: Sequence[SortKey]) -> Column:
+    """Tell whether the row comes at or after a cut point."""
+    verdict = F.lit(True)
+    for place, key in reversed(list(enumerate(order))):
+        own, cut = column(key.name), point[f"key_{place}"]
+        lower, higher = (own, cut) if key.descending else (cut, own)
+        is_after = F.coalesce(lower < higher, lower.isNull())
+        verdict = F.when(own.eqNullSafe(cut), verdict).otherwise(is_after)
+    return verdict
