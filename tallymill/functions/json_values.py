@@ -4,6 +4,8 @@
 and gives up on a whole array over one odd element. These functions close those gaps.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -18,37 +20,37 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-ARRAY, OBJECT = "[", "{"
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def is_json(text: Column, kind: str) -> Column:
-    """Tell whether the whole text is one valid JSON value of the kind ``ARRAY`` or ``OBJECT``."""
-    # The parser skips over the text without building it, and reaches the member after it only
-    # if the text is complete and nothing trails it.
-    wrapped = F.concat(F.lit('{"text":'), text, F.lit(',"end":true}'))
-    parsed = F.from_json(wrapped, "end boolean, _corrupt_record string", _STRICT)
-    whole = F.struct(F.lit(True), F.lit(None).cast("string"))
-    return F.coalesce(text.rlike(rf"\A\s*\{kind}") & (parsed == whole), F.lit(False))
-
+def json_records(text: Column, schema: StructType) -> Column:
+    """Read an array into one struct per element, for ``record_values`` to type.
 
-def json_members(text: Column, names: list[str]) -> Column:
-    """Read members of an object as a struct of texts; arrays and objects stay JSON text."""
-    return F.from_json(text, StructType([StructField(n, StringType()) for n in names]), _STRICT)
+    An element that is no object has all members null. Any text but one valid array gives null.
+    """
+    record = _loose_record(schema)
+    elements = _whole_value(text, ArrayType(StringType()))
+    one_by_one = F.transform(elements, lambda element: F.from_json(element, record, _STRICT))
+    return F.coalesce(_whole_value(text, ArrayType(record)), one_by_one)
 
 
-def json_records(text: Column, schema: StructType) -> Column:
-    """Read an array into one struct per element, for ``record_values`` to type.
+def json_envelope(text: Column, data: str, schema: StructType, others: Sequence[str]) -> Column:
+    """Read an object into a struct of its ``data`` as ``json_records`` and its ``others`` as text.
 
-    An element that is no object has all members null. Anything but an array gives null.
+    Any text but one valid object gives null.
     """
-    loose = StructType([StructField(field.name, _loose_type(field.dataType)) for field in schema])
-    one_by_one = F.transform(
-        F.from_json(text, "array<string>", _STRICT), lambda item: F.from_json(item, loose, _STRICT)
-    )
-    records = F.coalesce(F.from_json(text, ArrayType(loose), _STRICT), one_by_one)
-    return F.when(text.rlike(r"\A\s*\["), records)
+
+    def envelope(data_type: DataType) -> Column:
+        members = [StructField(name, StringType()) for name in others]
+        return _whole_value(text, StructType([StructField(data, data_type), *members]))
+
+    def with_records(found: Column) -> Column:
+        members = [found[name].alias(name) for name in others]
+        parsed = F.struct(json_records(found[data], schema).alias(data), *members)
+        return F.when(found.isNotNull(), parsed)
+
+    regular = envelope(ArrayType(_loose_record(schema)))
+    return F.coalesce(regular, _evaluated_once(envelope(StringType()), with_records))
 
 
 def record_values(record: Column, schema: StructType) -> list[Column]:
@@ -56,8 +58,31 @@ def record_values(record: Column, schema: StructType) -> list[Column]:
     return [_typed(record[field.name], field.dataType).alias(field.name) for field in schema]
 
 
-def _loose_type(data_type: DataType) -> DataType:
-    return data_type if isinstance(data_type, StringType) else VariantType()
+def _whole_value(text: Column, data_type: DataType) -> Column:
+    """Read a text that is exactly one JSON value of the type; any other gives null."""
+    # The parser reaches the seal after the text only if the text is complete. Being the text's
+    # hash, the seal cannot be a part of it.
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal, F.lit("}"))
+    wrapper = StructType().add("values", ArrayType(data_type)).add("seal", "long")
+
+    def only_value(parsed: Column) -> Column:
+        intact = (parsed["seal"] == seal) & parsed["_fault"].isNull()
+        return F.when(intact & (F.array_size(parsed["values"]) == 1), F.get(parsed["values"], 0))
+
+    options = {**_STRICT, "columnNameOfCorruptRecord": "_fault"}
+    return _evaluated_once(F.from_json(wrapped, wrapper.add("_fault", "string"), options), only_value)
+
+
+def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Apply a function that mentions a costly value several times without computing it again."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _loose_record(schema: StructType) -> StructType:
+    """Take all members but texts as variants, which accept a value of any kind."""
+    kinds = [StringType() if isinstance(f.dataType, StringType) else VariantType() for f in schema]
+    return StructType([StructField(name, kind) for name, kind in zip(schema.names, kinds)])
 
 
 def _typed(value: Column, data_type: DataType) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 UTF_8, LATIN_1 = "utf-8", "latin-1"
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 # A quoted or bare field and its comma. Possessive repeats keep long fields off the regex stack.
 _CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from tallymill.analytics.margins import order_margin
 from tallymill.analytics.totals import region_totals
+from tallymill.errors import VerificationError
 from tallymill.operators.quality import reconcile, require_not_null, require_reconciled
 from tallymill.operators.reshape import union_tagged
 from tallymill.sinks.files import write_parquet
 from tallymill.sinks.partitioned import dated_folder, read_partitioned, write_partitioned
 from tallymill.sources.tables import Table
+from tallymill.storage import is_complete
 
 log = logging.getLogger(__name__)
 
@@ -59,8 +61,11 @@ def verify_daily_enrichment(
 ) -> None:
     """Read the dated folder and the table back; raise ``VerificationError`` if either is off."""
     spark, schema = orders.sparkSession, orders.select("order_id", "region").schema
+    folder = dated_folder(base, run_date)
+    if not is_complete(spark, folder):
+        raise VerificationError(f"{folder} is missing or was not written to the end")
     loads = {
-        "folder": read_partitioned(spark, dated_folder(base, run_date), "region", schema),
+        "folder": read_partitioned(spark, folder, "region", schema),
         "table": target.read(spark).where(F.col("run_date") == run_date),
     }
     reports = {name: reconcile(orders, df, "region", "order_id") for name, df in loads.items()}

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StructField
 
 from tallymill.functions.columns import Names, as_names, column, columns, require_columns
 from tallymill.functions.missing import present_value
@@ -45,6 +46,7 @@ _BUILT_IN = {
     )
 }
 AGGREGATE_NAMES = tuple(_BUILT_IN)
+_ARITHMETIC = ("sum", "mean", "std", "var", "prod", "median")
 
 
 def group_aggregate(
@@ -66,10 +68,12 @@ def group_aggregate(
     if not keys or not choices:
         raise ValueError("at least one group column and one aggregate are needed")
     chosen = {f"{aggregate.name}_{value_col}": aggregate for aggregate in map(_resolve, choices)}
+    if len(chosen) < len(choices):
+        raise ValueError(f"two aggregates would have the same name among {list(chosen)}")
 
     rows = df.select(
         *(present_value(df.schema[key]).alias(key) for key in keys),
-        present_value(df.schema[value_col]).alias(_VALUE),
+        _value(df.schema[value_col], choices).alias(_VALUE),
     )
     if drop_null_keys:
         for key in keys:
@@ -88,6 +92,17 @@ def _resolve(choice: AggregateChoice) -> Aggregate | OrderStatistic:
     return _BUILT_IN[choice]
 
 
+def _value(field: StructField, choices: Sequence[AggregateChoice]) -> Column:
+    """Return the values to aggregate. Arithmetic takes booleans as 0 and 1, and refuses text."""
+    value = present_value(field)
+    arithmetic = [choice for choice in choices if choice in _ARITHMETIC]
+    if not arithmetic or isinstance(field.dataType, NumericType):
+        return value
+    if isinstance(field.dataType, BooleanType):
+        return value.cast("int")
+    raise ValueError(f"{arithmetic[0]} needs numbers, but got {field.simpleString()}")
+
+
 def _evaluate(
     rows: DataFrame, keys: list[str], chosen: dict[str, Aggregate | OrderStatistic]
 ) -> DataFrame:

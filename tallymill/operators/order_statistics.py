@@ -50,7 +50,7 @@ def median() -> OrderStatistic:
     return OrderStatistic("median", middle)
 
 
-def trimmed_mean(share: float = 0.1) -> OrderStatistic:
+def trimmed_mean(share: float = 0.1, name: str = "trimmed_mean") -> OrderStatistic:
     """The mean without the ``floor(share * n)`` smallest and equally many largest values."""
     if not 0 <= share < 0.5:
         raise ValueError(f"the share to trim must be at least 0 and below 0.5, not {share}")
@@ -60,7 +60,7 @@ def trimmed_mean(share: float = 0.1) -> OrderStatistic:
         left_out = _floor_divide(run.size * fraction.numerator, fraction.denominator)
         return run.mean_between(left_out + 1, run.size - left_out)
 
-    return OrderStatistic("trimmed_mean", inner_mean)
+    return OrderStatistic(name, inner_mean)
 
 
 def order_statistics(

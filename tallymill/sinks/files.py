@@ -23,6 +23,8 @@ CSV_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # When the parser skips unwanted fields it miscounts their doubled quotes and shifts the rest.
+    "columnPruning": False,
 }
 
 

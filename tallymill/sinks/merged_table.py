@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.columns import Schema, as_schema, column
 from tallymill.sources.literal import literal_table
-from tallymill.storage import join_path, list_names, path_exists
+from tallymill.storage import is_complete, join_path, list_names
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -67,7 +67,7 @@ class MergedTable:
     def _finished(self, spark: SparkSession) -> Iterator[str]:
         """Yield the completely written folders, newest first."""
         for name in filter(_FOLDER_NAME.fullmatch, reversed(list_names(spark, self.folder))):
-            if path_exists(spark, join_path(self.folder, name, "_SUCCESS")):
+            if is_complete(spark, join_path(self.folder, name)):
                 yield name
 
     def _needed(self, spark: SparkSession, before: int | None) -> list[str]:

@@ -22,7 +22,7 @@ _CONTENT_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 _LINKS_TYPE = "application/vnd.openxmlformats-package.relationships+xml"
 
 # Characters that XML cannot hold, and underscores that would read as the escape for one.
-_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
+_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 
 Texts = Sequence[str | None]
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 
 from tallymill.errors import EncodingError
 from tallymill.functions.columns import Schema, as_schema, column, require_columns
-from tallymill.functions.parsing import inferred_type, null_tokens_as_null, parse_as
+from tallymill.functions.parsing import EMPTY_TYPE, inferred_type, null_tokens_as_null, parse_as
 from tallymill.functions.text import split_csv_line, unquote
 from tallymill.sinks.files import CSV_DIALECT
 from tallymill.sources.lines import FILE_ORDER, first_file_line, read_lines
@@ -123,6 +123,8 @@ def _fields_by_position(
 def _infer_schema(texts: DataFrame, names: list[str]) -> StructType:
     found = texts.agg(*(inferred_type(column(name), _INFERABLE_TYPES) for name in names)).first()
     types = {data_type.simpleString(): data_type for data_type in _INFERABLE_TYPES}
+    # A column without any value can then still be filled with a number and summed.
+    types[EMPTY_TYPE] = DoubleType()
     return StructType(
         [StructField(name, types.get(kind, StringType())) for name, kind in zip(names, found)]
     )

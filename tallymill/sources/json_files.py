@@ -4,18 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymill.functions.columns import Schema, as_schema, column, columns
-from tallymill.functions.json_values import (
-    ARRAY,
-    OBJECT,
-    is_json,
-    json_members,
-    json_records,
-    record_values,
-)
+from tallymill.functions.json_values import json_envelope, json_records, record_values
 from tallymill.sources.deliveries import CONTENT, FILE_ID, Ingest, rejects_where, spread_over_cores
 
+# Asking for no members makes the parser check the records without building them.
+_NO_MEMBERS = StructType()
+
 
 def read_json(
     spark: SparkSession, path: str, schema: Schema | None = None, *, lines: bool = True
@@ -34,11 +31,11 @@ def ingest_json_arrays(deliveries: DataFrame, schema: Schema) -> Ingest:
     is no valid array gives no records, not even those before the fault, and is rejected as ``json``.
     """
     schema = as_schema(schema)
-    elements = F.when(is_json(_text(), ARRAY), json_records(_text(), schema))
+    elements = json_records(_text(), schema)
     records = _explode(spread_over_cores(deliveries, FILE_ID), elements).select(
         FILE_ID, *record_values(F.col("_record"), schema)
     )
-    return Ingest(records, _rejects(deliveries, ARRAY))
+    return Ingest(records, _rejects(deliveries, json_records(_text(), _NO_MEMBERS)))
 
 
 def ingest_envelopes(
@@ -51,12 +48,12 @@ def ingest_envelopes(
     array of records is merely empty.
     """
     schema = as_schema(schema)
-    envelope = F.when(is_json(_text(), OBJECT), json_members(_text(), [data, *copied]))
+    envelope = json_envelope(_text(), data, schema, copied)
     members = spread_over_cores(deliveries, FILE_ID).select(FILE_ID, F.inline(F.array(envelope)))
-    records = _explode(members, json_records(column(data), schema)).select(
+    records = _explode(members, column(data)).select(
         FILE_ID, "record_no", *record_values(F.col("_record"), schema), *columns(copied)
     )
-    return Ingest(records, _rejects(deliveries, OBJECT))
+    return Ingest(records, _rejects(deliveries, json_envelope(_text(), data, _NO_MEMBERS, ())))
 
 
 def _text() -> Column:
@@ -68,5 +65,5 @@ def _explode(files: DataFrame, elements: Column) -> DataFrame:
     return exploded.withColumn("record_no", (F.col("_place") + 1).cast("bigint"))
 
 
-def _rejects(deliveries: DataFrame, kind: str) -> DataFrame:
-    return rejects_where(deliveries, F.when(~is_json(_text(), kind), "json"))
+def _rejects(deliveries: DataFrame, parsed: Column) -> DataFrame:
+    return rejects_where(deliveries.where(parsed.isNull()), F.lit("json"))

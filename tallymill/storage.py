@@ -45,10 +45,10 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Tell whether a file or folder exists."""
-    file_system, located = _locate(spark, path)
-    return file_system.exists(located)
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Tell whether a Spark job has finished writing a folder, by the marker that it leaves."""
+    file_system, marker = _locate(spark, join_path(folder, "_SUCCESS"))
+    return file_system.exists(marker)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

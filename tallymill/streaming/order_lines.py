@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType
 from tallymill.functions.missing import empty_as_null
 from tallymill.functions.parsing import parse_as
 from tallymill.functions.text import split_csv_line, unquote
+from tallymill.sinks.files import CSV_DIALECT
 from tallymill.streaming.running import StreamRun
 
 LINE_FIELDS = {
@@ -31,7 +32,8 @@ def watch_order_files(spark: SparkSession, run: StreamRun) -> DataFrame:
     Empty, absent and unparsable fields are null, and extra fields are ignored.
     """
     as_text = ", ".join(f"{name} string" for name in LINE_FIELDS)
-    return _typed(run.reader(spark).csv(str(run.input_dir), as_text, escape='"'))
+    reader = run.reader(spark).options(**CSV_DIALECT)
+    return _typed(reader.csv(str(run.input_dir), as_text, header=False))
 
 
 def watch_feed_log(spark: SparkSession, run: StreamRun) -> DataFrame:
