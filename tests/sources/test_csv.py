@@ -29,7 +29,9 @@ def test_types_are_inferred_from_all_files_after_null_tokens(spark, folder):
     header = "whole,real,flag,day,mixed,unit.price\n"
     path = folder(a=f"\ufeff{header}1,2,True,2024-01-01,3,\n", b=f"{header}NA,.5,false,,x,N/A\n")
     df = read_csv(spark, path)
-    assert [kind for _, kind in df.dtypes] == ["bigint", "double", "boolean", *["string"] * 3]
+    # The last column has no value at all and is numeric, so that it can be filled and summed.
+    kinds = ["bigint", "double", "boolean", "string", "string", "double"]
+    assert [kind for _, kind in df.dtypes] == kinds
     assert df.columns == header.strip().split(",")
     assert_same_rows(df, [(1, 2.0, True, "2024-01-01", "3", None), (None, 0.5, False, None, "x", None)])
 
