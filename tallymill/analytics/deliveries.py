@@ -20,7 +20,7 @@ def city_sales_by_source(sources: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("source_table", "city")
         .agg(
             F.count("*").alias("record_count"),
-            F.coalesce(F.sum("sales"), F.lit(0)).alias("sum_sales"),
+            F.zeroifnull(F.sum("sales")).alias("sum_sales"),
         )
     )
 

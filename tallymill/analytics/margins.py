@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.money import rounded_percent, rounded_quotient
-from tallymill.operators.joins import table_figure
 
 
 def order_margin() -> Column:
@@ -31,27 +30,35 @@ def best_order_in_best_category(orders: DataFrame) -> DataFrame:
     Of tied categories the first by name is taken, while tied orders are all kept. If the orders
     without a category do best, there is no category to report on and the result is empty.
     """
-    ranked = category_margins(orders).orderBy(F.desc("profit_margin"), "category")
-    best_category = ranked.limit(1).select("category").scalar()
-    candidates = orders.where(F.col("category") == best_category).withColumn(
-        "profit_margin", order_margin()
+    priced, margin = orders.withColumn("profit_margin", order_margin()), F.col("profit_margin")
+    overall = rounded_percent(F.sum("profit"), F.sum("sales"))
+    winner = (
+        priced.groupBy("category")
+        .agg(overall.alias("overall"), F.max(margin).alias("best"))
+        .orderBy(F.desc("overall"), "category")
+        .first()
     )
-    best_margin = table_figure(candidates, F.max("profit_margin"))
-    return candidates.where(F.col("profit_margin").eqNullSafe(best_margin)).withColumn(
-        "profit_margin_rank", F.lit(1).cast("bigint")
+    category, _, best = winner or (None, None, None)
+    return (
+        priced.where(F.col("category") == F.lit(category))
+        .where(margin.eqNullSafe(F.lit(best)))
+        .withColumn("profit_margin_rank", F.lit(1).cast("bigint"))
     )
 
 
-def regional_summary(orders: DataFrame) -> DataFrame:
-    """Give each region's order count, sales, profit and mean margin, largest sales first."""
+def regional_summary(orders: DataFrame, *further: Column) -> DataFrame:
+    """Give each region's order count, sales, profit and mean margin.
+
+    ``further`` aggregates of the orders are computed in the same scan.
+    """
     return (
-        orders.withColumn("margin_pct", order_margin())
+        orders.withColumn("_margin", order_margin())
         .groupBy("region")
         .agg(
             F.count("*").alias("order_count"),
             F.round(F.sum("sales"), 2).alias("total_sales"),
             F.round(F.sum("profit"), 2).alias("total_profit"),
-            rounded_quotient(F.sum("margin_pct"), F.count("margin_pct")).alias("avg_margin"),
+            rounded_quotient(F.sum("_margin"), F.count("_margin")).alias("avg_margin"),
+            *further,
         )
-        .orderBy(F.desc("total_sales"), "region")
     )

@@ -4,19 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ascending, descending
-from tallymill.operators.ranking import group_leaders, rank_rows, top_rows
+from tallymill.operators.ranking import group_leaders, highest_values, rank_rows, top_rows
 
 
 def top_customer_by_region(orders: DataFrame) -> DataFrame:
     """Find the customers with the highest total sales of each region, keeping ties."""
     total = "customerwise_region_wise_total_sales"
     totals = orders.groupBy("customer", "region").agg(F.sum("sales").alias(total))
-    return group_leaders(totals, "region", total, stored=False)
+    return group_leaders(totals, highest_values(totals, "region", total), stored=False)
 
 
-def top_order_by_region(orders: DataFrame) -> DataFrame:
-    """Find the largest single orders of each region, keeping ties."""
-    leaders = group_leaders(orders.select("region", "customer", "sales"), "region", "sales")
+def top_order_by_region(orders: DataFrame, highest: DataFrame | None = None) -> DataFrame:
+    """Find the largest single orders of each region, keeping ties.
+
+    A caller who knows each ``region``'s ``highest`` value of ``sales`` saves a scan by passing it.
+    """
+    if highest is None:
+        highest = highest_values(orders, "region", "sales")
+    leaders = group_leaders(orders.select("region", "customer", "sales"), highest)
     return leaders.withColumn("region_rank", F.lit(1).cast("bigint"))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.money import mean_of, percent, rounded_percent
 from tallymill.operators.joins import lookup_join, table_figure, with_group_figures
+from tallymill.staging import fetch_or_stage
 
 
 def region_totals(orders: DataFrame) -> DataFrame:
@@ -14,6 +15,26 @@ def region_totals(orders: DataFrame) -> DataFrame:
     )
 
 
+def region_totals_any_spelling(orders: DataFrame) -> DataFrame:
+    """Count and total each region's orders regardless of case, accents and trailing spaces.
+
+    Many databases group text this way. A region is shown in its most frequent spelling, with the
+    number of its ``spellings``. Only the totals of each spelling pay for the slower comparison.
+    """
+    most_frequent = F.min(F.struct(-F.col("order_count"), "region"))["region"]
+    return (
+        region_totals(orders)
+        .groupBy(F.collate("region", "UNICODE_CI_AI_RTRIM").alias("_name"))
+        .agg(
+            most_frequent.alias("region"),
+            F.count("*").alias("spellings"),
+            F.sum("order_count").alias("order_count"),
+            F.sum("total_sales").alias("total_sales"),
+        )
+        .drop("_name")
+    )
+
+
 def customer_region_totals(orders: DataFrame) -> DataFrame:
     """Count and total the orders of every customer in every region."""
     return orders.groupBy("customer", "region").agg(
@@ -36,11 +57,13 @@ def region_sales_share(orders: DataFrame) -> DataFrame:
 
 def order_share_of_total(orders: DataFrame) -> DataFrame:
     """Put the region's mean, the company's total and the order's share beside every order."""
-    region_avg = mean_of(F.sum("sales"), F.count("sales"))
+    region_avg = mean_of(F.sum("sales"), F.count("sales")).alias("region_avg")
+    by_region = orders.groupBy("region").agg(region_avg, F.sum("sales").alias("total"))
+    regions = fetch_or_stage(by_region, "region-totals")
     return (
-        with_group_figures(orders, "region", region_avg=region_avg)
+        lookup_join(orders, regions.drop("total"), "region", "inner", match_nulls=True)
         .select("order_id", "region", "sales", "region_avg")
-        .withColumn("total_company_sales", table_figure(orders, F.sum("sales").cast("double")))
+        .withColumn("total_company_sales", table_figure(regions, F.sum("total").cast("double")))
         .withColumn("sales_pct", percent(F.col("sales"), F.col("total_company_sales")))
     )
 

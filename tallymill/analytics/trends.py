@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import column
 from tallymill.functions.money import DOWN, FLAT, UP, percent, trend
+from tallymill.operators.matching import join_on
 from tallymill.operators.sequences import sequence_rows, sequence_slices, summarize_runs
 
 # Customers order several times a day, so the id settles the order within a date.
@@ -47,20 +48,20 @@ def customer_trend_summary(orders: DataFrame) -> DataFrame:
 def monthly_region_trend(orders: DataFrame) -> DataFrame:
     """Follow each region's monthly sales, its share of the month and its direction.
 
-    The windows run over the monthly totals, of which a busy region has no more than a quiet one.
+    The calendar bounds both the company's monthly totals and the window over a region's months.
     """
     total = F.col("total_sales")
-    return (
+    regions = (
         orders.where(F.col("order_date").isNotNull())
         .groupBy("region", F.trunc("order_date", "month").alias("month_start"))
         .agg(F.sum("sales").alias("total_sales"))
-        .select(
-            "*",
-            percent(total, F.sum(total).over(Window.partitionBy("month_start"))).alias(
-                "month_share_pct"
-            ),
-            F.lag(total).over(Window.partitionBy("region").orderBy("month_start")).alias("prev_sales"),
-        )
+    )
+    company = regions.groupBy("month_start").agg(F.sum(total).alias("month_sales"))
+    in_time = Window.partitionBy("region").orderBy("month_start")
+    return (
+        join_on(regions, F.broadcast(company), ["month_start"])
+        .select(*regions.columns, percent(total, F.col("month_sales")).alias("month_share_pct"))
+        .withColumn("prev_sales", F.lag(total).over(in_time))
         .withColumn("trend", trend(total, F.col("prev_sales")))
     )
 
@@ -72,7 +73,7 @@ def period_growth(crosstab: DataFrame, label: str, earlier: str, later: str) ->
     """
     totals = [
         sum(
-            F.coalesce(F.sum(column(period)[cell]), F.lit(0))
+            F.zeroifnull(F.sum(column(period)[cell]))
             for cell in crosstab.schema[period].dataType.names
         ).alias(f"{period}_sales")
         for period in (earlier, later)

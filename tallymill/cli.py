@@ -68,7 +68,8 @@ def _regional_report(spark: SparkSession, args: Namespace) -> None:
 
 def _daily_summary(spark: SparkSession, args: Namespace) -> None:
     """Write each region's order count and sales to OUTPUT/RUN_DATE."""
-    daily.run_daily_summary(_table(spark, args.source).read(spark), args.output, args.run_date).show()
+    orders = _table(spark, args.source).read(spark)
+    daily.run_daily_summary(orders, args.output, args.run_date).show()
 
 
 def _daily_enrichment(spark: SparkSession, args: Namespace) -> None:
@@ -103,7 +104,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         if not args.targets:
             raise ValueError("region-progress needs --targets")
         job = partial(job, targets=_table(spark, args.targets).read(spark))
-    job(spark, StreamRun(args.input, args.output, args.checkpoint, args.seconds, args.max_files)).show()
+    run = StreamRun(args.input, args.output, args.checkpoint, args.seconds, args.max_files)
+    job(spark, run).show()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

@@ -52,6 +52,11 @@ class SortKey:
         return column(self.name).desc() if self.descending else column(self.name).asc()
 
 
+def sort_order(keys: Iterable[SortKey]) -> list[Column]:
+    """Return several keys as the argument for ``orderBy``."""
+    return [key.expression() for key in keys]
+
+
 def ascending(name: str) -> SortKey:
     """Order by a column from low to high."""
     return SortKey(name)

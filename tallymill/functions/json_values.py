@@ -65,13 +65,14 @@ def _whole_value(text: Column, data_type: DataType) -> Column:
     seal = F.xxhash64(text)
     wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal, F.lit("}"))
     wrapper = StructType().add("values", ArrayType(data_type)).add("seal", "long")
+    wrapper = wrapper.add("_fault", "string")
 
     def only_value(parsed: Column) -> Column:
         intact = (parsed["seal"] == seal) & parsed["_fault"].isNull()
         return F.when(intact & (F.array_size(parsed["values"]) == 1), F.get(parsed["values"], 0))
 
     options = {**_STRICT, "columnNameOfCorruptRecord": "_fault"}
-    return _evaluated_once(F.from_json(wrapped, wrapper.add("_fault", "string"), options), only_value)
+    return _evaluated_once(F.from_json(wrapped, wrapper, options), only_value)
 
 
 def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -4,7 +4,7 @@ Spark's casts trim white space and accept forms such as ``1.5d`` or ``2023-1``.
 accept the plain form of each type only, and give null for everything else.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,9 +12,12 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DoubleType,
     FractionalType,
     IntegralType,
     StringType,
+    StructField,
+    StructType,
 )
 
 from tallymill.functions.missing import finite, is_floating
@@ -82,6 +85,19 @@ def inferred_type(text: Column, candidates: Sequence[DataType]) -> Column:
     return name.otherwise("string")
 
 
+def inferred_schema(type_names: Mapping[str, str]) -> StructType:
+    """Turn the inferred type of each column into a schema.
+
+    A column without any value is numeric, so that it can still be filled with a number and summed.
+    """
+    return StructType(
+        [
+            StructField(name, DoubleType() if kind == EMPTY_TYPE else DataType.fromDDL(kind))
+            for name, kind in type_names.items()
+        ]
+    )
+
+
 def _has_plain_form(text: Column, data_type: DataType) -> Column:
     for family, form in _PLAIN_FORMS:
         if isinstance(data_type, family):

@@ -1,4 +1,4 @@
-"""Decoding text and cutting it into lines, CSV fields and pieces."""
+"""Decoding text and cutting it into lines and pieces."""
 
 import re
 
@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 UTF_8, LATIN_1 = "utf-8", "latin-1"
 
 _BYTE_ORDER_MARK = "\ufeff"
-# A quoted or bare field and its comma. Possessive repeats keep long fields off the regex stack.
-_CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
 def decode_text(content: Column, encoding: Column) -> Column:
@@ -35,7 +33,7 @@ def non_ascii_count(text: Column) -> Column:
 
 def split_lines(text: Column) -> Column:
     """Cut a text at every LF or CRLF."""
-    return F.split(text, r"\r?\n")
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def split_literal(text: Column, separator: str) -> Column:
@@ -43,16 +41,3 @@ def split_literal(text: Column, separator: str) -> Column:
     if not separator:
         raise ValueError("the separator must not be empty")
     return F.split(text, re.escape(separator))
-
-
-def split_csv_line(line: Column) -> Column:
-    """Cut a CSV line of any width into an array of fields that still have their quotes."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
-def unquote(field: Column) -> Column:
-    """Remove a CSV field's enclosing quotes and undouble the inner ones."""
-    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

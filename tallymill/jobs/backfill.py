@@ -85,7 +85,8 @@ def upsert_snapshots(snapshots: DataFrame, folder: str) -> DataFrame:
     """
     spark, seen = snapshots.sparkSession, F.col(SNAPSHOT_DATE)
     skipped = snapshots.where(F.col("order_id").isNull()).count()
-    log.log(logging.WARNING if skipped else logging.INFO, "skipped %d rows with no order_id", skipped)
+    level = logging.WARNING if skipped else logging.INFO
+    log.log(level, "skipped %d rows with no order_id", skipped)
 
     versions = snapshots.where(F.col("order_id").isNotNull()).withColumns(
         {"first_seen": seen, "last_seen": seen}
@@ -117,9 +118,11 @@ def _final_state(spark: SparkSession, runs: list[tuple], target: Table, base: st
     loaded = [run_date for run_date, status, _ in runs if status == LOADED]
     in_folders = (
         _read_runs(spark, base, loaded, "run_date string")
+        .groupBy("_file")
+        .count()
         .groupBy(_folder_name(2).alias("run_date"))
         .agg(
-            F.count("*").alias("folder_rows"),
+            F.sum("count").alias("folder_rows"),
             F.count_distinct(_folder_name(1)).alias("region_folders"),
         )
     )

@@ -36,7 +36,8 @@ def run_daily_summary(orders: DataFrame, base: str, run_date: str = DEFAULT_RUN_
 
 def enrich_orders(orders: DataFrame, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Add ``margin_pct`` and the text column ``run_date`` to every order."""
-    return orders.withColumns({"margin_pct": order_margin(), "run_date": F.lit(run_date)})
+    margin = order_margin().cast("double")
+    return orders.withColumns({"margin_pct": margin, "run_date": F.lit(run_date)})
 
 
 def run_daily_enrichment(

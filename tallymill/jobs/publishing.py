@@ -5,18 +5,21 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymill.errors import NullKeyError
 from tallymill.operators.quality import require_not_null
 from tallymill.session import run_together
 from tallymill.sinks.files import write_csv, write_json, write_parquet, write_to_all
-from tallymill.sinks.workbooks import write_workbooks
+from tallymill.sinks.workbooks import write_workbook_parts
 from tallymill.sources.literal import literal_table
 from tallymill.storage import join_path
 
 log = logging.getLogger(__name__)
 
+_OUTCOME_SCHEMA = (
+    "table_name string, row_count bigint, null_keys bigint, passed boolean, rows_written bigint"
+)
+
 
 def publish_if_keyed(
     spark: SparkSession, tables: Mapping[str, DataFrame], key: str, output_dir: str
@@ -35,11 +38,8 @@ def publish_if_keyed(
         written = write_parquet(tables[name], join_path(output_dir, name))
         return name, row_count, 0, True, written.count()
 
-    return literal_table(
-        spark,
-        run_together(spark, [partial(publish, name) for name in tables]),
-        "table_name string, row_count bigint, null_keys bigint, passed boolean, rows_written bigint",
-    )
+    outcomes = run_together(spark, [partial(publish, name) for name in tables])
+    return literal_table(spark, outcomes, _OUTCOME_SCHEMA)
 
 
 def convert_formats(df: DataFrame, output_dir: str, sheet: str = "Sales") -> dict[str, DataFrame]:
@@ -50,14 +50,9 @@ def convert_formats(df: DataFrame, output_dir: str, sheet: str = "Sales") -> dic
     writers = {
         "csv": write_csv,
         "json": write_json,
-        "xlsx": partial(_write_workbook_parts, sheet=sheet),
+        "xlsx": partial(write_workbook_parts, sheet=sheet),
         "parquet": write_parquet,
     }
-    targets = [partial(write, folder=join_path(output_dir, name)) for name, write in writers.items()]
+    folders = {name: join_path(output_dir, name) for name in writers}
+    targets = [partial(write, folder=folders[name]) for name, write in writers.items()]
     return dict(zip(writers, write_to_all(df, targets)))
-
-
-def _write_workbook_parts(df: DataFrame, folder: str, sheet: str) -> DataFrame:
-    """Write one workbook per partition, as the other formats write one file per partition."""
-    written = write_workbooks({sheet: df.withColumn("_part", F.spark_partition_id())}, folder, "_part")
-    return written.open().values(df.schema, sheet)

@@ -4,15 +4,17 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.analytics.margins import regional_summary
 from tallymill.analytics.rankings import top_order_by_region
 from tallymill.errors import NullKeyError
 from tallymill.functions.columns import require_columns
-from tallymill.operators.quality import count_missing
+from tallymill.operators.quality import missing_counts
 from tallymill.session import run_together
 from tallymill.sinks.files import write_parquet
 from tallymill.sources.tables import Table
+from tallymill.staging import fetch_or_stage
 from tallymill.storage import join_path
 
 log = logging.getLogger(__name__)
@@ -35,23 +37,38 @@ def run_regional_report(
 ) -> RegionalReport:
     """Replace the summary folder, the summary table and the folder of top orders.
 
-    If any order lacks its id, ``NullKeyError`` is raised and nothing is published.
+    If any order lacks its id, ``NullKeyError`` is raised and nothing is published. One scan of the
+    orders serves the profile, the check and the summary, and a second fetches the top orders.
     """
     orders = source.extract(spark)
     require_columns(orders.columns, ["order_id", "customer", "region", "sales", "profit"])
-    row_count, null_counts = count_missing(orders)
+    missing, highest = F.struct(missing_counts(orders)), F.max("sales")
+    figures = regional_summary(orders, missing.alias("_missing"), highest.alias("_highest"))
+    regions = fetch_or_stage(figures, "region-figures")
+
+    row_count, null_counts = _profile(regions, orders.columns)
     log.info("extracted %d rows of %s", row_count, orders.schema.simpleString())
     log.info("nulls per column: %s", null_counts)
     if null_counts["order_id"]:
         raise NullKeyError("order_id", null_counts["order_id"], row_count)
 
     def publish_summary() -> DataFrame:
-        summary = write_parquet(regional_summary(orders), join_path(output_dir, SUMMARY_FOLDER))
+        ranked = regions.drop("_missing", "_highest").orderBy(F.desc("total_sales"), "region")
+        summary = write_parquet(ranked, join_path(output_dir, SUMMARY_FOLDER))
         summary_table.replace(summary)
         return summary
 
     def publish_top_orders() -> DataFrame:
-        return write_parquet(top_order_by_region(orders), join_path(output_dir, TOP_ORDERS_FOLDER))
+        top_sales = regions.select("region", F.col("_highest").alias("sales"))
+        leaders = top_order_by_region(orders, top_sales)
+        return write_parquet(leaders, join_path(output_dir, TOP_ORDERS_FOLDER))
 
     outputs = run_together(spark, [publish_summary, publish_top_orders])
     return RegionalReport(row_count, null_counts, *outputs)
+
+
+def _profile(regions: DataFrame, names: list[str]) -> tuple[int, dict[str, int]]:
+    """Add up the regions' numbers of orders and of missing cells by column."""
+    figures = [F.col("order_count"), *(F.col("_missing")[name] for name in names)]
+    row_count, *missing = regions.agg(*(F.zeroifnull(F.sum(each)) for each in figures)).first()
+    return row_count, dict(zip(names, missing))

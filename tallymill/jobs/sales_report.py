@@ -5,19 +5,18 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.errors import StageError
 from tallymill.functions.columns import Names, Schema, as_names, columns
 from tallymill.operators.aggregate import AggregateChoice, group_aggregate
 from tallymill.operators.cleaning import FillValue, clean_table
-from tallymill.operators.quality import missing_counts
-from tallymill.operators.reshape import union_tagged
+from tallymill.operators.quality import missing_cells
 from tallymill.sinks.files import write_csv, write_parquet
 from tallymill.sources.csv_files import read_csv
 from tallymill.sources.literal import literal_table
-from tallymill.storage import join_path, stage
+from tallymill.storage import join_path
 
 log = logging.getLogger(__name__)
 
@@ -87,18 +86,15 @@ def run_sales_report(spark: SparkSession, config: Config) -> DataFrame:
 def run_with_metrics(spark: SparkSession, config: Config) -> DataFrame:
     """Save the report, and save and return the rows, columns and missing cells after each stage.
 
-    The figures are aggregated from the records, which are parsed only once. Counters attached to
-    the running job would be cheaper, but count twice when a stage is run again.
+    The figures take one further scan of the files. Counters attached to the running job would be
+    cheaper, but count twice when lost tasks are run again.
     """
     config = _as_config(config)
     records = _read(spark, config)
-    with _stage("read"):
-        records = stage(records, "report-records")
-    cleaned = _clean(records, config)
-    report = _save(_transform(cleaned, config), config)
-    outputs = {"read": records, "clean": cleaned, "transform": report}
-    metrics = union_tagged({name: _shape(df) for name, df in outputs.items()}, "stage")
+    report = _save(_transform(_clean(records, config), config), config)
+    measured = _shapes(report, transform=(len(report.columns), missing_cells(report)))
     with _stage("save"):
+        metrics = _measure_records(records, config).union(measured)
         return write_parquet(metrics, join_path(config.output_dir, METRICS))
 
 
@@ -166,9 +162,26 @@ def _save(report: DataFrame, config: ReportConfig) -> DataFrame:
     return ordered
 
 
-def _shape(df: DataFrame) -> DataFrame:
-    return df.agg(
-        F.count("*").alias("row_count"),
-        F.lit(len(df.columns)).cast("bigint").alias("column_count"),
-        sum(missing_counts(df)).alias("null_cells"),
+def _measure_records(records: DataFrame, config: ReportConfig) -> DataFrame:
+    """Measure the records before and after cleaning, by carrying their gaps through it."""
+    cleaned = _clean(records.withColumn("_gaps", missing_cells(records)), config)
+    output = cleaned.drop("_gaps")
+    return _shapes(
+        cleaned,
+        read=(len(records.columns), F.col("_gaps")),
+        clean=(len(output.columns), missing_cells(output)),
     )
+
+
+def _shapes(rows: DataFrame, **stages: tuple[int, Column]) -> DataFrame:
+    """Describe stages with the same rows, given their widths and each row's missing cells."""
+    shapes = [
+        F.struct(
+            F.lit(name).alias("stage"),
+            F.count("*").alias("row_count"),
+            F.lit(width).cast("bigint").alias("column_count"),
+            F.zeroifnull(F.sum(missing.cast("bigint"))).alias("null_cells"),
+        )
+        for name, (width, missing) in stages.items()
+    ]
+    return rows.agg(F.array(shapes).alias("shapes")).select(F.inline("shapes"))

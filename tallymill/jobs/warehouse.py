@@ -1,8 +1,4 @@
-"""The warehouse models on top of the enriched orders, and their data tests.
-
-``fct_daily_sales`` and ``dim_customer`` each take one pass over the orders. The other models are
-rolled up from the daily facts.
-"""
+"""The job that builds the warehouse models on the enriched orders and runs their data tests."""
 
 import logging
 from collections.abc import Callable, Mapping
@@ -11,9 +7,18 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.analytics.warehouse_models import (
+    GRAINS,
+    dim_customer,
+    dim_region,
+    fct_daily_sales,
+    mart_category_month,
+    order_measures,
+    rolled_up_measures,
+)
 from tallymill.errors import VerificationError
-from tallymill.functions.money import rounded_percent
 from tallymill.operators.data_tests import check_known, check_rows, check_totals, check_unique
+from tallymill.operators.reshape import union_tagged
 from tallymill.session import run_together
 from tallymill.sinks.files import write_parquet
 from tallymill.storage import join_path
@@ -23,21 +28,6 @@ log = logging.getLogger(__name__)
 ERROR, WARNING = "error", "warning"
 TEST_RESULTS = "test_results"
 
-_MEASURES = ("order_count", "refund_count", "total_sales", "total_profit")
-# The columns that identify a row of each model.
-_GRAINS = {
-    "fct_daily_sales": ["order_date", "region", "category"],
-    "dim_customer": ["customer"],
-    "dim_region": ["region"],
-    "mart_category_month": ["month_start", "category"],
-}
-
-
-def build_models(enriched: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Replace ``<output_dir>/<model>`` for every model and return the models as read back."""
-    models = _build_from(enriched, output_dir, fct_daily_sales, dim_customer)
-    return models | _build_from(models["fct_daily_sales"], output_dir, dim_region, mart_category_month)
-
 
 def run_warehouse(enriched: DataFrame, output_dir: str) -> DataFrame:
     """Build the models, test them, and store and return one row per test.
@@ -46,7 +36,36 @@ def run_warehouse(enriched: DataFrame, output_dir: str) -> DataFrame:
     flaws of the source data that reports have to live with.
     """
     results = check_models(enriched, build_models(enriched, output_dir))
-    return write_parquet(results, join_path(output_dir, TEST_RESULTS))
+    return write_parquet(results.hint("rebalance"), join_path(output_dir, TEST_RESULTS))
+
+
+def build_models(enriched: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+    """Replace ``<output_dir>/<model>`` for every model and return the models as read back."""
+    models = _build_from(enriched, output_dir, fct_daily_sales, dim_customer)
+    daily = models["fct_daily_sales"]
+    return models | _build_from(daily, output_dir, dim_region, mart_category_month)
+
+
+def check_models(enriched: DataFrame, models: Mapping[str, DataFrame]) -> DataFrame:
+    """Return ``model``, ``test_name``, ``severity``, ``checked``, ``failures`` and ``passed``."""
+    tests = {name: _model_tests(model, GRAINS[name], enriched) for name, model in models.items()}
+    tests["fct_daily_sales"].append(
+        check_known(models["fct_daily_sales"], "region", models["dim_region"])
+    )
+    expectations = _order_expectations()
+    tests["orders_enriched"] = [
+        check_rows(enriched, _order_requirements() | expectations),
+        check_unique(enriched, "order_id"),
+        check_known(enriched, "customer", models["dim_customer"]),
+    ]
+
+    results = {model: reduce(DataFrame.union, found) for model, found in tests.items()}
+    severity = F.when(F.col("test_name").isin(*expectations), WARNING).otherwise(ERROR)
+    return (
+        union_tagged(results, "model")
+        .select("model", "test_name", severity.alias("severity"), "checked", "failures")
+        .withColumn("passed", F.col("failures") == 0)
+    )
 
 
 def require_tests_passed(results: DataFrame) -> None:
@@ -60,63 +79,6 @@ def require_tests_passed(results: DataFrame) -> None:
         raise VerificationError(f"data tests failed: {', '.join(sorted(errors))}")
 
 
-def fct_daily_sales(enriched: DataFrame) -> DataFrame:
-    """Additive measures by date, region and category."""
-    return enriched.groupBy(_GRAINS["fct_daily_sales"]).agg(*_order_measures())
-
-
-def dim_customer(enriched: DataFrame) -> DataFrame:
-    """Each customer's lifetime figures."""
-    return _with_margin(enriched.groupBy("customer").agg(*_active_span(), *_order_measures()))
-
-
-def dim_region(daily: DataFrame) -> DataFrame:
-    """Each region's lifetime figures."""
-    return _with_margin(daily.groupBy("region").agg(*_active_span(), *_rolled_up_measures()))
-
-
-def mart_category_month(daily: DataFrame) -> DataFrame:
-    """Each category's figures by month; undated orders have a null month."""
-    month = F.trunc("order_date", "month").alias("month_start")
-    return _with_margin(daily.groupBy(month, "category").agg(*_rolled_up_measures()))
-
-
-def check_models(enriched: DataFrame, models: Mapping[str, DataFrame]) -> DataFrame:
-    """Return ``model``, ``test_name``, ``severity``, ``checked``, ``failures`` and ``passed``."""
-    sales, profit = F.col("sales"), F.col("profit")
-    has_margin = F.coalesce((sales != 0) & profit.isNotNull(), F.lit(False))
-    required = {
-        "order_id_present": F.col("order_id").isNotNull(),
-        "run_date_present": F.col("run_date").isNotNull(),
-        "margin_where_defined": F.col("margin_pct").isNotNull() == has_margin,
-    }
-    expected = {
-        **{f"{name}_present": F.col(name).isNotNull() for name in ("customer", "region", "sales")},
-        "order_date_present": F.col("order_date").isNotNull(),
-        "ordered_by_run_date": F.col("order_date") <= F.col("run_date").try_cast("date"),
-        "margin_within_100_pct": F.abs("margin_pct") <= 100,
-    }
-    tests = [
-        ("orders_enriched", ERROR, check_rows(enriched, required)),
-        ("orders_enriched", WARNING, check_rows(enriched, expected)),
-        ("orders_enriched", ERROR, check_unique(enriched, "order_id")),
-        ("orders_enriched", ERROR, check_known(enriched, "customer", models["dim_customer"])),
-        ("fct_daily_sales", ERROR, check_known(models["fct_daily_sales"], "region", models["dim_region"])),
-    ]
-    order_totals, model_totals = F.struct(_order_measures()), F.struct(_rolled_up_measures())
-    for name, model in models.items():
-        totals = check_totals("totals_match_orders", model, model_totals, enriched, order_totals)
-        tests += [(name, ERROR, check_unique(model, _GRAINS[name])), (name, ERROR, totals)]
-
-    labelled = [
-        rows.withColumns({"model": F.lit(model), "severity": F.lit(severity)})
-        for model, severity, rows in tests
-    ]
-    passed = (F.col("failures") == 0).alias("passed")
-    results = reduce(DataFrame.union, labelled)
-    return results.select("model", "test_name", "severity", "checked", "failures", passed)
-
-
 def _build_from(
     source: DataFrame, output_dir: str, *models: Callable[[DataFrame], DataFrame]
 ) -> dict[str, DataFrame]:
@@ -127,18 +89,27 @@ def _build_from(
     return dict(zip(writes, run_together(source.sparkSession, writes.values())))
 
 
-def _order_measures() -> list[Column]:
-    figures = [F.count("*"), F.count_if(F.col("sales") < 0), F.sum("sales"), F.sum("profit")]
-    return [F.zeroifnull(figure).alias(name) for figure, name in zip(figures, _MEASURES)]
-
-
-def _rolled_up_measures() -> list[Column]:
-    return [F.zeroifnull(F.sum(name)).alias(name) for name in _MEASURES]
+def _model_tests(model: DataFrame, grain: list[str], enriched: DataFrame) -> list[DataFrame]:
+    totals, order_totals = F.struct(rolled_up_measures()), F.struct(order_measures())
+    return [
+        check_unique(model, grain),
+        check_totals("totals_match_orders", model, totals, enriched, order_totals),
+    ]
 
 
-def _active_span() -> list[Column]:
-    return [F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date")]
+def _order_requirements() -> dict[str, Column]:
+    has_margin = ((F.col("sales") != 0) & F.col("profit").isNotNull()).eqNullSafe(True)
+    return {
+        "order_id_present": F.col("order_id").isNotNull(),
+        "run_date_present": F.col("run_date").isNotNull(),
+        "margin_where_defined": F.col("margin_pct").isNotNull() == has_margin,
+    }
 
 
-def _with_margin(model: DataFrame) -> DataFrame:
-    return model.withColumn("margin_pct", rounded_percent(F.col("total_profit"), F.col("total_sales")))
+def _order_expectations() -> dict[str, Column]:
+    filled = ("customer", "region", "sales", "order_date")
+    return {
+        **{f"{name}_present": F.col(name).isNotNull() for name in filled},
+        "ordered_by_run_date": F.col("order_date") <= F.col("run_date").try_cast("date"),
+        "margin_within_100_pct": F.abs("margin_pct") <= 100,
+    }

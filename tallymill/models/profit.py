@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.missing import finite
 from tallymill.operators.cleaning import nan_as_null
 from tallymill.operators.joins import lookup_join
-from tallymill.storage import stage
+from tallymill.staging import fetch_or_stage
 
 # Margins are clipped to this size, so that a mistyped amount cannot tilt the fit.
 _MAX_MARGIN = 2.0
@@ -54,7 +54,7 @@ class ProfitModel:
 
 def fit_profit_model(training: DataFrame) -> ProfitModel:
     """Learn from the rows with ``sales`` and ``profit``, using category, discount and units."""
-    moments = stage(_category_moments(training), "profit-moments")
+    moments = fetch_or_stage(_category_moments(training), "profit-moments")
     size = len(_features())
     pooled = moments.agg(
         F.array([_pooled_mean(at) for at in range(size)]).alias("centres"),
@@ -69,10 +69,11 @@ def fit_profit_model(training: DataFrame) -> ProfitModel:
     overall = round(pooled["level"] or 0.0, _PLACES)
 
     explained = sum(
-        slope * (F.coalesce(F.col("sums")[at], F.lit(0)) - F.col("counts")[at] * centre)
+        slope * (F.zeroifnull(F.col("sums")[at]) - F.col("counts")[at] * centre)
         for at, (centre, slope) in enumerate(zip(centres, slopes))
     )
-    level = (F.col("margin_sum") - explained + _PRIOR_ROWS * overall) / (F.col("rows") + _PRIOR_ROWS)
+    unexplained = F.col("margin_sum") - explained
+    level = (unexplained + _PRIOR_ROWS * overall) / (F.col("rows") + _PRIOR_ROWS)
     levels = moments.select("_category", F.round(level, _PLACES).alias("_level"))
     return ProfitModel(levels, overall, centres, slopes)
 
@@ -85,7 +86,8 @@ def _category() -> Column:
 def _features() -> list[Column]:
     """Return the discount as a fraction and the log of the units; each is null if unusable."""
     discount = F.col("discount")
-    fraction = F.when(discount.between(0, 1), discount).when(discount.between(1, 100), discount / 100)
+    is_fraction, is_percent = discount.between(0, 1), discount.between(1, 100)
+    fraction = F.when(is_fraction, discount).when(is_percent, discount / 100)
     return [fraction.cast("double"), F.log1p(F.abs(F.col("units").cast("double")))]
 
 

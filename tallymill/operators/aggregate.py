@@ -32,7 +32,7 @@ AggregateChoice = str | Aggregate | OrderStatistic | Callable[[Column], Column]
 _BUILT_IN = {
     aggregate.name: aggregate
     for aggregate in (
-        Aggregate("sum", lambda value: F.coalesce(F.sum(value), F.lit(0))),
+        Aggregate("sum", lambda value: F.zeroifnull(F.sum(value))),
         Aggregate("mean", lambda value: F.avg(value.cast("double"))),
         Aggregate("count", F.count),
         Aggregate("size", lambda value: F.count("*")),

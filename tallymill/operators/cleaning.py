@@ -5,7 +5,14 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DecimalType, NumericType, StringType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DecimalType,
+    NumericType,
+    StringType,
+    StructField,
+)
 
 from tallymill.functions.columns import Names, as_names, column, columns, require_columns
 from tallymill.functions.missing import present_value
@@ -31,11 +38,7 @@ def fill_missing(df: DataFrame, fill_value: FillValue = 0) -> DataFrame:
     else:
         fills = {field.name: fill_value for field in df.schema if _fits(fill_value, field.dataType)}
     return df.withColumns(
-        {
-            field.name: F.coalesce(present_value(field), _literal(fills[field.name], field.dataType))
-            for field in df.schema
-            if fills.get(field.name) is not None
-        }
+        {name: _filled(df.schema[name], fill) for name, fill in fills.items() if fill is not None}
     )
 
 
@@ -86,9 +89,9 @@ def _fits(value: object, data_type: DataType) -> bool:
     return isinstance(value, (int, float, Decimal)) and isinstance(data_type, NumericType)
 
 
-def _literal(value: object, data_type: DataType) -> Column:
-    if isinstance(data_type, StringType):
-        return F.lit(str(value))
-    if isinstance(data_type, DecimalType):
-        return F.lit(Decimal(str(value)))
-    return F.lit(value)
+def _filled(field: StructField, value: object) -> Column:
+    if isinstance(field.dataType, StringType):
+        value = str(value)
+    elif isinstance(field.dataType, DecimalType):
+        value = Decimal(str(value))
+    return F.coalesce(present_value(field), F.lit(value))

@@ -1,4 +1,4 @@
-"""Data tests. Each gives rows of ``test_name``, ``checked`` and ``failures``, ready to be united."""
+"""Data tests. Each gives rows of ``test_name``, ``checked`` and ``failures``."""
 
 from collections.abc import Mapping
 

@@ -1,10 +1,12 @@
 """Adding the columns of a lookup table, or of a table's own aggregates, to every row."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Names, as_names, columns, require_columns
-from tallymill.operators.matching import broadcast_if_small, join_on
-from tallymill.operators.skew import SALT, large_groups, with_every_salt, with_salt
+from tallymill.operators.matching import join_on
+from tallymill.operators.salting import SALT, group_sizes, large_groups, with_every_salt, with_salt
+from tallymill.staging import fetch_if_small
 
 _JOIN_KINDS = ("left", "inner", "left_semi", "left_anti")
 
@@ -28,11 +30,11 @@ def lookup_join(
     require_columns(facts.columns, keys)
     require_columns(lookup.columns, keys)
 
-    small = broadcast_if_small(lookup)
+    small = fetch_if_small(lookup)
     if small is not None:
-        return join_on(facts, small, keys, how, match_nulls=match_nulls)
-    large = large_groups(facts, keys)
-    salted, repeated = with_salt(facts, large, keys), with_every_salt(lookup, large, keys)
+        return join_on(facts, F.broadcast(small), keys, how, match_nulls=match_nulls)
+    large = large_groups(group_sizes(facts, keys))
+    salted, repeated = with_salt(facts, large), with_every_salt(lookup, large)
     return join_on(salted, repeated, [*keys, SALT], how, match_nulls=match_nulls).drop(SALT)
 
 

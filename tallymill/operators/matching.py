@@ -1,4 +1,4 @@
-"""Building blocks for joins: matching on named keys and proving that a side is small."""
+"""The equi-join that the other operators are built on."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import column
-from tallymill.settings import BROADCAST_BYTES, BROADCAST_ROWS
 
 
 def join_on(
@@ -28,16 +27,3 @@ def join_on(
         for key, alias in aliases.items()
     ]
     return left.join(renamed, conditions, how).drop(*aliases.values())
-
-
-def broadcast_if_small(df: DataFrame) -> DataFrame | None:
-    """Compute ``df`` once and return it ready for broadcast, or None if it is too large.
-
-    No more than one row beyond the limit is ever fetched to find that out.
-    """
-    spark = df.sparkSession
-    max_rows = BROADCAST_ROWS.get(spark)
-    probe = df.limit(max_rows + 1).toArrow()
-    if probe.num_rows > max_rows or probe.nbytes > BROADCAST_BYTES.get(spark):
-        return None
-    return F.broadcast(spark.createDataFrame(probe, df.schema))

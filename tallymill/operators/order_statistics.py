@@ -1,7 +1,7 @@
 """Exact aggregates that depend on the sorted order of a group's values.
 
 Spark's own ``median`` and ``percentile`` hold all of a group's distinct values in one task.
-Here equal values are counted first, and each count learns its place in the group from a running
+Here one scan counts the equal values, and each count learns its place in the group from a running
 sum over slices. An ordinary aggregate over these places then finishes the job.
 """
 
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ascending, column, columns
-from tallymill.operators.skew import slice_groups
+from tallymill.operators.slicing import slice_groups
+from tallymill.staging import stage
 
 
 @dataclass(frozen=True)
@@ -67,29 +68,21 @@ def order_statistics(
     df: DataFrame, keys: Sequence[str], value: str, statistics: Mapping[str, OrderStatistic]
 ) -> DataFrame:
     """Return one row per group with a column for each statistic. Null values are skipped."""
-    slices = slice_groups(df, keys, [ascending(value)])
-    present, count = F.count(column(value)).alias("_count"), F.col("_count")
-    offsets = (
-        slices.cut_rows()
-        .groupBy(slices.grouping())
-        .agg(present)
-        .select(
-            *slices.grouping(),
-            slices.sum_earlier(count).alias("_before"),
-            F.sum(count).over(Window.partitionBy(columns(keys))).alias("_group_size"),
-        )
+    count = F.col("_count")
+    counted = df.groupBy(columns([*keys, value])).agg(F.count(column(value)).alias("_count"))
+    slices = slice_groups(stage(counted, "value-counts"), keys, [ascending(value)])
+    offsets = slices.summarize(_count=F.sum(count)).select(
+        *slices.grouping(),
+        slices.sum_earlier(count).alias("_before"),
+        F.sum(count).over(Window.partitionBy(columns(keys))).alias("_group_size"),
     )
-    within = slices.within()
-    whole_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    runs = (
-        slices.rows.groupBy(*slices.grouping(), column(value))
-        .agg(present)
-        .withColumns(
-            {"_end": F.sum(count).over(within), "_slice_size": F.sum(count).over(whole_slice)}
-        )
+    so_far = slices.within().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_slice = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    runs = slices.rows.withColumns(
+        {"_end": F.sum(count).over(so_far), "_slice_size": F.sum(count).over(whole_slice)}
     )
 
-    last = F.col("_end") + F.coalesce("_before", F.lit(0))
+    last = F.col("_end") + F.zeroifnull("_before")
     run = ValueRun(column(value), last - count + 1, last, F.coalesce("_group_size", "_slice_size"))
     results = [statistic.expression(run).alias(name) for name, statistic in statistics.items()]
     return slices.with_summaries(runs, offsets).groupBy(columns(keys)).agg(*results)

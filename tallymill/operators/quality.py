@@ -30,23 +30,22 @@ def missing_counts(df: DataFrame) -> list[Column]:
     return [F.count_if(present_value(field).isNull()).alias(field.name) for field in df.schema]
 
 
+def missing_cells(df: DataFrame) -> Column:
+    """Return the number of null and NaN cells in a row of the table."""
+    return sum(present_value(field).isNull().cast("int") for field in df.schema)
+
+
 def null_profile(df: DataFrame, total: str = "total_nulls") -> DataFrame:
     """Return one row with the number of missing cells of each column, and their total."""
     return df.agg(*missing_counts(df)).withColumn(total, sum(columns(df.columns)))
 
 
-def count_missing(df: DataFrame) -> tuple[int, dict[str, int]]:
-    """Return the number of rows, and the number of missing cells by column name."""
-    row_count, *missing = df.agg(F.count("*"), *missing_counts(df)).first()
-    return row_count, dict(zip(df.columns, missing))
-
-
 def require_not_null(df: DataFrame, key: str) -> int:
     """Return the number of rows, or raise ``NullKeyError`` if any of them lacks its key."""
     require_columns(df.columns, [key])
-    row_count, missing = count_missing(df.select(column(key)))
-    if missing[key]:
-        raise NullKeyError(key, missing[key], row_count)
+    row_count, keyed = df.agg(F.count("*"), F.count(present_value(df.schema[key]))).first()
+    if keyed < row_count:
+        raise NullKeyError(key, row_count - keyed, row_count)
     return row_count
 
 
@@ -112,7 +111,7 @@ def reconcile(
     return (
         expected.unionByName(found, allowMissingColumns=True)
         .groupBy(columns([*version, partition]))
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
         .withColumn("ok", same_rows & (F.col("source_null_ids") == F.col("loaded_null_ids")))
     )
 

@@ -5,10 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import Names, SortKey, as_names, ascending, column, columns
+from tallymill.functions.columns import (
+    Names,
+    SortKey,
+    as_names,
+    ascending,
+    column,
+    columns,
+    sort_order,
+)
 from tallymill.operators.joins import lookup_join
 from tallymill.operators.matching import join_on
-from tallymill.operators.skew import Slices, slice_groups
+from tallymill.operators.slicing import LOWER_CUT, UPPER_CUT, Slices, slice_groups
 
 
 def rank_rows(
@@ -34,28 +42,31 @@ def rank_rows(
         {"_rank": F.rank().over(by_value), "_dense_rank": F.dense_rank().over(by_value)}
     )
 
-    rows_before = F.coalesce("_rows_before", F.lit(0))
+    rows_before = F.zeroifnull("_rows_before")
     continued_rank = F.when(F.col("_rank") == 1, F.col("_continued_rank"))
     return slices.with_summaries(local, _rank_offsets(slices, value)).select(
         *columns(df.columns),
         F.coalesce(continued_rank, rows_before + F.col("_rank")).alias(rank),
-        (F.coalesce("_values_before", F.lit(0)) + F.col("_dense_rank")).alias(dense_rank),
+        (F.zeroifnull("_values_before") + F.col("_dense_rank")).alias(dense_rank),
         (rows_before + F.col("_number")).alias(number),
     )
 
 
-def group_leaders(df: DataFrame, by: Names, value: str, *, stored: bool = True) -> DataFrame:
-    """Keep the rows with the highest value of their group, with all ties.
+def highest_values(df: DataFrame, by: Names, value: str) -> DataFrame:
+    """Return each group with its highest ``value``, which is null if the group has none."""
+    return df.groupBy(columns(as_names(by))).agg(F.max(column(value)).alias(value))
 
-    Nulls rank last and tie, so a group without any value keeps all its rows.
 
-    A ``stored`` table is scanned twice and not shuffled. Pass False if ``df`` is the result of an
-    aggregation: both uses then share its shuffle, and Spark picks the join from measured sizes.
+def group_leaders(df: DataFrame, highest: DataFrame, *, stored: bool = True) -> DataFrame:
+    """Keep the rows that reach their group's entry in ``highest_values``, with all ties.
+
+    These are the rows of rank 1 when nulls rank last and tie, but found without sorting.
+
+    A ``stored`` table is not shuffled. Pass False if ``df`` is the result of an aggregation: both
+    sides then share its shuffle, and Spark picks the join from their measured sizes.
     """
-    keys = as_names(by)
-    highest = df.groupBy(columns(keys)).agg(F.max(column(value)).alias(value))
     join = lookup_join if stored else join_on
-    return join(df, highest, [*keys, value], "left_semi", match_nulls=True)
+    return join(df, highest, highest.columns, "left_semi", match_nulls=True)
 
 
 def top_rows(df: DataFrame, k: int, order: Sequence[SortKey], place: str = "place") -> DataFrame:
@@ -63,7 +74,7 @@ def top_rows(df: DataFrame, k: int, order: Sequence[SortKey], place: str = "plac
 
     Each task keeps its own best ``k`` rows, so the table is neither sorted nor shuffled.
     """
-    keys = [key.expression() for key in order]
+    keys = sort_order(order)
     numbered = F.row_number().over(Window.orderBy(keys)).cast("bigint")
     return df.orderBy(keys).limit(k).withColumn(place, numbered)
 
@@ -74,30 +85,17 @@ def _rank_offsets(slices: Slices, value: SortKey) -> DataFrame:
     If a slice opens with the value that closed the one before, ``_continued_rank`` is the rank
     which that value was given where it first appeared.
     """
-    tie = F.struct(column(value.name).alias("value"), F.col("_ties").alias("rows"))
-    first, last = (F.max, F.min) if value.descending else (F.min, F.max)
-    summaries = (
-        slices.cut_rows()
-        .groupBy(*slices.grouping(), column(value.name))
-        .agg(F.count("*").alias("_ties"))
-        .groupBy(slices.grouping())
-        .agg(
-            F.sum("_ties").alias("_rows"),
-            F.count("*").alias("_values"),
-            first(tie).alias("_first"),
-            last(tie).alias("_last"),
-        )
-    )
-
-    closing = F.lag("_last").over(slices.across())
-    continues = closing.isNotNull() & closing["value"].eqNullSafe(F.col("_first.value"))
-    summaries = summaries.withColumns(
-        {"_rows_before": slices.sum_earlier(F.col("_rows")), "_shared": continues.cast("int")}
-    )
+    own, lower, upper = column(value.name), F.col(LOWER_CUT), F.col(UPPER_CUT)
+    summaries = slices.summarize(
+        _rows=F.count("*"),
+        _values=F.count_distinct(own) + F.bool_or(own.isNull()).cast("int"),
+        _shared=F.bool_or(lower.isNotNull() & own.eqNullSafe(lower[value.name])).cast("int"),
+        _closing_ties=F.count_if(own.eqNullSafe(upper[value.name])),
+    ).withColumn("_rows_before", slices.sum_earlier(F.col("_rows")))
 
     shared = F.col("_shared")
     new_values = F.col("_values") - shared
-    closing_rank = F.col("_rows_before") + F.col("_rows") - F.col("_last.rows") + 1
+    closing_rank = F.col("_rows_before") + F.col("_rows") - F.col("_closing_ties") + 1
     latest_rank = F.max(F.when(new_values > 0, closing_rank)).over(slices.earlier())
     return summaries.select(
         *slices.grouping(),

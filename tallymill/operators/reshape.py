@@ -12,7 +12,7 @@ from tallymill.functions.text import split_literal
 
 
 def flatten_headers(df: DataFrame, separator: str = "_") -> DataFrame:
-    """Replace struct columns by their fields, joining the header levels: ``q1.jan`` to ``q1_jan``."""
+    """Replace struct columns by their fields, so that ``q1.jan`` becomes ``q1_jan``."""
 
     def leaves(value: Column, name: str, data_type: DataType) -> Iterator[tuple[str, Column]]:
         if not isinstance(data_type, StructType):

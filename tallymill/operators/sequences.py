@@ -1,15 +1,13 @@
 """Row numbers, neighbours and runs within ordered groups of any size."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Names, as_names, ascending, column, columns
-from tallymill.operators.skew import PIECES, SLICE, Slices, slice_groups
-
-_POSITION = "_position"
+from tallymill.operators.slicing import LOWER_CUT, Slices, slice_groups
 
 
 def sequence_rows(
@@ -21,49 +19,49 @@ def sequence_rows(
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add ``row_number``, ``lag`` and ``lead`` columns without giving one task a whole group.
+    """Add ``lag``, ``lead`` and ``row_number`` columns without giving one task a whole group.
 
     Rows are ordered ascending with nulls first, and ``order`` must be unique within a group.
-    ``number`` names the column for the row's place from 1. ``previous`` and ``following`` map
-    new column names to the columns to take from the neighbouring row.
+    ``previous`` and ``following`` map new column names to the columns to take from the
+    neighbouring row. ``number`` names the column for the row's place from 1.
+
+    The rows are shuffled once. ``following`` and ``number`` take one further scan between them.
     """
-    rows = sequence_slices(df, by, order, previous=previous, following=following).rows
+    previous, following = previous or {}, following or {}
+    slices = sequence_slices(df, by, order, previous=previous)
+    within, edges = slices.within(), F.col("_edges")
+    local = slices.rows.withColumns(
+        {name: F.lead(column(source)).over(within) for name, source in following.items()}
+        | {"_place": F.row_number().over(within)}
+    )
+
+    ends_slice = F.col("_place") == edges["rows"]
+    corrected = [
+        F.when(ends_slice, edges["next_row"][source]).otherwise(column(name)).alias(name)
+        for name, source in following.items()
+    ]
     if number:
-        rows = rows.withColumn(number, F.col(_POSITION))
-    return rows.drop(SLICE, PIECES, _POSITION)
+        corrected.append((F.col("_place") + F.zeroifnull(edges["rows_before"])).alias(number))
+    if corrected:
+        local = slices.with_summaries(local, _slice_edges(slices, following.values()))
+    return local.select(*columns([*df.columns, *previous]), *corrected)
 
 
 def sequence_slices(
-    df: DataFrame,
-    by: Names,
-    order: Names,
-    *,
-    previous: Mapping[str, str] | None = None,
-    following: Mapping[str, str] | None = None,
+    df: DataFrame, by: Names, order: Names, *, previous: Mapping[str, str] | None = None
 ) -> Slices:
-    """Do what ``sequence_rows`` does but keep the slices, as input for ``summarize_runs``."""
-    previous, following = previous or {}, following or {}
-    slices = slice_groups(df, as_names(by), [ascending(name) for name in as_names(order)])
-    within = slices.within()
-    local = slices.rows.withColumns(
-        {
-            _POSITION: F.row_number().over(within),
-            **{name: F.lag(column(source)).over(within) for name, source in previous.items()},
-            **{name: F.lead(column(source)).over(within) for name, source in following.items()},
-        }
-    )
+    """Add the ``previous`` columns of ``sequence_rows``, and keep the slices for further steps."""
+    previous = previous or {}
+    in_order = [ascending(name) for name in as_names(order)]
+    slices = slice_groups(df, as_names(by), in_order, carried=previous.values())
 
-    place, edges = F.col(_POSITION), F.col("_edges")
-    corrected = {_POSITION: place + F.coalesce(edges["rows_before"], F.lit(0))}
-    for name, source in previous.items():
-        corrected[name] = F.when(place == 1, edges["before"][source]).otherwise(column(name))
-    for name, source in following.items():
-        is_last = place == edges["rows"]
-        corrected[name] = F.when(is_last, edges["after"][source]).otherwise(column(name))
+    def preceding(source: str) -> Column:
+        # The first row of a slice follows the lower cut. F.lag takes only a constant as default.
+        lag = F.call_function("lag", column(source), F.lit(1), F.col(LOWER_CUT)[source])
+        return lag.over(slices.within())
 
-    summaries = _slice_edges(slices, [*previous.values(), *following.values()])
-    rows = slices.with_summaries(local, summaries).withColumns(corrected).drop("_edges")
-    return replace(slices, rows=rows)
+    added = {name: preceding(source) for name, source in previous.items()}
+    return replace(slices, rows=slices.rows.withColumns(added))
 
 
 def summarize_runs(
@@ -74,42 +72,42 @@ def summarize_runs(
     ``counts`` maps further column names to conditions whose rows are counted on the way. The
     rows are not shuffled again: runs are measured in each slice and joined up afterwards.
     """
-    position, last_break = F.col(_POSITION), F.col("_last_break")
+    place, last_break = F.col("_place"), F.col("_last_break")
     so_far = sequence.within().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    break_position = F.when(~in_run.eqNullSafe(True), position)
     per_slice = (
-        sequence.rows.withColumn("_last_break", F.max(break_position).over(so_far))
+        sequence.rows.withColumn("_place", F.row_number().over(sequence.within()))
+        .withColumn("_last_break", F.max(F.when(~in_run.eqNullSafe(True), place)).over(so_far))
         .groupBy(sequence.grouping())
         .agg(
-            F.max(position - last_break).alias("_inner_run"),
-            F.max(F.when(last_break.isNull(), position)).alias("_opening_end"),
+            F.count("*").alias("_rows"),
+            F.count_if(last_break.isNull()).alias("_opening_run"),
+            F.max(place - last_break).alias("_inner_run"),
             F.max(last_break).alias("_last_break"),
             *(F.count_if(condition).alias(name) for name, condition in counts.items()),
         )
     )
+
     # The run that opens a slice began after the last break of the earlier slices.
-    opening_start = F.coalesce(F.max(last_break).over(sequence.earlier()), F.lit(0))
+    rows_before = F.col("_rows_before")
+    earlier_break = F.zeroifnull(F.max(rows_before + last_break).over(sequence.earlier()))
     return (
-        per_slice.withColumn("_opening_run", F.col("_opening_end") - opening_start)
+        per_slice.withColumn("_rows_before", sequence.sum_earlier(F.col("_rows")))
+        .withColumn("_joined_run", rows_before - earlier_break + F.col("_opening_run"))
         .groupBy(columns(sequence.keys))
         .agg(
             *(F.sum(column(name)).alias(name) for name in counts),
-            F.max(F.greatest("_inner_run", "_opening_run")).alias(longest),
+            F.max(F.greatest("_inner_run", "_joined_run")).alias(longest),
         )
     )
 
 
-def _slice_edges(slices: Slices, wanted: list[str]) -> DataFrame:
-    """Describe each slice's size, its offset, and the rows just before and after it."""
-    figures, across = [F.count("*").alias("_rows")], slices.across()
+def _slice_edges(slices: Slices, wanted: Collection[str]) -> DataFrame:
+    """Describe each slice's size, its offset, and the ``wanted`` columns of the row after it."""
+    figures = {"_rows": F.count("*")}
     edges = [F.col("_rows").alias("rows"), slices.sum_earlier(F.col("_rows")).alias("rows_before")]
     if wanted:
-        # Structs compare field by field, so the order columns in front pick the outermost rows.
-        row = F.struct(columns(dict.fromkeys([*(key.name for key in slices.order), *wanted])))
-        figures += [F.min(row).alias("_first"), F.max(row).alias("_last")]
-        edges += [
-            F.lag("_last").over(across).alias("before"),
-            F.lead("_first").over(across).alias("after"),
-        ]
-    summaries = slices.cut_rows().groupBy(slices.grouping()).agg(*figures)
-    return summaries.select(*slices.grouping(), F.struct(edges).alias("_edges"))
+        # Structs compare field by field, so the order columns in front pick the first row.
+        names = dict.fromkeys([*(key.name for key in slices.order), *wanted])
+        figures["_first_row"] = F.min(F.struct(columns(names)))
+        edges.append(F.lead("_first_row").over(slices.across()).alias("next_row"))
+    return slices.summarize(**figures).select(*slices.grouping(), F.struct(edges).alias("_edges"))

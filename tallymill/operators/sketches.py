@@ -7,9 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Names, as_names, column, columns
+from tallymill.session import session_settings
+from tallymill.staging import stage
 
 # The sketches of the input partitions are merged in this many groups before the final merge.
 _MERGE_GROUPS = 256
+# This many distinct-count sketches of the default size take 32 MB.
+_MORE_SKETCHES_PER_TASK = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 4096}
 
 
 def approx_distinct(value: Column, log2_buckets: int = 14) -> Column:
@@ -22,6 +26,17 @@ def approx_distinct(value: Column, log2_buckets: int = 14) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, log2_buckets))
 
 
+def aggregate_sketches(df: DataFrame, by: Names, **figures: Column) -> DataFrame:
+    """Compute named aggregates by group, where some of them are sketches.
+
+    Spark holds only 128 groups of sketches in a task and sorts its rows beyond that, which takes
+    several times as long. So the result is computed here and now, under a higher limit.
+    """
+    named = [figure.alias(name) for name, figure in figures.items()]
+    with session_settings(df.sparkSession, _MORE_SKETCHES_PER_TASK):
+        return stage(df.groupBy(columns(as_names(by))).agg(*named), "sketch-figures")
+
+
 def approx_quantiles(
     df: DataFrame,
     by: Names,

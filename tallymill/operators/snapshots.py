@@ -75,10 +75,10 @@ def latest_versions(versions: DataFrame, key: str, precedence: Sequence[str]) ->
     null lowest. The result can be reduced again together with further rows.
     """
     others = [name for name in versions.columns if name not in (key, "first_seen")]
-    ranked = list(dict.fromkeys(["last_seen", *precedence, *others]))
+    row = F.struct(columns(dict.fromkeys(["last_seen", *precedence, *others])))
     return (
         versions.groupBy(column(key))
-        .agg(F.max(F.struct(columns(ranked))).alias("_row"), F.min("first_seen").alias("first_seen"))
+        .agg(F.max(row).alias("_row"), F.min("first_seen").alias("first_seen"))
         .select(column(key), "first_seen", "_row.*")
         .select(columns(versions.columns))
     )

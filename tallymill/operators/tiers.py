@@ -10,7 +10,7 @@ from tallymill.functions.missing import finite, is_floating
 from tallymill.functions.money import mean_of
 from tallymill.operators.joins import lookup_join
 from tallymill.settings import TIER_FOLD_AMOUNTS
-from tallymill.storage import stage
+from tallymill.staging import fetch_or_stage, stage
 
 
 def above_average_tiers(df: DataFrame, by: Names, value: str) -> DataFrame:
@@ -31,7 +31,7 @@ def above_average_tiers(df: DataFrame, by: Names, value: str) -> DataFrame:
     fold_limit = TIER_FOLD_AMOUNTS.get(df.sparkSession)
     tiers = []
     while not remaining.groupBy(columns(keys)).count().where(f"count > {fold_limit}").isEmpty():
-        tier = stage(remaining.groupBy(columns(keys)).agg(_tier().alias("_tier")), "tier")
+        tier = fetch_or_stage(remaining.groupBy(columns(keys)).agg(_tier().alias("_tier")), "tier")
         tiers.append(tier.withColumn("tier", F.lit(len(tiers) + 1)))
         compared = lookup_join(remaining, tier, keys, "inner", match_nulls=True)
         above = compared.where(_is_above(F.col("_amount"), F.col("_tier")))

@@ -55,6 +55,11 @@ def order_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_double(totals.order_share_of_total(load_orders(spark, data_dir)))
 
 
+def region_totals_any_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's orders and sales, with names compared as a lenient database compares them."""
+    return decimals_as_double(totals.region_totals_any_spelling(load_orders(spark, data_dir)))
+
+
 def customer_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order count, sales and profit of every customer in every region."""
     return decimals_as_double(totals.customer_region_totals(load_orders(spark, data_dir)))

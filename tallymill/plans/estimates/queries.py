@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.models.forecast import forecast_daily_orders
 from tallymill.models.profit import fit_profit_model
-from tallymill.operators.sketches import approx_distinct, approx_frequent, approx_quantiles
+from tallymill.operators import sketches
 from tallymill.plans.tables import load_orders, load_shop_records
 
 PROFIT_TRAINING_END = datetime.date(2023, 7, 1)
@@ -16,21 +16,26 @@ FORECAST_START = datetime.date(2023, 12, 4)
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders and the estimated number of customers of each region and category."""
-    customers = approx_distinct(F.col("customer")).alias("approx_customers")
-    groups = load_orders(spark, data_dir).groupBy("region", "category")
-    return groups.agg(F.count("*").alias("order_count"), customers)
+    return sketches.aggregate_sketches(
+        load_orders(spark, data_dir),
+        ["region", "category"],
+        order_count=F.count("*"),
+        approx_customers=sketches.approx_distinct(F.col("customer")),
+    )
 
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of order size in each region."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    return approx_quantiles(load_orders(spark, data_dir), "region", "sales", quantiles)
+    return sketches.approx_quantiles(load_orders(spark, data_dir), "region", "sales", quantiles)
 
 
 def approx_frequent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who place at least one order in 200, with estimated counts."""
     orders = load_orders(spark, data_dir)
-    return approx_frequent(orders, "customer", min_share=0.005, tolerance=0.001, count="approx_orders")
+    return sketches.approx_frequent(
+        orders, "customer", min_share=0.005, tolerance=0.001, count="approx_orders"
+    )
 
 
 def learned_profit_fill(
@@ -39,7 +44,8 @@ def learned_profit_fill(
     """The shop records with missing profits estimated by a model of the earlier records."""
     records = load_shop_records(spark, data_dir)
     filled = fit_profit_model(records.where(F.col("order_date") < training_end)).fill(records)
-    return filled.select("order_id", "order_date", "sales", "profit", "predicted_profit", "filled_profit")
+    profits = ["profit", "predicted_profit", "filled_profit"]
+    return filled.select("order_id", "order_date", "sales", *profits)
 
 
 def region_order_forecast(

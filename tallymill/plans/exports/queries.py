@@ -74,7 +74,8 @@ def crosstab_workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
     crosstab = city_month_crosstab(load_shop_records(spark, data_dir))
     folder = new_run_folder(spark, "crosstab-workbooks")
     written = write_workbooks({"Quarterly": crosstab}, folder, keys, order="city")
-    wide = written.open().ingest_crosstab("Quarterly", "city", QUARTERS, LongType()).records
+    # All tabs are read, as cities beyond a sheet's last row go on to further ones.
+    wide = written.open().ingest_crosstab(None, "city", QUARTERS, LongType()).records
     cells = crosstab_to_long(wide, ["file_id", "city"], ["quarter", "month"], "sales")
     filled = written.with_keys(cells.where(F.col("sales").isNotNull()))
     return filled.select(*keys, "city", "quarter", "month", "sales")

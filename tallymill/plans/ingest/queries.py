@@ -7,7 +7,6 @@ folder that the warning names.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tallymill.analytics.deliveries import city_sales_by_source, reconcile_sheets
@@ -16,15 +15,13 @@ from tallymill.functions.columns import as_schema
 from tallymill.operators.reshape import crosstab_to_long, union_tagged
 from tallymill.plans.tables import (
     CITY_SALES,
-    CSV_SUFFIX,
     OUTLET_RECORD,
     SHOP_RECORD,
+    land_sales_files,
     load_branch_exports,
     load_deliveries,
-    restore_sales_files,
+    load_sales_files,
 )
-from tallymill.sinks.task_files import restored_file_id
-from tallymill.sources.csv_deliveries import CsvDeliveries
 from tallymill.sources.csv_files import read_csv
 from tallymill.sources.deliveries import FILE_ID, Ingest
 from tallymill.sources.json_files import ingest_envelopes, ingest_json_arrays
@@ -37,22 +34,21 @@ BRANCH_NULL_MARKERS = ("NA", "N/A", "missing", "-")
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of a folder of sales files, each with the id of its file."""
-    folder = restore_sales_files(spark, data_dir)
-    records = read_csv(spark, folder, SHOP_RECORD, check_encoding=False, file_column=FILE_ID)
-    return records.withColumn(FILE_ID, restored_file_id(F.col(FILE_ID), CSV_SUFFIX).cast("bigint"))
+    folder = land_sales_files(spark, data_dir, tagged=True)
+    return read_csv(spark, folder, f"{FILE_ID} bigint, {SHOP_RECORD}", check_encoding=False)
 
 
 def csv_scan_columns(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = ("city", "sales")
 ) -> DataFrame:
     """Chosen columns of a folder of sales files."""
-    folder = restore_sales_files(spark, data_dir)
+    folder = land_sales_files(spark, data_dir)
     return read_csv(spark, folder, SHOP_RECORD, check_encoding=False, columns=columns)
 
 
 def csv_scan_head(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """A preview of every sales file by its first records."""
-    return _sales_files(spark, data_dir).ingest(SHOP_RECORD, head=n).records
+    return load_sales_files(spark, data_dir).ingest(SHOP_RECORD, head=n).records
 
 
 def csv_scan_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +99,11 @@ def workbook_scan_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reported(Ingest(records.drop("sheet"), ingests["name"].rejects))
 
 
+def workbook_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the sales workbooks, with their kinds of cells and the type that fits them."""
+    return _workbooks(spark, data_dir, "sales_workbooks").column_types()
+
+
 def quarterly_workbooks_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first half-year of the cross-tab workbooks, with one row per city and month."""
     half_year = {quarter: QUARTERS[quarter] for quarter in ("Q1", "Q2")}
@@ -122,7 +123,7 @@ def city_sales_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by source and city across the CSV, JSON, API and workbook deliveries."""
     books = _workbooks(spark, data_dir, "sales_workbooks", "Sales")
     ingests = {
-        "sales_csv_files": _sales_files(spark, data_dir).ingest(CITY_SALES),
+        "sales_csv_files": load_sales_files(spark, data_dir).ingest(CITY_SALES),
         "city_json_files": _json_files(spark, data_dir, CITY_SALES),
         "api_responses": _api_responses(spark, data_dir),
         "sales_workbooks": books.ingest(CITY_SALES, "Sales"),
@@ -131,7 +132,7 @@ def city_sales_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered file that cannot be read, with the reason, so that it can be asked for again."""
+    """Every delivered file that cannot be read and should be sent again, with the reason."""
     rejects = {
         "legacy_csv_files": load_branch_exports(spark, data_dir).rejects(),
         "city_json_files": _json_files(spark, data_dir).rejects,
@@ -142,10 +143,6 @@ def unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_tagged(rejects, "source_table")
 
 
-def _sales_files(spark: SparkSession, data_dir: str) -> CsvDeliveries:
-    return CsvDeliveries(load_deliveries(spark, data_dir, "sales_csv_files"))
-
-
 def _json_files(spark: SparkSession, data_dir: str, schema: str = OUTLET_RECORD) -> Ingest:
     return ingest_json_arrays(load_deliveries(spark, data_dir, "city_json_files"), schema)
 

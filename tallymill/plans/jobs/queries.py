@@ -12,7 +12,7 @@ from tallymill.jobs.warehouse import run_warehouse
 from tallymill.operators import snapshots
 from tallymill.operators.cleaning import decimals_as_double
 from tallymill.operators.quality import reconcile
-from tallymill.plans.tables import SHOP_RECORD, load, load_orders, restore_sales_files, table
+from tallymill.plans.tables import SHOP_RECORD, land_sales_files, load, load_orders, table
 from tallymill.sinks.partitioned import read_partitioned, write_partitioned
 from tallymill.sources.tables import ParquetTable, Table
 from tallymill.storage import join_path, new_run_folder
@@ -27,7 +27,7 @@ def csv_clean_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales files' mean profit by region, with missing profits counted as 0."""
     return sales_report.aggregate_csv(
         spark,
-        restore_sales_files(spark, data_dir),
+        land_sales_files(spark, data_dir),
         group_col="region",
         value_col="profit",
         agg_func="mean",
@@ -101,7 +101,7 @@ def scheduled_enrichment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the earliest snapshot by region and reconcile it with every snapshot, as it goes stale."""
+    """Load the earliest snapshot by region, and see it go stale against every later one."""
     dumps, folder = _snapshots(spark, data_dir), new_run_folder(spark, "first-load")
     earliest = min(snapshots.snapshot_dates(dumps, SNAPSHOT_DATE), default=None)
     first = snapshots.snapshot_of(dumps, SNAPSHOT_DATE, earliest)
@@ -147,7 +147,7 @@ class _InterruptedOnce(Table):
 
 def _region_sales_config(spark: SparkSession, data_dir: str) -> sales_report.ReportConfig:
     return sales_report.ReportConfig(
-        filepath=restore_sales_files(spark, data_dir),
+        filepath=land_sales_files(spark, data_dir),
         group_col="region",
         value_col="sales",
         output_dir=new_run_folder(spark, "sales-report"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.sinks.task_files import restore_deliveries
+from tallymill.functions.columns import as_schema
 from tallymill.sources.csv_deliveries import CsvDeliveries
 from tallymill.sources.deliveries import CONTENT, FILE_ID
 from tallymill.sources.tables import ParquetTable
@@ -31,13 +31,14 @@ SCHEMAS = {
     ),
     "order_feed": "line_id bigint, file_id bigint, written_at timestamp_ntz, raw_line string",
     "sales_csv_files": "file_id bigint, file_text string",
-    "legacy_csv_files": "file_id bigint, declared_encoding string, skip_rows int, file_bytes binary",
+    "legacy_csv_files": (
+        "file_id bigint, declared_encoding string, skip_rows int, file_bytes binary"
+    ),
     "city_json_files": "file_id bigint, file_text string",
     "api_responses": "response_id bigint, body string",
     "sales_workbooks": "file_id bigint, file_bytes binary",
     "quarterly_workbooks": "file_id bigint, file_bytes binary",
 }
-CSV_SUFFIX = ".csv"
 
 
 def table(data_dir: str, name: str) -> ParquetTable:
@@ -61,7 +62,7 @@ def load_shop_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Return an archive of files, whose first column is their id and whose last is their content."""
+    """Return an archive of files, which has their id first and their content last."""
     files = load(spark, data_dir, name)
     return files.toDF(FILE_ID, *files.columns[1:-1], CONTENT)
 
@@ -72,11 +73,16 @@ def load_branch_exports(spark: SparkSession, data_dir: str) -> CsvDeliveries:
     return CsvDeliveries(files, F.col("declared_encoding"), F.col("skip_rows"))
 
 
-def restore_sales_files(spark: SparkSession, data_dir: str) -> str:
-    """Unpack the archived sales CSV files into a new shared folder and return its path.
+def load_sales_files(spark: SparkSession, data_dir: str) -> CsvDeliveries:
+    """Return the archived CSV files of the shops."""
+    return CsvDeliveries(load_deliveries(spark, data_dir, "sales_csv_files"))
+
+
+def land_sales_files(spark: SparkSession, data_dir: str, *, tagged: bool = False) -> str:
+    """Put the shops' archived files in a new folder, for the jobs that read a folder of CSV files.
 
-    The archive holds them as text, so the files are valid UTF-8 and need no encoding check.
+    Returns the folder. Its files were just decoded, so they need no further encoding check.
     """
-    folder = new_run_folder(spark, "sales-files")
-    restore_deliveries(load_deliveries(spark, data_dir, "sales_csv_files"), folder, CSV_SUFFIX)
+    folder, header = new_run_folder(spark, "sales-files"), as_schema(SHOP_RECORD).names
+    load_sales_files(spark, data_dir).write_bundles(folder, header, tagged=tagged)
     return folder

@@ -25,7 +25,8 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many partitions, and how uneven, each candidate column would give the orders."""
-    return quality.partition_profile(load_orders(spark, data_dir), ["region", "customer", "category"])
+    candidates = ["region", "customer", "category"]
+    return quality.partition_profile(load_orders(spark, data_dir), candidates)
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tallymill.session import shuffle_width
+
+# Pieces are hashed to tasks, so several per task even out the collisions.
+_PIECES_PER_TASK = 4
+# Bounds what is broadcast about large groups: one entry per piece, whatever the table's size.
+_MAX_PIECES = 50_000
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -33,3 +40,8 @@ BLOCK_LINES = Limit("spark.tallymill.csv.blockLines", 2_000)
 
 # One task may finish a group's size tiers once it has at most this many distinct amounts left.
 TIER_FOLD_AMOUNTS = Limit("spark.tallymill.tiers.maxFoldAmounts", 50_000)
+
+
+def piece_count(spark: SparkSession, wanted: int | None = None) -> int:
+    """Return into how many equal pieces a table is divided when its large groups are split."""
+    return min(wanted or _PIECES_PER_TASK * shuffle_width(spark), _MAX_PIECES)

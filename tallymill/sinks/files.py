@@ -11,22 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Names, as_names, column, columns
+from tallymill.functions.csv_lines import CSV_DIALECT
 from tallymill.functions.missing import finite, is_floating
 from tallymill.session import run_together
-from tallymill.storage import stage
+from tallymill.staging import stage
 
 Result = TypeVar("Result")
 
-# Standard CSV with a header: inner quotes are doubled, and white space is part of the value.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    # When the parser skips unwanted fields it miscounts their doubled quotes and shifts the rest.
-    "columnPruning": False,
-}
-
 
 def write_parquet(df: DataFrame, folder: str, **options: object) -> DataFrame:
     """Replace a folder with one Parquet file per partition of ``df``."""

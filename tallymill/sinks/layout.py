@@ -9,9 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import Names, SortKey, as_names, columns, require_columns
+from tallymill.functions.columns import (
+    Names,
+    SortKey,
+    as_names,
+    columns,
+    require_columns,
+    sort_order,
+)
 from tallymill.operators.matching import join_on
-from tallymill.operators.skew import PIECES, SLICE, large_groups, slice_groups
+from tallymill.operators.salting import PIECES, group_sizes, large_groups
+from tallymill.operators.slicing import SLICE, slice_groups
 from tallymill.session import shuffle_width
 from tallymill.sinks.files import write_parquet
 from tallymill.sources.literal import literal_table
@@ -53,20 +61,16 @@ def write_sorted_files(
     separately, so no task has to see all rows in order to number them.
     """
     slices = slice_groups(df, [], order, pieces=shuffle_width(df.sparkSession))
-    offsets = (
-        slices.cut_rows()
-        .groupBy(SLICE)
-        .count()
-        .select(SLICE, slices.sum_earlier(F.col("count")).alias("_rows_before"))
-    )
-    keys = [key.expression() for key in order]
+    sizes = slices.summarize(_rows=F.count("*"))
+    offsets = sizes.select(SLICE, slices.sum_earlier(F.col("_rows")).alias("_rows_before"))
+    keys = sort_order(order)
     in_file = Window.partitionBy("_file").orderBy(keys)
     numbered = (
         slices.rows.withColumn("_file", F.coalesce(SLICE, F.lit(0)))
         .repartitionById(slices.count, "_file")
         .withColumn("_number", F.row_number().over(in_file))
     )
-    position = F.coalesce("_rows_before", F.lit(0)) + F.col("_number")
+    position = F.zeroifnull("_rows_before") + F.col("_number")
     rows = (
         slices.with_summaries(numbered, offsets)
         .sortWithinPartitions("_file", *keys)
@@ -87,7 +91,7 @@ def _write_file_per_partition(df: DataFrame, folder: str) -> DataFrame:
 
 def _place_large_keys(df: DataFrame, keys: list[str], files: int) -> DataFrame:
     """Give each large key, largest first, the emptiest file. Hashing could put them all in one."""
-    large = large_groups(df, keys, pieces=_PIECES_PER_FILE * files)
+    large = large_groups(group_sizes(df, keys), pieces=_PIECES_PER_FILE * files)
     loads = [(0, file) for file in range(files)]
     placed = []
     for *key, pieces in sorted(large.collect(), key=lambda row: -row[PIECES]):

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallymill.functions.columns import Schema, as_schema, column, columns, require_columns
-from tallymill.operators.skew import SALT, large_groups, with_salt
+from tallymill.operators.salting import SALT, group_sizes, large_groups, with_salt
+from tallymill.session import shuffle_width
+from tallymill.staging import fetch_or_stage
 from tallymill.storage import join_path, list_names
 
 log = logging.getLogger(__name__)
@@ -41,13 +43,14 @@ def write_partitioned(df: DataFrame, folder: str, key: str, *, rebalance: bool =
     tasks. Without it nothing is shuffled, but every task writes a file for every value it meets.
     """
     require_columns(df.columns, [key])
-    rows = df
+    rows, value = df, column(key)
+    sizes = fetch_or_stage(group_sizes(df, [key]), "folder-sizes")
     if rebalance:
-        salted = with_salt(df, large_groups(df, [key]), [key])
-        rows = salted.hint("rebalance", column(key), F.col(SALT)).drop(SALT)
-    if _is_text(df.schema[key]) and not df.where(_needs_stand_in(key, column(key))).isEmpty():
-        full_value = F.when(_needs_stand_in(key, column(key)), column(key))
-        rows = rows.withColumns({_FULL_VALUE: full_value, key: _folder_label(key, column(key))})
+        large = large_groups(sizes, pieces=shuffle_width(df.sparkSession))
+        rows = with_salt(df, large).hint("rebalance", value, F.col(SALT)).drop(SALT)
+    if _is_text(df.schema[key]) and not sizes.where(_needs_stand_in(key, value)).isEmpty():
+        full_value = F.when(_needs_stand_in(key, value), value)
+        rows = rows.withColumns({_FULL_VALUE: full_value, key: _folder_label(key, value)})
 
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(str(folder), mode="overwrite", partitionBy=key)

@@ -4,15 +4,9 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tallymill.sources.deliveries import CONTENT, FILE_ID
-from tallymill.storage import full_uri, make_folder
 
 # Spark's readers skip this folder, so a task that dies half-way leaves nothing visible.
 _IN_PROGRESS = "_temporary"
@@ -34,27 +28,3 @@ class TaskFolder:
             yield stream
         self._file_system.create_dir(posixpath.dirname(final))
         self._file_system.move(draft, final)
-
-
-def restore_deliveries(deliveries: DataFrame, folder: str, suffix: str) -> None:
-    """Write each archived delivery to a folder as the file ``<file_id><suffix>``."""
-    spark = deliveries.sparkSession
-    make_folder(spark, folder)
-    name = F.concat(F.url_encode(F.col(FILE_ID).cast("string")), F.lit(suffix))
-    files = deliveries.select(name.alias("name"), F.col(CONTENT).cast("binary"))
-    written = files.mapInArrow(partial(_write_each, uri=full_uri(spark, folder)), "name string")
-    written.write.format("noop").mode("append").save()
-
-
-def restored_file_id(file_name: Column, suffix: str) -> Column:
-    """Return, as text, the ``file_id`` of a file that ``restore_deliveries`` wrote."""
-    return F.url_decode(F.left(file_name, F.length(file_name) - len(suffix)))
-
-
-def _write_each(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    folder = TaskFolder(uri)
-    for batch in batches:
-        for name, content in zip(batch["name"].to_pylist(), batch[CONTENT]):
-            with folder.create(name) as stream:
-                stream.write(content.as_buffer())
-        yield batch.select(["name"])

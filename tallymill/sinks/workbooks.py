@@ -74,28 +74,35 @@ def write_workbooks(
     forms, tables = [], []
     for tab_no, (name, df) in enumerate(sheets.items()):
         require_columns(df.columns, [*keys, *order])
-        form, cells = _sheet_form(name, df.drop(*keys).schema)
+        form, texts = _sheet_form(name, df.drop(*keys).schema)
         forms.append(form)
-        tables.append(
-            df.select(
-                F.to_json(F.struct(columns(keys))).alias("group"),
-                F.lit(tab_no).alias("tab_no"),
-                F.struct(columns(order)).alias("order"),
-                F.array(cells).alias("texts"),
-            )
-        )
-
-    spark = tables[0].sparkSession
-    write = partial(_write_groups, uri=full_uri(spark, folder), forms=forms, max_rows=max_sheet_rows)
-    key_schema = next(iter(sheets.values())).select(columns(keys)).schema
+        fields = F.struct(columns(keys)), F.lit(tab_no), F.struct(columns(order)), texts
+        tables.append(df.select(*fields).toDF("group", "tab_no", "order", "texts"))
+
+    rows = reduce(DataFrame.union, tables)
+    gathered = rows.repartition(shuffle_width(rows.sparkSession), "group")
+    in_order = gathered.sortWithinPartitions("group", "tab_no", "order")
+    return _write(in_order, forms, folder, max_sheet_rows)
+
+
+def write_workbook_parts(df: DataFrame, folder: str, sheet: str) -> DataFrame:
+    """Replace a folder with one workbook per partition of ``df``, and return it as read back."""
+    form, texts = _sheet_form(sheet, df.schema)
+    part = F.struct(F.spark_partition_id().alias("part"))
+    rows = df.select(part, F.lit(0), texts).toDF("group", "tab_no", "texts")
+    return _write(rows, [form], folder, MAX_SHEET_ROWS).open().values(df.schema)
+
+
+def _write(rows: DataFrame, forms: list[SheetForm], folder: str, max_rows: int) -> WrittenWorkbooks:
+    """Write rows of ``group``, ``tab_no`` and ``texts`` that each task meets in that order."""
+    spark = rows.sparkSession
+    write = partial(_write_groups, uri=full_uri(spark, folder), forms=forms, max_rows=max_rows)
     manifest = (
-        reduce(DataFrame.union, tables)
-        .repartition(shuffle_width(spark), "group")
-        .sortWithinPartitions("group", "tab_no", "order")
-        .drop("order")
+        rows.select(F.to_json("group").alias("group"), "tab_no", "texts")
         .mapInArrow(write, f"{FILE_ID} string, group string")
-        .select(FILE_ID, F.inline(F.array(F.from_json("group", key_schema))))
+        .select(FILE_ID, F.inline(F.array(F.from_json("group", rows.schema["group"].dataType))))
     )
+    # Spark empties the folder before it starts the tasks that write the workbooks into it.
     manifest.write.parquet(str(folder), mode="overwrite")
 
     files = join_path(folder, _SUBFOLDER)
@@ -104,7 +111,7 @@ def write_workbooks(
     return WrittenWorkbooks(files, stored)
 
 
-def _sheet_form(name: str, schema: StructType) -> tuple[SheetForm, list[Column]]:
+def _sheet_form(name: str, schema: StructType) -> tuple[SheetForm, Column]:
     """Lay out a sheet for a table, and return the texts of a row's cells."""
     if not _TAB_NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a valid sheet name")
@@ -123,8 +130,8 @@ def _sheet_form(name: str, schema: StructType) -> tuple[SheetForm, list[Column]]
             values.append((column(field.name), field.dataType))
 
     kinds = "".join(_cell_kind(data_type) for _, data_type in values)
-    cells = [_cell_text(value, data_type) for value, data_type in values]
-    return SheetForm(name, [uppers, lowers] if any(uppers) else [lowers], kinds, merged), cells
+    texts = F.array([_cell_text(value, data_type) for value, data_type in values])
+    return SheetForm(name, [uppers, lowers] if any(uppers) else [lowers], kinds, merged), texts
 
 
 def _cell_kind(data_type: DataType) -> str:

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from tallymill.functions.columns import Schema, as_schema, column
+from tallymill.functions.csv_lines import quote_csv_field, split_csv_line
 from tallymill.functions.missing import empty_as_null
 from tallymill.functions.parsing import inferred_type, null_tokens_as_null, parse_as
 from tallymill.functions.text import (
     UTF_8,
     decode_text,
     non_ascii_count,
-    split_csv_line,
     split_lines,
-    unquote,
     without_byte_order_mark,
 )
 from tallymill.settings import BLOCK_LINES
@@ -59,7 +58,7 @@ class CsvDeliveries:
         places = F.array([F.array_position("_header", name).cast("int") - 1 for name in names])
         records = _records(self._blocks(head).withColumn("_places", places))
         fields = [
-            empty_as_null(unquote(F.get("_fields", F.col("_places")[place]))).alias(name)
+            empty_as_null(F.get("_fields", F.col("_places")[place])).alias(name)
             for place, name in enumerate(names)
         ]
         return records.where(F.col("record_no").isNotNull()).select(FILE_ID, "record_no", *fields)
@@ -70,7 +69,7 @@ class CsvDeliveries:
         The type is ``bigint``, ``double``, ``string``, or ``empty`` if there are no values.
         """
         named = F.posexplode("_header").alias("_place", "column_name")
-        value = null_tokens_as_null(unquote(F.get("_fields", F.col("_place"))))
+        value = null_tokens_as_null(F.get("_fields", F.col("_place")))
         is_missing = F.col("record_no").isNotNull() & F.col("_value").isNull()
         return (
             _records(self._blocks())
@@ -96,6 +95,27 @@ class CsvDeliveries:
         """List the files that do not decode, with the reason ``encoding``."""
         return rejects_where(self._files, F.when(F.col("_text").isNull(), "encoding"))
 
+    def write_bundles(self, folder: str, header: Sequence[str], *, tagged: bool = False) -> None:
+        """Replace a folder with a few large CSV files that hold all record lines, unparsed.
+
+        Listing and opening millions of small files would cost more than parsing them. All files
+        must have the given ``header``. If ``tagged``, each line starts with its ``file_id``.
+        """
+        complaint = F.concat(F.lit(f"expected the header {list(header)} in file "), FILE_ID)
+        records = F.when(_header() != F.lit(list(header)), F.raise_error(complaint))
+        lines = self._lines().select(
+            FILE_ID, F.explode(records.otherwise(_record_lines())).alias("_line")
+        )
+        line = F.col("_line")
+        if tagged:
+            header = [FILE_ID, *header]
+            line = F.concat_ws(",", quote_csv_field(F.col(FILE_ID)), line)
+        header_line = F.concat_ws(",", *(quote_csv_field(F.lit(name)) for name in header))
+        # The lower 33 bits of this id count the rows of a task, and each task writes one file.
+        opens_file = F.monotonically_increasing_id() % 2**33 == 0
+        text = lines.select(F.concat_ws("\n", F.when(opens_file, header_line), line))
+        text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(str(folder))
+
     def _lines(self) -> DataFrame:
         lines = split_lines(without_byte_order_mark(F.col("_text")))
         return self._files.withColumn("_lines", lines)
@@ -106,7 +126,6 @@ class CsvDeliveries:
         A file with a header but no records keeps one empty block.
         """
         size = BLOCK_LINES.get(self._files.sparkSession)
-        header = split_csv_line(empty_as_null(F.get("_lines", F.col("_skip"))))
         records = _record_lines() if head is None else F.slice(_record_lines(), 1, head)
         starts = F.sequence(F.lit(0), F.greatest(F.size("_records") - 1, F.lit(0)), F.lit(size))
         blocks = F.transform(
@@ -115,10 +134,13 @@ class CsvDeliveries:
                 start.alias("_start"), F.slice("_records", start + 1, size).alias("_block")
             ),
         )
-        files = self._lines().select(
-            FILE_ID, F.transform(header, unquote).alias("_header"), records.alias("_records")
-        )
-        return spread_over_cores(files.select(FILE_ID, "_header", F.inline(blocks)), FILE_ID, "_start")
+        files = self._lines().select(FILE_ID, _header().alias("_header"), records.alias("_records"))
+        cut = files.select(FILE_ID, "_header", F.inline(blocks))
+        return spread_over_cores(cut, FILE_ID, "_start")
+
+
+def _header() -> Column:
+    return split_csv_line(empty_as_null(F.get("_lines", F.col("_skip"))))
 
 
 def _record_lines() -> Column:

@@ -10,9 +10,13 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 
 from tallymill.errors import EncodingError
 from tallymill.functions.columns import Schema, as_schema, column, require_columns
-from tallymill.functions.parsing import EMPTY_TYPE, inferred_type, null_tokens_as_null, parse_as
-from tallymill.functions.text import split_csv_line, unquote
-from tallymill.sinks.files import CSV_DIALECT
+from tallymill.functions.csv_lines import CSV_DIALECT, split_csv_line
+from tallymill.functions.parsing import (
+    inferred_schema,
+    inferred_type,
+    null_tokens_as_null,
+    parse_as,
+)
 from tallymill.sources.lines import FILE_ORDER, first_file_line, read_lines
 
 _FILE = "_file"
@@ -32,9 +36,10 @@ def read_csv(
     check_encoding: bool = True,
     skip_rows: int = 0,
     head: int | None = None,
+    multiline: bool = False,
     file_column: str | None = None,
 ) -> DataFrame:
-    """Read a file or folder with one record per line into a typed table.
+    """Read a file or folder into a typed table.
 
     A value is null if its line ends before it, if it does not fit its type, or if the field is a
     default null token or one of ``null_markers``. Text is not trimmed. A missing path, an unknown
@@ -49,9 +54,13 @@ def read_csv(
             Spark would silently replace.
         skip_rows: The number of lines before the header in each file, empty ones included.
         head: Return only this many records from the start of each file.
+        multiline: Allow line breaks within quoted fields. Each file is then read by one task.
         file_column: The name for a first column that holds each record's file name.
     """
     path, charset, markers = str(path), _charset(encoding), tuple(null_markers)
+    by_position = skip_rows > 0 or head is not None
+    if by_position and multiline:
+        raise ValueError("skip_rows and head count lines, so they need one record per line")
     if check_encoding and charset == "UTF-8":
         _require_utf_8(spark, path)
     declared = None if schema is None else as_schema(schema)
@@ -59,14 +68,15 @@ def read_csv(
     wanted = list(columns or names)
     require_columns(names, wanted)
 
-    if skip_rows or head is not None:
+    if by_position:
         fields = _fields_by_position(spark, path, names, charset, skip_rows, head)
     else:
-        fields = _fields(spark, path, names, charset)
-    texts = fields.select(_FILE, *(null_tokens_as_null(column(n), markers).alias(n) for n in wanted))
+        fields = _fields(spark, path, names, charset, multiline)
+    texts = fields.withColumns({n: null_tokens_as_null(column(n), markers) for n in wanted})
     types = declared or _infer_schema(texts, wanted)
     file_name = [F.col(_FILE).alias(file_column)] if file_column else []
-    return texts.select(*file_name, *(parse_as(column(n), types[n].dataType).alias(n) for n in wanted))
+    values = [parse_as(column(name), types[name].dataType).alias(name) for name in wanted]
+    return texts.select(*file_name, *values)
 
 
 def _charset(encoding: str) -> str:
@@ -83,11 +93,13 @@ def _require_utf_8(spark: SparkSession, path: str) -> None:
         raise EncodingError(f"{file} is not valid UTF-8; it may be Latin-1")
 
 
-def _fields(spark: SparkSession, path: str, names: list[str], charset: str) -> DataFrame:
+def _fields(
+    spark: SparkSession, path: str, names: list[str], charset: str, multiline: bool
+) -> DataFrame:
     """Return every record's fields as text, using Spark's CSV reader."""
     as_text = StructType([StructField(name, StringType()) for name in names])
     reader = spark.read.schema(as_text).options(**CSV_DIALECT)
-    fields = reader.csv(path, encoding=charset, enforceSchema=False)
+    fields = reader.csv(path, encoding=charset, multiLine=multiline, enforceSchema=False)
     return fields.withColumn(_FILE, F.col("_metadata.file_name"))
 
 
@@ -104,7 +116,7 @@ def _fields_by_position(
 ) -> DataFrame:
     """Return the fields of the records after each file's preamble, or of the first of them."""
     lines, line_no = read_lines(spark, path, charset, skip_rows + 1), F.col("line_no")
-    header = F.transform(split_csv_line(F.col("line")), unquote)
+    header = split_csv_line(F.col("line"))
     complaint = F.raise_error(F.concat(F.lit(f"expected the header {names} in "), F.col("path")))
     records = lines.where(
         F.when(line_no.isNull(), F.col("line") != "")
@@ -116,15 +128,10 @@ def _fields_by_position(
         records = records.withColumn("record_no", record_no).where(F.col("record_no") <= head)
     return records.select("file_name", split_csv_line(F.col("line")).alias("fields")).select(
         F.col("file_name").alias(_FILE),
-        *(unquote(F.get("fields", place)).alias(name) for place, name in enumerate(names)),
+        *(F.get("fields", place).alias(name) for place, name in enumerate(names)),
     )
 
 
 def _infer_schema(texts: DataFrame, names: list[str]) -> StructType:
     found = texts.agg(*(inferred_type(column(name), _INFERABLE_TYPES) for name in names)).first()
-    types = {data_type.simpleString(): data_type for data_type in _INFERABLE_TYPES}
-    # A column without any value can then still be filled with a number and summed.
-    types[EMPTY_TYPE] = DoubleType()
-    return StructType(
-        [StructField(name, types.get(kind, StringType())) for name, kind in zip(names, found)]
-    )
+    return inferred_schema(dict(zip(names, found)))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.errors import VerificationError
 from tallymill.sources.tables import Table
-from tallymill.storage import full_uri, make_folder, new_run_folder, stage
+from tallymill.staging import stage
+from tallymill.storage import full_uri, make_folder, new_run_folder
 
 URL_SETTING = "spark.tallymill.jdbc.url"
 # Credentials come from the environment, which keeps them out of command lines and event logs.
@@ -52,7 +53,9 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
         return cls(f"jdbc:derby:{path}/data;create=true")
 
-    def table(self, name: str, split_column: str | None = None, connections: int = 8) -> "JdbcTable":
+    def table(
+        self, name: str, split_column: str | None = None, connections: int = 8
+    ) -> "JdbcTable":
         """Return one of the database's tables."""
         return JdbcTable(self.url, name, self.properties, split_column, connections)
 
@@ -81,8 +84,8 @@ class JdbcTable(Table):
     connections: int = 8
 
     def read(self, spark: SparkSession) -> DataFrame:
-        predicates = self._balanced_ranges(spark) if self.split_column else None
-        return spark.read.jdbc(self.url, self.name, predicates=predicates, properties=self._options())
+        ranges = self._balanced_ranges(spark) if self.split_column else None
+        return spark.read.jdbc(self.url, self.name, predicates=ranges, properties=self._options())
 
     def replace(self, df: DataFrame) -> None:
         """Replace the table, and do so again if it does not end up with the right number of rows.

@@ -17,9 +17,9 @@ log = logging.getLogger(__name__)
 
 FILE_ID, CONTENT = "file_id", "content"
 
-# A row holds at most 2 GB, or 16 ordinary scan tasks' worth. With that many input files per core
-# no single delivery can hold up the stage.
-_INPUT_FILES_PER_CORE = 16
+# A row holds at most 2 GB, or 16 ordinary scan tasks' worth. With that many tasks per core no
+# single delivery can hold up the stage.
+_TASKS_PER_CORE = 16
 
 
 @dataclass(frozen=True)
@@ -51,9 +51,7 @@ def rejects_where(files: DataFrame, reason: Column) -> DataFrame:
 def spread_over_cores(df: DataFrame, *keys: str) -> DataFrame:
     """Share out parsing work that would otherwise be left to a few scan tasks.
 
-    An input of many files keeps every core busy as it is, and is not shuffled.
+    An input of many partitions keeps every core busy as it is, and is not shuffled.
     """
-    cores, input_files = core_count(df.sparkSession), len(df.inputFiles())
-    if input_files >= _INPUT_FILES_PER_CORE * cores:
-        return df
-    return df.repartition(max(cores, input_files), *keys)
+    cores, tasks = core_count(df.sparkSession), df.rdd.getNumPartitions()
+    return df if tasks >= _TASKS_PER_CORE * cores else df.repartition(max(cores, tasks), *keys)

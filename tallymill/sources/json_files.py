@@ -28,7 +28,7 @@ def ingest_json_arrays(deliveries: DataFrame, schema: Schema) -> Ingest:
     """Read files that each hold one array of records, giving ``file_id`` and the schema's columns.
 
     Unknown members are ignored, and absent ones and values of the wrong kind are null. A file that
-    is no valid array gives no records, not even those before the fault, and is rejected as ``json``.
+    is no valid array is rejected as ``json`` and gives no records, not even those before the fault.
     """
     schema = as_schema(schema)
     elements = json_records(_text(), schema)
@@ -39,7 +39,11 @@ def ingest_json_arrays(deliveries: DataFrame, schema: Schema) -> Ingest:
 
 
 def ingest_envelopes(
-    deliveries: DataFrame, schema: Schema, *, data: str = "data", copied: Sequence[str] = ("status",)
+    deliveries: DataFrame,
+    schema: Schema,
+    *,
+    data: str = "data",
+    copied: Sequence[str] = ("status",),
 ) -> Ingest:
     """Read objects that wrap an array of records, such as ``{"status": ..., "data": [...]}``.
 

@@ -18,7 +18,7 @@ def read_lines(spark: SparkSession, path: str, charset: str, numbered: int) -> D
     in_split = Window.partitionBy("path").orderBy("arrival")
     place = F.row_number().over(in_split)
     ends_early = (place < numbered) & F.lead("arrival").over(in_split).isNull() & F.col("has_more")
-    complaint = F.concat(F.lit(f"fewer than {numbered} lines in the first split of "), F.col("path"))
+    complaint = F.concat(F.lit(f"fewer than {numbered} lines in the first split of "), "path")
     line_no = F.when(ends_early, F.raise_error(complaint)).when(place <= numbered, place)
 
     opening = _scan(spark, path, charset, split_start == 0).withColumn("line_no", line_no)

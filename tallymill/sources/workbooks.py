@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
@@ -17,19 +17,30 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     IntegralType,
+    LongType,
     NumericType,
     StructType,
 )
 
 from tallymill.functions.columns import Schema, as_schema
-from tallymill.functions.parsing import parse_as
-from tallymill.sources.deliveries import CONTENT, FILE_ID, Ingest, rejects_where, spread_over_cores
+from tallymill.functions.parsing import EMPTY_TYPE, inferred_schema, parse_as
+from tallymill.sources.deliveries import (
+    CONTENT,
+    FILE_ID,
+    Ingest,
+    read_deliveries,
+    rejects_where,
+    spread_over_cores,
+)
 from tallymill.sources.xlsx_cells import BOOLEAN, DAMAGE, NUMBER, TEXT, read_sheets
-from tallymill.storage import stage
+from tallymill.staging import stage
 
 # A sheet is chosen by its exact name or by its position among the tabs, counted from 0.
 Sheet = str | int
 
+# The type of a column that holds more than one of text, numbers and booleans.
+MIXED_TYPE = "mixed"
+
 # Each file gives a summary row, whose ``tabs`` is null if it is unreadable, and then blocks of
 # sheet rows. Every block repeats the header rows of its sheet, so no join is needed to find them.
 _BLOCK_SCHEMA = """
@@ -39,10 +50,23 @@ _BLOCK_SCHEMA = """
 _BLOCK_ROWS = 1_000
 _BLOCKS_PER_BATCH = 200
 _HEADER_ROWS = (1, 2)
-# Spreadsheets count days from this date.
+# The most columns that the format allows on a sheet, and the date from which it counts days.
+_MAX_COLUMNS = 16_384
 _DAY_ZERO = "1899-12-30"
 
 
+def read_workbooks(
+    spark: SparkSession, path: str, schema: Schema | None = None, sheet: Sheet | None = 0
+) -> Ingest:
+    """Read the first sheet, another one or with None all sheets of a workbook or a folder of them.
+
+    Without a ``schema`` the columns and their types are inferred from all the cells.
+    """
+    files = read_deliveries(spark, path, "*.xlsx")
+    books = Workbooks.open(files, None if sheet is None else [sheet]).staged()
+    return books.ingest(books.infer_schema(sheet) if schema is None else schema, sheet)
+
+
 @dataclass(frozen=True)
 class Workbooks:
     """The unpacked cells of a set of workbooks."""
@@ -75,33 +99,83 @@ class Workbooks:
     ) -> DataFrame:
         """Read the same rows as ``ingest``, with only the named ``origin`` columns in front."""
         schema = as_schema(schema)
-        places = [F.array_position(F.col("headers")[0], name) for name in schema.names]
-        values = [_cell(at, field.dataType).alias(field.name) for at, field in enumerate(schema)]
+        places = F.array([F.array_position(F.col("headers")[0], name) for name in schema.names])
+        values = [
+            _cell(F.col("places")[at], field.dataType).alias(field.name)
+            for at, field in enumerate(schema)
+        ]
         return self._rows(sheet, places).select(*origin, *values)
 
     def ingest_crosstab(
-        self, sheet: Sheet, label: str, layout: Mapping[str, Sequence[str]], cell_type: DataType
+        self,
+        sheet: Sheet | None,
+        label: str,
+        layout: Mapping[str, Sequence[str]],
+        cell_type: DataType,
     ) -> Ingest:
-        """Read a sheet with labels in column A and two header rows.
+        """Read one sheet, or all sheets, with labels in column A and two header rows.
 
         ``layout`` maps each upper header to the lower headers wanted below it, wherever they
         stand. Each data row gives ``file_id``, the ``label`` and one struct per upper header.
         """
-        pairs = [(upper, lower) for upper, lowers in layout.items() for lower in lowers]
-        places = [F.array_position(_header_pairs(), F.lit(list(pair))) for pair in pairs]
-        cells = {pair: _cell(at, cell_type) for at, pair in enumerate(pairs, start=1)}
-        records = self._rows(sheet, [F.lit(1), *places], header_rows=2).select(
-            FILE_ID,
-            F.get("texts", 0).alias(label),
-            *(
-                F.struct([cells[upper, lower].alias(lower) for lower in lowers]).alias(upper)
-                for upper, lowers in layout.items()
-            ),
+        pairs = [[upper, lower] for upper, lowers in layout.items() for lower in lowers]
+        places = F.transform(F.lit(pairs), lambda pair: F.array_position(_header_pairs(), pair))
+        cells = F.transform("places", lambda place: _cell(place, cell_type))
+
+        def below(upper: str) -> Column:
+            found = [(at, lower) for at, (above, lower) in enumerate(pairs) if above == upper]
+            return F.struct([F.col("_cells")[at].alias(lower) for at, lower in found]).alias(upper)
+
+        records = (
+            self._rows(sheet, places, header_rows=2)
+            .withColumn("_cells", cells)
+            .select(FILE_ID, F.get("texts", 0).alias(label), *map(below, layout))
         )
         return Ingest(records, self.rejects(sheet))
 
+    def column_types(self, sheet: Sheet | None = None) -> DataFrame:
+        """Count the kinds of cells below each header name, and name the type that fits them all.
+
+        The type is ``string``, ``bigint``, ``double``, ``boolean``, ``empty`` or ``mixed``.
+        ``column_no`` is the leftmost place, from 1, at which the name was found.
+        """
+        place = F.col("_at") + 1
+        kinds = {"text_cells": TEXT, "number_cells": NUMBER, "boolean_cells": BOOLEAN}
+        texts, numbers, booleans = map(F.col, kinds)
+        filled = texts + numbers + booleans
+        fitting = (
+            F.when(filled == 0, EMPTY_TYPE)
+            .when(filled == texts, "string")
+            .when(filled == F.col("_whole_numbers"), "bigint")
+            .when(filled == numbers, "double")
+            .when(filled == booleans, "boolean")
+            .otherwise(MIXED_TYPE)
+        )
+        return (
+            self._rows(sheet, F.array())
+            .select("kinds", "texts", F.posexplode(F.col("headers")[0]).alias("_at", "column_name"))
+            .where(F.col("column_name").isNotNull())
+            .groupBy("column_name")
+            .agg(
+                F.min(place).alias("column_no"),
+                *(F.count_if(_kind(place) == kind).alias(name) for name, kind in kinds.items()),
+                F.count(_cell(place, LongType())).alias("_whole_numbers"),
+            )
+            .select("column_no", "column_name", fitting.alias("inferred_type"), *kinds)
+        )
+
+    def infer_schema(self, sheet: Sheet | None = None) -> StructType:
+        """Return the schema that ``column_types`` finds, or raise if none would keep every cell."""
+        found = self.column_types(sheet).orderBy("column_no", "column_name").take(_MAX_COLUMNS + 1)
+        if len(found) > _MAX_COLUMNS:
+            raise ValueError("the sheets do not share their header names; declare a schema")
+        mixed = [row.column_name for row in found if row.inferred_type == MIXED_TYPE]
+        if mixed:
+            raise ValueError(f"the columns {mixed} hold several kinds of cells; declare a schema")
+        return inferred_schema({row.column_name: row.inferred_type for row in found})
+
     def rejects(self, sheet: Sheet | None = None) -> DataFrame:
-        """List the unreadable files as ``workbook`` and those that lack the sheet as ``no_sheet``."""
+        """List the unreadable files as ``workbook`` and those without the sheet as ``no_sheet``."""
         reason = F.when(F.col("tabs").isNull(), "workbook")
         if isinstance(sheet, str):
             reason = reason.when(~F.array_contains("tabs", sheet), "no_sheet")
@@ -113,14 +187,14 @@ class Workbooks:
         """Return each ``file_id`` with its sheet names in ``tabs``, or null if it is unreadable."""
         return self.blocks.where(F.col("sheet").isNull()).select(FILE_ID, "tabs")
 
-    def _rows(self, sheet: Sheet | None, places: list[Column], header_rows: int = 1) -> DataFrame:
+    def _rows(self, sheet: Sheet | None, places: Column, header_rows: int = 1) -> DataFrame:
         """Return a sheet's data rows with ``places``, the wanted column numbers or 0 if absent."""
         blocks = self.blocks
         if sheet is not None:
             blocks = blocks.where(F.col("sheet" if isinstance(sheet, str) else "tab_no") == sheet)
         return (
-            blocks.select(FILE_ID, "sheet", "rows", F.array(places).cast("array<int>").alias("places"))
-            .select(FILE_ID, "sheet", "places", F.inline("rows"))
+            blocks.withColumn("places", places.cast("array<int>"))
+            .select(FILE_ID, "sheet", "headers", "places", F.inline("rows"))
             .where(F.col("row_no") > header_rows)
         )
 
@@ -136,16 +210,20 @@ def _header_pairs() -> Column:
     return F.transform(lowers, pair)
 
 
-def _cell(at: int, data_type: DataType) -> Column:
-    """Return the row's cell in the wanted column ``at``, or null if it does not fit the type."""
-    place = F.col("places")[at]
-    text, kind = F.get("texts", place - 1), F.substr("kinds", place, F.lit(1))
+def _kind(place: Column) -> Column:
+    return F.substr("kinds", place, F.lit(1))
+
+
+def _cell(place: Column, data_type: DataType) -> Column:
+    """Return the row's cell at a place counted from 1, or null if it does not fit the type."""
+    text, kind = F.get("texts", place - 1), _kind(place)
     if isinstance(data_type, BooleanType):
         return F.when(kind == BOOLEAN, text.try_cast("boolean"))
     if isinstance(data_type, IntegralType):
+        # Whole numbers may also be stored with a point or an exponent.
         number = text.try_cast("decimal(38,18)")
-        whole = number.try_cast(data_type)
-        return F.when(kind == NUMBER, F.coalesce(text.try_cast(data_type), F.when(whole == number, whole)))
+        whole = F.when(number % 1 == 0, number.try_cast(data_type))
+        return F.when(kind == NUMBER, F.coalesce(text.try_cast(data_type), whole))
     if isinstance(data_type, NumericType):
         return F.when(kind == NUMBER, parse_as(text, data_type))
     value = F.when(kind == TEXT, parse_as(text, data_type))

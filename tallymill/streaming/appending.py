@@ -1,9 +1,13 @@
 """Streaming jobs that append order lines to folders."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymill.sinks.files import CSV_DIALECT
+from tallymill.functions.csv_lines import CSV_DIALECT
 from tallymill.storage import join_path
 from tallymill.streaming.order_lines import (
     TILL_HEADER,
@@ -18,6 +22,9 @@ from tallymill.streaming.running import StreamRun, state_on_disk
 
 ACCEPTED_FOLDER, QUARANTINE_FOLDER = "accepted", "quarantine"
 
+# How many Arrow batches a task holds at a time to remove the repeats among them.
+_THINNED_BATCHES = 32
+
 
 def run_order_stream(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Append the accepted lines of new CSV files, with their doubled amount, to CSV output.
@@ -51,12 +58,20 @@ def run_distinct_stream(spark: SparkSession, run: StreamRun) -> DataFrame:
 
     Tills resend files days later, so lines are remembered for good. Returns the whole output.
     """
-    orders = accepted(watch_order_files(spark, run)).dropDuplicates()
+    lines = accepted(watch_order_files(spark, run))
+    orders = lines.mapInArrow(_thin_out_repeats, lines.schema).dropDuplicates()
     with state_on_disk(spark):
         run.execute(orders.writeStream.format("parquet").option("path", str(run.output_dir)))
     return spark.read.schema(orders.schema).parquet(str(run.output_dir))
 
 
+def _thin_out_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Remove repeats before the shuffle, as a stream would send all copies to the same task."""
+    while held := list(islice(batches, _THINNED_BATCHES)):
+        rows = pa.Table.from_batches(held)
+        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def _csv_writer(orders: DataFrame, folder: str) -> DataStreamWriter:
     writer = orders.toDF(*TILL_HEADER, "sales_doubled").writeStream
     return writer.format("csv").options(path=str(folder), **CSV_DIALECT)

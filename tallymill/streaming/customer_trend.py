@@ -26,17 +26,17 @@ def run_customer_trend(spark: SparkSession, run: StreamRun) -> DataFrame:
     The feed log's files must arrive in the order of their line ids.
     """
     lines = accepted_from_log(watch_feed_log(spark, run)).select("line_id", "customer", "sales")
-    last_sales = MergedTable(join_path(run.output_dir, LAST_SALES_FOLDER), lines.schema, _last_sales)
+    memory = MergedTable(join_path(run.output_dir, LAST_SALES_FOLDER), lines.schema, _last_sales)
     trends = join_path(run.output_dir, TRENDS_FOLDER)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # A repeated batch starts from the same memory and replaces its own two outputs.
-        remembered = last_sales.read(batch.sparkSession, before=batch_id)
+        remembered = memory.read(batch.sparkSession, before=batch_id)
         batch.persist()
         try:
             folder = join_path(trends, f"batch={batch_id}")
             _trends(batch, remembered).write.parquet(folder, mode="overwrite")
-            last_sales.merge(batch, batch_id)
+            memory.merge(batch, batch_id)
         finally:
             batch.unpersist()
 

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType
 
+from tallymill.functions.csv_lines import CSV_DIALECT, split_csv_line
 from tallymill.functions.missing import empty_as_null
 from tallymill.functions.parsing import parse_as
-from tallymill.functions.text import split_csv_line, unquote
-from tallymill.sinks.files import CSV_DIALECT
 from tallymill.streaming.running import StreamRun
 
 LINE_FIELDS = {
@@ -73,7 +72,7 @@ def with_doubled_sales(orders: DataFrame) -> DataFrame:
 def _with_text_fields(feed_log: DataFrame) -> DataFrame:
     # Behind a generator the line is split once; later filters would otherwise each split it again.
     fields = F.explode(F.array(split_csv_line(F.col("raw_line"))))
-    texts = {name: empty_as_null(unquote(F.get("_fields", at))) for at, name in enumerate(LINE_FIELDS)}
+    texts = {name: empty_as_null(F.get("_fields", at)) for at, name in enumerate(LINE_FIELDS)}
     return feed_log.withColumn("_fields", fields).withColumns(texts).drop("_fields")
 
 

@@ -14,7 +14,8 @@ pytest.register_assert_rewrite("tests.support.results")
 def spark(tmp_path_factory):
     session = build_session(
         "tallymill-tests",
-        "local[*]",
+        # As on a cluster, a task that fails is run again.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

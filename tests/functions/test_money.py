@@ -46,7 +46,8 @@ def test_doubles_round_as_they_are_written(spark):
 def test_undefined_quotients_are_null(spark):
     rows = [(1.0, 0.0), (0.0, 0.0), (None, 1.0), (1.0, None)]
     df = literal_table(spark, rows, "part double, whole double")
-    assert set(rows_of(df.select(percent(df.part, df.whole), rounded_percent(df.part, df.whole)))) == {(None, None)}
+    quotients = df.select(percent(df.part, df.whole), rounded_percent(df.part, df.whole))
+    assert set(rows_of(quotients)) == {(None, None)}
 
 
 def test_amounts_that_are_no_number_have_no_margin(spark):

@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DecimalType, DoubleType, IntegerType
 
+from tallymill.functions.csv_lines import split_csv_line
 from tallymill.functions.parsing import null_tokens_as_null, parse_as
-from tallymill.functions.text import decode_text, split_csv_line, split_literal, unquote
+from tallymill.functions.text import decode_text, split_literal
 from tallymill.sources.literal import literal_table
 from tests.support.results import rows_of
 
@@ -28,12 +29,12 @@ def test_csv_lines_come_apart_as_they_were_written(spark, records):
     text = io.StringIO()
     csv.writer(text, lineterminator="\n").writerows(records)
     lines = text.getvalue().splitlines()
-    assert applied(spark, F.transform(split_csv_line(F.col("value")), unquote), lines) == records
+    assert applied(spark, split_csv_line(F.col("value")), lines) == records
 
 
 def test_a_very_long_quoted_field_is_split(spark):
     line = '"' + 'a""' * 100_000 + '",b'
-    assert applied(spark, F.transform(split_csv_line(F.col("value")), unquote), [line]) == [['a"' * 100_000, "b"]]
+    assert applied(spark, split_csv_line(F.col("value")), [line]) == [['a"' * 100_000, "b"]]
 
 
 @QUICK
@@ -53,14 +54,19 @@ def test_decoding_agrees_with_python(spark, contents):
 @pytest.mark.parametrize("separator", [".", "|", "\\", " - ", "[]"])
 def test_separators_are_taken_literally(spark, separator):
     texts = ["", "a", f"a{separator}{separator}b{separator}"]
-    assert applied(spark, split_literal(F.col("value"), separator), texts) == [t.split(separator) for t in texts]
+    found = applied(spark, split_literal(F.col("value"), separator), texts)
+    assert found == [text.split(separator) for text in texts]
 
 
 @pytest.mark.parametrize(
     ("data_type", "fitting", "unfitting"),
     [
         (IntegerType(), {"+7": 7, "-007": -7}, ["1.0", " 1", "1\n", "1e3", "2147483648", "1,250"]),
-        (DoubleType(), {"1.25e3": 1250, ".5": 0.5, "5.": 5}, ["1d", "NaN", "inf", "1e999", ".", "15%"]),
+        (
+            DoubleType(),
+            {"1.25e3": 1250, ".5": 0.5, "5.": 5},
+            ["1d", "NaN", "inf", "1e999", ".", "15%"],
+        ),
         (DecimalType(5, 2), {"1.5": Decimal("1.5")}, ["1000", "x"]),
         (BooleanType(), {"True": True, "false": False}, ["yes", "1", "t"]),
         (
@@ -77,5 +83,6 @@ def test_only_the_plain_form_of_a_type_fits(spark, data_type, fitting, unfitting
 
 def test_null_tokens_match_whole_fields_in_the_same_case(spark):
     kept = ["Missing", "--", "-12", "na", " NA"]
-    found = applied(spark, null_tokens_as_null(F.col("value"), ["missing", "-"]), [*kept, "missing", "-", "NA", ""])
+    cleaned = null_tokens_as_null(F.col("value"), ["missing", "-"])
+    found = applied(spark, cleaned, [*kept, "missing", "-", "NA", ""])
     assert found == [*kept, None, None, None, None]

@@ -17,7 +17,9 @@ from tests.support.samples import skewed_rows
 
 @pytest.fixture
 def measurements(spark):
-    rows = [("b", 4.0), ("b", 1.0), ("b", 1.0), ("b", math.nan), ("b", 2.5), ("a", None), ("", -3.0)]
+    rows = [
+        ("b", 4.0), ("b", 1.0), ("b", 1.0), ("b", math.nan), ("b", 2.5), ("a", None), ("", -3.0)
+    ]
     return literal_table(spark, [*rows, (None, 9.0)], "key string, value double")
 
 
@@ -33,7 +35,9 @@ def test_every_named_aggregate_agrees_with_pandas(measurements):
     found = group_aggregate(measurements, "key", "value", AGGREGATE_NAMES)
     assert found.columns == ["key", *(f"{name}_value" for name in AGGREGATE_NAMES)]
     assert [row[0] for row in rows_of(found)] == ["", "a", "b"]
-    assert_same_rows(found, list(expected.astype(object).where(expected.notna(), None).itertuples()))
+    assert_same_rows(
+        found, list(expected.astype(object).where(expected.notna(), None).itertuples())
+    )
 
 
 def test_the_null_group_can_be_kept(measurements):
@@ -45,7 +49,9 @@ def test_callers_supply_their_own_aggregates(measurements):
     def spread(value):
         return F.max(value) - F.min(value)
 
-    own = [spread, lambda value: F.sum(value * value), Aggregate("losses", lambda v: F.count_if(v < 0))]
+    own = [
+        spread, lambda value: F.sum(value * value), Aggregate("losses", lambda v: F.count_if(v < 0))
+    ]
     found = group_aggregate(measurements, "key", "value", own)
     assert found.columns == ["key", "spread_value", "custom_value", "losses_value"]
     assert rows_of(found) == [("", 0, 9, 1), ("a", None, None, 0), ("b", 3, 24.25, 0)]
@@ -60,7 +66,8 @@ def test_unknown_names_are_errors(measurements):
 
 def test_column_names_may_hold_dots(spark):
     df = literal_table(spark, [("x", 1), ("x", 4)], "`shop.name` string, `net.sales` bigint")
-    assert rows_of(group_aggregate(df, "shop.name", "net.sales", ["sum", "median"])) == [("x", 5, 2.5)]
+    found = group_aggregate(df, "shop.name", "net.sales", ["sum", "median"])
+    assert rows_of(found) == [("x", 5, 2.5)]
 
 
 def test_order_statistics_are_exact_across_slices(spark, tight_limits):
@@ -73,7 +80,9 @@ def test_order_statistics_are_exact_across_slices(spark, tight_limits):
     rows = skewed_rows(spark)
     chosen = ["median", trimmed_mean(0.1), trimmed_mean(0.25, name="midmean")]
     found = group_aggregate(rows, "key", "value", chosen, drop_null_keys=False)
-    assert_same_rows(found, [(key, *expected(values)) for key, values in values_by_key(rows).items()])
+    assert_same_rows(
+        found, [(key, *expected(values)) for key, values in values_by_key(rows).items()]
+    )
 
 
 @pytest.mark.parametrize("value_type", ["bigint", "double", "decimal(18,2)"])

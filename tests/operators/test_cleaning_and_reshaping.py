@@ -59,7 +59,9 @@ def test_an_unknown_column_is_an_error(gaps, operation):
 
 
 def test_columns_can_swap_names(spark):
-    df = cleaning.rename_columns(literal_table(spark, [(1, 2)], "a int, b int"), {"a": "b", "b": "a"})
+    df = cleaning.rename_columns(
+        literal_table(spark, [(1, 2)], "a int, b int"), {"a": "b", "b": "a"}
+    )
     assert df.first().asDict() == {"b": 1, "a": 2}
 
 

@@ -4,14 +4,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallymill import settings
 from tallymill.functions.columns import SortKey, ascending, descending
 from tallymill.operators.joins import lookup_join, table_figure, with_group_figures
-from tallymill.operators.matching import broadcast_if_small
-from tallymill.operators.ranking import group_leaders, rank_rows, top_rows
+from tallymill.operators.ranking import group_leaders, highest_values, rank_rows, top_rows
+from tallymill.operators.salting import SALT, group_sizes, large_groups, with_salt
 from tallymill.operators.sequences import sequence_rows, sequence_slices, summarize_runs
-from tallymill.operators.skew import SALT, SLICE, large_groups, slice_groups, with_salt
-from tallymill.session import session_settings
+from tallymill.operators.slicing import SLICE, slice_groups
 from tallymill.sources.literal import literal_table
 from tests.support.results import assert_same_rows, rows_of
 from tests.support.samples import skewed_rows
@@ -29,7 +27,8 @@ def one_hot_key(spark):
     """300,000 rows, of which a third share their key and their value."""
     is_hot = F.col("id") % 3 == 0
     key = F.when(~is_hot, F.col("id") % 1_000)
-    return spark.range(300_000, numPartitions=24).select("id", key.alias("key"), F.lit(5).alias("value"))
+    ids = spark.range(300_000, numPartitions=24)
+    return ids.select("id", key.alias("key"), F.lit(5).alias("value"))
 
 
 def test_no_slice_holds_much_more_than_its_share(one_hot_key):
@@ -42,7 +41,7 @@ def test_no_slice_holds_much_more_than_its_share(one_hot_key):
 
 def test_salt_spreads_identical_rows_of_the_hot_key_only(one_hot_key):
     rows = one_hot_key.drop("id")
-    salted = with_salt(rows, large_groups(rows, ["key"], pieces=30), ["key"])
+    salted = with_salt(rows, large_groups(group_sizes(rows, ["key"]), pieces=30))
     sizes = rows_of(salted.groupBy("key", SALT).count())
     assert max(count for _, _, count in sizes) < 20_000
     assert {salt for key, salt, _ in sizes if key is not None} == {0}
@@ -51,9 +50,8 @@ def test_salt_spreads_identical_rows_of_the_hot_key_only(one_hot_key):
 def test_sequence_matches_window_functions(rows):
     window = Window.partitionBy("key").orderBy("value", "id")
     functions = [F.lag("value"), F.lead("id"), F.row_number()]
-    found = sequence_rows(
-        rows, "key", ["value", "id"], number="n", previous={"before": "value"}, following={"after": "id"}
-    )
+    neighbours = {"previous": {"before": "value"}, "following": {"after": "id"}}
+    found = sequence_rows(rows, "key", ["value", "id"], number="n", **neighbours)
     assert_same_rows(found, rows.select("*", *(function.over(window) for function in functions)))
 
 
@@ -73,9 +71,15 @@ def test_ranks_match_window_functions(rows, is_descending):
 
 
 def test_runs_are_joined_up_across_slices(spark, tight_limits):
-    patterns = {"long": "01" + "1" * 150 + "0" + "1" * 40, "all": "1" * 90, "none": "0" * 50, "one": "1"}
-    cells = [(key, at, flag == "1") for key, flags in patterns.items() for at, flag in enumerate(flags)]
-    sequence = sequence_slices(literal_table(spark, cells, "key string, at int, flag boolean"), "key", "at")
+    patterns = {
+        "long": "01" + "1" * 150 + "0" + "1" * 40, "all": "1" * 90, "none": "0" * 50, "one": "1"
+    }
+    cells = [
+        (key, at, flag == "1") for key, flags in patterns.items() for at, flag in enumerate(flags)
+    ]
+    sequence = sequence_slices(
+        literal_table(spark, cells, "key string, at int, flag boolean"), "key", "at"
+    )
     assert sequence.count > 5
     found = summarize_runs(sequence, F.col("flag"), "longest", {"ones": F.col("flag")})
     assert_same_rows(found, [("long", 191, 151), ("all", 90, 90), ("none", 0, 0), ("one", 1, 1)])
@@ -85,7 +89,8 @@ def test_runs_are_joined_up_across_slices(spark, tight_limits):
 def test_group_leaders_are_the_rows_of_rank_one(rows, stored):
     rank = F.rank().over(Window.partitionBy("key").orderBy(F.desc("value")))
     expected = rows.withColumn("rank", rank).where("rank = 1").drop("rank")
-    assert_same_rows(group_leaders(rows, "key", "value", stored=stored), expected)
+    highest = highest_values(rows, "key", "value")
+    assert_same_rows(group_leaders(rows, highest, stored=stored), expected)
 
 
 def test_a_shorter_top_list_starts_the_longer_one(spark):
@@ -105,14 +110,7 @@ def test_lookup_join_matches_a_plain_join(spark, rows, how):
 
 def test_figures_match_window_aggregates(rows):
     total = F.sum("value")
-    found = with_group_figures(rows, "key", total=total).withColumn("all", table_figure(rows, total))
+    by_key = with_group_figures(rows, "key", total=total)
+    found = by_key.withColumn("all", table_figure(rows, total))
     windows = [Window.partitionBy("key"), Window.partitionBy()]
     assert_same_rows(found, rows.select("*", *(total.over(window) for window in windows)))
-
-
-def test_only_tables_within_both_limits_are_broadcast(spark):
-    limits = {settings.BROADCAST_ROWS.key: 10, settings.BROADCAST_BYTES.key: 1_000}
-    with session_settings(spark, limits):
-        assert broadcast_if_small(spark.range(10)).count() == 10
-        assert broadcast_if_small(spark.range(11)) is None
-        assert broadcast_if_small(spark.range(2).withColumn("text", F.lit("x" * 600))) is None

@@ -19,18 +19,23 @@ from tests.support.results import assert_same_rows, rows_of, run_sql, table_rows
 
 
 def test_distinct_customers_are_within_five_percent(spark, data_dir):
-    sql = "SELECT region, category, count(*), count(DISTINCT customer) FROM sales_orders GROUP BY ALL"
+    sql = """
+        SELECT region, category, count(*), count(DISTINCT customer) FROM sales_orders GROUP BY ALL
+    """
     exact = {row[:3]: row[3] for row in run_sql(data_dir, sql)[1]}
     found = {row[:3]: row[3] for row in rows_of(queries.approx_distinct_customers(spark, data_dir))}
     assert found == pytest.approx(exact, rel=0.05)
 
 
 def test_distinct_counts_stay_close_in_large_groups(spark):
-    assert spark.range(2_000_000).agg(approx_distinct(F.col("id"))).first()[0] == pytest.approx(2e6, 0.03)
+    (estimate,) = spark.range(2_000_000).agg(approx_distinct(F.col("id"))).first()
+    assert estimate == pytest.approx(2e6, 0.03)
 
 
 def test_quantiles_are_values_of_about_the_right_rank(spark, data_dir):
-    _, groups = run_sql(data_dir, "SELECT region, list(sales::DOUBLE) FROM sales_orders GROUP BY ALL")
+    _, groups = run_sql(
+        data_dir, "SELECT region, list(sales::DOUBLE) FROM sales_orders GROUP BY ALL"
+    )
     sales = {region: [value for value in values if value is not None] for region, values in groups}
     found = rows_of(queries.approx_sales_quantiles(spark, data_dir))
     assert_same_rows([row[:2] for row in found], [(region, len(sales[region])) for region in sales])
@@ -89,10 +94,15 @@ def test_the_profit_model_recovers_a_known_rule(spark):
         for units in range(1, 60)
         for discount in (0.0, 0.1, 0.2)
     ]
-    cases = {("TOOLS ", 0.2): 100, ("Seeds", 20.0): 300, ("Seeds", -1.0): 350, ("Unseen", None): 250}
-    asked = literal_table(spark, [(name, 1000, None, discount, None) for name, discount in cases], schema)
+    cases = {
+        ("TOOLS ", 0.2): 100, ("Seeds", 20.0): 300, ("Seeds", -1.0): 350, ("Unseen", None): 250
+    }
+    asked = literal_table(
+        spark, [(name, 1000, None, discount, None) for name, discount in cases], schema
+    )
     filled = fit_profit_model(literal_table(spark, training, schema)).fill(asked).collect()
-    assert {(r.category, r.discount): r.filled_profit for r in filled} == pytest.approx(cases, abs=1)
+    found = {(row.category, row.discount): row.filled_profit for row in filled}
+    assert found == pytest.approx(cases, abs=1)
 
 
 def test_the_forecast_covers_every_known_region_and_day(spark, data_dir):
@@ -100,7 +110,9 @@ def test_the_forecast_covers_every_known_region_and_day(spark, data_dir):
     actual, days = Counter(dated), [FORECAST_START + datetime.timedelta(step) for step in range(28)]
     regions = {region for region, day in dated if day < FORECAST_START}
     found = rows_of(queries.region_order_forecast(spark, data_dir))
-    assert_same_rows([row[:3] for row in found], [(r, d, actual[r, d]) for r in regions for d in days])
+    assert_same_rows(
+        [row[:3] for row in found], [(r, d, actual[r, d]) for r in regions for d in days]
+    )
     assert all(0 <= row[3] < math.inf for row in found)
 
 
@@ -128,11 +140,17 @@ def test_held_out_data_never_reaches_the_models(spark, awkward_dir, tmp_path):
         return day is not None and day < end
 
     tables = awkward_tables.build()
-    tables["sales_orders"] = [r for r in tables["sales_orders"] if is_training(r[6], FORECAST_START)]
+    tables["sales_orders"] = [
+        r for r in tables["sales_orders"] if is_training(r[6], FORECAST_START)
+    ]
     tables["city_orders"] = [
         row if is_training(row[8], PROFIT_TRAINING_END) else (*row[:7], 1e6, row[8])
         for row in tables["city_orders"]
     ]
     folders = awkward_dir, awkward_tables.write(tmp_path, tables)
-    assert_same_rows(*(queries.region_order_forecast(spark, f).drop("actual_orders") for f in folders))
-    assert_same_rows(*(queries.learned_profit_fill(spark, f).select("predicted_profit") for f in folders))
+    assert_same_rows(
+        *(queries.region_order_forecast(spark, f).drop("actual_orders") for f in folders)
+    )
+    assert_same_rows(
+        *(queries.learned_profit_fill(spark, f).select("predicted_profit") for f in folders)
+    )

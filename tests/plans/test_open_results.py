@@ -32,7 +32,8 @@ def test_compaction_keeps_every_line(spark, data_dir):
 
 def test_each_faulty_report_stops_at_its_own_stage(spark, data_dir):
     _, regions = run_sql(data_dir, statement("config_sales_report"))
-    assert [(*row[:3], bool(row[3])) for row in rows_of(jobs.report_batch_outcomes(spark, data_dir))] == [
+    outcomes = rows_of(jobs.report_batch_outcomes(spark, data_dir))
+    assert [(*row[:3], bool(row[3])) for row in outcomes] == [
         ("base", None, len(regions), False),
         ("missing_file", "read", None, True),
         ("unknown_drop_col", "clean", None, True),
@@ -45,4 +46,5 @@ def test_the_warehouse_passes_its_tests_and_counts_the_flaws(spark, data_dir):
     results = jobs.downstream_models_and_tests(spark, data_dir).collect()
     assert all(test.passed for test in results if test.severity == "error")
     _, [expected] = run_sql(data_dir, "SELECT count(*), count(*) - count(region) FROM sales_orders")
-    assert [(t.checked, t.failures) for t in results if t.test_name == "region_present"] == [expected]
+    (region_test,) = (test for test in results if test.test_name == "region_present")
+    assert (region_test.checked, region_test.failures) == expected

@@ -32,18 +32,38 @@ def test_cleaning_and_reshaping_need_no_shuffle_and_no_python(plan, name):
     assert not re.search("Exchange|Python|Arrow", " ".join(operators(plan(name))))
 
 
-@pytest.mark.parametrize("name", ["region_sales_share", "order_share_of_total", "best_order_in_best_category"])
+@pytest.mark.parametrize(
+    "name", ["region_sales_share", "order_share_of_total", "best_order_in_best_category"]
+)
 def test_table_wide_figures_use_neither_windows_nor_cross_joins(plan, name):
     assert not re.search("Window|Cartesian|NestedLoop", " ".join(operators(plan(name))))
 
 
-@pytest.mark.parametrize("name", ["customer_sales_trend", "customer_trend_summary", "order_ranks_in_region"])
+@pytest.mark.parametrize(
+    "name", ["customer_sales_trend", "customer_trend_summary", "order_ranks_in_region"]
+)
 def test_the_orders_are_shuffled_once_and_by_slice(plan, name):
-    exchanges = re.findall(r"^\(\d+\) Exchange\nInput (.*)\nArguments: (.*)", plan(name), re.MULTILINE)
+    exchanges = re.findall(
+        r"^\(\d+\) Exchange\nInput (.*)\nArguments: (.*)", plan(name), re.MULTILINE
+    )
     (partitioning,) = [arguments for columns, arguments in exchanges if "order_id" in columns]
     assert "_slice" in partitioning
 
 
+@pytest.mark.parametrize("name", ["customer_sales_trend", "customer_trend_summary"])
+def test_previous_orders_come_from_the_cuts_and_not_from_another_scan(plan, name):
+    assert operators(plan(name)).count("Scan") == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["city_sales_all_sources", "csv_scan_null_markers", "crosstab_workbook_export"]
+)
+def test_parsing_code_is_small_enough_for_the_jvm_to_compile(spark, supplied_dir, name):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        code = plan_of(QUERIES[name](spark, supplied_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8_000
+
+
 def test_filters_and_column_choices_reach_the_scan(plan):
     assert "PushedFilters: [IsNull(profit), IsNotNull(sales)]" in plan("orders_missing_profit")
     scans = set(re.findall("ReadSchema: (.*)", plan("top_customer_by_region")))
@@ -80,4 +100,6 @@ def test_results_do_not_depend_on_the_sessions_settings(spark, awkward_dir, tigh
         "spark.sql.shuffle.partitions": 3,
     }
     with session_settings(spark, unusual):
-        assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, statement(name))[1])
+        assert_same_rows(
+            QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, statement(name))[1]
+        )

@@ -1,14 +1,16 @@
 """The queries that read workbooks, against a plain reading of every file."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 
 from tallymill.plans.ingest import queries
 from tallymill.plans.statements import statement
 from tests.support.plain_xlsx import read_workbook
 from tests.support.results import assert_same_rows, run_sql, table_rows
 
-HALF_YEAR = [("Q1", "Jan"), ("Q1", "Feb"), ("Q1", "Mar"), ("Q2", "Apr"), ("Q2", "May"), ("Q2", "Jun")]
+HALF_YEAR = [
+    ("Q1", "Jan"), ("Q1", "Feb"), ("Q1", "Mar"), ("Q2", "Apr"), ("Q2", "May"), ("Q2", "Jun")
+]
 
 
 def workbooks(data_dir, name="sales_workbooks"):
@@ -25,7 +27,9 @@ def outlet_rows(sheet):
     for row_no, cells in sheet.items():
         named = {name: cells.get(letter) for letter, name in sheet.get(1, {}).items()}
         city, sales, region, active = map(named.get, ("city", "sales", "region", "active"))
-        rows.append((row_no, city, whole_number(sales), region, active if type(active) is bool else None))
+        rows.append(
+            (row_no, city, whole_number(sales), region, active if type(active) is bool else None)
+        )
     return [row for row in rows if row[0] > 1]
 
 
@@ -36,7 +40,9 @@ def all_sheets(data_dir):
 
 
 def test_all_sheets(spark, data_dir):
-    expected = [(file_id, name, *row) for file_id, _, name, rows in all_sheets(data_dir) for row in rows]
+    expected = [
+        (file_id, name, *row) for file_id, _, name, rows in all_sheets(data_dir) for row in rows
+    ]
     assert_same_rows(queries.workbook_all_sheets(spark, data_dir), expected)
 
 
@@ -51,11 +57,31 @@ def test_one_sheet_by_name_and_by_position(spark, data_dir):
     assert_same_rows(queries.workbook_scan_sheet(spark, data_dir), expected)
 
 
+def test_column_types(spark, data_dir):
+    cells, places = defaultdict(list), defaultdict(list)
+    for sheets in filter(None, workbooks(data_dir).values()):
+        for sheet in sheets.values():
+            for letter, name in sheet.pop(1, {}).items():
+                cells[name] += [row[letter] for row in sheet.values() if letter in row]
+                places[name] += [ord(letter) - ord("A") + 1] * len(sheet)
+
+    expected = []
+    for name, values in cells.items():
+        kinds = Counter(map(type, values))
+        number = "double" if None in map(whole_number, values) else "bigint"
+        counts = {"string": kinds[str], number: kinds[int] + kinds[float], "boolean": kinds[bool]}
+        fitting = next((kind for kind in counts if counts[kind] == len(values)), "mixed")
+        expected.append((min(places[name]), name, fitting, *counts.values()))
+    assert_same_rows(queries.workbook_column_types(spark, data_dir), expected)
+
+
 def test_backup_reconciliation(spark, data_dir):
     expected = []
     for file_id, sheets in workbooks(data_dir).items():
         if sheets and {"Sales", "Backup"} <= set(sheets):
-            sales, backup = (Counter(r[1:] for r in outlet_rows(sheets[n])) for n in ("Sales", "Backup"))
+            sales, backup = (
+                Counter(r[1:] for r in outlet_rows(sheets[n])) for n in ("Sales", "Backup")
+            )
             bags = sales, backup, sales - backup, backup - sales
             expected.append((file_id, *(bag.total() for bag in bags)))
     assert_same_rows(queries.workbook_backup_reconcile(spark, data_dir), expected)
@@ -112,8 +138,12 @@ def test_unreadable_files(spark, data_dir):
         if encoding.lower() not in ("utf-8", "latin-1") or attempt(content.decode, encoding) is None
     ]
     for name, kind in {"city_json_files": list, "api_responses": dict}.items():
-        parsed = {file_id: attempt(json.loads, text) for file_id, text in table_rows(data_dir, name)}
-        expected += [(name, file_id, "json") for file_id in parsed if type(parsed[file_id]) is not kind]
+        parsed = {
+            file_id: attempt(json.loads, text) for file_id, text in table_rows(data_dir, name)
+        }
+        expected += [
+            (name, file_id, "json") for file_id in parsed if type(parsed[file_id]) is not kind
+        ]
     for name, sheet in {"sales_workbooks": "Sales", "quarterly_workbooks": "Quarterly"}.items():
         for file_id, sheets in workbooks(data_dir, name).items():
             if sheets is None or sheet not in sheets:

@@ -38,7 +38,9 @@ def test_json_files_hold_no_nan(spark, tmp_path):
 
 
 def test_an_envelope_holds_its_groups_ordered_records(spark, tmp_path):
-    rows = literal_table(spark, [("N", "b", 1), ("N", "B", 2)], "region string, city string, sales int")
+    rows = literal_table(
+        spark, [("N", "b", 1), ("N", "B", 2)], "region string, city string, sales int"
+    )
     write_json_envelopes(rows, tmp_path, "region")
     document = json.loads("".join(file.read_text() for file in data_files(tmp_path)))
     data = [{"city": "B", "sales": 2}, {"city": "b", "sales": 1}]
@@ -46,7 +48,9 @@ def test_an_envelope_holds_its_groups_ordered_records(spark, tmp_path):
 
 
 def test_all_writers_get_the_same_rows(spark):
-    unrepeatable = spark.range(20).select(F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID")))
+    unrepeatable = spark.range(20).select(
+        F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID"))
+    )
     assert_same_rows(*write_to_all(unrepeatable.toDF("token"), [rows_of, rows_of]))
 
 
@@ -82,7 +86,9 @@ def test_a_missing_data_set_is_an_error(spark, tmp_path):
         read_partitioned(spark, tmp_path / "absent", "key", "n int, key string")
 
 
-@pytest.mark.parametrize("run_date", ["", "..", "2024-1-1", "20240101", "2024-02-30", "2024-01-01/.."])
+@pytest.mark.parametrize(
+    "run_date", ["", "..", "2024-1-1", "20240101", "2024-02-30", "2024-01-01/.."]
+)
 def test_only_a_real_date_names_a_run_folder(run_date):
     assert dated_folder("s3a://bucket/out/", "2024-02-29") == "s3a://bucket/out/2024-02-29"
     with pytest.raises(ValueError):

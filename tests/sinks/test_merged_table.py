@@ -38,9 +38,13 @@ def test_repeated_batches_change_nothing(spark, table, tmp_path):
 
 def test_a_merge_that_stopped_is_invisible_until_it_is_repeated(spark, table):
     table.merge(batch(spark, 0), 0)
-    failing = MergedTable(table.folder, SCHEMA, lambda rows: rows.repartition(1).where("1 / (total - 1) > 0"))
+    failing = MergedTable(
+        table.folder, SCHEMA, lambda rows: rows.repartition(1).where("1 / (total - 1) > 0")
+    )
     with pytest.raises(PySparkException):
-        failing.merge(spark.range(3).select(F.lit("lost").alias("key"), F.col("id").alias("total")), 1)
+        failing.merge(
+            spark.range(3).select(F.lit("lost").alias("key"), F.col("id").alias("total")), 1
+        )
     assert_same_rows(table.read(spark), state_after(1))
     table.merge(batch(spark, 1), 1)
     assert_same_rows(table.read(spark), state_after(2))

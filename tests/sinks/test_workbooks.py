@@ -43,7 +43,9 @@ def test_a_rerun_leaves_one_file_per_current_group(spark, tmp_path):
 
 def test_struct_columns_become_merged_headers(spark, tmp_path):
     schema = "year int, city string, Q1 struct<Jan: int, Feb: int>, Q2 struct<Apr: int>"
-    write_workbooks({"Q": literal_table(spark, [(2024, "a", (1, None), (3,))], schema)}, tmp_path, "year")
+    write_workbooks(
+        {"Q": literal_table(spark, [(2024, "a", (1, None), (3,))], schema)}, tmp_path, "year"
+    )
     (file,) = workbook_files(tmp_path)
     assert read_workbook(file.read_bytes())["Q"] == {
         1: {"B": "Q1", "D": "Q2"},
@@ -70,7 +72,8 @@ def test_values_keep_their_types(spark, tmp_path):
     schema = "part int, whole bigint, real double, money decimal(18,2), day date, flag boolean"
     row = (1, 2**63 - 1, 1e-7, Decimal("9999999999999999.99"), datetime.date(2024, 2, 29), False)
     df = literal_table(spark, [row, (1, 0, math.nan, None, None, None)], schema)
-    back = write_workbooks({"S": df}, tmp_path / "with space", "part").open().values(df.drop("part").schema)
+    written = write_workbooks({"S": df}, tmp_path / "with space", "part")
+    back = written.open().values(df.drop("part").schema)
     assert_same_rows(back, [row[1:], (0, None, None, None, None)])
 
 

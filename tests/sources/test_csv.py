@@ -9,7 +9,8 @@ from tallymill.session import session_settings
 from tallymill.sources.csv_deliveries import CsvDeliveries
 from tallymill.sources.csv_files import read_csv
 from tallymill.sources.deliveries import read_deliveries
-from tests.support.results import assert_same_rows, rows_of
+from tallymill.sources.literal import literal_table
+from tests.support.results import assert_same_rows, data_files, rows_of
 
 SCHEMA = "city string, sales bigint"
 
@@ -33,7 +34,9 @@ def test_types_are_inferred_from_all_files_after_null_tokens(spark, folder):
     kinds = ["bigint", "double", "boolean", "string", "string", "double"]
     assert [kind for _, kind in df.dtypes] == kinds
     assert df.columns == header.strip().split(",")
-    assert_same_rows(df, [(1, 2.0, True, "2024-01-01", "3", None), (None, 0.5, False, None, "x", None)])
+    assert_same_rows(
+        df, [(1, 2.0, True, "2024-01-01", "3", None), (None, 0.5, False, None, "x", None)]
+    )
 
 
 def test_an_empty_file_does_not_hide_the_header(spark, folder):
@@ -71,7 +74,9 @@ def test_latin_1_must_be_declared(spark, folder, head):
 
 def test_positions_hold_in_files_that_are_split(spark, folder):
     records = {name: [(f"{name}, {number}", number) for number in range(400)] for name in "abc"}
-    lines = {name: [f'"{city}",{sales}\n' for city, sales in rows] for name, rows in records.items()}
+    lines = {
+        name: [f'"{city}",{sales}\n' for city, sales in rows] for name, rows in records.items()
+    }
     path = folder(**{name: "Title,1\n\ncity,sales\n\n" + "".join(lines[name]) for name in lines})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
         everything = read_csv(spark, path, skip_rows=2)
@@ -90,7 +95,9 @@ def test_a_preamble_beyond_the_first_split_is_an_error(spark, folder):
 def test_deliveries_find_columns_by_each_files_header(spark, folder):
     path = folder(a="city,sales\nOak,1\n", b='note,"sales",city\nx,2,Elm\n', c="city\nAsh,3\n")
     records = CsvDeliveries(read_deliveries(spark, path)).ingest(SCHEMA).records
-    assert_same_rows(records, [("a.csv", 1, "Oak", 1), ("b.csv", 1, "Elm", 2), ("c.csv", 1, "Ash", None)])
+    assert_same_rows(
+        records, [("a.csv", 1, "Oak", 1), ("b.csv", 1, "Elm", 2), ("c.csv", 1, "Ash", None)]
+    )
 
 
 def test_rejected_deliveries_are_listed_and_logged(spark, folder, tmp_path_factory, caplog):
@@ -101,3 +108,30 @@ def test_rejected_deliveries_are_listed_and_logged(spark, folder, tmp_path_facto
     assert rows_of(records) == [("good.csv", 1, "Oak", 1)]
     assert rows_of(spark.read.parquet(listing)) == [("bad.csv", "encoding")]
     assert listing in caplog.text
+
+
+def test_quoted_line_breaks_need_multiline(spark, folder):
+    path = folder(a='city,sales\r\n"Oak\nEnd",1\r\nElm,NA\r\n')
+    assert rows_of(read_csv(spark, path, multiline=True)) == [("Oak\nEnd", 1), ("Elm", None)]
+    with pytest.raises(ValueError, match="one record per line"):
+        read_csv(spark, path, multiline=True, head=1)
+
+
+def test_bundles_hold_every_record_under_one_header_per_file(spark, tmp_path):
+    cities = {f'shop "{shop}", north': [f"{shop}, {n}" for n in range(shop)] for shop in range(20)}
+    texts = [
+        (name, "Export\r\ncity,sales\r\n" + "".join(f'"{city}",7\r\n\r\n' for city in own))
+        for name, own in cities.items()
+    ]
+    files = literal_table(spark, texts, "file_id string, content string").repartition(3)
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": 5}):
+        CsvDeliveries(files, skip_rows=1).write_bundles(tmp_path, ["city", "sales"], tagged=True)
+    assert len(data_files(tmp_path)) == 3
+    expected = [(name, city, 7) for name, own in cities.items() for city in own]
+    assert_same_rows(read_csv(spark, tmp_path), expected)
+
+
+def test_a_delivery_with_another_header_is_not_bundled(spark, tmp_path):
+    files = literal_table(spark, [(12, "sales,city\n2,Elm\n")], "file_id int, content string")
+    with pytest.raises((Py4JJavaError, PySparkException), match="in file 12"):
+        CsvDeliveries(files).write_bundles(tmp_path, ["city", "sales"])

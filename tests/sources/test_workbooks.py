@@ -4,7 +4,7 @@ import random
 import pytest
 
 from tallymill.sources.literal import literal_table
-from tallymill.sources.workbooks import Workbooks
+from tallymill.sources.workbooks import Workbooks, read_workbooks
 from tallymill.sources.xlsx_cells import DAMAGE, read_sheets
 from tests.support.plain_xlsx import make_workbook
 from tests.support.results import assert_same_rows, rows_of
@@ -37,6 +37,27 @@ def test_cells_must_be_of_their_columns_kind(spark):
     ]
 
 
+def test_a_folder_is_read_with_the_columns_and_types_of_all_its_files(spark, tmp_path):
+    sheets = {
+        "a": [["city", "units", "price", "note"], ["Oak", 1, 2]],
+        "b": [["city", "price", "units", None, "open"], [None, 0.5, 3.0, "unnamed", True]],
+    }
+    for name, sheet in sheets.items():
+        (tmp_path / f"{name}.xlsx").write_bytes(make_workbook({name: sheet, "Other": [["n"], [1]]}))
+    records = read_workbooks(spark, tmp_path).records.drop("file_id", "sheet", "row_no")
+    assert records.schema.simpleString() == (
+        "struct<city:string,price:double,units:bigint,note:double,open:boolean>"
+    )
+    assert_same_rows(records, [("Oak", 2.0, 1, None, None), (None, 0.5, 3, None, True)])
+
+
+def test_a_column_of_mixed_cells_needs_a_declared_type(spark):
+    books = opened(spark, make_workbook({"Data": [["sales"], [1], ["n/a"], [2.5]]}))
+    assert rows_of(books.column_types()) == [(1, "sales", "mixed", 1, 2, 0)]
+    with pytest.raises(ValueError, match="sales.*declare a schema"):
+        books.infer_schema()
+
+
 def test_long_sheets_keep_their_header_in_every_block(spark):
     content = make_workbook({"Data": [["skip", "n"], *([0, number] for number in range(2_500))]})
     assert_same_rows(opened(spark, content).values("n bigint"), [(n,) for n in range(2_500)])
@@ -44,7 +65,8 @@ def test_long_sheets_keep_their_header_in_every_block(spark):
 
 def test_the_cell_forms_of_spreadsheet_programs_are_read():
     rows = (
-        '<row><c t="inlineStr"><is><r><t>Ol</t></r><r><t>d_x000D_</t></r><rPh><t>x</t></rPh></is></c>'
+        '<row><c t="inlineStr"><is><r><t>Ol</t></r><r><t>d_x000D_</t></r>'
+        "<rPh><t>x</t></rPh></is></c>"
         '<c s="1"/><c t="str"><f>A1</f><v>Old</v></c></row>'
         '<row r="5"><c r="AA5"><f>1+1</f><v>2</v></c></row>'
         '<row><c t="e"><v>#DIV/0!</v></c></row>'

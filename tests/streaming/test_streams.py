@@ -4,6 +4,7 @@ import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.sinks.merged_table import MergedTable
 from tallymill.sources.literal import literal_table
@@ -17,9 +18,13 @@ from tests.support.results import assert_same_rows, data_files
 LINES = ["1,Ash,N,10", "2,Ash,N,30", "junk", "1,Ash,S,20", "3,,N,5", "4,,N,-5", "3,,N,5"]
 NOON = datetime.datetime(2024, 1, 1, 12)
 RESULTS = {
-    updating.run_order_upsert: [(1, "Ash", "S", 20, 3, 2), (2, "Ash", "N", 30, 1, 1), (3, None, "N", 5, 6, 2)],
+    updating.run_order_upsert: [
+        (1, "Ash", "S", 20, 3, 2), (2, "Ash", "N", 30, 1, 1), (3, None, "N", 5, 6, 2)
+    ],
     updating.run_hourly_sales: [(NOON, "N", 4, 50), (NOON, "S", 1, 20)],
-    run_customer_trend: [(1, "Ash", 30, 10, "UP"), (3, "Ash", 20, 30, "DOWN"), (6, None, 5, 5, "FLAT")],
+    run_customer_trend: [
+        (1, "Ash", 30, 10, "UP"), (3, "Ash", 20, 30, "DOWN"), (6, None, 5, 5, "FLAT")
+    ],
 }
 
 
@@ -41,7 +46,8 @@ def test_a_restart_reads_only_new_files(spark, folders, tmp_path):
     (tmp_path / "in/a.csv").write_text('Order_Id,Customer,region,sales\n1,"Ash, Ltd ",N,2.5\n')
     appending.run_order_stream(spark, run)
     (written,) = data_files(tmp_path / "out")
-    assert written.read_text() == 'Order_Id,Customer,region,sales,sales_doubled\n1,"Ash, Ltd ",N,2.5,5.0\n'
+    header = "Order_Id,Customer,region,sales,sales_doubled\n"
+    assert written.read_text() == header + '1,"Ash, Ltd ",N,2.5,5.0\n'
 
     (tmp_path / "in/b.csv").write_bytes(b"x,Birch,S,1\r\n2,Birch,S,0\r\n")
     (tmp_path / "in/c.csv").write_bytes(b"x,Birch,S,1")
@@ -69,6 +75,22 @@ def test_repeats_are_recognized_after_a_restart(spark, folders, tmp_path):
     assert_same_rows(output, [(1, None, "N", 1250), (1, None, "N", 1251)])
 
 
+def test_a_line_that_is_sent_very_often_reaches_the_state_store_once_per_task(
+    spark, folders, tmp_path, monkeypatch
+):
+    progress, stop = [], StreamingQuery.stop
+
+    def note_progress_and_stop(query):
+        progress.extend(query.recentProgress)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", note_progress_and_stop)
+    lines = [f"{number % 3 and number},Ash,N,5\n" for number in range(30_000)]
+    (tmp_path / "in/till.csv").write_text("".join(lines))
+    assert appending.run_distinct_stream(spark, StreamRun(*folders)).count() == len(set(lines))
+    assert progress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_every_line_is_accepted_or_quarantined(spark, folders, feed_log):
     run = StreamRun(*folders)
     rejects = replay(feed_log, deliver_feed_log, appending.run_quarantine_stream, run, waves=3)
@@ -79,7 +101,9 @@ def test_every_line_is_accepted_or_quarantined(spark, folders, feed_log):
 @pytest.mark.parametrize("job", RESULTS)
 @pytest.mark.parametrize("waves", [1, 4])
 def test_the_cut_into_batches_does_not_matter(folders, feed_log, job, waves):
-    assert_same_rows(replay(feed_log, deliver_feed_log, job, StreamRun(*folders), waves), RESULTS[job])
+    assert_same_rows(
+        replay(feed_log, deliver_feed_log, job, StreamRun(*folders), waves), RESULTS[job]
+    )
 
 
 @pytest.mark.parametrize("job", RESULTS)

@@ -24,17 +24,22 @@ ONE_LINE_NAMES = [
 NAMES = [*ONE_LINE_NAMES, "two\nlines", "cr\rhere", "crlf\r\n", "\x01\x1f", "_x0041_", "\ufeffmark"]
 AMOUNTS = [None, "0", "0.01", "-0.01", "2.01", "200", "200", "-200", "800", "1000", "1000.01"]
 NUMBER_FIELDS = [
-    *("12", "-3", "+7", "007", "0", "1.5", "2.0", ".5", "5.", "1e3", "1.25E+3", "1e999", " 4", "4 "),
+    *("12", "-3", "+7", "007", "0", "1.5", "2.0", ".5", "5.", "1e3", "1.25E+3", "1e999"),
+    *(" 4", "4 "),
     *("1,250", "15%", "1d", "0x10", "inf", "Infinity", "NaN", "N/A", "missing", "-", "--", ""),
     *("3000000000", "9223372036854775808", "٣"),
 ]
-DATE_FIELDS = ["2023-01-31", "2024-02-29", "2023-02-30", "2023-1-5", "2023", "2023-01-31 ", "NA", ""]
+DATE_FIELDS = [
+    "2023-01-31", "2024-02-29", "2023-02-30", "2023-1-5", "2023", "2023-01-31 ", "NA", ""
+]
 SHOP_HEADER = "order_id,city,region,category,sales,units,discount,profit,order_date"
 OUTLET_HEADER = ["city", "sales", "region", "active"]
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep"]
 
 _ID, _TEXT, _MONEY = pa.int64(), pa.string(), pa.decimal128(18, 2)
-_ORDER = dict(order_id=_ID, customer=_TEXT, region=_TEXT, category=_TEXT, sales=_MONEY, profit=_MONEY)
+_ORDER = dict(
+    order_id=_ID, customer=_TEXT, region=_TEXT, category=_TEXT, sales=_MONEY, profit=_MONEY
+)
 _ORDER["order_date"] = pa.date32()
 ARROW_SCHEMAS = {
     "sales_orders": _ORDER,
@@ -162,7 +167,7 @@ def _crosstab_row(pick):
 
 
 def _csv_line(pick, fields):
-    """Join fields, quoting where needed and sometimes where not, at a fitting or unfitting length."""
+    """Join all, too few or too many fields, quoting where needed and sometimes where not."""
 
     def quoted(field):
         needed = '"' in field or "," in field or pick.random() < 0.1
@@ -230,7 +235,9 @@ def _json_arrays(pick):
 
 
 def _envelopes(pick):
-    whole = json.dumps({"data": _json_records(pick, 40), "page": {"status": 1}, "status": "partial"})
+    whole = json.dumps(
+        {"data": _json_records(pick, 40), "page": {"status": 1}, "status": "partial"}
+    )
     others = [
         {"data": _json_records(pick, 5)},
         {"status": "", "data": [None, {"city": "Port"}]},

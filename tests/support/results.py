@@ -38,9 +38,9 @@ def table_rows(data_dir, name):
     return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
 
 
-def plan_of(df):
+def plan_of(df, mode="formatted"):
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
+        df.explain(mode)
     return printed.getvalue()
 
 

@@ -24,7 +24,8 @@ def test_the_daily_flow(source, tmp_path):
 
 
 def test_reports_are_printed(source, tmp_path, capsys):
-    assert main(["regional-report", source, f"--target={tmp_path}/t", f"--output={tmp_path}/r"]) == 0
+    outputs = [f"--target={tmp_path}/t", f"--output={tmp_path}/r"]
+    assert main(["regional-report", source, *outputs]) == 0
     assert main(["daily-summary", source, f"--output={tmp_path}/s"]) == 0
     assert capsys.readouterr().out.count("1050.00") == 2
     assert data_files(tmp_path / "s/2024-01-01")
@@ -47,5 +48,6 @@ def test_a_stream_catches_up_and_ends(spark, tmp_path, capsys):
 
 
 def test_a_query_can_be_saved(spark, supplied_dir, tmp_path):
-    assert main(["query", "largest_orders", f"--data-dir={supplied_dir}", f"--output={tmp_path}"]) == 0
+    folders = [f"--data-dir={supplied_dir}", f"--output={tmp_path}"]
+    assert main(["query", "largest_orders", *folders]) == 0
     assert spark.read.parquet(str(tmp_path)).count() == 100

@@ -2,17 +2,20 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallymill import settings
 from tallymill.session import run_together, session_settings
-from tallymill.storage import new_run_folder, shared_folder, stage
+from tallymill.staging import fetch_if_small, fetch_or_stage, stage
+from tallymill.storage import new_run_folder, shared_folder
 
 
 def session_like(master, configured=None):
     spark = Mock()
     spark.conf.get.return_value = configured
-    context = spark.sparkContext
-    context.master, context.getCheckpointDir.return_value = master, None
-    context.setCheckpointDir = lambda folder: context.getCheckpointDir.configure_mock(return_value=folder)
+    context, current = spark.sparkContext, spark.sparkContext.getCheckpointDir
+    context.master, current.return_value = master, None
+    context.setCheckpointDir = lambda folder: current.configure_mock(return_value=folder)
     return spark
 
 
@@ -39,9 +42,22 @@ def test_a_staged_table_is_read_from_the_shared_folder(spark):
     assert all("/tallymill/numbers-" in file for file in staged.inputFiles())
 
 
+def test_only_tables_within_both_limits_are_fetched(spark):
+    limits = {settings.BROADCAST_ROWS.key: 10, settings.BROADCAST_BYTES.key: 1_000}
+    with session_settings(spark, limits):
+        assert fetch_if_small(spark.range(10)).count() == 10
+        assert fetch_if_small(spark.range(11)) is None
+        assert fetch_if_small(spark.range(2).withColumn("text", F.lit("x" * 600))) is None
+        fetched, staged = (fetch_or_stage(spark.range(size), "numbers") for size in (10, 11))
+    assert (fetched.count(), fetched.inputFiles()) == (10, [])
+    assert staged.count() == 11 and staged.inputFiles()
+
+
 def test_settings_are_restored_after_an_error(spark):
     with pytest.raises(KeyError):
-        with session_settings(spark, {"spark.sql.shuffle.partitions": 2, "spark.tallymill.trial": 1}):
+        with session_settings(
+            spark, {"spark.sql.shuffle.partitions": 2, "spark.tallymill.trial": 1}
+        ):
             assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
             raise KeyError
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
