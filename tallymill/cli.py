@@ -42,6 +42,9 @@ _STREAMS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the command that the arguments name and return the exit status."""
     args = _parser().parse_args(argv)
+    if args.command == "queries":
+        print("\n".join(f"{name}: {query.__doc__}" for name, query in sorted(QUERIES.items())))
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     settings = {URL_SETTING: args.jdbc_url} if args.jdbc_url else {}
@@ -164,8 +167,9 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--max-files", type=int, help="the most files to take in one batch")
     stream.add_argument("--targets", help=f"for region-progress: {_TABLE_HELP}")
 
+    commands.add_parser("queries", help="List the ready-made queries.")
     query = command("query", _query)
-    query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(sorted(QUERIES)))
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="as listed by 'queries'")
     query.add_argument("--data-dir", required=True, help="the folder of the tables")
     query.add_argument("--output", help="a Parquet folder for the whole result")
     return parser

@@ -47,6 +47,11 @@ def test_a_stream_catches_up_and_ends(spark, tmp_path, capsys):
     assert main(["stream", "region-progress", *folders]) == 1
 
 
+def test_the_queries_are_listed_with_their_purposes(capsys):
+    assert main(["queries"]) == 0
+    assert "largest_orders: The company's largest orders.\n" in capsys.readouterr().out
+
+
 def test_a_query_can_be_saved(spark, supplied_dir, tmp_path):
     folders = [f"--data-dir={supplied_dir}", f"--output={tmp_path}"]
     assert main(["query", "largest_orders", *folders]) == 0
