@@ -35,8 +35,8 @@ BROADCAST_BYTES = Limit("spark.tallymill.broadcast.maxBytes", 32 * 1024 * 1024)
 # Groups are not split into pieces of fewer rows than this.
 MIN_PIECE_ROWS = Limit("spark.tallymill.skew.minPieceRows", 5_000)
 
-# The lines of one delivered CSV file are handed to tasks in blocks of this many.
-BLOCK_LINES = Limit("spark.tallymill.csv.blockLines", 2_000)
+# The records of one delivered file are handed to tasks in blocks of this many.
+BLOCK_RECORDS = Limit("spark.tallymill.deliveries.blockRecords", 2_000)
 
 # One task may finish a group's size tiers once it has at most this many distinct amounts left.
 TIER_FOLD_AMOUNTS = Limit("spark.tallymill.tiers.maxFoldAmounts", 50_000)

@@ -21,7 +21,6 @@ from pyspark.sql.types import BooleanType, DataType, NumericType, StructType
 from tallymill.functions.columns import Names, as_names, column, columns, require_columns
 from tallymill.functions.missing import finite, is_floating
 from tallymill.operators.joins import lookup_join
-from tallymill.session import shuffle_width
 from tallymill.sinks.task_files import TaskFolder
 from tallymill.sinks.xlsx_package import (
     MAX_SHEET_ROWS,
@@ -79,16 +78,19 @@ def write_workbooks(
         fields = F.struct(columns(keys)), F.lit(tab_no), F.struct(columns(order)), texts
         tables.append(df.select(*fields).toDF("group", "tab_no", "order", "texts"))
 
-    rows = reduce(DataFrame.union, tables)
-    gathered = rows.repartition(shuffle_width(rows.sparkSession), "group")
+    gathered = reduce(DataFrame.union, tables).repartition("group")
     in_order = gathered.sortWithinPartitions("group", "tab_no", "order")
     return _write(in_order, forms, folder, max_sheet_rows)
 
 
 def write_workbook_parts(df: DataFrame, folder: str, sheet: str) -> DataFrame:
-    """Replace a folder with one workbook per partition of ``df``, and return it as read back."""
+    """Replace a folder with workbooks of at most 65,536 rows, and return the table as read back.
+
+    Nothing is shuffled. ``df`` should be read from files, so that every attempt of a task meets
+    its rows in the same order.
+    """
     form, texts = _sheet_form(sheet, df.schema)
-    part = F.struct(F.spark_partition_id().alias("part"))
+    part = F.struct(F.shiftright(F.monotonically_increasing_id(), 16).alias("part"))
     rows = df.select(part, F.lit(0), texts).toDF("group", "tab_no", "texts")
     return _write(rows, [form], folder, MAX_SHEET_ROWS).open().values(df.schema)
 

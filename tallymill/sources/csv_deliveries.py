@@ -17,8 +17,15 @@ from tallymill.functions.text import (
     split_lines,
     without_byte_order_mark,
 )
-from tallymill.settings import BLOCK_LINES
-from tallymill.sources.deliveries import CONTENT, FILE_ID, Ingest, rejects_where, spread_over_cores
+from tallymill.sources.deliveries import (
+    CONTENT,
+    FILE_ID,
+    RECORD,
+    RECORDS,
+    Ingest,
+    explode_records,
+    rejects_where,
+)
 
 
 class CsvDeliveries:
@@ -32,10 +39,16 @@ class CsvDeliveries:
     def __init__(
         self, deliveries: DataFrame, encoding: str | Column = UTF_8, skip_rows: int | Column = 0
     ):
-        self._files = deliveries.select(
-            FILE_ID,
-            decode_text(F.col(CONTENT), F.lit(encoding)).alias("_text"),
-            F.greatest(F.lit(skip_rows), F.lit(0)).alias("_skip"),
+        lines, skip = F.col("_lines"), F.greatest(F.lit(skip_rows), F.lit(0))
+        self._files = (
+            deliveries.withColumn("_text", decode_text(F.col(CONTENT), F.lit(encoding)))
+            .withColumn("_lines", split_lines(without_byte_order_mark(F.col("_text"))))
+            .select(
+                FILE_ID,
+                "_text",
+                split_csv_line(empty_as_null(F.get(lines, skip))).alias("_header"),
+                F.array_remove(F.slice(lines, skip + 2, F.array_size(lines)), "").alias(RECORDS),
+            )
         )
 
     def ingest(
@@ -56,12 +69,13 @@ class CsvDeliveries:
     def raw_fields(self, names: Sequence[str], *, head: int | None = None) -> DataFrame:
         """Read the named columns as unquoted text; only empty and absent fields are null."""
         places = F.array([F.array_position("_header", name).cast("int") - 1 for name in names])
-        records = _records(self._blocks(head).withColumn("_places", places))
+        lines = F.col(RECORDS) if head is None else F.slice(RECORDS, 1, head)
+        files = self._files.select(FILE_ID, places.alias("_places"), lines.alias(RECORDS))
         fields = [
             empty_as_null(F.get("_fields", F.col("_places")[place])).alias(name)
             for place, name in enumerate(names)
         ]
-        return records.where(F.col("record_no").isNotNull()).select(FILE_ID, "record_no", *fields)
+        return _with_fields(explode_records(files)).select(FILE_ID, "record_no", *fields)
 
     def column_types(self) -> DataFrame:
         """Infer the type of each column of each file from all its values, and count the missing.
@@ -69,12 +83,11 @@ class CsvDeliveries:
         The type is ``bigint``, ``double``, ``string``, or ``empty`` if there are no values.
         """
         named = F.posexplode("_header").alias("_place", "column_name")
-        value = null_tokens_as_null(F.get("_fields", F.col("_place")))
         is_missing = F.col("record_no").isNotNull() & F.col("_value").isNull()
         return (
-            _records(self._blocks())
+            _with_fields(explode_records(self._files, keep_empty=True))
             .select(FILE_ID, "record_no", "_fields", named)
-            .withColumn("_value", value)
+            .withColumn("_value", null_tokens_as_null(F.get("_fields", F.col("_place"))))
             .groupBy(FILE_ID, "column_name")
             .agg(
                 inferred_type(F.col("_value"), [LongType(), DoubleType()]).alias("inferred_type"),
@@ -84,10 +97,10 @@ class CsvDeliveries:
 
     def decoding_report(self) -> DataFrame:
         """Tell for each file whether it decodes, and count its records and non-ASCII characters."""
-        return self._lines().select(
+        return self._files.select(
             FILE_ID,
             F.when(F.col("_text").isNull(), "encoding_error").otherwise("ok").alias("status"),
-            F.array_size(_record_lines()).cast("bigint").alias("record_count"),
+            F.array_size(RECORDS).cast("bigint").alias("record_count"),
             non_ascii_count(F.col("_text")).alias("non_ascii_chars"),
         )
 
@@ -102,56 +115,19 @@ class CsvDeliveries:
         must have the given ``header``. If ``tagged``, each line starts with its ``file_id``.
         """
         complaint = F.concat(F.lit(f"expected the header {list(header)} in file "), FILE_ID)
-        records = F.when(_header() != F.lit(list(header)), F.raise_error(complaint))
-        lines = self._lines().select(
-            FILE_ID, F.explode(records.otherwise(_record_lines())).alias("_line")
-        )
-        line = F.col("_line")
+        checked = F.when(F.col("_header") != F.lit(list(header)), F.raise_error(complaint))
+        lines = self._files.withColumn(RECORD, F.explode(checked.otherwise(F.col(RECORDS))))
+        line = F.col(RECORD)
         if tagged:
             header = [FILE_ID, *header]
             line = F.concat_ws(",", quote_csv_field(F.col(FILE_ID)), line)
+
         header_line = F.concat_ws(",", *(quote_csv_field(F.lit(name)) for name in header))
         # The lower 33 bits of this id count the rows of a task, and each task writes one file.
         opens_file = F.monotonically_increasing_id() % 2**33 == 0
         text = lines.select(F.concat_ws("\n", F.when(opens_file, header_line), line))
         text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(str(folder))
 
-    def _lines(self) -> DataFrame:
-        lines = split_lines(without_byte_order_mark(F.col("_text")))
-        return self._files.withColumn("_lines", lines)
-
-    def _blocks(self, head: int | None = None) -> DataFrame:
-        """Cut each file's record lines into blocks, so that many tasks can parse a large file.
-
-        A file with a header but no records keeps one empty block.
-        """
-        size = BLOCK_LINES.get(self._files.sparkSession)
-        records = _record_lines() if head is None else F.slice(_record_lines(), 1, head)
-        starts = F.sequence(F.lit(0), F.greatest(F.size("_records") - 1, F.lit(0)), F.lit(size))
-        blocks = F.transform(
-            starts,
-            lambda start: F.struct(
-                start.alias("_start"), F.slice("_records", start + 1, size).alias("_block")
-            ),
-        )
-        files = self._lines().select(FILE_ID, _header().alias("_header"), records.alias("_records"))
-        cut = files.select(FILE_ID, "_header", F.inline(blocks))
-        return spread_over_cores(cut, FILE_ID, "_start")
-
-
-def _header() -> Column:
-    return split_csv_line(empty_as_null(F.get("_lines", F.col("_skip"))))
-
-
-def _record_lines() -> Column:
-    after_header = F.slice("_lines", F.col("_skip") + 2, F.array_size("_lines"))
-    return F.array_remove(after_header, "")
-
 
-def _records(blocks: DataFrame) -> DataFrame:
-    """Return a row per record, and one with a null ``record_no`` for a file without records."""
-    return (
-        blocks.select("*", F.posexplode_outer("_block").alias("_line_no", "_line"))
-        .withColumn("record_no", (F.col("_start") + F.col("_line_no") + 1).cast("bigint"))
-        .withColumn("_fields", split_csv_line(F.col("_line")))
-    )
+def _with_fields(records: DataFrame) -> DataFrame:
+    return records.withColumn("_fields", split_csv_line(F.col(RECORD)))

@@ -10,12 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import columns
 from tallymill.session import core_count
+from tallymill.settings import BLOCK_RECORDS
 from tallymill.sinks.files import write_parquet
 
 log = logging.getLogger(__name__)
 
 FILE_ID, CONTENT = "file_id", "content"
+RECORDS, RECORD = "_records", "_record"
 
 # A row holds at most 2 GB, or 16 ordinary scan tasks' worth. With that many tasks per core no
 # single delivery can hold up the stage.
@@ -48,6 +51,27 @@ def rejects_where(files: DataFrame, reason: Column) -> DataFrame:
     return files.select(FILE_ID, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def explode_records(files: DataFrame, *, keep_empty: bool = False) -> DataFrame:
+    """Turn each file's array of ``RECORDS`` into rows with a ``RECORD`` and its ``record_no``.
+
+    The records travel in blocks, so that many tasks can work on a large file. With ``keep_empty``
+    a file without records keeps one row, in which both columns are null.
+    """
+    size = BLOCK_RECORDS.get(files.sparkSession)
+    starts = F.sequence(F.lit(0), F.greatest(F.array_size(RECORDS) - 1, F.lit(0)), F.lit(size))
+    blocks = F.transform(starts, lambda start: F.slice(RECORDS, start + 1, size))
+    others = columns(files.drop(RECORDS).columns)
+    cut = files.select(*others, F.posexplode(blocks).alias("_block_no", "_block"))
+
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    record_no = F.col("_block_no").cast("bigint") * size + F.col("_place") + 1
+    return (
+        spread_over_cores(cut, FILE_ID, "_block_no")
+        .select("*", explode("_block").alias("_place", RECORD))
+        .select(*others, record_no.alias("record_no"), RECORD)
+    )
+
+
 def spread_over_cores(df: DataFrame, *keys: str) -> DataFrame:
     """Share out parsing work that would otherwise be left to a few scan tasks.
 

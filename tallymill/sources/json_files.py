@@ -6,9 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.functions.columns import Schema, as_schema, column, columns
+from tallymill.functions.columns import Schema, as_schema, columns
 from tallymill.functions.json_values import json_envelope, json_records, record_values
-from tallymill.sources.deliveries import CONTENT, FILE_ID, Ingest, rejects_where, spread_over_cores
+from tallymill.sources.deliveries import (
+    CONTENT,
+    FILE_ID,
+    RECORD,
+    RECORDS,
+    Ingest,
+    explode_records,
+    rejects_where,
+)
 
 # Asking for no members makes the parser check the records without building them.
 _NO_MEMBERS = StructType()
@@ -31,10 +39,8 @@ def ingest_json_arrays(deliveries: DataFrame, schema: Schema) -> Ingest:
     is no valid array is rejected as ``json`` and gives no records, not even those before the fault.
     """
     schema = as_schema(schema)
-    elements = json_records(_text(), schema)
-    records = _explode(spread_over_cores(deliveries, FILE_ID), elements).select(
-        FILE_ID, *record_values(F.col("_record"), schema)
-    )
+    files = deliveries.select(FILE_ID, json_records(_text(), schema).alias(RECORDS))
+    records = explode_records(files).select(FILE_ID, *record_values(F.col(RECORD), schema))
     return Ingest(records, _rejects(deliveries, json_records(_text(), _NO_MEMBERS)))
 
 
@@ -53,9 +59,9 @@ def ingest_envelopes(
     """
     schema = as_schema(schema)
     envelope = json_envelope(_text(), data, schema, copied)
-    members = spread_over_cores(deliveries, FILE_ID).select(FILE_ID, F.inline(F.array(envelope)))
-    records = _explode(members, column(data)).select(
-        FILE_ID, "record_no", *record_values(F.col("_record"), schema), *columns(copied)
+    members = deliveries.select(FILE_ID, F.inline(F.array(envelope)))
+    records = explode_records(members.toDF(FILE_ID, RECORDS, *copied)).select(
+        FILE_ID, "record_no", *record_values(F.col(RECORD), schema), *columns(copied)
     )
     return Ingest(records, _rejects(deliveries, json_envelope(_text(), data, _NO_MEMBERS, ())))
 
@@ -64,10 +70,5 @@ def _text() -> Column:
     return F.try_validate_utf8(F.col(CONTENT).cast("string"))
 
 
-def _explode(files: DataFrame, elements: Column) -> DataFrame:
-    exploded = files.select("*", F.posexplode(elements).alias("_place", "_record"))
-    return exploded.withColumn("record_no", (F.col("_place") + 1).cast("bigint"))
-
-
 def _rejects(deliveries: DataFrame, parsed: Column) -> DataFrame:
     return rejects_where(deliveries.where(parsed.isNull()), F.lit("json"))

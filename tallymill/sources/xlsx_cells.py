@@ -6,6 +6,8 @@ import re
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
+from string import digits
 from xml.etree import ElementTree
 from xml.parsers import expat
 
@@ -82,19 +84,22 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
 
 
 def _rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[SheetRow]:
+    column_place = cache(_column_place)
     row_no = 0
     for row in _elements(archive, part, "row"):
         row_no = int(row.get("r", row_no + 1))
-        cells, place = {}, -1
+        kinds, texts, place = [], [], -1
         for cell in row:
             address = cell.get("r")
-            place = _column_place(address) if address else place + 1
+            place = column_place(address.rstrip(digits)) if address else place + 1
             kind, text = _cell(cell, strings)
             if text:
-                cells[place] = kind, text
-        if cells:
-            kinds, texts = zip(*(cells.get(at, (BLANK, None)) for at in range(max(cells) + 1)))
-            yield row_no, "".join(kinds), list(texts)
+                while len(texts) <= place:
+                    kinds.append(BLANK)
+                    texts.append(None)
+                kinds[place], texts[place] = kind, text
+        if texts:
+            yield row_no, "".join(kinds), texts
 
 
 def _cell(cell: ElementTree.Element, strings: list[str]) -> tuple[str, str | None]:
@@ -113,19 +118,25 @@ def _cell(cell: ElementTree.Element, strings: list[str]) -> tuple[str, str | Non
 
 def _text(item: ElementTree.Element) -> str:
     """Join the plain or formatted pieces of a text, leaving out phonetic hints."""
-    nodes = (node for child in item for node in (child if child.tag.endswith("}r") else [child]))
-    return _unescape("".join(node.text or "" for node in nodes if node.tag.endswith("}t")))
+    text = ""
+    for child in item:
+        if child.tag.endswith("}t"):
+            text += _unescape(child.text or "")
+        elif child.tag.endswith("}r"):
+            text += _text(child)
+    return text
 
 
 def _unescape(text: str) -> str:
+    if "_x" not in text:
+        return text
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 
-def _column_place(address: str) -> int:
-    letters = address.rstrip("0123456789")
-    if not 1 <= len(letters) <= 3:
-        raise ValueError(f"invalid cell address {address!r}")
+def _column_place(letters: str) -> int:
+    if not re.fullmatch("[A-Z]{1,3}", letters):
+        raise ValueError(f"invalid column {letters!r}")
     place = 0
     for letter in letters:
-        place = place * 26 + int(letter, 36) - 9
+        place = place * 26 + ord(letter) - ord("A") + 1
     return place - 1

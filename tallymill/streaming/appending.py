@@ -53,14 +53,16 @@ def run_quarantine_stream(spark: SparkSession, run: StreamRun) -> DataFrame:
     return spark.read.schema(rejects.schema).parquet(quarantine)
 
 
-def run_distinct_stream(spark: SparkSession, run: StreamRun) -> DataFrame:
+def run_distinct_stream(
+    spark: SparkSession, run: StreamRun, state_partitions: int | None = None
+) -> DataFrame:
     """Append each accepted line of new CSV files to Parquet output unless it was seen before.
 
     Tills resend files days later, so lines are remembered for good. Returns the whole output.
     """
     lines = accepted(watch_order_files(spark, run))
     orders = lines.mapInArrow(_thin_out_repeats, lines.schema).dropDuplicates()
-    with state_on_disk(spark):
+    with state_on_disk(spark, state_partitions):
         run.execute(orders.writeStream.format("parquet").option("path", str(run.output_dir)))
     return spark.read.schema(orders.schema).parquet(str(run.output_dir))
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from tallymill.session import session_settings
+from tallymill.session import session_settings, shuffle_width
 from tallymill.storage import join_path, make_folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -73,6 +73,10 @@ class StreamRun:
                 query.stop()
 
 
-def state_on_disk(spark: SparkSession) -> AbstractContextManager:
-    """Make queries that start within a ``with`` block keep their state in RocksDB, off the heap."""
-    return session_settings(spark, _STATE_ON_DISK)
+def state_on_disk(spark: SparkSession, partitions: int | None = None) -> AbstractContextManager:
+    """Make queries that start within a ``with`` block keep their state in RocksDB, off the heap.
+
+    A query's first run fixes its number of ``partitions``, by default at the shuffle width.
+    """
+    width = {"spark.sql.shuffle.partitions": partitions or shuffle_width(spark)}
+    return session_settings(spark, _STATE_ON_DISK | width)

@@ -56,7 +56,7 @@ def tight_limits(spark):
     limits = {
         settings.MIN_PIECE_ROWS.key: 2,
         settings.BROADCAST_ROWS.key: 1,
-        settings.BLOCK_LINES.key: 3,
+        settings.BLOCK_RECORDS.key: 3,
         settings.TIER_FOLD_AMOUNTS.key: 4,
     }
     with session_settings(spark, limits):

@@ -6,7 +6,7 @@ from xml.dom import minidom
 
 import pytest
 
-from tallymill.sinks.workbooks import write_workbooks
+from tallymill.sinks.workbooks import write_workbook_parts, write_workbooks
 from tallymill.sources.literal import literal_table
 from tests.support.awkward_tables import NAMES
 from tests.support.plain_xlsx import read_workbook
@@ -68,6 +68,12 @@ def test_rows_beyond_a_sheets_limit_go_on_to_further_tabs(spark, tmp_path, count
     assert_same_rows(written.open().values("city string, sales bigint"), totals.drop("region"))
 
 
+def test_a_large_partition_is_written_as_several_workbooks(spark, tmp_path):
+    back = write_workbook_parts(spark.range(70_000, numPartitions=1), tmp_path, "Numbers")
+    assert len(workbook_files(tmp_path)) == 2
+    assert_same_rows(back, [(number,) for number in range(70_000)])
+
+
 def test_values_keep_their_types(spark, tmp_path):
     schema = "part int, whole bigint, real double, money decimal(18,2), day date, flag boolean"
     row = (1, 2**63 - 1, 1e-7, Decimal("9999999999999999.99"), datetime.date(2024, 2, 29), False)
