@@ -1,9 +1,5 @@
-"""Running jobs over a table of daily snapshots, one ``snapshot_date`` at a time.
+"""Running jobs over a table of daily snapshots, one ``snapshot_date`` at a time."""
 
-Each run reads only its own date if the table is partitioned or sorted by that column.
-"""
-
-import datetime
 import logging
 from functools import partial
 
@@ -12,47 +8,37 @@ from pyspark.sql import functions as F
 
 from tallymill.errors import NullKeyError
 from tallymill.functions.columns import Schema
-from tallymill.jobs.daily import (
-    daily_summary,
-    run_daily_enrichment,
-    run_daily_summary,
-    verify_daily_enrichment,
-)
-from tallymill.operators.snapshots import latest_versions, snapshot_dates, snapshot_of
+from tallymill.jobs.daily import run_daily_enrichment, run_daily_summary, verify_daily_enrichment
+from tallymill.operators.snapshots import latest_versions
 from tallymill.session import run_together
 from tallymill.sinks.merged_table import MergedTable
 from tallymill.sinks.partitioned import dated_folder
+from tallymill.sources.dumps import SNAPSHOT_DATE, Dumps, daily_dumps
 from tallymill.sources.literal import literal_table
 from tallymill.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-SNAPSHOT_DATE = "snapshot_date"
 LOADED, BLOCKED = "loaded", "blocked"
 # Among rows of one date with the same order id, the greatest by these columns wins.
 _PRECEDENCE = ("sales", "profit", "order_date", "customer", "region", "category")
 
 
-def backfill_summaries(
-    snapshots: DataFrame, base: str, days: list[datetime.date] | None = None
-) -> list[datetime.date]:
-    """Run the daily summary for the given days, or for every snapshot, and return the days.
+def backfill_summaries(spark: SparkSession, dumps: Dumps, base: str) -> list[str]:
+    """Run the daily summary for each of the ``daily_dumps`` and return the run dates.
 
     The runs share no output, so they run side by side.
     """
+    runs = {day.isoformat(): orders for day, orders in dumps.items()}
+    run_together(spark, [partial(run_daily_summary, runs[day], base, day) for day in runs])
+    return list(runs)
 
-    def summarize(day: datetime.date) -> None:
-        run_daily_summary(snapshot_of(snapshots, SNAPSHOT_DATE, day), base, day.isoformat())
-
-    days = snapshot_dates(snapshots, SNAPSHOT_DATE) if days is None else days
-    run_together(snapshots.sparkSession, [partial(summarize, day) for day in days])
-    return days
 
-
-def read_summaries(snapshots: DataFrame, base: str, days: list[datetime.date]) -> DataFrame:
-    """Read the summaries of some of the snapshots back together, each with its ``run_date``."""
-    run_dates = [day.isoformat() for day in days]
-    rows = _read_runs(snapshots.sparkSession, base, run_dates, daily_summary(snapshots).schema)
+def read_summaries(
+    spark: SparkSession, base: str, run_dates: list[str], schema: Schema
+) -> DataFrame:
+    """Read the summaries of several days back together, each with its ``run_date``."""
+    rows = _read_runs(spark, base, run_dates, schema)
     return rows.select(_folder_name(1).alias("run_date"), "*").drop("_file")
 
 
@@ -66,10 +52,10 @@ def backfill_enrichment(
     its status and what its folder and the table hold in the end.
     """
     spark, runs = snapshots.sparkSession, []
-    for day in snapshot_dates(snapshots, SNAPSHOT_DATE):
+    for day, orders in daily_dumps(snapshots).items():
         run_date = day.isoformat()
         try:
-            _load(snapshot_of(snapshots, SNAPSHOT_DATE, day), target, base, run_date, retries)
+            _load(orders, target, base, run_date, retries)
             runs.append((run_date, LOADED, 0))
         except NullKeyError as error:
             log.warning("the run of %s is blocked: %s", run_date, error)
@@ -93,10 +79,9 @@ def upsert_snapshots(snapshots: DataFrame, folder: str) -> DataFrame:
     )
     combine = partial(latest_versions, key="order_id", precedence=_PRECEDENCE)
     table = MergedTable(folder, versions.drop(SNAPSHOT_DATE).schema, combine)
-    days = snapshot_dates(snapshots, SNAPSHOT_DATE)
-    for day in days:
-        rows = snapshot_of(versions, SNAPSHOT_DATE, day)
-        table.merge(rows, day.toordinal(), compact=day == days[-1])
+    dumps = daily_dumps(versions)
+    for day, rows in dumps.items():
+        table.merge(rows, day.toordinal(), compact=day == max(dumps))
     return table.read(spark)
 
 

@@ -29,9 +29,13 @@ def above_average_tiers(df: DataFrame, by: Names, value: str) -> DataFrame:
     remaining = stage(counts.where(F.col("_amount").isNotNull()), "tier-amounts")
 
     fold_limit = TIER_FOLD_AMOUNTS.get(df.sparkSession)
-    tiers = []
-    while not remaining.groupBy(columns(keys)).count().where(f"count > {fold_limit}").isEmpty():
-        tier = fetch_or_stage(remaining.groupBy(columns(keys)).agg(_tier().alias("_tier")), "tier")
+    tiers, amounts = [], F.count("*").alias("_amounts")
+    while True:
+        figures = remaining.groupBy(columns(keys)).agg(_tier().alias("_tier"), amounts)
+        tier = fetch_or_stage(figures, "tier")
+        if tier.where(F.col("_amounts") > fold_limit).isEmpty():
+            break
+        tier = tier.drop("_amounts")
         tiers.append(tier.withColumn("tier", F.lit(len(tiers) + 1)))
         compared = lookup_join(remaining, tier, keys, "inner", match_nulls=True)
         above = compared.where(_is_above(F.col("_amount"), F.col("_tier")))

@@ -1,11 +1,11 @@
 """The report jobs and daily jobs, from end to end."""
 
 from dataclasses import dataclass, replace
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs import backfill, daily, sales_report
-from tallymill.jobs.backfill import SNAPSHOT_DATE
 from tallymill.jobs.publishing import publish_if_keyed
 from tallymill.jobs.regional_report import run_regional_report
 from tallymill.jobs.warehouse import run_warehouse
@@ -14,6 +14,7 @@ from tallymill.operators.cleaning import decimals_as_double
 from tallymill.operators.quality import reconcile
 from tallymill.plans.tables import SHOP_RECORD, land_sales_files, load, load_orders, table
 from tallymill.sinks.partitioned import read_partitioned, write_partitioned
+from tallymill.sources.dumps import SNAPSHOT_DATE, daily_dumps
 from tallymill.sources.tables import ParquetTable, Table
 from tallymill.storage import join_path, new_run_folder
 
@@ -87,10 +88,11 @@ def downstream_models_and_tests(spark: SparkSession, data_dir: str) -> DataFrame
 
 def scheduled_summary_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize every daily snapshot, run the earliest date again, and read all dates back."""
-    dumps, base = _snapshots(spark, data_dir), new_run_folder(spark, "daily-summaries")
-    days = backfill.backfill_summaries(dumps, base)
-    backfill.backfill_summaries(dumps, base, days[:1])
-    return decimals_as_double(backfill.read_summaries(dumps, base, days))
+    orders, base = _snapshots(spark, data_dir), new_run_folder(spark, "daily-summaries")
+    dumps, schema = daily_dumps(orders), daily.daily_summary(orders).schema
+    run_dates = backfill.backfill_summaries(spark, dumps, base)
+    backfill.backfill_summaries(spark, dict(islice(dumps.items(), 1)), base)
+    return decimals_as_double(backfill.read_summaries(spark, base, run_dates, schema))
 
 
 def scheduled_enrichment_runs(spark: SparkSession, data_dir: str) -> DataFrame:

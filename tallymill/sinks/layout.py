@@ -6,7 +6,7 @@ Each writer returns its output as read back. ``with_file_no`` tells the file of
 import heapq
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import (
@@ -17,6 +17,7 @@ from tallymill.functions.columns import (
     require_columns,
     sort_order,
 )
+from tallymill.functions.positions import place_in_task
 from tallymill.operators.matching import join_on
 from tallymill.operators.salting import PIECES, group_sizes, large_groups
 from tallymill.operators.slicing import SLICE, slice_groups
@@ -63,17 +64,11 @@ def write_sorted_files(
     slices = slice_groups(df, [], order, pieces=shuffle_width(df.sparkSession))
     sizes = slices.summarize(_rows=F.count("*"))
     offsets = sizes.select(SLICE, slices.sum_earlier(F.col("_rows")).alias("_rows_before"))
-    keys = sort_order(order)
-    in_file = Window.partitionBy("_file").orderBy(keys)
-    numbered = (
-        slices.rows.withColumn("_file", F.coalesce(SLICE, F.lit(0)))
-        .repartitionById(slices.count, "_file")
-        .withColumn("_number", F.row_number().over(in_file))
-    )
-    position = F.zeroifnull("_rows_before") + F.col("_number")
+    position = F.zeroifnull("_rows_before") + place_in_task()
     rows = (
-        slices.with_summaries(numbered, offsets)
-        .sortWithinPartitions("_file", *keys)
+        slices.with_summaries(slices.rows, offsets)
+        .repartitionById(slices.count, F.zeroifnull(SLICE))
+        .sortWithinPartitions(sort_order(order))
         .select(*columns(df.columns), position.alias(place))
     )
     return write_parquet(rows, folder)

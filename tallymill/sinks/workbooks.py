@@ -20,6 +20,7 @@ from pyspark.sql.types import BooleanType, DataType, NumericType, StructType
 
 from tallymill.functions.columns import Names, as_names, column, columns, require_columns
 from tallymill.functions.missing import finite, is_floating
+from tallymill.functions.positions import stretch_id
 from tallymill.operators.joins import lookup_join
 from tallymill.sinks.task_files import TaskFolder
 from tallymill.sinks.xlsx_package import (
@@ -90,7 +91,7 @@ def write_workbook_parts(df: DataFrame, folder: str, sheet: str) -> DataFrame:
     its rows in the same order.
     """
     form, texts = _sheet_form(sheet, df.schema)
-    part = F.struct(F.shiftright(F.monotonically_increasing_id(), 16).alias("part"))
+    part = F.struct(stretch_id(log2_rows=16).alias("part"))
     rows = df.select(part, F.lit(0), texts).toDF("group", "tab_no", "texts")
     return _write(rows, [form], folder, MAX_SHEET_ROWS).open().values(df.schema)
 

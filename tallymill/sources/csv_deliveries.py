@@ -10,6 +10,7 @@ from tallymill.functions.columns import Schema, as_schema, column
 from tallymill.functions.csv_lines import quote_csv_field, split_csv_line
 from tallymill.functions.missing import empty_as_null
 from tallymill.functions.parsing import inferred_type, null_tokens_as_null, parse_as
+from tallymill.functions.positions import place_in_task
 from tallymill.functions.text import (
     UTF_8,
     decode_text,
@@ -123,9 +124,8 @@ class CsvDeliveries:
             line = F.concat_ws(",", quote_csv_field(F.col(FILE_ID)), line)
 
         header_line = F.concat_ws(",", *(quote_csv_field(F.lit(name)) for name in header))
-        # The lower 33 bits of this id count the rows of a task, and each task writes one file.
-        opens_file = F.monotonically_increasing_id() % 2**33 == 0
-        text = lines.select(F.concat_ws("\n", F.when(opens_file, header_line), line))
+        # Each task writes one file, so its first line brings the header along.
+        text = lines.select(F.concat_ws("\n", F.when(place_in_task() == 1, header_line), line))
         text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(str(folder))
 
 

@@ -9,10 +9,10 @@ from tallymill.settings import BROADCAST_BYTES, BROADCAST_ROWS
 from tallymill.storage import new_run_folder
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
+def stage(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` to the shared folder and return it as read from there."""
     folder = new_run_folder(df.sparkSession, label)
-    df.write.parquet(folder)
+    df.write.parquet(folder, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

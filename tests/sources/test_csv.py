@@ -3,14 +3,15 @@ import datetime
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 
 from tallymill.errors import EncodingError, UnknownColumnError
-from tallymill.session import session_settings
+from tallymill.session import core_count, session_settings
 from tallymill.sources.csv_deliveries import CsvDeliveries
 from tallymill.sources.csv_files import read_csv
 from tallymill.sources.deliveries import read_deliveries
 from tallymill.sources.literal import literal_table
-from tests.support.results import assert_same_rows, data_files, rows_of
+from tests.support.results import assert_same_rows, data_files, plan_of, rows_of
 
 SCHEMA = "city string, sales bigint"
 
@@ -135,3 +136,13 @@ def test_a_delivery_with_another_header_is_not_bundled(spark, tmp_path):
     files = literal_table(spark, [(12, "sales,city\n2,Elm\n")], "file_id int, content string")
     with pytest.raises((Py4JJavaError, PySparkException), match="in file 12"):
         CsvDeliveries(files).write_bundles(tmp_path, ["city", "sales"])
+
+
+@pytest.mark.parametrize("tasks_per_core", [1, 16])
+def test_only_an_archive_of_few_partitions_is_spread_out(spark, tight_limits, tasks_per_core):
+    tasks = tasks_per_core * core_count(spark)
+    text = F.lit("city,sales\n" + "Oak,1\n" * 10)
+    files = spark.range(5, numPartitions=tasks).select("id", text).toDF("file_id", "content")
+    records = CsvDeliveries(files).ingest(SCHEMA).records
+    assert ("Exchange" in plan_of(records)) == (tasks_per_core == 1)
+    assert_same_rows(records, [(file, no, "Oak", 1) for file in range(5) for no in range(1, 11)])
