@@ -3,8 +3,9 @@
 import posixpath
 import tempfile
 import uuid
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -61,6 +62,17 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toUri().toASCIIString()
 
 
+def reads_from(df: DataFrame, path: str) -> bool:
+    """Tell whether ``df`` reads the file ``path``, or any file below that folder."""
+    prefix = _comparable(full_uri(df.sparkSession, path))
+    return any(_comparable(file).startswith(prefix) for file in df.inputFiles())
+
+
+def _comparable(uri: str) -> str:
+    parts = urlparse(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path).rstrip('/')}/"
+
+
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -35,6 +35,15 @@ def test_replacing_leaves_exactly_the_new_rows(spark, table):
     assert table.read(spark).where("region = 'North'").count() == 3
 
 
+def test_a_table_is_not_replaced_from_itself(spark, tmp_path):
+    table, neighbour = (ParquetTable(tmp_path / name) for name in ("café orders", "café"))
+    table.replace(few_orders(spark))
+    with pytest.raises(ValueError, match="rows that are read from it"):
+        table.replace(table.read(spark).where("sales > 100"))
+    neighbour.replace(table.read(spark))
+    assert_same_rows(neighbour.read(spark), few_orders(spark))
+
+
 def test_parallel_reads_are_balanced_despite_gaps_in_the_ids(spark, database):
     ids = [-(2**63), None, *range(-500, 500), *range(10**12, 10**12 + 3_000), 2**63 - 1]
     table = database.table("gaps", "id", connections=4)
