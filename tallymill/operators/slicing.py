@@ -3,6 +3,14 @@
 One customer or region may hold a third of a table, and a window function would hand all of it to
 one task. Here a sample of bounded size shows which groups are large and where to cut them. The
 sample only decides where rows are processed: every row is kept, and no result depends on it.
+
+For example, to number the rows of a group that is cut after its rows c and g::
+
+    row                  a b c | d e f g | h i
+    slice                0 0 0 | 1 1 1 1 | 2 2
+    number in the slice  1 2 3 | 1 2 3 4 | 1 2    a window, in three tasks
+    rows before          0 0 0 | 3 3 3 3 | 7 7    from the slices' sizes, broadcast
+    number in the group  1 2 3 | 4 5 6 7 | 8 9
 """
 
 import math

@@ -37,9 +37,7 @@ def write_csv(df: DataFrame, folder: str) -> DataFrame:
 
 def write_json(df: DataFrame, folder: str) -> DataFrame:
     """Replace a folder with JSON Lines. NaN and infinities, which JSON lacks, become null."""
-    floating = [field.name for field in df.schema if is_floating(field.dataType)]
-    valid = df.withColumns({name: finite(column(name)) for name in floating})
-    valid.write.json(str(folder), mode="overwrite", ignoreNullFields=False)
+    _finite_only(df).write.json(str(folder), mode="overwrite", ignoreNullFields=False)
     return df.sparkSession.read.json(str(folder), df.schema, mode="FAILFAST")
 
 
@@ -53,9 +51,8 @@ def write_json_envelopes(
     """
     keys = as_names(by)
     record = F.struct(columns(name for name in df.columns if name not in keys))
-    documents = df.groupBy(columns(keys)).agg(
-        F.lit(status).alias("status"), F.sort_array(F.collect_list(record)).alias("data")
-    )
+    data = F.sort_array(F.collect_list(record)).alias("data")
+    documents = _finite_only(df).groupBy(columns(keys)).agg(F.lit(status).alias("status"), data)
     return write_json(documents, folder)
 
 
@@ -63,3 +60,8 @@ def write_to_all(df: DataFrame, writers: Sequence[Callable[[DataFrame], Result]]
     """Compute ``df`` once, hand the same rows to several writers and return what they return."""
     rows = stage(df, "fan-out")
     return run_together(df.sparkSession, [partial(writer, rows) for writer in writers])
+
+
+def _finite_only(df: DataFrame) -> DataFrame:
+    floating = [field.name for field in df.schema if is_floating(field.dataType)]
+    return df.withColumns({name: finite(column(name)) for name in floating})

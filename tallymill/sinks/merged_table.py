@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.columns import Schema, as_schema, column
 from tallymill.sources.literal import literal_table
-from tallymill.storage import is_complete, join_path, list_names
+from tallymill.storage import MARK_COMPLETE, is_complete, join_path, list_names
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -52,7 +52,7 @@ class MergedTable:
         if compact or not earlier or len(earlier) >= self.max_folders:
             kind, rows = _FULL, self._read_folders(spark, earlier).unionByName(rows)
         target = join_path(self.folder, f"{batch:012d}-{kind}")
-        self._combined(rows).write.parquet(target, mode="overwrite")
+        self._combined(rows).write.options(**MARK_COMPLETE).parquet(target, mode="overwrite")
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """Return the table as it is, or as it was ``before`` a batch."""

@@ -11,7 +11,7 @@ from tallymill.functions.columns import Schema, as_schema, column, columns, requ
 from tallymill.operators.salting import SALT, group_sizes, large_groups, with_salt
 from tallymill.session import shuffle_width
 from tallymill.staging import fetch_or_stage
-from tallymill.storage import join_path, list_names
+from tallymill.storage import MARK_COMPLETE, join_path, list_names
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ def write_partitioned(df: DataFrame, folder: str, key: str, *, rebalance: bool =
         full_value = F.when(_needs_stand_in(key, value), value)
         rows = rows.withColumns({_FULL_VALUE: full_value, key: _folder_label(key, value)})
 
-    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer = rows.write.options(partitionOverwriteMode="static", **MARK_COMPLETE)
     writer.parquet(str(folder), mode="overwrite", partitionBy=key)
     names = [name for name in list_names(df.sparkSession, folder) if "=" in name]
     log.info("wrote %d folders to %s: %s", len(names), folder, names)

@@ -1,12 +1,13 @@
 """Reading delivered XLSX workbooks, in parallel by file.
 
 A Python helper unpacks the cells. Matching headers, typing values and reshaping are Spark
-expressions. The format cannot be split, so each workbook must fit in one task.
+expressions. The format cannot be split, so one task reads each workbook, a block at a time.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,7 +49,7 @@ _BLOCK_SCHEMA = """
     rows array<struct<row_no: bigint, kinds: string, texts: array<string>>>
 """
 _BLOCK_ROWS = 1_000
-_BLOCKS_PER_BATCH = 200
+_HELD_BLOCKS = 250
 _HEADER_ROWS = (1, 2)
 # The most columns that the format allows on a sheet, and the date from which it counts days.
 _MAX_COLUMNS = 16_384
@@ -139,7 +140,8 @@ class Workbooks:
         The type is ``string``, ``bigint``, ``double``, ``boolean``, ``empty`` or ``mixed``.
         ``column_no`` is the leftmost place, from 1, at which the name was found.
         """
-        place = F.col("_at") + 1
+        # The header row takes part without its cells, so that a sheet without data has columns too.
+        place = F.when(F.col("row_no") > 1, F.col("_at") + 1)
         kinds = {"text_cells": TEXT, "number_cells": NUMBER, "boolean_cells": BOOLEAN}
         texts, numbers, booleans = map(F.col, kinds)
         filled = texts + numbers + booleans
@@ -152,12 +154,12 @@ class Workbooks:
             .otherwise(MIXED_TYPE)
         )
         return (
-            self._rows(sheet, F.array())
-            .select("kinds", "texts", F.posexplode(F.col("headers")[0]).alias("_at", "column_name"))
+            self._rows(sheet, F.array(), header_rows=0)
+            .select("*", F.posexplode(F.col("headers")[0]).alias("_at", "column_name"))
             .where(F.col("column_name").isNotNull())
             .groupBy("column_name")
             .agg(
-                F.min(place).alias("column_no"),
+                (F.min("_at") + 1).alias("column_no"),
                 *(F.count_if(_kind(place) == kind).alias(name) for name, kind in kinds.items()),
                 F.count(_cell(place, LongType())).alias("_whole_numbers"),
             )
@@ -241,24 +243,36 @@ def _unpack_batches(
         for file_id, content in zip(batch[FILE_ID].to_pylist(), batch[CONTENT]):
             for block in _unpack(content.as_py(), sheets):
                 pending.append({FILE_ID: file_id, **block})
-                if len(pending) == _BLOCKS_PER_BATCH:
+                if len(pending) == _HELD_BLOCKS:
                     yield pa.RecordBatch.from_pylist(pending, schema)
                     pending = []
     yield pa.RecordBatch.from_pylist(pending, schema)
 
 
-def _unpack(content: bytes, sheets: Sequence[Sheet] | None) -> Iterator[dict]:
-    def wanted(tab_no: int, name: str) -> bool:
-        return sheets is None or tab_no in sheets or name in sheets
+def _unpack(content: bytes, sheets: Sequence[Sheet] | None) -> Iterable[dict]:
+    """Return a file's blocks, or only its summary if it is damaged anywhere.
 
+    A workbook with too many rows to hold is read twice: first to check it, then to pass them on.
+    """
+    blocks = _blocks(content, sheets)
     try:
-        found = read_sheets(content, wanted)
+        held = list(islice(blocks, _HELD_BLOCKS))
+        left_over = sum(1 for _ in blocks)
     except DAMAGE:
-        yield {"tabs": None}
-        return
-    yield {"tabs": [name for name, _ in found]}
-    for tab_no, (name, rows) in enumerate(found):
-        top = {row_no: texts for row_no, _, texts in rows if row_no in _HEADER_ROWS}
-        sheet = {"sheet": name, "tab_no": tab_no, "headers": [top.get(n, []) for n in _HEADER_ROWS]}
-        for start in range(0, len(rows), _BLOCK_ROWS):
-            yield {**sheet, "rows": rows[start : start + _BLOCK_ROWS]}
+        return [{"tabs": None}]
+    return _blocks(content, sheets) if left_over else held
+
+
+def _blocks(content: bytes, sheets: Sequence[Sheet] | None) -> Iterator[dict]:
+    def wanted(tab_no: int, name: str) -> bool:
+        return sheets is None or tab_no in sheets or name in sheets
+
+    tabs = []
+    for name, rows in read_sheets(content, wanted):
+        top = {}
+        while block := list(islice(rows, _BLOCK_ROWS)):
+            top |= {row_no: texts for row_no, _, texts in block if row_no in _HEADER_ROWS}
+            headers = [top.get(row_no, []) for row_no in _HEADER_ROWS]
+            yield {"sheet": name, "tab_no": len(tabs), "headers": headers, "rows": block}
+        tabs.append(name)
+    yield {"tabs": tabs}

@@ -34,11 +34,11 @@ _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
 def read_sheets(
     content: bytes, wanted: Callable[[int, str], bool]
-) -> list[tuple[str, list[SheetRow]]]:
-    """Return the name and non-empty rows of each sheet, in tab order; raise if the file is damaged.
+) -> Iterator[tuple[str, Iterator[SheetRow]]]:
+    """Yield the name and non-empty rows of each sheet, in tab order; raise on meeting damage.
 
-    A row is its number, the kinds of its cells and their texts. Sheets that are not ``wanted``
-    are only checked for damage.
+    A row is its number, the kinds of its cells and their texts. Take a sheet's rows before asking
+    for the next sheet. Sheets that are not ``wanted`` are only checked for damage.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book = dict(_links(archive, "").values())["officeDocument"]
@@ -49,17 +49,15 @@ def read_sheets(
             if kind == "sharedStrings"
             for item in _elements(archive, part, "si")
         ]
-        sheets = []
         for tab_no, tab in enumerate(_elements(archive, book, "sheet")):
             name = _unescape(tab.attrib["name"])
             (link,) = (value for key, value in tab.items() if key.endswith("}id"))
             _, part = links[link]
             if wanted(tab_no, name):
-                sheets.append((name, list(_rows(archive, part, strings))))
+                yield name, _rows(archive, part, strings)
             else:
                 expat.ParserCreate().ParseFile(archive.open(part))
-                sheets.append((name, []))
-        return sheets
+                yield name, iter(())
 
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:

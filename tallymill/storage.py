@@ -8,6 +8,8 @@ from urllib.parse import unquote, urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The writer option that ``is_complete`` relies on. Some clusters turn the marker off.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 def join_path(folder: str, *names: str) -> str:

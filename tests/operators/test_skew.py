@@ -10,6 +10,7 @@ from tallymill.operators.ranking import group_leaders, highest_values, rank_rows
 from tallymill.operators.salting import SALT, group_sizes, large_groups, with_salt
 from tallymill.operators.sequences import sequence_rows, sequence_slices, summarize_runs
 from tallymill.operators.slicing import SLICE, slice_groups
+from tallymill.session import session_settings
 from tallymill.sources.literal import literal_table
 from tests.support.results import assert_same_rows, rows_of
 from tests.support.samples import skewed_rows
@@ -55,6 +56,28 @@ def test_sequence_matches_window_functions(rows):
     assert_same_rows(found, rows.select("*", *(function.over(window) for function in functions)))
 
 
+@pytest.mark.parametrize(
+    "typed",
+    [
+        # Hours around the night in which clocks in New York go back.
+        "timestamp_seconds(1699164000 + {} * 600)",
+        "timestamp_seconds(1699164000 + {} * 600)::timestamp_ntz",
+        "date_from_unix_date(({} * 900)::int)",
+        "CASE {0} WHEN 5 THEN 'NaN'::double WHEN 1 THEN -0.0d ELSE {0} / 7 END",
+        "concat(if(id % 2 = 0, 'a', 'A'), {}) COLLATE UTF8_LCASE",
+        "named_struct('n', {})",
+    ],
+)
+def test_groups_and_orders_may_have_any_type(spark, tight_limits, typed):
+    key, value = typed.format("value % 2"), typed.format("value")
+    window = Window.partitionBy("key").orderBy("value", "id")
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        rows = skewed_rows(spark).selectExpr("id", f"{key} AS key", f"{value} AS value")
+        found = sequence_rows(rows, "key", ["value", "id"], number="n", previous={"before": "id"})
+        expected = rows.select("id", F.lag("id").over(window), F.row_number().over(window))
+        assert_same_rows(found.select("id", "before", "n"), expected)
+
+
 def test_sequence_without_groups_numbers_the_whole_table(rows):
     ids = sorted(row_id for (row_id,) in rows_of(rows.select("id")))
     found = sequence_rows(rows, [], "id", number="n").select("n", "id")

@@ -63,7 +63,7 @@ def test_column_types(spark, data_dir):
         for sheet in sheets.values():
             for letter, name in sheet.pop(1, {}).items():
                 cells[name] += [row[letter] for row in sheet.values() if letter in row]
-                places[name] += [ord(letter) - ord("A") + 1] * len(sheet)
+                places[name].append(ord(letter) - ord("A") + 1)
 
     expected = []
     for name, values in cells.items():
@@ -71,7 +71,7 @@ def test_column_types(spark, data_dir):
         number = "double" if None in map(whole_number, values) else "bigint"
         counts = {"string": kinds[str], number: kinds[int] + kinds[float], "boolean": kinds[bool]}
         fitting = next((kind for kind in counts if counts[kind] == len(values)), "mixed")
-        expected.append((min(places[name]), name, fitting, *counts.values()))
+        expected.append((min(places[name]), name, fitting if values else "empty", *counts.values()))
     assert_same_rows(queries.workbook_column_types(spark, data_dir), expected)
 
 

@@ -47,6 +47,12 @@ def test_an_envelope_holds_its_groups_ordered_records(spark, tmp_path):
     assert document == {"region": "N", "status": "success", "data": data}
 
 
+def test_an_envelope_holds_no_nan(spark, tmp_path):
+    rows = literal_table(spark, [("N", math.nan)], "region string, sales double")
+    documents = write_json_envelopes(rows, tmp_path, "region")
+    assert rows_of(documents.select("data.sales")) == [([None],)]
+
+
 def test_all_writers_get_the_same_rows(spark):
     unrepeatable = spark.range(20).select(
         F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID"))

@@ -2,6 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallymill.session import session_settings
 from tallymill.sinks.merged_table import MergedTable
 from tallymill.sources.literal import literal_table
 from tests.support.results import assert_same_rows
@@ -50,6 +51,12 @@ def test_a_merge_that_stopped_is_invisible_until_it_is_repeated(spark, table):
     assert_same_rows(table.read(spark), state_after(2))
 
 
+def test_batches_count_on_a_cluster_that_writes_no_success_markers(spark, table):
+    with session_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}):
+        table.merge(batch(spark, 0), 0)
+    assert_same_rows(table.read(spark), state_after(1))
+
+
 def test_a_batch_that_was_passed_over_is_refused(spark, table):
     table.merge(batch(spark, 5), 5)
     with pytest.raises(ValueError, match="older than the table"):

@@ -15,6 +15,10 @@ def opened(spark, *contents, sheets=None):
     return Workbooks.open(files, sheets)
 
 
+def all_rows(content):
+    return [(name, list(rows)) for name, rows in read_sheets(content, lambda *_: True)]
+
+
 def test_sheets_are_chosen_by_name_or_position(spark):
     two = make_workbook({"First": [["n"], [1]], "Second": [["n"], [], [2]]})
     books = opened(spark, two, make_workbook({"second": [["n"], [3]]}))
@@ -51,6 +55,11 @@ def test_a_folder_is_read_with_the_columns_and_types_of_all_its_files(spark, tmp
     assert_same_rows(records, [("Oak", 2.0, 1, None, None), (None, 0.5, 3, None, True)])
 
 
+def test_a_sheet_without_data_still_has_its_columns(spark):
+    books = opened(spark, make_workbook({"Data": [["city", "sales"]]}))
+    assert books.infer_schema().names == ["city", "sales"]
+
+
 def test_a_column_of_mixed_cells_needs_a_declared_type(spark):
     books = opened(spark, make_workbook({"Data": [["sales"], [1], ["n/a"], [2.5]]}))
     assert rows_of(books.column_types()) == [(1, "sales", "mixed", 1, 2, 0)]
@@ -63,6 +72,16 @@ def test_long_sheets_keep_their_header_in_every_block(spark):
     assert_same_rows(opened(spark, content).values("n bigint"), [(n,) for n in range(2_500)])
 
 
+def test_a_workbook_too_long_to_hold_gives_all_its_rows_or_none(spark, monkeypatch):
+    monkeypatch.setattr("tallymill.sources.workbooks._HELD_BLOCKS", 2)
+    sheet = [["n"], *([number] for number in range(3_500))]
+    # The last sheet of the second workbook is corrupted on purpose.
+    contents = make_workbook({"Data": sheet}), make_workbook({"Data": sheet, "Broken": "<row>"})
+    ingest = opened(spark, *contents).ingest("n bigint")
+    assert_same_rows(ingest.records, [(0, "Data", n + 2, n) for n in range(3_500)])
+    assert rows_of(ingest.rejects) == [(1, "workbook")]
+
+
 def test_the_cell_forms_of_spreadsheet_programs_are_read():
     rows = (
         '<row><c t="inlineStr"><is><r><t>Ol</t></r><r><t>d_x000D_</t></r>'
@@ -71,7 +90,7 @@ def test_the_cell_forms_of_spreadsheet_programs_are_read():
         '<row r="5"><c r="AA5"><f>1+1</f><v>2</v></c></row>'
         '<row><c t="e"><v>#DIV/0!</v></c></row>'
     )
-    ((_, found),) = read_sheets(make_workbook({"Data": rows}), lambda *_: True)
+    ((_, found),) = all_rows(make_workbook({"Data": rows}))
     assert found == [
         (1, "t t", ["Old\r", None, "Old"]),
         (5, " " * 26 + "n", [None] * 26 + ["2"]),
@@ -89,12 +108,12 @@ def test_one_broken_sheet_makes_the_workbook_unreadable(spark, sheets):
 
 def test_random_damage_is_recognized_or_harmless():
     content, pick = make_workbook({"Data": [["city"], ["Oak"]]}), random.Random(5)
-    expected = read_sheets(content, lambda *_: True)
+    expected = all_rows(content)
     for _ in range(3_000):
         damaged = bytearray(content)
         damaged[pick.randrange(len(content))] = pick.randrange(256)
         try:
-            found = read_sheets(bytes(damaged), lambda *_: True)
+            found = all_rows(bytes(damaged))
         except DAMAGE:
             continue
         assert found == expected
