@@ -3,13 +3,13 @@
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.errors import StageError
-from tallymill.functions.columns import Names, Schema, as_names, columns
+from tallymill.functions.columns import Names, as_names, columns
 from tallymill.operators.aggregate import AggregateChoice, group_aggregate
 from tallymill.operators.cleaning import FillValue, clean_table
 from tallymill.operators.quality import missing_cells
@@ -37,10 +37,8 @@ class ReportConfig:
             means, and records without a group form the group ``"0"``.
         drop_col: Columns to drop after filling.
         output_dir: The folder for the saved reports; it is created if absent.
-        schema: The columns of the files. Declaring them saves the scan that infers their types.
-        encoding: UTF-8 or Latin-1.
-        check_encoding: Whether to spend a scan on making sure that UTF-8 files are valid.
-        null_markers: Fields that mean "no value", besides the default tokens.
+        reading: Further arguments of ``read_csv``, such as ``encoding``, or the ``schema``, which
+            saves the scan that infers the types.
     """
 
     filepath: str
@@ -50,10 +48,7 @@ class ReportConfig:
     fill_value: FillValue = 0
     drop_col: Names | None = None
     output_dir: str = "output/"
-    schema: Schema | None = None
-    encoding: str = "utf-8"
-    check_encoding: bool = True
-    null_markers: Sequence[str] = ()
+    reading: Mapping[str, object] = field(default_factory=dict)
 
 
 Config = ReportConfig | Mapping[str, object]
@@ -70,8 +65,8 @@ def aggregate_csv(
     **reading: object,
 ) -> DataFrame:
     """Read, clean and aggregate in one call, without saving; see ``ReportConfig``."""
-    config = ReportConfig(filepath, group_col, value_col, agg_func, fill_value, drop_col, **reading)
-    return _build(spark, config)
+    settings = filepath, group_col, value_col, agg_func, fill_value, drop_col
+    return _build(spark, ReportConfig(*settings, reading=reading))
 
 
 def run_sales_report(spark: SparkSession, config: Config) -> DataFrame:
@@ -132,14 +127,7 @@ def _build(spark: SparkSession, config: ReportConfig) -> DataFrame:
 
 @_stage("read")
 def _read(spark: SparkSession, config: ReportConfig) -> DataFrame:
-    return read_csv(
-        spark,
-        config.filepath,
-        config.schema,
-        null_markers=config.null_markers,
-        encoding=config.encoding,
-        check_encoding=config.check_encoding,
-    )
+    return read_csv(spark, config.filepath, **config.reading)
 
 
 @_stage("clean")

@@ -21,7 +21,8 @@ def snapshot_dates(snapshots: DataFrame, date: str) -> list[datetime.date]:
 
 def snapshot_of(snapshots: DataFrame, date: str, day: datetime.date | None) -> DataFrame:
     """Return one day's dump without the date column."""
-    return snapshots.where(column(date) == F.lit(day)).drop(date)
+    # The date is passed as text, as PySpark cannot make a literal of one before the year 1000.
+    return snapshots.where(column(date) == F.lit(day and day.isoformat()).cast("date")).drop(date)
 
 
 def snapshot_changes(snapshots: DataFrame, date: str, key: str) -> DataFrame:

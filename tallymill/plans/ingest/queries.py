@@ -15,6 +15,7 @@ from tallymill.functions.columns import as_schema
 from tallymill.operators.reshape import crosstab_to_long, union_tagged
 from tallymill.plans.tables import (
     CITY_SALES,
+    LANDED_FILES,
     OUTLET_RECORD,
     SHOP_RECORD,
     land_sales_files,
@@ -35,7 +36,7 @@ BRANCH_NULL_MARKERS = ("NA", "N/A", "missing", "-")
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of a folder of sales files, each with the id of its file."""
     folder = land_sales_files(spark, data_dir, tagged=True)
-    return read_csv(spark, folder, f"{FILE_ID} bigint, {SHOP_RECORD}", check_encoding=False)
+    return read_csv(spark, folder, f"{FILE_ID} bigint, {SHOP_RECORD}", **LANDED_FILES)
 
 
 def csv_scan_columns(
@@ -43,7 +44,7 @@ def csv_scan_columns(
 ) -> DataFrame:
     """Chosen columns of a folder of sales files."""
     folder = land_sales_files(spark, data_dir)
-    return read_csv(spark, folder, SHOP_RECORD, check_encoding=False, columns=columns)
+    return read_csv(spark, folder, SHOP_RECORD, columns=columns, **LANDED_FILES)
 
 
 def csv_scan_head(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

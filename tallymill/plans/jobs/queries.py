@@ -12,7 +12,14 @@ from tallymill.jobs.warehouse import run_warehouse
 from tallymill.operators import snapshots
 from tallymill.operators.cleaning import decimals_as_double
 from tallymill.operators.quality import reconcile
-from tallymill.plans.tables import SHOP_RECORD, land_sales_files, load, load_orders, table
+from tallymill.plans.tables import (
+    LANDED_FILES,
+    SHOP_RECORD,
+    land_sales_files,
+    load,
+    load_orders,
+    table,
+)
 from tallymill.sinks.partitioned import read_partitioned, write_partitioned
 from tallymill.sources.dumps import SNAPSHOT_DATE, daily_dumps
 from tallymill.sources.tables import ParquetTable, Table
@@ -34,7 +41,7 @@ def csv_clean_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
         agg_func="mean",
         drop_col="discount",
         schema=SHOP_RECORD,
-        check_encoding=False,
+        **LANDED_FILES,
     )
 
 
@@ -148,14 +155,14 @@ class _InterruptedOnce(Table):
 
 
 def _region_sales_config(spark: SparkSession, data_dir: str) -> sales_report.ReportConfig:
+    # The report never computes with dates, so they stay text and are filled like any text.
+    schema = SHOP_RECORD.replace("order_date date", "order_date string")
     return sales_report.ReportConfig(
         filepath=land_sales_files(spark, data_dir),
         group_col="region",
         value_col="sales",
         output_dir=new_run_folder(spark, "sales-report"),
-        # The report never computes with dates, so they stay text and are filled like any text.
-        schema=SHOP_RECORD.replace("order_date date", "order_date string"),
-        check_encoding=False,
+        reading={"schema": schema, **LANDED_FILES},
     )
 
 

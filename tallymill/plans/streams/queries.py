@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.plans.tables import load
-from tallymill.session import core_count
+from tallymill.session import core_count, scan_tasks
 from tallymill.storage import join_path, new_run_folder
 from tallymill.streaming import appending, updating
 from tallymill.streaming.customer_trend import run_customer_trend
@@ -51,7 +51,7 @@ def stream_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each order line on once, although tills send lines and files again."""
     # The state cannot outgrow the archived feed, so it needs no more partitions than that has.
-    partitions = max(load(spark, data_dir, "order_feed").rdd.getNumPartitions(), core_count(spark))
+    partitions = max(scan_tasks(load(spark, data_dir, "order_feed")), core_count(spark))
     job = partial(appending.run_distinct_stream, state_partitions=partitions)
     return _replayed(spark, data_dir, deliver_order_files, job)
 

@@ -40,6 +40,9 @@ SCHEMAS = {
     "quarterly_workbooks": "file_id bigint, file_bytes binary",
 }
 
+# Landed files were just decoded and given uniform line ends, so reading them needs no checks.
+LANDED_FILES = {"check_encoding": False, "line_end": "\n"}
+
 
 def table(data_dir: str, name: str) -> ParquetTable:
     """Return the table ``<data_dir>/<name>.parquet``."""
@@ -81,7 +84,7 @@ def load_sales_files(spark: SparkSession, data_dir: str) -> CsvDeliveries:
 def land_sales_files(spark: SparkSession, data_dir: str, *, tagged: bool = False) -> str:
     """Put the shops' archived files in a new folder, for the jobs that read a folder of CSV files.
 
-    Returns the folder. Its files were just decoded, so they need no further encoding check.
+    Returns the folder, which is to be read with the options ``LANDED_FILES``.
     """
     folder, header = new_run_folder(spark, "sales-files"), as_schema(SHOP_RECORD).names
     load_sales_files(spark, data_dir).write_bundles(folder, header, tagged=tagged)

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -38,6 +38,11 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def scan_tasks(df: DataFrame) -> int:
+    """Return the number of tasks that read a stored table; this plans the scan but runs nothing."""
+    return df.rdd.getNumPartitions()
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Return the number of tasks that a large shuffle should keep busy."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))

@@ -113,12 +113,14 @@ class CsvDeliveries:
         """Replace a folder with a few large CSV files that hold all record lines, unparsed.
 
         Listing and opening millions of small files would cost more than parsing them. All files
-        must have the given ``header``. If ``tagged``, each line starts with its ``file_id``.
+        must have the given ``header``. Lines end in LF, and if ``tagged`` start with ``file_id``.
         """
         complaint = F.concat(F.lit(f"expected the header {list(header)} in file "), FILE_ID)
         checked = F.when(F.col("_header") != F.lit(list(header)), F.raise_error(complaint))
         lines = self._files.withColumn(RECORD, F.explode(checked.otherwise(F.col(RECORDS))))
-        line = F.col(RECORD)
+        # Spark's reader would skip a line of white space, unless an empty field follows.
+        line = F.when(F.col(RECORD).contains(","), F.col(RECORD))
+        line = line.otherwise(F.concat(RECORD, F.lit(",")))
         if tagged:
             header = [FILE_ID, *header]
             line = F.concat_ws(",", quote_csv_field(F.col(FILE_ID)), line)

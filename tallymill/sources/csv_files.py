@@ -37,6 +37,7 @@ def read_csv(
     skip_rows: int = 0,
     head: int | None = None,
     multiline: bool = False,
+    line_end: str | None = None,
     file_column: str | None = None,
 ) -> DataFrame:
     """Read a file or folder into a typed table.
@@ -55,12 +56,13 @@ def read_csv(
         skip_rows: The number of lines before the header in each file, empty ones included.
         head: Return only this many records from the start of each file.
         multiline: Allow line breaks within quoted fields. Each file is then read by one task.
+        line_end: What ends a line, if not any of LF, CRLF and CR.
         file_column: The name for a first column that holds each record's file name.
     """
     path, charset, markers = str(path), _charset(encoding), tuple(null_markers)
     by_position = skip_rows > 0 or head is not None
-    if by_position and multiline:
-        raise ValueError("skip_rows and head count lines, so they need one record per line")
+    if by_position and (multiline or line_end):
+        raise ValueError("skip_rows and head need one record per line and the usual line ends")
     if check_encoding and charset == "UTF-8":
         _require_utf_8(spark, path)
     declared = None if schema is None else as_schema(schema)
@@ -71,7 +73,8 @@ def read_csv(
     if by_position:
         fields = _fields_by_position(spark, path, names, charset, skip_rows, head)
     else:
-        fields = _fields(spark, path, names, charset, multiline)
+        options = {"encoding": charset, "multiLine": multiline, "lineSep": line_end}
+        fields = _fields(spark, path, names, **options)
     texts = fields.withColumns({n: null_tokens_as_null(column(n), markers) for n in wanted})
     types = declared or _infer_schema(texts, wanted)
     file_name = [F.col(_FILE).alias(file_column)] if file_column else []
@@ -93,13 +96,11 @@ def _require_utf_8(spark: SparkSession, path: str) -> None:
         raise EncodingError(f"{file} is not valid UTF-8; it may be Latin-1")
 
 
-def _fields(
-    spark: SparkSession, path: str, names: list[str], charset: str, multiline: bool
-) -> DataFrame:
+def _fields(spark: SparkSession, path: str, names: list[str], **options: object) -> DataFrame:
     """Return every record's fields as text, using Spark's CSV reader."""
     as_text = StructType([StructField(name, StringType()) for name in names])
     reader = spark.read.schema(as_text).options(**CSV_DIALECT)
-    fields = reader.csv(path, encoding=charset, multiLine=multiline, enforceSchema=False)
+    fields = reader.csv(path, enforceSchema=False, **options)
     return fields.withColumn(_FILE, F.col("_metadata.file_name"))
 
 

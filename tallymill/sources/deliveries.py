@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import columns
-from tallymill.session import core_count
+from tallymill.session import core_count, scan_tasks
 from tallymill.settings import BLOCK_RECORDS
 from tallymill.sinks.files import write_parquet
 
@@ -77,5 +77,5 @@ def spread_over_cores(df: DataFrame, *keys: str) -> DataFrame:
 
     An input of many partitions keeps every core busy as it is, and is not shuffled.
     """
-    cores, tasks = core_count(df.sparkSession), df.rdd.getNumPartitions()
+    cores, tasks = core_count(df.sparkSession), scan_tasks(df)
     return df if tasks >= _TASKS_PER_CORE * cores else df.repartition(max(cores, tasks), *keys)

@@ -33,7 +33,7 @@ def run_order_stream(spark: SparkSession, run: StreamRun) -> DataFrame:
     """
     orders = with_doubled_sales(accepted(watch_order_files(spark, run)))
     run.execute(_csv_writer(orders, run.output_dir))
-    return spark.read.options(**CSV_DIALECT).csv(str(run.output_dir), orders.schema)
+    return spark.read.options(**CSV_DIALECT).csv(str(run.output_dir), orders.schema, lineSep="\n")
 
 
 def run_quarantine_stream(spark: SparkSession, run: StreamRun) -> DataFrame:

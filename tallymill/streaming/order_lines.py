@@ -6,19 +6,20 @@ either as the tills' own files or as a feed log: Parquet files that record each
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType
+from pyspark.sql.types import StructType
 
-from tallymill.functions.csv_lines import CSV_DIALECT, split_csv_line
+from tallymill.functions.csv_lines import split_csv_line
 from tallymill.functions.missing import empty_as_null
 from tallymill.functions.parsing import parse_as
 from tallymill.streaming.running import StreamRun
 
-LINE_FIELDS = {
-    "order_id": IntegerType(),
-    "customer": StringType(),
-    "region": StringType(),
-    "sales": DoubleType(),
-}
+LINE_SCHEMA = (
+    StructType()
+    .add("order_id", "integer")
+    .add("customer", "string")
+    .add("region", "string")
+    .add("sales", "double")
+)
 # The same fields as the tills spell them in a header line.
 TILL_HEADER = ("Order_Id", "Customer", "region", "sales")
 
@@ -28,11 +29,12 @@ FEED_LOG_SCHEMA = "line_id bigint, file_id bigint, written_at timestamp_ntz, raw
 def watch_order_files(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Stream the typed lines of the watched folder's CSV files.
 
-    Empty, absent and unparsable fields are null, and extra fields are ignored.
+    Empty, absent and unparsable fields are null, and extra fields are ignored. Spark's CSV reader
+    is not used: it fails on a line with very many fields, and would do so after every restart.
     """
-    as_text = ", ".join(f"{name} string" for name in LINE_FIELDS)
-    reader = run.reader(spark).options(**CSV_DIALECT)
-    return _typed(reader.csv(str(run.input_dir), as_text, header=False))
+    lines = run.reader(spark).text(str(run.input_dir), lineSep="\n")
+    raw_lines = lines.select(F.rtrim("value", F.lit("\r")).alias("raw_line"))
+    return _typed(_with_text_fields(raw_lines)).select(LINE_SCHEMA.names)
 
 
 def watch_feed_log(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -66,19 +68,19 @@ def rejected_from_log(feed_log: DataFrame) -> DataFrame:
 
 def with_doubled_sales(orders: DataFrame) -> DataFrame:
     """Return the four fields of a line and ``sales_doubled``."""
-    return orders.select(*LINE_FIELDS, (2 * F.col("sales")).alias("sales_doubled"))
+    return orders.select(*LINE_SCHEMA.names, (2 * F.col("sales")).alias("sales_doubled"))
 
 
-def _with_text_fields(feed_log: DataFrame) -> DataFrame:
+def _with_text_fields(lines: DataFrame) -> DataFrame:
     # Behind a generator the line is split once; later filters would otherwise each split it again.
     fields = F.explode(F.array(split_csv_line(F.col("raw_line"))))
-    texts = {name: empty_as_null(F.get("_fields", at)) for at, name in enumerate(LINE_FIELDS)}
-    return feed_log.withColumn("_fields", fields).withColumns(texts).drop("_fields")
+    texts = {name: empty_as_null(F.get("_fields", at)) for at, name in enumerate(LINE_SCHEMA.names)}
+    return lines.withColumn("_fields", fields).withColumns(texts).drop("_fields")
 
 
 def _typed_field(name: str) -> Column:
-    return parse_as(F.col(name), LINE_FIELDS[name])
+    return parse_as(F.col(name), LINE_SCHEMA[name].dataType)
 
 
 def _typed(texts: DataFrame) -> DataFrame:
-    return texts.withColumns({name: _typed_field(name) for name in LINE_FIELDS})
+    return texts.withColumns({name: _typed_field(name) for name in LINE_SCHEMA.names})

@@ -4,11 +4,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.sources.dumps import daily_dumps
+from tallymill.sources.literal import literal_table
 from tests.support.results import assert_same_rows
 
 FIRST_DAY = datetime.date(2024, 1, 1)
 
 
+def test_mistyped_years_are_days_like_any_other(spark):
+    rows = [(datetime.date(24, 1, 1), 1), (datetime.date(1024, 1, 1), 2), (FIRST_DAY, 3)]
+    dumps = daily_dumps(literal_table(spark, [*rows, (None, 4)], "snapshot_date date, id int"))
+    assert [(day, dump.first().id) for day, dump in dumps.items()] == rows
+
+
 @pytest.mark.parametrize("scattered", [False, True])
 def test_only_scattered_days_are_copied_to_folders_of_their_own(spark, scattered):
     def day_no(row_id):

@@ -56,6 +56,14 @@ def test_a_restart_reads_only_new_files(spark, folders, tmp_path):
         assert_same_rows(output, [(1, "Ash, Ltd ", "N", 2.5, 5), *[(None, "Birch", "S", 1, 2)] * 2])
 
 
+def test_a_line_of_junk_does_not_stop_the_stream(spark, folders, tmp_path):
+    # The first two lines are garbled on purpose.
+    lines = b"," * 50_000, b'\x00\xff,"open', b'2,"Ash\rLtd",N,4'
+    (tmp_path / "in/till.csv").write_bytes(b"\n".join(lines))
+    output = appending.run_order_stream(spark, StreamRun(*folders))
+    assert_same_rows(output, [(2, "Ash\rLtd", "N", 4, 8)])
+
+
 def test_a_timed_run_picks_up_a_file_that_arrives_meanwhile(spark, folders, tmp_path):
     def drop_file():
         (tmp_path / "late.csv").write_text("1,Ash,N,1\n")

@@ -189,7 +189,8 @@ def _csv_text(pick, records, names=ONE_LINE_NAMES):
 
 def _sales_files(pick):
     files = [_csv_text(pick, records) for records in (0, 1, 4, 9, 90)]
-    return [*files, files[2], "\ufeff" + files[3], SHOP_HEADER, ""]
+    odd_lines = "\n".join([SHOP_HEADER, " ", "#1", 'S1,"cr\rhere",cr\rthere,Toys,5', SHOP_HEADER])
+    return [*files, files[2], "\ufeff" + files[3], odd_lines, SHOP_HEADER, ""]
 
 
 def _branch_exports(pick):
