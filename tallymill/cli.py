@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tallymill.errors import StageError, VerificationError
-from tallymill.jobs import backfill, daily, sales_report, warehouse
+from tallymill.jobs import backfill, daily, intake, sales_report, warehouse
 from tallymill.jobs.regional_report import run_regional_report
 from tallymill.plans.catalog import QUERIES
 from tallymill.session import build_session
@@ -57,6 +57,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _intake(spark: SparkSession, args: Namespace) -> None:
+    """Load a folder of delivered files into a table, and list those that cannot be read."""
+    target = _table(spark, args.target)
+    intake.run_intake(
+        spark, args.form, args.input, args.schema, target, args.rejects, **args.options
+    ).show()
+
+
 def _sales_report(spark: SparkSession, args: Namespace) -> None:
     """Read, clean and aggregate CSV files, and save the report as CSV and Parquet."""
     run = sales_report.run_with_metrics if args.metrics else sales_report.run_sales_report
@@ -148,6 +156,14 @@ def _parser() -> ArgumentParser:
         if dated:
             job.add_argument("--run-date", default=daily.DEFAULT_RUN_DATE, help="as yyyy-MM-dd")
 
+    files = command("intake", _intake)
+    files.add_argument("form", choices=intake.FORMS)
+    files.add_argument("--input", required=True, help="the folder of the files")
+    files.add_argument("--schema", required=True, help="such as 'city string, sales bigint'")
+    files.add_argument("--target", required=True, help=_TABLE_HELP)
+    files.add_argument("--rejects", required=True, help="the folder that lists unreadable files")
+    files.add_argument("--options", type=json.loads, default={}, help="for the reader, as JSON")
+
     report = command("sales-report", _sales_report)
     report.add_argument("config", help="a JSON file with the settings of ReportConfig")
     report.add_argument("--metrics", action="store_true", help="also measure every stage")

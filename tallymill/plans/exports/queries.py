@@ -20,7 +20,7 @@ from tallymill.plans.tables import (
     load_shop_records,
 )
 from tallymill.sinks import layout
-from tallymill.sinks.files import write_csv, write_json, write_json_envelopes
+from tallymill.sinks.files import write_csv, write_json, write_json_arrays, write_json_envelopes
 from tallymill.sinks.partitioned import read_partitioned, write_partitioned
 from tallymill.sinks.workbooks import write_workbooks
 from tallymill.sources.databases import Database
@@ -39,6 +39,12 @@ def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_json(load_shop_records(spark, data_dir), new_run_folder(spark, "records-json"))
 
 
+def json_array_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop records as files of one JSON array each, for readers that know no JSON Lines."""
+    records = load_shop_records(spark, data_dir)
+    return write_json_arrays(records, new_run_folder(spark, "record-arrays"))
+
+
 def json_envelope_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ``{status, data}`` document of city totals for each region and day."""
     keys = ["region", "order_date"]

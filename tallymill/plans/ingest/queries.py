@@ -26,7 +26,7 @@ from tallymill.plans.tables import (
 from tallymill.sources.csv_files import read_csv
 from tallymill.sources.deliveries import FILE_ID, Ingest
 from tallymill.sources.json_files import ingest_envelopes, ingest_json_arrays
-from tallymill.sources.workbooks import Sheet, Workbooks
+from tallymill.sources.workbooks import Sheet, Workbooks, ingest_workbooks
 from tallymill.storage import new_run_folder
 
 # What the old branch systems write for "no value".
@@ -87,7 +87,8 @@ def api_envelope_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_all_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every sheet of the sales workbooks, tagged with file and sheet."""
-    return _reported(_workbooks(spark, data_dir, "sales_workbooks").staged().ingest(OUTLET_RECORD))
+    files = load_deliveries(spark, data_dir, "sales_workbooks")
+    return _reported(ingest_workbooks(files, OUTLET_RECORD, sheet=None))
 
 
 def workbook_scan_sheet(spark: SparkSession, data_dir: str) -> DataFrame:

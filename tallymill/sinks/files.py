@@ -3,10 +3,12 @@
 Every writer returns its output as read back. That table is lazy, so it costs nothing unless used.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import islice
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,15 @@ def write_json(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.json(str(folder), df.schema, mode="FAILFAST")
 
 
+def write_json_arrays(df: DataFrame, folder: str, max_records: int = 100_000) -> DataFrame:
+    """Replace a folder with text files that each hold one JSON array of up to ``max_records``."""
+    record = F.to_json(F.struct(columns(df.columns)), {"ignoreNullFields": "false"})
+    join = partial(_as_arrays, size=max_records)
+    arrays = _finite_only(df).select(record.alias("value")).mapInArrow(join, "value string")
+    arrays.write.mode("overwrite").option("maxRecordsPerFile", 1).text(str(folder))
+    return df.sparkSession.read.json(str(folder), df.schema, multiLine=True, mode="FAILFAST")
+
+
 def write_json_envelopes(
     df: DataFrame, folder: str, by: Names, status: str = "success"
 ) -> DataFrame:
@@ -65,3 +76,9 @@ def write_to_all(df: DataFrame, writers: Sequence[Callable[[DataFrame], Result]]
 def _finite_only(df: DataFrame) -> DataFrame:
     floating = [field.name for field in df.schema if is_floating(field.dataType)]
     return df.withColumns({name: finite(column(name)) for name in floating})
+
+
+def _as_arrays(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    records = (text for batch in batches for text in batch["value"].to_pylist())
+    while elements := ",\n".join(islice(records, size)):
+        yield pa.record_batch({"value": [f"[\n{elements}\n]"]})

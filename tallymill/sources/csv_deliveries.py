@@ -29,6 +29,18 @@ from tallymill.sources.deliveries import (
 )
 
 
+def ingest_csv(
+    deliveries: DataFrame,
+    schema: Schema,
+    *,
+    encoding: str = UTF_8,
+    skip_rows: int = 0,
+    null_markers: Iterable[str] = (),
+) -> Ingest:
+    """Read files that share their encoding and preamble; see ``CsvDeliveries``."""
+    return CsvDeliveries(deliveries, encoding, skip_rows).ingest(schema, null_markers=null_markers)
+
+
 class CsvDeliveries:
     """Deliveries that hold header CSV with one record per line.
 

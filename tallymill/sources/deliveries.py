@@ -41,7 +41,7 @@ class Ingest:
 
 
 def read_deliveries(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """Read the files of a folder as deliveries, with their names as ``file_id``."""
+    """Read a folder's files as deliveries, with their names as ids. Spark skips empty files."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(path))
     return files.select(F.substring_index("path", "/", -1).alias(FILE_ID), CONTENT)
 

@@ -10,7 +10,7 @@ from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
@@ -25,14 +25,7 @@ from pyspark.sql.types import (
 
 from tallymill.functions.columns import Schema, as_schema
 from tallymill.functions.parsing import EMPTY_TYPE, inferred_schema, parse_as
-from tallymill.sources.deliveries import (
-    CONTENT,
-    FILE_ID,
-    Ingest,
-    read_deliveries,
-    rejects_where,
-    spread_over_cores,
-)
+from tallymill.sources.deliveries import CONTENT, FILE_ID, Ingest, rejects_where, spread_over_cores
 from tallymill.sources.xlsx_cells import BOOLEAN, DAMAGE, NUMBER, TEXT, read_sheets
 from tallymill.staging import stage
 
@@ -56,15 +49,14 @@ _MAX_COLUMNS = 16_384
 _DAY_ZERO = "1899-12-30"
 
 
-def read_workbooks(
-    spark: SparkSession, path: str, schema: Schema | None = None, sheet: Sheet | None = 0
+def ingest_workbooks(
+    deliveries: DataFrame, schema: Schema | None = None, *, sheet: Sheet | None = 0
 ) -> Ingest:
-    """Read the first sheet, another one or with None all sheets of a workbook or a folder of them.
+    """Read the first sheet of each workbook, another one, or with None all its sheets.
 
     Without a ``schema`` the columns and their types are inferred from all the cells.
     """
-    files = read_deliveries(spark, path, "*.xlsx")
-    books = Workbooks.open(files, None if sheet is None else [sheet]).staged()
+    books = Workbooks.open(deliveries, None if sheet is None else [sheet]).staged()
     return books.ingest(books.infer_schema(sheet) if schema is None else schema, sheet)
 
 

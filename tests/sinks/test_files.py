@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import ascending, descending
 from tallymill.session import session_settings
 from tallymill.sinks import layout
-from tallymill.sinks.files import write_csv, write_json, write_json_envelopes, write_to_all
+from tallymill.sinks.files import (
+    write_csv,
+    write_json,
+    write_json_arrays,
+    write_json_envelopes,
+    write_to_all,
+)
 from tallymill.sinks.partitioned import dated_folder, read_partitioned, write_partitioned
 from tallymill.sources.literal import literal_table
 from tests.support.awkward_tables import NAMES
@@ -37,6 +43,14 @@ def test_json_files_hold_no_nan(spark, tmp_path):
     assert sorted(lines) == ['{"x":1.5}', '{"x":null}', '{"x":null}']
 
 
+def test_each_array_file_is_one_json_document_of_bounded_size(spark, tmp_path):
+    back = write_json_arrays(spark.range(20_000, numPartitions=1), tmp_path, max_records=15_000)
+    assert back.count() == 20_000
+    arrays = [json.loads(file.read_text()) for file in data_files(tmp_path)]
+    assert sorted(map(len, arrays)) == [5_000, 15_000]
+    assert sorted(record["id"] for array in arrays for record in array) == list(range(20_000))
+
+
 def test_an_envelope_holds_its_groups_ordered_records(spark, tmp_path):
     rows = literal_table(
         spark, [("N", "b", 1), ("N", "B", 2)], "region string, city string, sales int"

@@ -3,8 +3,9 @@ import random
 
 import pytest
 
+from tallymill.sources.deliveries import read_deliveries
 from tallymill.sources.literal import literal_table
-from tallymill.sources.workbooks import Workbooks, read_workbooks
+from tallymill.sources.workbooks import Workbooks, ingest_workbooks
 from tallymill.sources.xlsx_cells import DAMAGE, read_sheets
 from tests.support.plain_xlsx import make_workbook
 from tests.support.results import assert_same_rows, rows_of
@@ -48,7 +49,8 @@ def test_a_folder_is_read_with_the_columns_and_types_of_all_its_files(spark, tmp
     }
     for name, sheet in sheets.items():
         (tmp_path / f"{name}.xlsx").write_bytes(make_workbook({name: sheet, "Other": [["n"], [1]]}))
-    records = read_workbooks(spark, tmp_path).records.drop("file_id", "sheet", "row_no")
+    ingest = ingest_workbooks(read_deliveries(spark, tmp_path))
+    records = ingest.records.drop("file_id", "sheet", "row_no")
     assert records.schema.simpleString() == (
         "struct<city:string,price:double,units:bigint,note:double,open:boolean>"
     )

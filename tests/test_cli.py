@@ -31,6 +31,15 @@ def test_reports_are_printed(source, tmp_path, capsys):
     assert data_files(tmp_path / "s/2024-01-01")
 
 
+def test_delivered_files_are_loaded_with_the_readers_options(spark, tmp_path, capsys):
+    (tmp_path / "input").mkdir()
+    (tmp_path / "input/branch.csv").write_bytes("city\nSévre\n".encode("latin-1"))
+    folders = [f"--{name}={tmp_path / name}" for name in ("input", "target", "rejects")]
+    settings = ["--schema=city string", '--options={"encoding": "latin-1"}']
+    assert main(["intake", "csv", *folders, *settings]) == 0
+    assert "Sévre" in capsys.readouterr().out
+
+
 def test_a_failed_report_names_its_stage(spark, tmp_path, caplog):
     config = tmp_path / "report.json"
     config.write_text(json.dumps({"filepath": "absent.csv", "group_col": "a", "value_col": "b"}))
