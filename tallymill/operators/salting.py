@@ -22,10 +22,15 @@ def large_groups(sizes: DataFrame, pieces: int | None = None) -> DataFrame:
 
     Fewer than ``pieces`` keys can be that large, so the result is safe to broadcast.
     """
-    spark = sizes.sparkSession
-    fair_share = sizes.agg(F.sum("_rows")).scalar() / piece_count(spark, pieces)
-    needed = F.ceil(F.col("_rows") / F.greatest(fair_share, F.lit(MIN_PIECE_ROWS.get(spark))))
-    large = sizes.withColumn(PIECES, needed).where(F.col(PIECES) > 1).drop("_rows")
+    spark, rows = sizes.sparkSession, F.col("_rows")
+    min_rows = F.lit(MIN_PIECE_ROWS.get(spark))
+    fair_share = sizes.agg(F.sum(rows)).scalar() / piece_count(spark, pieces)
+    large = (
+        sizes.where(rows > min_rows)
+        .withColumn(PIECES, F.ceil(rows / F.greatest(fair_share, min_rows)))
+        .where(F.col(PIECES) > 1)
+        .drop("_rows")
+    )
     return spark.createDataFrame(large.toArrow(), large.schema)
 
 
