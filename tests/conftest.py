@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Spark would otherwise keep the plans of the whole test run in memory.
             "spark.sql.ui.retainedExecutions": "10",
+            # Every query runs on several sets of tables, and need not be compiled for each.
+            "spark.sql.codegen.cache.maxEntries": "5000",
         },
     )
     session.sparkContext.setLogLevel("OFF")
