@@ -37,11 +37,13 @@ def rank_rows(
     order = [value, *(ascending(name) for name in as_names(tiebreak))]
     slices = slice_groups(df, as_names(by), order)
     by_value = Window.partitionBy(slices.grouping()).orderBy(value.expression())
-    # Sorting by one number is a quick radix sort, and leaves little to do for the window's slower
-    # sort by several columns. The finer window comes first, so the coarser needs no sort at all.
-    presorted = slices.rows.repartition(*slices.grouping()).sortWithinPartitions(value.expression())
-    local = presorted.withColumn("_number", F.row_number().over(slices.within())).withColumns(
-        {"_rank": F.rank().over(by_value), "_dense_rank": F.dense_rank().over(by_value)}
+    local = (
+        slices.rows.repartition(*slices.grouping())
+        .transform(slices.presorted)
+        # The finer order comes first, so that the coarser window needs no sort of its own.
+        .withColumn("_number", F.row_number().over(slices.within()))
+        .withColumn("_rank", F.rank().over(by_value))
+        .withColumn("_dense_rank", F.dense_rank().over(by_value))
     )
 
     rows_before = F.zeroifnull("_rows_before")

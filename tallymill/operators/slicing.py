@@ -20,6 +20,7 @@ from dataclasses import dataclass
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallymill.functions.columns import SortKey, column, columns, sort_order
 from tallymill.operators.matching import join_on
@@ -68,6 +69,15 @@ class Slices:
         """Sum a figure of the summaries over the slices before the current one."""
         return F.zeroifnull(F.sum(amount).over(self.earlier()))
 
+    def presorted(self, df: DataFrame) -> DataFrame:
+        """Sort each partition by the first key that is no text, ahead of a window over long slices.
+
+        That is a quick radix sort, and it leaves little to do for the window's own, much slower
+        sort by several columns.
+        """
+        keys = (k for k in self.order if not isinstance(df.schema[k.name].dataType, StringType))
+        return df.sortWithinPartitions(next(keys, self.order[0]).expression())
+
     def cut_rows(self) -> DataFrame:
         """Return the rows of the groups that were cut."""
         return self.rows.where(F.col(_CUTS).isNotNull())

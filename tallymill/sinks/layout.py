@@ -6,7 +6,7 @@ Each writer returns its output as read back. ``with_file_no`` tells the file of
 import heapq
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import (
@@ -17,7 +17,6 @@ from tallymill.functions.columns import (
     require_columns,
     sort_order,
 )
-from tallymill.functions.positions import place_in_task
 from tallymill.operators.matching import join_on
 from tallymill.operators.salting import PIECES, group_sizes, large_groups
 from tallymill.operators.slicing import SLICE, slice_groups
@@ -64,12 +63,16 @@ def write_sorted_files(
     slices = slice_groups(df, [], order, pieces=shuffle_width(df.sparkSession))
     sizes = slices.summarize(_rows=F.count("*"))
     offsets = sizes.select(SLICE, slices.sum_earlier(F.col("_rows")).alias("_rows_before"))
-    position = F.zeroifnull("_rows_before") + place_in_task()
+    in_file = Window.partitionBy("_file").orderBy(sort_order(order))
+    position = F.zeroifnull("_rows_before") + F.row_number().over(in_file)
     rows = (
         slices.with_summaries(slices.rows, offsets)
-        .repartitionById(slices.count, F.zeroifnull(SLICE))
-        .sortWithinPartitions(sort_order(order))
-        .select(*columns(df.columns), position.alias(place))
+        .withColumn("_file", F.zeroifnull(SLICE))
+        .repartitionById(slices.count, "_file")
+        .transform(slices.presorted)
+        .withColumn(place, position)
+        .sortWithinPartitions("_file", *sort_order(order))
+        .select(columns([*df.columns, place]))
     )
     return write_parquet(rows, folder)
 
