@@ -8,8 +8,9 @@ from tallymill.functions.columns import Schema
 from tallymill.sources.csv_deliveries import ingest_csv
 from tallymill.sources.deliveries import Ingest, read_deliveries
 from tallymill.sources.json_files import ingest_envelopes, ingest_json_arrays
-from tallymill.sources.tables import Table
+from tallymill.sources.tables import ParquetTable, Table
 from tallymill.sources.workbooks import ingest_workbooks
+from tallymill.storage import require_not_an_input
 
 # Each form of delivery, with the names of its files and its reader.
 FORMS: dict[str, tuple[str, Callable[..., Ingest]]] = {
@@ -36,6 +37,9 @@ def run_intake(
     if form not in FORMS:
         raise ValueError(f"unknown form {form!r}; choose from {list(FORMS)}")
     pattern, read = FORMS[form]
-    ingest = read(read_deliveries(spark, folder, pattern), schema, **options)
-    target.replace(ingest.report_to(rejects_dir))
+    deliveries = read_deliveries(spark, folder, pattern)
+    require_not_an_input(rejects_dir, deliveries)
+    if isinstance(target, ParquetTable):
+        require_not_an_input(target.path, deliveries)
+    target.replace(read(deliveries, schema, **options).report_to(rejects_dir))
     return target.read(spark)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.columns import Schema
 from tallymill.sinks.files import write_parquet
-from tallymill.storage import reads_from
+from tallymill.storage import require_not_an_input
 
 
 class Table(Protocol):
@@ -35,9 +35,7 @@ class ParquetTable(Table):
         return spark.read.load(str(self.path), "parquet", self.schema)
 
     def replace(self, df: DataFrame) -> None:
-        # Spark would delete the old files first and only then fail to read them.
-        if reads_from(df, self.path):
-            raise ValueError(f"{self.path} cannot be replaced by rows that are read from it")
+        require_not_an_input(self.path, df)
         write_parquet(df, self.path)
 
 

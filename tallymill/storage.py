@@ -64,10 +64,11 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toUri().toASCIIString()
 
 
-def reads_from(df: DataFrame, path: str) -> bool:
-    """Tell whether ``df`` reads the file ``path``, or any file below that folder."""
-    prefix = _comparable(full_uri(df.sparkSession, path))
-    return any(_comparable(file).startswith(prefix) for file in df.inputFiles())
+def require_not_an_input(output: str, df: DataFrame) -> None:
+    """Raise ``ValueError`` if replacing ``output`` would delete files that ``df`` reads."""
+    prefix = _comparable(full_uri(df.sparkSession, output))
+    if any(_comparable(file).startswith(prefix) for file in df.inputFiles()):
+        raise ValueError(f"{output} cannot be replaced by rows that are read from it")
 
 
 def _comparable(uri: str) -> str:

@@ -33,3 +33,14 @@ def test_a_damaged_file_is_listed_and_the_others_are_loaded(
     loaded = run_intake(spark, form, inbox, "city string, sales int", target, rejects, **options)
     assert rows_of(loaded.select("file_id", "city", "sales")) == [(f"good.{suffix}", "Sévre", 7)]
     assert rows_of(spark.read.parquet(rejects)) == [(f"bad.{suffix}", reason)]
+
+
+@pytest.mark.parametrize(("table", "rejects"), [("inbox", "rejects"), ("table", ".")])
+def test_no_output_may_replace_the_deliveries(spark, tmp_path, table, rejects):
+    delivery = tmp_path / "inbox" / "shop.xlsx"
+    delivery.parent.mkdir()
+    delivery.write_bytes(make_workbook(SHEETS))
+    target = ParquetTable(tmp_path / table)
+    with pytest.raises(ValueError, match="rows that are read from it"):
+        run_intake(spark, "xlsx", delivery.parent, "city string", target, tmp_path / rejects)
+    assert delivery.exists()
