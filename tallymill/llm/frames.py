@@ -61,17 +61,17 @@ def with_notes(
     return with_fields(joined, outputs(note)).drop(name)
 
 
+def one_per_key(df: DataFrame) -> DataFrame:
+    """Keep one row of each ``ROW_KEY``; after a join on that key this needs no further shuffle."""
+    nth = F.row_number().over(Window.partitionBy(ROW_KEY).orderBy(ROW_KEY))
+    return df.withColumn("nth", nth).where(F.col("nth") == 1).drop("nth")
+
+
 def repeat_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """Return, for each ``ROW_KEY`` of ``wanted``, one document of that ``key`` ``copies`` times."""
     keyed = docs.select(key.alias(ROW_KEY), F.struct("*").alias("document"))
-    nth = F.row_number().over(Window.partitionBy(ROW_KEY).orderBy(ROW_KEY))
-    return (
-        keyed.join(wanted.where(F.col("copies") > 0), ROW_KEY)
-        .withColumn("nth", nth)
-        .where(F.col("nth") == 1)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("document.*")
-    )
+    chosen = one_per_key(keyed.join(wanted.where(F.col("copies") > 0), ROW_KEY))
+    return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], size: str) -> DataFrame:

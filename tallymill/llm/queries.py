@@ -3,11 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.llm.expressions import whole_text
+from tallymill.llm.licences import scan_licences, train_licence_model
 from tallymill.llm.line_dedup import drop_common_lines
 from tallymill.llm.mixing import cyclic_weights, plan_mix
+from tallymill.llm.neighbours import nearest_neighbours
 from tallymill.llm.packing import pack_documents
 from tallymill.llm.quality import REPEATED_PHRASES, TOO_SHORT, screen_documents
+from tallymill.llm.secret_scan import BASIC_DETECTORS, scan_secrets
 from tallymill.llm.simhash import near_duplicate_groups
+from tallymill.llm.suffix_dedup import remove_repeated_strings
 from tallymill.storage import join_path
 
 # The weights of the standard mix, dealt to the sources in order of name.
@@ -25,6 +30,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def hilbert_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, among all embeddings, the ten nearest to each whose id is a multiple of 100."""
+    return nearest_neighbours(load(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and list the pieces with checksums."""
     pieces = pack_documents(load(spark, data_dir, "documents"))
@@ -39,6 +49,18 @@ def balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every string of 400 bytes that occurs twice, and digest what each document keeps."""
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return remove_repeated_strings(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        _sha256("kept").alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its basic measures and the verdict of the quality rules."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -47,6 +69,38 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return screened.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 
 
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the confirmed licence families of every document, and count its notices."""
+    scanned = scan_licences(load(spark, data_dir, "documents"), train_licence_model(spark))
+    notices = F.col("notices")
+    return scanned.select(
+        "doc_id",
+        F.array_join("licences", ",").alias("licences"),
+        F.size(notices).cast("long").alias("n_predicted"),
+        F.size(F.array_remove(notices["confirmed"], False)).cast("long").alias("n_confirmed"),
+        F.array_max(notices["probability"]).alias("top_probability"),
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's secrets, and count and digest the basic ones that lie in plain view."""
+    kinds = [detector.kind for detector in BASIC_DETECTORS]
+
+    def in_plain_view(*wanted: str) -> Column:
+        return F.filter("secrets", lambda it: it.kind.isin(*wanted) & (F.size(it.encodings) == 0))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
+        return F.array_join(spans, ",")
+
+    return scan_secrets(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(in_plain_view(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        _sha256(listed(in_plain_view(*kinds))).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that three or more documents share, and digest what each document keeps."""
     cleaned = drop_common_lines(load(spark, data_dir, "documents"))

@@ -9,6 +9,8 @@ from tallymill.llm.expressions import WORD, bind, indexes
 
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 5
+# The start of a window fits into this many low bits beside its hash.
+_START_BITS = 31
 
 
 def n_words(text: Column, words: Column) -> Column:
@@ -33,7 +35,7 @@ def n_letterless_words(text: Column, words: Column) -> Column:
 
 def n_garbled(text: Column, words: Column) -> Column:
     """Count control characters other than white space, and the marks of failed decoding."""
-    return F.regexp_count(text, F.lit(r"[\x00-\x08\x0E-\x1F\x7F�]"))
+    return F.regexp_count(text, F.lit(r"[\x00-\x08\x0E-\x1F\x7F\uFFFD]"))
 
 
 def n_dup_lines(text: Column, words: Column) -> Column:
@@ -45,29 +47,39 @@ def n_dup_lines(text: Column, words: Column) -> Column:
 def n_repeat_words(text: Column, words: Column) -> Column:
     """Count the words inside five-word windows that occur more than once.
 
-    Most texts are cleared by their windows' hashes being distinct. Only the others have their
-    windows spelled out and sorted, so a hash collision cannot change the count.
+    Most texts are cleared by their windows' hashes being distinct. Windows that share a hash are
+    spelled out and compared, so a collision cannot change the count.
     """
-    starts = indexes(F.size(words) - (_WINDOW_WORDS - 1))
 
     def window(start: Column) -> list[Column]:
-        return [words[start + step] for step in range(_WINDOW_WORDS)]
+        return [words[start], *(words[start + step] for step in range(1, _WINDOW_WORDS))]
 
-    def spelled(start: Column) -> Column:
+    def spelled(tagged_hash: Column) -> Column:
+        start = tagged_hash.bitwiseAND(2**_START_BITS - 1).cast("int")
         return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    all_distinct = bind(hashes, lambda each: F.size(F.array_distinct(each)) == F.size(each))
-    repeated = bind(F.sort_array(F.transform(starts, spelled)), _repeated_starts)
-    return F.when(all_distinct, 0).otherwise(bind(repeated, _covered_words))
+    def from_hashes(hashes: Column) -> Column:
+        tagged = F.transform(hashes, lambda value, start: F.shiftleft(value, _START_BITS) + start)
+        suspects = _with_an_equal(tagged, lambda item: F.shiftright(item, _START_BITS))
+        repeated = _with_an_equal(F.transform(suspects, spelled), lambda item: item["window"])
+        covered = bind(F.sort_array(repeated["start"]), _covered_words)
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(covered)
+
+    starts = indexes(F.size(words) - (_WINDOW_WORDS - 1))
+    return bind(F.transform(starts, lambda start: F.xxhash64(*window(start))), from_hashes)
+
+
+def _with_an_equal(items: Column, key: Callable[[Column], Column]) -> Column:
+    """Keep the items whose key another item has too; sorting them must sort their keys."""
 
+    def from_sorted(ordered: Column) -> Column:
+        def equals_a_neighbour(item: Column, at: Column) -> Column:
+            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
+            return (key(item) == key(before)) | (key(item) == key(after))
 
-def _repeated_starts(windows: Column) -> Column:
-    def equals_a_neighbour(item: Column, at: Column) -> Column:
-        before, after = F.get(windows, at - 1), F.get(windows, at + 1)
-        return (item["window"] == before["window"]) | (item["window"] == after["window"])
+        return F.filter(ordered, equals_a_neighbour)
 
-    return F.sort_array(F.filter(windows, equals_a_neighbour)["start"])
+    return bind(F.sort_array(items), from_sorted)
 
 
 def _covered_words(starts: Column) -> Column:

@@ -27,7 +27,7 @@ _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # that, libraries built on different versions of Unicode may disagree on what a letter is.
 _UNUSUAL_CHARACTER = r"[^\x{0}-\x{4FF}\x{2010}-\x{2027}]"
 _MAX_WORD_BYTES = 256
-_SEPARATOR = "￿"
+_SEPARATOR = chr(0xFFFF)
 # ``tokenizers`` is given this many texts at a time, as it keeps much more than their ids.
 _TEXTS_PER_CALL = 256
 
