@@ -16,6 +16,8 @@ import numpy as np
 import zstandard
 from xxhash import xxh3_128_digest
 
+from tallymill.llm.batches import ranges
+
 _PERCENT_ESCAPE = re.compile(r"%[c-fC-F][0-9a-fA-F](?:%[89abAB][0-9a-fA-F]){1,3}|%[0-9a-fA-F]{2}")
 _UNICODE_ESCAPE = re.compile(
     r"\\(?:u[0-9a-fA-F]{4}|u\{[0-9a-fA-F]{1,5}\}|U000[0-9a-fA-F]{5}|x[0-9a-fA-F]{2}|[\"'/])"
@@ -131,22 +133,18 @@ def _unescaped_lines(
 def _unescaped(
     outer: Layer, encoding: str, escapes: Iterator[re.Match], decode: Callable[[str], str]
 ) -> Layer:
-    # Pairs of corresponding offsets, inner and outer, at both ends of every escape.
-    parts, marks = [], []
+    parts, origins, done = [], [], 0
     for match in escapes:
-        inner_at, outer_at = marks[-1] if marks else (0, match.pos)
-        plain, decoded = outer.text[outer_at : match.start()], decode(match[0])
-        parts += [plain, decoded]
-        marks += [(inner_at, outer_at), (inner_at + len(plain), match.start())]
-        marks.append((inner_at + len(plain) + len(decoded), match.end()))
-    parts.append(outer.text[match.end() : match.endpos])
-    inner_marks, outer_marks = np.array(marks).T.copy()
-
-    def locate(start: int, end: int) -> tuple[int, int]:
-        before = inner_marks.searchsorted([start, end], "right") - 1
-        return outer.locate(*(outer_marks[before] + [start, end] - inner_marks[before]).tolist())
-
-    return Layer("".join(parts), (*outer.encodings, encoding), locate)
+        done = max(done, match.pos)
+        parts += [outer.text[done : match.start()], decode(match[0])]
+        origins += [done, match.start()]
+        done = match.end()
+    parts.append(outer.text[done : match.endpos])
+    # Every offset is traced to the original at once, so deep nesting needs no chain of lookups.
+    offsets = ranges(np.array([*origins, done, match.endpos]), np.array([*map(len, parts), 1]))
+    starts, ends = (np.broadcast_to(at, offsets.shape) for at in outer.locate(offsets, offsets))
+    encodings = (*outer.encodings, encoding)
+    return Layer("".join(parts), encodings, lambda start, end: (starts[start], ends[end]))
 
 
 def _from_percent(escape: str) -> str:

@@ -80,7 +80,7 @@ def find_secrets(text: str, detectors: Sequence[Detector], allowance: int) -> li
                 for span in detector.spans(layer.text)
             ]
         for number, span in spans:
-            start, end = layer.locate(*span)
+            start, end = map(int, layer.locate(*span))
             found.setdefault((start, number, end), layer.encodings)
     kinds = [*(detector.kind for detector in detectors), OPAQUE]
     return [
