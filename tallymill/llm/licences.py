@@ -47,7 +47,7 @@ def train_licence_model(
     *,
     max_examples: int = 20_000,
     max_features: int = 5_000,
-    penalty: float = 0.05,
+    penalty: float = 0.3,
 ) -> LicenceModel:
     """Fit and calibrate a model on at most ``max_examples`` rows of ``text`` and ``family``.
 
