@@ -2,6 +2,8 @@
 
 Spark reduces the orders to daily counts. Each region's series, whose length the calendar bounds,
 is then fitted in a task by Poisson regression on a trend, the weekday and the time of year.
+Every day enters the fit, with a weight that is never zero, and one model serves regions of all
+sizes.
 """
 
 import datetime
@@ -12,13 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _YEAR = 365.25
-# The season cannot be told from the trend in a shorter history.
-_MIN_SEASONAL_DAYS = 450
-# The history starts once this share of the orders is in, so a mistyped year does not stretch it.
-_STRAY_SHARE = 0.002
-# With fewer orders than this, the first of them says little about when a region began.
-_FEW_ORDERS, _FEW_ORDERS_DAYS = 30, 182
-# Keeps the effects near zero for regions with few orders.
+# A day's weight falls with its age, to one half at this many days. The trend flattens likewise.
+_MEMORY_DAYS = 2 * _YEAR
+# A day counts less the smaller the share of the orders that had been placed by then, with this
+# share as the turning point. So the empty years after a mistyped date say next to nothing.
+_STARTED_SHARE = 0.02
+# The days before the first order count by the same rule: much only if there are few orders.
+_LEAD_IN_DAYS = 182
+# Keeps the effects near zero where there are few orders or too few days to tell them apart.
 _RIDGE = 10.0
 _NEWTON_STEPS = 25
 
@@ -65,29 +68,32 @@ def _forecast_region(series: pa.Table, days: int) -> pa.Table:
 
 def _history(day: np.ndarray, orders: np.ndarray) -> np.ndarray:
     """Return the count of every day up to the forecast, zero on days without orders."""
-    length = _FEW_ORDERS_DAYS if orders.sum() < _FEW_ORDERS else 0
-    counts = np.bincount(-1 - day, orders, minlength=length)[::-1]
-    if length:
-        return counts
-    return counts[np.searchsorted(counts.cumsum(), _STRAY_SHARE * counts.sum()) :]
+    return np.bincount(-1 - day, orders, minlength=_LEAD_IN_DAYS - day.min())[::-1]
 
 
 def _predict(counts: np.ndarray, days: int) -> np.ndarray:
     day = np.arange(-len(counts), days)
-    effects = [np.ones(len(day)), day / _YEAR, *(day % 7 == weekday for weekday in range(7))]
-    if len(counts) >= _MIN_SEASONAL_DAYS:
-        angle = 2 * np.pi * day / _YEAR
-        effects += [np.sin(angle), np.cos(angle), np.sin(2 * angle), np.cos(2 * angle)]
+    age, angle = -day / _MEMORY_DAYS, 2 * np.pi * day / _YEAR
+    effects = [np.ones(len(day)), np.arcsinh(-age) * _MEMORY_DAYS / _YEAR]
+    effects += [day % 7 == weekday for weekday in range(7)]
+    effects += [wave(cycles * angle) for cycles in (1, 2) for wave in (np.sin, np.cos)]
     past, future = np.split(np.column_stack(effects), [len(counts)])
 
-    penalty = np.diag([0.0] + [_RIDGE] * (len(effects) - 1))
-    weights = np.zeros(len(effects))
-    weights[0] = np.log(counts.mean())
+    placed = (counts.cumsum() + 1) / (counts.sum() + 1)
+    weights = (placed / (placed + _STARTED_SHARE)) ** 2 / (1 + age[: len(counts)] ** 2)
+    return np.exp(future @ _fit_poisson(past, counts, weights))
+
+
+def _fit_poisson(effects: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Return the coefficients of a weighted ridge fit, whose first effect is the constant."""
+    penalty = np.diag([0.0] + [_RIDGE] * (effects.shape[1] - 1))
+    fitted = np.zeros(effects.shape[1])
+    fitted[0] = np.log(np.average(counts, weights=weights))
     for _ in range(_NEWTON_STEPS):
-        rate = np.exp(past @ weights)
-        gradient = past.T @ (counts - rate) - penalty @ weights
-        step = np.linalg.solve((past.T * rate) @ past + penalty, gradient)
-        weights += step / max(1.0, np.abs(step).max())
+        rate = np.exp(effects @ fitted)
+        gradient = effects.T @ (weights * (counts - rate)) - penalty @ fitted
+        step = np.linalg.solve((effects.T * (weights * rate)) @ effects + penalty, gradient)
+        fitted += step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-8:
             break
-    return np.minimum(np.exp(future @ weights), 2 * counts.max())
+    return fitted

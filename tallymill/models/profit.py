@@ -1,7 +1,7 @@
 """Estimating the profit of orders that lack one.
 
 The margin is modelled as a level for each category plus linear effects of the discount and the
-number of units. Least squares needs only sums of products, which one aggregation provides.
+number of units. Weighted least squares needs only sums of products, which one aggregation provides.
 """
 
 from dataclasses import dataclass
@@ -15,8 +15,9 @@ from tallymill.operators.cleaning import nan_as_null
 from tallymill.operators.joins import lookup_join
 from tallymill.staging import fetch_or_stage
 
-# Margins are clipped to this size, so that a mistyped amount cannot tilt the fit.
-_MAX_MARGIN = 2.0
+# A row's weight falls with the size of its margin, to one half here and steeply beyond, so that a
+# mistyped amount cannot tilt the fit.
+_UNLIKELY_MARGIN = 2.0
 # A category's level is drawn towards the overall one with the weight of this many rows.
 _PRIOR_ROWS = 0.5
 # Rounding the fit hides the last bits of the sums, which vary with the order of the rows.
@@ -45,7 +46,7 @@ class ProfitModel:
         margin = level + _feature_effect(_features(), self.centres, self.slopes)
         rows = nan_as_null(orders).withColumn("_category", _category())
         return (
-            lookup_join(rows, self.levels, "_category", match_nulls=True)
+            lookup_join(rows, self.levels, "_category", match_nulls=True, stored=True)
             .withColumn("predicted_profit", F.col("sales") * margin)
             .withColumn("filled_profit", F.coalesce("profit", "predicted_profit"))
             .drop("_category", "_level")
@@ -99,24 +100,27 @@ def _feature_effect(features: list[Column], centres: list[float], slopes: list[f
 
 
 def _category_moments(training: DataFrame) -> DataFrame:
-    """Aggregate each category's sums, and its scatter matrix over the rows with all features."""
-    ratio = finite(F.try_divide(F.col("profit").cast("double"), F.col("sales").cast("double")))
-    margin = F.greatest(F.lit(-_MAX_MARGIN), F.least(F.lit(_MAX_MARGIN), ratio))
+    """Aggregate each category's weighted sums, and its scatter over the rows with all features."""
+    margin = finite(F.try_divide(F.col("profit").cast("double"), F.col("sales").cast("double")))
+    weight = 1 / (1 + (margin / _UNLIKELY_MARGIN) ** 4)
     features = _features()
-    complete = sum(features).isNotNull()
-    scatter = [
-        F.covar_pop(F.when(complete, feature), other) * F.count_if(complete)
-        for feature in features
-        for other in [*features, margin]
-    ]
+    if_complete = F.when(sum(features).isNotNull(), weight)
+
+    def co_moment(one: Column, other: Column) -> Column:
+        of_means = F.sum(if_complete * one) * F.sum(if_complete * other)
+        return F.sum(if_complete * one * other) - F.try_divide(of_means, F.sum(if_complete))
+
+    scatter = [co_moment(feature, other) for feature in features for other in [*features, margin]]
     return (
-        training.where(ratio.isNotNull())
+        training.where(margin.isNotNull())
         .groupBy(_category().alias("_category"))
         .agg(
-            F.count("*").alias("rows"),
-            F.sum(margin).alias("margin_sum"),
-            F.array([F.sum(feature) for feature in features]).alias("sums"),
-            F.array([F.count(feature) for feature in features]).alias("counts"),
+            F.sum(weight).alias("rows"),
+            F.sum(weight * margin).alias("margin_sum"),
+            F.array([F.sum(weight * each) for each in features]).alias("sums"),
+            F.array([F.sum(weight * each.isNotNull().cast("int")) for each in features]).alias(
+                "counts"
+            ),
             F.array(scatter).alias("scatter"),
         )
     )

@@ -135,6 +135,28 @@ def test_a_mistyped_year_does_not_bend_the_forecast(spark):
         assert predicted == pytest.approx(5 if day.weekday() == 6 else 40, abs=2)
 
 
+def test_even_the_earliest_order_enters_the_forecast(spark):
+    recent = [FORECAST_START - datetime.timedelta(back) for back in range(1, 101)] * 10
+    earliest = {"North": 101, "South": 140}
+    rows = [
+        (region, day)
+        for region, back in earliest.items()
+        for day in [FORECAST_START - datetime.timedelta(back), *recent]
+    ]
+    orders = literal_table(spark, rows, "region string, order_date date")
+    north, south = (row[3] for row in rows_of(forecast_daily_orders(orders, FORECAST_START, 1)))
+    assert north != south
+    assert (north, south) == pytest.approx((10, 10), abs=1)
+
+
+def test_large_margins_are_learned_unclipped_and_a_mistyped_one_is_outweighed(spark):
+    schema = "category string, sales bigint, units bigint, discount double, profit double"
+    rows = [("Rights", 100, 1, 0.0, 300.0), ("Tools", 100, 1, 0.0, 20.0)] * 2000
+    records = literal_table(spark, [*rows, ("Tools", 100, 1, 0.0, 2e9)], schema)
+    filled = fit_profit_model(records).fill(records).select("category", "predicted_profit")
+    assert dict(rows_of(filled.distinct())) == pytest.approx({"Rights": 300, "Tools": 20}, abs=0.5)
+
+
 def test_held_out_data_never_reaches_the_models(spark, awkward_dir, tmp_path):
     def is_training(day, end):
         return day is not None and day < end
