@@ -61,7 +61,7 @@ def order_share_of_total(orders: DataFrame) -> DataFrame:
     by_region = orders.groupBy("region").agg(region_avg, F.sum("sales").alias("total"))
     regions = fetch_or_stage(by_region, "region-totals")
     return (
-        lookup_join(orders, regions.drop("total"), "region", "inner", match_nulls=True)
+        lookup_join(orders, regions.drop("total"), "region", "inner", match_nulls=True, stored=True)
         .select("order_id", "region", "sales", "region_avg")
         .withColumn("total_company_sales", table_figure(regions, F.sum("total").cast("double")))
         .withColumn("sales_pct", percent(F.col("sales"), F.col("total_company_sales")))
@@ -89,7 +89,7 @@ def orders_above_region_avg(orders: DataFrame) -> DataFrame:
 
 def with_region_target(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """Add the ``target`` of each row's region, or null if the region has none."""
-    return lookup_join(rows, targets.select("region", "target"), "region")
+    return lookup_join(rows, targets.select("region", "target"), "region", stored=True)
 
 
 def with_attainment(totals: DataFrame, targets: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Naming, checking and ordering columns."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -23,6 +23,19 @@ def columns(names: Iterable[str]) -> list[Column]:
     return [column(name) for name in names]
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Return ``body(value)`` with ``value`` computed once per row.
+
+    Spark would otherwise compute it wherever it is mentioned, in a lambda for every element.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def behind_barrier(value: Column) -> Column:
+    """Return a costly value for ``select``, such that later filters do not compute it again."""
+    return F.explode(F.array(value))
+
+
 def as_names(names: Names | None) -> list[str]:
     """Turn no name, one name or several names into a list."""
     return [names] if isinstance(names, str) else list(names or ())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import Names, as_names, columns, require_columns
 from tallymill.operators.matching import join_on
 from tallymill.operators.salting import SALT, group_sizes, large_groups, with_every_salt, with_salt
-from tallymill.staging import fetch_if_small
+from tallymill.staging import fetch_if_small, fetch_or_stage
 
 _JOIN_KINDS = ("left", "inner", "left_semi", "left_anti")
 
@@ -18,11 +18,15 @@ def lookup_join(
     how: str = "left",
     *,
     match_nulls: bool = False,
+    stored: bool = False,
+    same_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large table to a lookup of any size without piling a hot key onto one task.
 
     A lookup that is measured to be small is broadcast, so ``facts`` is not shuffled. Otherwise
-    both sides are shuffled and the keys that are frequent in ``facts`` are salted.
+    both sides are shuffled and the keys that are frequent in ``facts`` are salted. The lookup is
+    computed only once, unless it is said to be ``stored`` and so cheap to read again. Where
+    ``facts`` is costly, a cheaper table with the ``same_keys`` can be counted in its place.
     """
     if how not in _JOIN_KINDS:
         raise ValueError(f"unknown join kind {how!r}; choose from {_JOIN_KINDS}")
@@ -30,10 +34,14 @@ def lookup_join(
     require_columns(facts.columns, keys)
     require_columns(lookup.columns, keys)
 
-    small = fetch_if_small(lookup)
+    if stored:
+        small = fetch_if_small(lookup)
+    else:
+        lookup = fetch_or_stage(lookup, "lookup")
+        small = lookup if lookup.isLocal() else None
     if small is not None:
         return join_on(facts, F.broadcast(small), keys, how, match_nulls=match_nulls)
-    large = large_groups(group_sizes(facts, keys))
+    large = large_groups(group_sizes(facts if same_keys is None else same_keys, keys))
     salted, repeated = with_salt(facts, large), with_every_salt(lookup, large)
     return join_on(salted, repeated, [*keys, SALT], how, match_nulls=match_nulls).drop(SALT)
 

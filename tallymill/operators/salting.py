@@ -1,8 +1,9 @@
 """Dealing the rows of frequent keys out to several tasks, where their order does not matter."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import columns
@@ -12,9 +13,9 @@ from tallymill.settings import MIN_PIECE_ROWS, piece_count
 SALT, PIECES = "_salt", "_pieces"
 
 
-def group_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count the rows of each key, as input for ``large_groups``."""
-    return df.groupBy(columns(keys)).agg(F.count("*").alias("_rows"))
+def group_sizes(df: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Count the ``_rows`` of each key, as input for ``large_groups``, beside any other figures."""
+    return df.groupBy(columns(keys)).agg(F.count("*").alias("_rows"), *figures)
 
 
 def large_groups(sizes: DataFrame, pieces: int | None = None) -> DataFrame:
@@ -37,10 +38,12 @@ def large_groups(sizes: DataFrame, pieces: int | None = None) -> DataFrame:
 def with_salt(df: DataFrame, large: DataFrame) -> DataFrame:
     """Add ``SALT``, which deals the rows of each of the ``large_groups`` over its pieces.
 
-    The salt follows the input partition. Unlike a random number it is the same when a lost task
-    is run again, and unlike a hash of the row it also separates identical rows.
+    The salt follows the row's content and its input partition. Unlike a random number it is the
+    same when a lost task is run again. Only identical rows of one partition stay together.
     """
-    salt = F.pmod(F.spark_partition_id(), F.col(PIECES))
+    hashable = [name for name, kind in df.dtypes if not re.search(r"\b(map<|variant)", kind)]
+    spread = F.hash(*columns(hashable)).cast("long") + F.spark_partition_id()
+    salt = F.when(F.col(PIECES) > 1, F.pmod(spread, F.col(PIECES))).otherwise(0)
     return _with_pieces(df, large).withColumn(SALT, salt).drop(PIECES)
 
 

@@ -1,9 +1,12 @@
 """Computing an intermediate table once, for a job that uses it several times.
 
-Nothing is kept on the executors, so losing one does not lose the table.
+Nothing stays on the executors, so losing one does not lose the table.
 """
 
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.settings import BROADCAST_BYTES, BROADCAST_ROWS
 from tallymill.storage import new_run_folder
@@ -19,17 +22,35 @@ def stage(df: DataFrame, label: str, partition_by: str | None = None) -> DataFra
 def fetch_if_small(df: DataFrame) -> DataFrame | None:
     """Return ``df`` as a literal table that is safe to broadcast, or None if it is too large.
 
-    No more than one row beyond the limit is ever fetched to find that out.
+    An executor measures at most one row beyond the limit, and sends none on unless all fit.
     """
     spark = df.sparkSession
-    max_rows = BROADCAST_ROWS.get(spark)
-    probe = df.limit(max_rows + 1).toArrow()
-    if probe.num_rows > max_rows or probe.nbytes > BROADCAST_BYTES.get(spark):
+    max_rows, max_bytes = BROADCAST_ROWS.get(spark), BROADCAST_BYTES.get(spark)
+    row = F.struct("*")
+    size = F.zeroifnull(F.sum(F.octet_length(row.cast("string"))))
+    fits = (F.count("*") <= max_rows) & (size <= max_bytes)
+    probe = (
+        df.limit(max_rows + 1)
+        .agg(fits.alias("fits"), F.collect_list(row).alias("rows"))
+        .select(F.when(F.col("fits"), F.col("rows")))
+        .toArrow()
+    )
+    rows = probe[0].combine_chunks()
+    if rows.null_count:
         return None
-    return spark.createDataFrame(probe, df.schema)
+    return spark.createDataFrame(pa.Table.from_struct_array(rows.flatten()), df.schema)
 
 
 def fetch_or_stage(df: DataFrame, label: str) -> DataFrame:
-    """Compute a table that is expected to be small, and stage it only if it is not."""
-    small = fetch_if_small(df)
-    return stage(df, label) if small is None else small
+    """Compute a table once, and return it as a literal if it is small and else as staged.
+
+    ``isLocal()`` tells the two apart.
+    """
+    cached_by_caller = df.storageLevel != StorageLevel.NONE
+    held = df if cached_by_caller else df.persist()
+    try:
+        small = fetch_if_small(held)
+        return stage(held, label) if small is None else small
+    finally:
+        if not cached_by_caller:
+            held.unpersist()

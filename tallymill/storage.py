@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymill-"))
     return context.getCheckpointDir()
@@ -50,6 +50,25 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(located)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at ``path``."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must be free."""
+    file_system, located = _locate(spark, source)
+    if exists(spark, target) or not file_system.rename(located, _locate(spark, target)[1]):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """Return the size of all files below a folder."""
+    file_system, located = _locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names directly inside a folder; an absent folder has none."""
     file_system, located = _locate(spark, folder)

@@ -48,6 +48,30 @@ def test_salt_spreads_identical_rows_of_the_hot_key_only(one_hot_key):
     assert {salt for key, salt, _ in sizes if key is not None} == {0}
 
 
+def test_salt_spreads_a_single_partition_and_does_so_alike_in_any_order(one_hot_key):
+    large = large_groups(group_sizes(one_hot_key, ["key"]), pieces=30)
+    hot = one_hot_key.where("key IS NULL").coalesce(1)
+    forwards, backwards = (
+        rows_of(with_salt(rows, large).groupBy(SALT).agg(F.count("*"), F.sum("id")))
+        for rows in (hot, hot.sortWithinPartitions(F.desc("id")))
+    )
+    assert_same_rows(forwards, backwards)
+    assert max(count for _, count, _ in forwards) < 12_000
+
+
+def test_a_large_lookup_is_computed_once(spark, tight_limits):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    lookup = spark.range(0, 50, 1, 2).mapInArrow(counting, "id long")
+    assert lookup_join(spark.range(80), lookup, "id", "inner").count() == 50
+    assert computed.value == 50
+
+
 def test_sequence_matches_window_functions(rows):
     window = Window.partitionBy("key").orderBy("value", "id")
     functions = [F.lag("value"), F.lead("id"), F.row_number()]

@@ -53,6 +53,20 @@ def test_only_tables_within_both_limits_are_fetched(spark):
     assert staged.count() == 11 and staged.inputFiles()
 
 
+def test_a_few_very_wide_rows_are_not_fetched_to_be_measured(spark, monkeypatch):
+    wide = spark.range(20).withColumn("text", F.repeat(F.lit("x"), 100_000))
+    fetched, to_arrow = [], type(wide).toArrow
+
+    def watched(df):
+        fetched.append(to_arrow(df))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(wide), "toArrow", watched)
+    with session_settings(spark, {settings.BROADCAST_BYTES.key: 1_000}):
+        assert fetch_if_small(wide) is None
+    assert sum(table.nbytes for table in fetched) < 1_000
+
+
 def test_settings_are_restored_after_an_error(spark):
     with pytest.raises(KeyError):
         with session_settings(
