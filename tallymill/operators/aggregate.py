@@ -9,14 +9,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StructField
+from pyspark.sql.types import BooleanType, IntegralType, NumericType, StructField
 
 from tallymill.functions.columns import Names, as_names, column, columns, require_columns
 from tallymill.functions.missing import present_value
+from tallymill.operators.joins import with_group_figures
 from tallymill.operators.matching import join_on
 from tallymill.operators.order_statistics import OrderStatistic, median, order_statistics
 
-_VALUE = "_value"
+_VALUE, _ROUGH_PRODUCT = "_value", "_rough_product"
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,7 @@ def group_aggregate(
 
     ``agg_func`` is one or a list of: a name from ``AGGREGATE_NAMES``, a function from a column to
     an aggregate expression, an ``Aggregate``, or an ``OrderStatistic`` such as ``trimmed_mean()``.
+    The ``prod`` of whole numbers is an exact decimal, and null beyond 38 digits.
     """
     keys = as_names(group_col)
     require_columns(df.columns, [*keys, value_col])
@@ -78,6 +80,9 @@ def group_aggregate(
     if drop_null_keys:
         for key in keys:
             rows = rows.where(column(key).isNotNull())
+    if "prod" in choices and isinstance(rows.schema[_VALUE].dataType, IntegralType):
+        rows = with_group_figures(rows, keys, **{_ROUGH_PRODUCT: F.product(_VALUE)})
+        chosen[f"prod_{value_col}"] = Aggregate("prod", _exact_product)
     return _evaluate(rows, keys, chosen).select(columns([*keys, *chosen])).orderBy(columns(keys))
 
 
@@ -103,6 +108,16 @@ def _value(field: StructField, choices: Sequence[AggregateChoice]) -> Column:
     raise ValueError(f"{arithmetic[0]} needs numbers, but got {field.simpleString()}")
 
 
+def _exact_product(value: Column) -> Column:
+    """Multiply out the factors of a product that is known to fit, which are at most 127."""
+    whole, rough = "decimal(38,0)", F.col(_ROUGH_PRODUCT)
+    fits = F.abs(rough).between(1, 1e38)
+    factors = F.collect_list(F.when(fits & ~value.between(-1, 1), F.abs(value.cast(whole))))
+    sign = F.max(F.when(fits, F.signum(rough))).cast(whole)
+    trivial = F.when(F.count(value) == 0, 1).when(F.bool_or(value == 0), 0).cast(whole)
+    return F.coalesce(trivial, F.aggregate(factors, sign, F.try_multiply))
+
+
 def _evaluate(
     rows: DataFrame, keys: list[str], chosen: dict[str, Aggregate | OrderStatistic]
 ) -> DataFrame:

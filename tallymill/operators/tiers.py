@@ -20,11 +20,13 @@ def above_average_tiers(df: DataFrame, by: Names, value: str) -> DataFrame:
     strictly above its exact mean. The table is read once, to count each distinct amount. Tiers
     are then split off in distributed passes over those counts for as long as any group has too
     many for one task, and the small remainder is finished in a single pass.
+
+    Floating-point amounts keep all their digits, and their means are as exact as a double's sum.
     """
     keys = as_names(by)
     amount = column(value)
     if is_floating(df.schema[value].dataType):
-        amount = finite(amount).cast("decimal(24,6)")
+        amount = finite(amount).cast("double")
     counts = df.groupBy(*columns(keys), amount.alias("_amount")).agg(F.count("*").alias("_copies"))
     remaining = stage(counts.where(F.col("_amount").isNotNull()), "tier-amounts")
 
@@ -37,7 +39,7 @@ def above_average_tiers(df: DataFrame, by: Names, value: str) -> DataFrame:
             break
         tier = tier.drop("_amounts")
         tiers.append(tier.withColumn("tier", F.lit(len(tiers) + 1)))
-        compared = lookup_join(remaining, tier, keys, "inner", match_nulls=True)
+        compared = lookup_join(remaining, tier, keys, "inner", match_nulls=True, stored=True)
         above = compared.where(_is_above(F.col("_amount"), F.col("_tier")))
         remaining = stage(above.drop("_tier"), "tier-amounts")
     tiers.append(_fold_tiers(remaining, keys, first_tier=len(tiers) + 1))
@@ -89,7 +91,8 @@ def _fold_tiers(remaining: DataFrame, keys: list[str], first_tier: int) -> DataF
 
 
 def _is_above(amount: Column, tier: Column) -> Column:
-    return _times(amount, tier["rows"]) > tier["total"]
+    # A rounded sum must not lift the lowest amount above the mean, or the tiers would never end.
+    return (_times(amount, tier["rows"]) > tier["total"]) & (amount > tier["lowest"])
 
 
 def _times(amount: Column, count: Column) -> Column:

@@ -104,3 +104,17 @@ def test_booleans_can_be_summed_but_text_cannot(spark):
     assert rows_of(group_aggregate(df, "key", "active", ["sum", "count"])) == [("x", 2, 3)]
     with pytest.raises(ValueError, match="sum needs numbers"):
         group_aggregate(df, "active", "key")
+
+
+def test_tiers_keep_the_digits_of_tiny_amounts(spark):
+    tiny = literal_table(spark, [("a", 1e-7), ("a", 2e-7), ("a", 4e-7)], "key string, value double")
+    expected = [("a", 1, 3, 1e-7, 7e-7 / 3), ("a", 2, 1, 4e-7, 4e-7)]
+    assert_same_rows(above_average_tiers(tiny, "key", "value"), expected)
+
+
+def test_the_product_of_whole_numbers_is_exact(spark):
+    factors = {"odd": [-1, *[3] * 39], "zero": [0, *[2**62] * 40], "huge": [2**62] * 3}
+    factors["none"] = [None]
+    rows = [(key, value) for key, values in factors.items() for value in values]
+    found = group_aggregate(literal_table(spark, rows, "key string, n bigint"), "key", "n", "prod")
+    assert dict(rows_of(found)) == {"odd": -(3**39), "zero": 0, "huge": None, "none": 1}
