@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from tallymill.analytics.margins import order_margin
 from tallymill.analytics.totals import region_totals
-from tallymill.errors import VerificationError
-from tallymill.operators.quality import reconcile, require_not_null, require_reconciled
+from tallymill.errors import NullKeyError, VerificationError
+from tallymill.functions.columns import require_columns
+from tallymill.operators.quality import missing_counts, reconcile, require_reconciled
 from tallymill.operators.reshape import union_tagged
+from tallymill.operators.salting import group_sizes
 from tallymill.sinks.files import write_parquet
 from tallymill.sinks.partitioned import dated_folder, read_partitioned, write_partitioned
 from tallymill.sources.tables import Table
+from tallymill.staging import fetch_or_stage
 from tallymill.storage import is_complete
 
 log = logging.getLogger(__name__)
@@ -46,13 +49,18 @@ def run_daily_enrichment(
     """Publish the enriched orders as ``<base>/<run_date>/region=...`` and as the target table.
 
     Returns the number of orders. If any lacks its id, ``NullKeyError`` is raised and nothing is
-    written. ``orders`` is read several times, so take it from ``Table.extract``.
+    written. ``orders`` is read three times, so take it from ``Table.extract``.
     """
     folder = dated_folder(base, run_date)
-    row_count = require_not_null(orders, "order_id")
+    require_columns(orders.columns, ["order_id", "region"])
+    keyless = missing_counts(orders.select("order_id"))
+    sizes = fetch_or_stage(group_sizes(orders, ["region"], *keyless), "region-sizes")
+    row_count, null_ids = sizes.agg(F.zeroifnull(F.sum("_rows")), F.sum("order_id")).first()
+    if null_ids:
+        raise NullKeyError("order_id", null_ids, row_count)
     log.info("extracted %d rows for %s", row_count, run_date)
     enriched = enrich_orders(orders, run_date)
-    write_partitioned(enriched, folder, "region")
+    write_partitioned(enriched, folder, "region", sizes=sizes.drop("order_id"))
     target.replace(enriched)
     return row_count
 

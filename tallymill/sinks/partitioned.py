@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallymill.functions.columns import Schema, as_schema, column, columns, require_columns
+from tallymill.functions.missing import empty_as_null
 from tallymill.operators.salting import SALT, group_sizes, large_groups, with_salt
 from tallymill.session import shuffle_width
 from tallymill.staging import fetch_or_stage
@@ -19,6 +20,7 @@ log = logging.getLogger(__name__)
 _FULL_VALUE = "_partition_value"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _MAX_NAME_BYTES = 255
+_NAMES_LOGGED = 20
 # The characters that Spark writes as %XX in a folder name.
 _ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 
@@ -33,29 +35,33 @@ def dated_folder(base: str, run_date: str) -> str:
     return join_path(base, run_date)
 
 
-def write_partitioned(df: DataFrame, folder: str, key: str, *, rebalance: bool = True) -> list[str]:
+def write_partitioned(
+    df: DataFrame, folder: str, key: str, *, rebalance: bool = True, sizes: DataFrame | None = None
+) -> list[str]:
     """Replace a data set with folders named ``<key>=<value>`` and return their names.
 
     Null and empty values share one folder. A value that the file system would refuse as a name is
-    shortened with a hash and kept whole in the files, where ``read_partitioned`` finds it.
+    shortened with a hash, which is logged as a warning, and kept whole in the files. Only
+    ``read_partitioned`` restores it; other readers see the stand-in.
 
     Rebalancing gathers each rare value in one file and spreads each frequent one over several
     tasks. Without it nothing is shuffled, but every task writes a file for every value it meets.
+    A caller that has already counted the key's ``group_sizes`` saves a scan by passing them.
     """
     require_columns(df.columns, [key])
     rows, value = df, column(key)
-    sizes = fetch_or_stage(group_sizes(df, [key]), "folder-sizes")
+    if sizes is None:
+        sizes = fetch_or_stage(group_sizes(df, [key]), "folder-sizes")
     if rebalance:
         large = large_groups(sizes, pieces=shuffle_width(df.sparkSession))
         rows = with_salt(df, large).hint("rebalance", value, F.col(SALT)).drop(SALT)
-    if _is_text(df.schema[key]) and not sizes.where(_needs_stand_in(key, value)).isEmpty():
-        full_value = F.when(_needs_stand_in(key, value), value)
-        rows = rows.withColumns({_FULL_VALUE: full_value, key: _folder_label(key, value)})
+    if _is_text(df.schema[key]):
+        rows = _with_folder_labels(rows, key, sizes, folder)
 
     writer = rows.write.options(partitionOverwriteMode="static", **MARK_COMPLETE)
     writer.parquet(str(folder), mode="overwrite", partitionBy=key)
     names = [name for name in list_names(df.sparkSession, folder) if "=" in name]
-    log.info("wrote %d folders to %s: %s", len(names), folder, names)
+    log.info("wrote %d folders to %s, first %s", len(names), folder, names[:_NAMES_LOGGED])
     return names
 
 
@@ -64,19 +70,35 @@ def read_partitioned(
 ) -> DataFrame:
     """Read what ``write_partitioned`` wrote, or ``only`` the folder of one key value.
 
-    The schema is declared so that a value such as ``007`` is not taken for a number.
+    The schema is declared so that a value such as ``007`` is not taken for a number. Empty text
+    comes back as null, unless it is the value that is asked for.
     """
     schema = as_schema(schema)
     is_text = _is_text(schema[key])
     stored = StructType([*schema, StructField(_FULL_VALUE, StringType())])
     rows = spark.read.schema(stored).parquet(str(folder))
+    if only == "":
+        rows = rows.where(column(key).isNull() & (F.col(_FULL_VALUE) == ""))
+        return rows.withColumn(key, F.col(_FULL_VALUE)).select(columns(schema.names))
     if only is not None:
         rows = rows.where(column(key) == (_folder_label(key, F.lit(only)) if is_text else only))
     if is_text:
-        rows = rows.withColumn(key, F.coalesce(_FULL_VALUE, column(key)))
+        rows = rows.withColumn(key, F.coalesce(empty_as_null(F.col(_FULL_VALUE)), column(key)))
     return rows.select(columns(schema.names))
 
 
+def _with_folder_labels(rows: DataFrame, key: str, sizes: DataFrame, folder: str) -> DataFrame:
+    """Keep the values in the files that their folders' names do not tell, if there are any."""
+    value = column(key)
+    untold = _needs_stand_in(key, value) | (value == "")
+    found = sizes.where(untold).select(_folder_label(key, value)).take(_NAMES_LOGGED)
+    if not found:
+        return rows
+    if stand_ins := [label for (label,) in found if label]:
+        log.warning("%s has stand-in names for some values of %s: %s", folder, key, stand_ins)
+    return rows.withColumns({_FULL_VALUE: F.when(untold, value), key: _folder_label(key, value)})
+
+
 def _is_text(field: StructField) -> bool:
     return isinstance(field.dataType, StringType)
 

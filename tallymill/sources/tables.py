@@ -1,5 +1,7 @@
 """Tables that jobs extract from and load to. Database tables are in ``databases``."""
 
+import posixpath
+import time
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -7,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.columns import Schema
 from tallymill.sinks.files import write_parquet
-from tallymill.storage import require_not_an_input
+from tallymill.storage import exists, join_path, list_names, rename, require_not_an_input
+
+_INCOMING, _RETIRED = "incoming", "retired"
 
 
 class Table(Protocol):
@@ -26,17 +30,40 @@ class Table(Protocol):
 
 @dataclass(frozen=True)
 class ParquetTable(Table):
-    """A Parquet file or folder. Declaring its ``schema`` saves reading it from the files."""
+    """A Parquet file or folder. Declaring its ``schema`` saves reading it from the files.
+
+    New rows are written beside the table, in ``_<name>.versions``, and swapped in by two renames
+    once they are complete. A write that fails leaves the table as it was. Earlier versions stay in
+    that folder, so give it a retention rule.
+    """
 
     path: str
     schema: Schema | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.load(str(self.path), "parquet", self.schema)
+        return spark.read.load(self._current(spark), "parquet", self.schema)
 
     def replace(self, df: DataFrame) -> None:
         require_not_an_input(self.path, df)
-        write_parquet(df, self.path)
+        spark = df.sparkSession
+        swap = join_path(self._versions(), f"{time.time_ns():020d}")
+        write_parquet(df, join_path(swap, _INCOMING))
+        if exists(spark, self.path):
+            rename(spark, self.path, join_path(swap, _RETIRED))
+        rename(spark, join_path(swap, _INCOMING), self.path)
+
+    def _versions(self) -> str:
+        parent, name = posixpath.split(str(self.path).rstrip("/"))
+        return join_path(parent, f"_{name}.versions")
+
+    def _current(self, spark: SparkSession) -> str:
+        """Return the table's path, or the old rows of a swap that stopped between its renames."""
+        if not exists(spark, self.path):
+            for name in reversed(list_names(spark, self._versions())):
+                swap = join_path(self._versions(), name)
+                if list_names(spark, swap) == [_INCOMING, _RETIRED]:
+                    return join_path(swap, _RETIRED)
+        return str(self.path)
 
 
 @dataclass(frozen=True)

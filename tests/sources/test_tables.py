@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
@@ -8,6 +9,7 @@ from tallymill.sources.databases import CREDENTIAL_VARIABLES, URL_SETTING, Datab
 from tallymill.sources.generated import generated_orders
 from tallymill.sources.literal import literal_table
 from tallymill.sources.tables import CatalogTable, ParquetTable
+from tallymill.storage import rename
 from tests.support.results import assert_same_rows, rows_of
 from tests.support.samples import few_orders
 
@@ -44,6 +46,31 @@ def test_a_table_is_not_replaced_from_itself(spark, tmp_path):
     assert_same_rows(neighbour.read(spark), few_orders(spark))
 
 
+def test_a_write_that_fails_midway_leaves_the_old_table(spark, tmp_path):
+    table = ParquetTable(tmp_path / "orders")
+    table.replace(spark.range(3))
+    with pytest.raises(PySparkException):
+        table.replace(spark.range(0, 100, 1, 4).selectExpr("1 / (id - 60) AS id"))
+    assert_same_rows(spark.read.parquet(str(table.path)), [(0,), (1,), (2,)])
+
+
+def test_a_swap_that_stops_between_its_renames_leaves_the_old_table(spark, tmp_path, monkeypatch):
+    table = ParquetTable(tmp_path / "orders")
+    table.replace(spark.range(1))
+
+    def rename_all_but_the_new_rows(spark, source, target):
+        if target == table.path:
+            raise ConnectionError("lost on purpose")
+        rename(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr("tallymill.sources.tables.rename", rename_all_but_the_new_rows)
+        table.replace(spark.range(5, 6))
+    assert rows_of(table.read(spark)) == [(0,)]
+    table.replace(spark.range(7, 8))
+    assert rows_of(table.read(spark)) == [(7,)]
+
+
 def test_parallel_reads_are_balanced_despite_gaps_in_the_ids(spark, database):
     ids = [-(2**63), None, *range(-500, 500), *range(10**12, 10**12 + 3_000), 2**63 - 1]
     table = database.table("gaps", "id", connections=4)
