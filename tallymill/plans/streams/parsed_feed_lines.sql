@@ -1,6 +1,6 @@
 WITH split AS (
     SELECT *, [nullif(if(regexp_full_match(f, '(?s)".*"'), replace(f[2:-2], '""', '"'), f), '')
-               FOR f IN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
+               FOR f IN regexp_extract_all(rtrim(raw_line, chr(13)) || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
     FROM order_feed
 ),
 numbered AS (

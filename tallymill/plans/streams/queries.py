@@ -1,6 +1,6 @@
 """The streaming jobs, run on a replay of the archived order feed.
 
-The feed arrives in waves. Each job is stopped after every wave and restarted from its checkpoint.
+Most get the feed in two waves, and are stopped and restarted from their checkpoint in between.
 """
 
 from functools import partial
@@ -25,7 +25,8 @@ from tallymill.streaming.running import StreamRun
 
 def stream_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the lines with a positive amount, and that amount doubled, to CSV output."""
-    return _replayed(spark, data_dir, deliver_order_files, appending.run_order_stream)
+    feed, job = load(spark, data_dir, "order_feed"), appending.run_order_stream
+    return replay(feed, deliver_order_files, job, _new_run(spark), waves=1)
 
 
 def stream_feed_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,35 @@
 """A Parquet table that takes in numbered batches of inserts and updates.
 
 Rewriting a large table for every small batch would not scale. So each batch is stored in a folder
-of its own, reading combines the folders, and every few batches the combined table is stored in
-full. Since a batch only ever replaces its own folder, running it again changes nothing.
+of its own, and reading combines the folders. Once there are too many, a batch takes in the latest
+folders, but only those of about its own size: a large folder is rewritten only when the changes
+after it have grown to rival it. Since a batch only ever replaces its own folder, running it again
+changes nothing.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallymill.functions.columns import Schema, as_schema, column
+from tallymill.functions.columns import Schema, as_schema, column, columns
+from tallymill.operators.joins import lookup_join
 from tallymill.sources.literal import literal_table
-from tallymill.storage import MARK_COMPLETE, is_complete, join_path, list_names
+from tallymill.storage import MARK_COMPLETE, is_complete, join_path, list_names, stored_bytes
 
 Combine = Callable[[DataFrame], DataFrame]
 
 _FULL, _CHANGES = "full", "changes"
-_FOLDER_NAME = re.compile(rf"(\d{{12}})-(?:{_FULL}|{_CHANGES})")
+# A folder holds the table up to its batch, or that batch's changes, or those since an earlier one.
+_FOLDER_NAME = re.compile(rf"(\d{{12}})-(?:{_FULL}|{_CHANGES}(?:-since-(\d+))?)")
+# A merge takes in an earlier folder of at most this many times the size that it has gathered.
+_SIZE_RATIO = 2
+_BUCKET = "_bucket"
+# A read of at most this many keys names their buckets to the scan.
+_MAX_PUSHED_BUCKETS = 1_000
 
 
 @dataclass(frozen=True)
@@ -29,12 +40,15 @@ class MergedTable:
         combine: Reduces rows to one per key, keeping the columns. Its result must not depend on
             the order or the steps in which it meets the rows, as with sums and maxima.
         max_folders: The most folders that a reader should have to combine.
+        keys: The key columns, for reads of only some keys. Files are then sorted by a hash of
+            them, so that such a read skips most of their pages.
     """
 
     folder: str
     schema: Schema
     combine: Combine
     max_folders: int = 8
+    keys: Sequence[str] = ()
 
     def merge(self, rows: DataFrame, batch: int, *, compact: bool = False) -> None:
         """Store a batch, with ``compact`` as the whole table.
@@ -48,17 +62,53 @@ class MergedTable:
                 return
             raise ValueError(f"batch {batch} is older than the table in {self.folder}")
 
-        earlier, kind = self._needed(spark, before=batch), _CHANGES
-        if compact or not earlier or len(earlier) >= self.max_folders:
-            kind, rows = _FULL, self._read_folders(spark, earlier).unionByName(rows)
-        target = join_path(self.folder, f"{batch:012d}-{kind}")
-        self._combined(rows).write.options(**MARK_COMPLETE).parquet(target, mode="overwrite")
-
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Return the table as it is, or as it was ``before`` a batch."""
+        earlier = self._needed(spark, before=batch)
+        absorbed = earlier if compact else self._to_absorb(spark, earlier)
+        kind = f"{_CHANGES}-since-{_first_batch_of(absorbed[-1])}" if absorbed else _CHANGES
+        target = join_path(self.folder, f"{batch:012d}-{_FULL if absorbed == earlier else kind}")
+        merged = self._combined(self._read_folders(spark, absorbed).drop(_BUCKET).unionByName(rows))
+        if self.keys:
+            merged = merged.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET)
+        merged.write.options(**MARK_COMPLETE).parquet(target, mode="overwrite")
+
+    def read(
+        self, spark: SparkSession, before: int | None = None, *, keys_of: DataFrame | None = None
+    ) -> DataFrame:
+        """Return the table as it is, or as it was ``before`` a batch.
+
+        With ``keys_of``, only the keys found in those rows are combined and returned.
+        """
         names = self._needed(spark, before)
         rows = self._read_folders(spark, names)
-        return self._combined(rows) if len(names) > 1 else rows
+        if keys_of is not None and names:
+            rows = self._narrowed(rows, keys_of.select(columns(self.keys)).distinct())
+        return self._combined(rows.drop(_BUCKET)) if len(names) > 1 else rows.drop(_BUCKET)
+
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """Return the folders that neither the table nor a repeat of its last batch still needs."""
+        finished = list(self._finished(spark))
+        needed = finished[:1] + self._needed(spark, _batch_of(finished[0])) if finished else []
+        return [join_path(self.folder, name) for name in reversed(finished) if name not in needed]
+
+    def _to_absorb(self, spark: SparkSession, earlier: list[str]) -> list[str]:
+        """Return the latest folders that the next batch should be merged with."""
+        absorbed, gathered = [], 0
+        for name in earlier if len(earlier) >= self.max_folders else []:
+            size = stored_bytes(spark, join_path(self.folder, name))
+            if absorbed and size > _SIZE_RATIO * gathered:
+                break
+            absorbed.append(name)
+            gathered += size
+        return absorbed
+
+    def _narrowed(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        buckets = wanted.select(self._bucket()).take(_MAX_PUSHED_BUCKETS + 1)
+        if len(buckets) <= _MAX_PUSHED_BUCKETS:
+            rows = rows.where(F.col(_BUCKET).isin([bucket for (bucket,) in buckets]))
+        return lookup_join(rows, wanted, self.keys, "left_semi", match_nulls=True)
+
+    def _bucket(self) -> Column:
+        return F.hash(*columns(self.keys))
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         fields = as_schema(self.schema)
@@ -71,19 +121,25 @@ class MergedTable:
                 yield name
 
     def _needed(self, spark: SparkSession, before: int | None) -> list[str]:
-        """Return the folders that make up the table: the latest full one and all after it."""
+        """Return the fewest folders that hold all batches, newest first."""
         needed = []
         for name in self._finished(spark):
             if before is None or _batch_of(name) < before:
                 needed.append(name)
                 if name.endswith(_FULL):
                     break
+                before = _first_batch_of(name)
         return needed
 
     def _read_folders(self, spark: SparkSession, names: list[str]) -> DataFrame:
         if not names:
             return literal_table(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(*(join_path(self.folder, n) for n in names))
+        stored = StructType([*as_schema(self.schema)]).add(_BUCKET, "integer")
+        return spark.read.schema(stored).parquet(*(join_path(self.folder, name) for name in names))
+
+
+def _first_batch_of(name: str) -> int:
+    return int(_FOLDER_NAME.fullmatch(name)[2] or _batch_of(name))
 
 
 def _batch_of(name: str) -> int:

@@ -26,14 +26,15 @@ def run_customer_trend(spark: SparkSession, run: StreamRun) -> DataFrame:
     The feed log's files must arrive in the order of their line ids.
     """
     lines = accepted_from_log(watch_feed_log(spark, run)).select("line_id", "customer", "sales")
-    memory = MergedTable(join_path(run.output_dir, LAST_SALES_FOLDER), lines.schema, _last_sales)
+    last_sales = join_path(run.output_dir, LAST_SALES_FOLDER)
+    memory = MergedTable(last_sales, lines.schema, _last_sales, keys=["customer"])
     trends = join_path(run.output_dir, TRENDS_FOLDER)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # A repeated batch starts from the same memory and replaces its own two outputs.
-        remembered = memory.read(batch.sparkSession, before=batch_id)
         batch.persist()
         try:
+            remembered = memory.read(batch.sparkSession, before=batch_id, keys_of=batch)
             folder = join_path(trends, f"batch={batch_id}")
             _trends(batch, remembered).write.parquet(folder, mode="overwrite")
             memory.merge(batch, batch_id)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.functions.columns import behind_barrier
 from tallymill.functions.csv_lines import split_csv_line
 from tallymill.functions.missing import empty_as_null
 from tallymill.functions.parsing import parse_as
@@ -32,9 +33,8 @@ def watch_order_files(spark: SparkSession, run: StreamRun) -> DataFrame:
     Empty, absent and unparsable fields are null, and extra fields are ignored. Spark's CSV reader
     is not used: it fails on a line with very many fields, and would do so after every restart.
     """
-    lines = run.reader(spark).text(str(run.input_dir), lineSep="\n")
-    raw_lines = lines.select(F.rtrim("value", F.lit("\r")).alias("raw_line"))
-    return _typed(_with_text_fields(raw_lines)).select(LINE_SCHEMA.names)
+    lines = run.reader(spark).text(str(run.input_dir), lineSep="\n").toDF("raw_line")
+    return _typed(_with_text_fields(lines)).select(LINE_SCHEMA.names)
 
 
 def watch_feed_log(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -54,7 +54,7 @@ def accepted_from_log(feed_log: DataFrame) -> DataFrame:
 
 def rejected_from_log(feed_log: DataFrame) -> DataFrame:
     """Return exactly the rows of a feed log that are not accepted, each with its ``reason``."""
-    line, amount = F.col("raw_line"), _typed_field("sales")
+    line, amount = _line(), _typed_field("sales")
     reason = (
         F.when(line == "", "empty")
         .when(line == ",".join(TILL_HEADER), "header")
@@ -62,8 +62,8 @@ def rejected_from_log(feed_log: DataFrame) -> DataFrame:
         .when(amount.isNull(), "bad_amount")
         .when(amount <= 0, "not_positive")
     )
-    judged = _with_text_fields(feed_log).select("line_id", "file_id", line, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    judged = _with_text_fields(feed_log).withColumn("reason", reason)
+    return judged.select("line_id", "file_id", "raw_line", "reason").dropna(subset="reason")
 
 
 def with_doubled_sales(orders: DataFrame) -> DataFrame:
@@ -71,9 +71,13 @@ def with_doubled_sales(orders: DataFrame) -> DataFrame:
     return orders.select(*LINE_SCHEMA.names, (2 * F.col("sales")).alias("sales_doubled"))
 
 
+def _line() -> Column:
+    """Return the line without what a CRLF line end leaves on it."""
+    return F.rtrim("raw_line", F.lit("\r"))
+
+
 def _with_text_fields(lines: DataFrame) -> DataFrame:
-    # Behind a generator the line is split once; later filters would otherwise each split it again.
-    fields = F.explode(F.array(split_csv_line(F.col("raw_line"))))
+    fields = behind_barrier(split_csv_line(_line()))
     texts = {name: empty_as_null(F.get("_fields", at)) for at, name in enumerate(LINE_SCHEMA.names)}
     return lines.withColumn("_fields", fields).withColumns(texts).drop("_fields")
 

@@ -1,3 +1,6 @@
+from dataclasses import replace
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -5,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.session import session_settings
 from tallymill.sinks.merged_table import MergedTable
 from tallymill.sources.literal import literal_table
-from tests.support.results import assert_same_rows
+from tests.support.results import assert_same_rows, plan_of
 
 SCHEMA = "key string, total bigint"
 
@@ -37,6 +40,31 @@ def test_repeated_batches_change_nothing(spark, table, tmp_path):
     assert kinds == ["full", "changes", "changes", "full", "changes"]
 
 
+def test_small_batches_never_rewrite_a_large_table(spark, table, tmp_path):
+    table.merge(spark.range(200_000).selectExpr("string(id) AS key", "1L AS total"), 0)
+    for number in range(1, 21):
+        table.merge(batch(spark, number), number)
+    base, *later = sorted(tmp_path.iterdir())
+    assert max(pq.read_table(folder).num_rows for folder in later) <= 21
+
+    superseded = table.superseded(spark)
+    assert len(superseded) >= 17 and str(base) not in superseded
+    current = table.read(spark)
+    assert not [file for file in current.inputFiles() for name in superseded if f"{name}/" in file]
+    assert current.agg(F.count("*"), F.sum("total")).first() == (200_021, 200_000 + 40 + 210)
+
+
+def test_a_read_of_some_keys_combines_no_others(spark, tmp_path):
+    table = MergedTable(str(tmp_path), SCHEMA, added_up, keys=["key"])
+    for number in range(3):
+        table.merge(batch(spark, number), number)
+    met = []
+    watched = replace(table, combine=lambda rows: met.append(rows.count()) or added_up(rows))
+    found = watched.read(spark, keys_of=batch(spark, 1))
+    assert_same_rows(found, [(None, 6), ("key 1", 1)])
+    assert met == [4] and "In(_bucket" in plan_of(found)
+
+
 def test_a_merge_that_stopped_is_invisible_until_it_is_repeated(spark, table):
     table.merge(batch(spark, 0), 0)
     failing = MergedTable(

@@ -10,14 +10,32 @@ from tallymill.sinks.merged_table import MergedTable
 from tallymill.sources.literal import literal_table
 from tallymill.streaming import appending, updating
 from tallymill.streaming.customer_trend import run_customer_trend
-from tallymill.streaming.order_lines import FEED_LOG_SCHEMA
-from tallymill.streaming.replay import deliver_feed_log, replay, split_into_waves
+from tallymill.streaming.order_lines import FEED_LOG_SCHEMA, accepted_from_log, rejected_from_log
+from tallymill.streaming.replay import (
+    deliver_feed_log,
+    deliver_order_files,
+    replay,
+    split_into_waves,
+)
 from tallymill.streaming.running import StreamRun
 from tests.support.results import assert_same_rows, data_files
 
 LINES = ["1,Ash,N,10", "2,Ash,N,30", "junk", "1,Ash,S,20", "3,,N,5", "4,,N,-5", "3,,N,5"]
 NOON = datetime.datetime(2024, 1, 1, 12)
+
+
+def run_region_progress(spark, run):
+    targets = literal_table(spark, [("N", 200.0)], "region string, target double")
+    progress = updating.run_region_progress(spark, run, targets)
+    return progress.select("region", "order_count", "total_sales", "target")
+
+
+def delivery_for(job):
+    return deliver_order_files if job is run_region_progress else deliver_feed_log
+
+
 RESULTS = {
+    run_region_progress: [("N", 4, 50, 200), ("S", 1, 20, None)],
     updating.run_order_upsert: [
         (1, "Ash", "S", 20, 3, 2), (2, "Ash", "N", 30, 1, 1), (3, None, "N", 5, 6, 2)
     ],
@@ -106,11 +124,18 @@ def test_every_line_is_accepted_or_quarantined(spark, folders, feed_log):
     assert spark.read.csv(f"{run.output_dir}/accepted", header=True).count() == len(LINES) - 2
 
 
+def test_a_carriage_return_is_a_line_end_in_the_feed_log_as_in_the_files(spark):
+    rows = [(1, 1, NOON, "1,A,N,10\r"), (2, 1, NOON, "\r")]
+    feed_log = literal_table(spark, rows, FEED_LOG_SCHEMA)
+    assert_same_rows(accepted_from_log(feed_log).select("line_id", "sales"), [(1, 10)])
+    assert_same_rows(rejected_from_log(feed_log), [(2, 1, "\r", "empty")])
+
+
 @pytest.mark.parametrize("job", RESULTS)
 @pytest.mark.parametrize("waves", [1, 4])
 def test_the_cut_into_batches_does_not_matter(folders, feed_log, job, waves):
     assert_same_rows(
-        replay(feed_log, deliver_feed_log, job, StreamRun(*folders), waves), RESULTS[job]
+        replay(feed_log, delivery_for(job), job, StreamRun(*folders), waves), RESULTS[job]
     )
 
 
@@ -119,9 +144,9 @@ def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(
     spark, folders, feed_log, job, monkeypatch
 ):
     run, (first, second) = StreamRun(*folders), split_into_waves(feed_log, 2)
-    deliver_feed_log(first, run.input_dir)
+    delivery_for(job)(first, run.input_dir)
     job(spark, run)
-    deliver_feed_log(second, run.input_dir)
+    delivery_for(job)(second, run.input_dir)
     merge = MergedTable.merge
 
     def merge_and_crash(self, rows, batch):
