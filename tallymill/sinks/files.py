@@ -9,12 +9,13 @@ from itertools import islice
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Names, as_names, column, columns
 from tallymill.functions.csv_lines import CSV_DIALECT
 from tallymill.functions.missing import finite, is_floating
+from tallymill.functions.positions import place_in_task
 from tallymill.session import run_together
 from tallymill.staging import stage
 
@@ -57,14 +58,26 @@ def write_json_envelopes(
 ) -> DataFrame:
     """Write one line per group: its keys, ``status``, and its other columns as the array ``data``.
 
-    The records are ordered by their columns. A document must fit in memory, so aggregate first
-    and choose keys that keep the groups small.
+    The records are ordered by their columns. A document is written record by record from sorted
+    rows and never held in memory, though whoever reads it back must hold its line.
     """
     keys = as_names(by)
-    record = F.struct(columns(name for name in df.columns if name not in keys))
-    data = F.sort_array(F.collect_list(record)).alias("data")
-    documents = _finite_only(df).groupBy(columns(keys)).agg(F.lit(status).alias("status"), data)
-    return write_json(documents, folder)
+    fields = [name for name in df.columns if name not in keys]
+    head = F.struct(*columns(keys), F.lit(status).alias("status"))
+    record = F.struct(columns(fields))
+    in_document = Window.partitionBy(columns(keys)).orderBy(columns(fields))
+    rows = _finite_only(df).select(
+        F.when(F.row_number().over(in_document) == 1, _open_object(head)).alias("head"),
+        _open_object(record).alias("record"),
+        F.lead(F.lit(True)).over(in_document).isNull().alias("is_last"),
+    )
+    # The writer ends every row with a closing brace, of its record or else of its document.
+    new_line = F.when(place_in_task() > 1, "\n").otherwise("")
+    before = F.coalesce(F.concat(new_line, "head", F.lit(',"data":[')), F.lit(","))
+    text = rows.select(F.concat_ws("", before, "record", F.when(F.col("is_last"), "}]")))
+    text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(str(folder), lineSep="}")
+    schema = df.select(head.alias("head"), F.array(record).alias("data")).select("head.*", "data")
+    return df.sparkSession.read.json(str(folder), schema.schema, mode="FAILFAST")
 
 
 def write_to_all(df: DataFrame, writers: Sequence[Callable[[DataFrame], Result]]) -> list[Result]:
@@ -78,6 +91,11 @@ def _finite_only(df: DataFrame) -> DataFrame:
     return df.withColumns({name: finite(column(name)) for name in floating})
 
 
+def _open_object(struct: Column) -> Column:
+    """Return a struct as JSON without its closing brace."""
+    return F.regexp_replace(F.to_json(struct, {"ignoreNullFields": "false"}), r"\}\z", "")
+
+
 def _as_arrays(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     records = (text for batch in batches for text in batch["value"].to_pylist())
     while elements := ",\n".join(islice(records, size)):

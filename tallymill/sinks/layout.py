@@ -48,8 +48,9 @@ def write_clustered_files(df: DataFrame, folder: str, files: int, key: Names) ->
 
 
 def write_compacted_files(df: DataFrame, folder: str, files: int) -> DataFrame:
-    """Merge the input's partitions into at most ``files`` files, without a shuffle."""
-    return _write_file_per_partition(df.coalesce(files), folder)
+    """Merge the input's partitions into at most ``files`` files, while all cores still read."""
+    dealt = df.withColumn("_file", F.spark_partition_id() % files)
+    return _write_file_per_partition(dealt.repartitionById(files, "_file").drop("_file"), folder)
 
 
 def write_sorted_files(

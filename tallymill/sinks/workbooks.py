@@ -1,11 +1,12 @@
 """Writing one XLSX workbook per group, on the executors.
 
-Spark turns values into cell texts, brings each workbook's rows together and sorts them. A task
-then streams them into the file, so it never holds a workbook in memory.
+Spark turns every row into its finished XML before the shuffle, then brings each workbook's rows
+together and sorts them. A task only numbers them and streams them into the file.
 """
 
 import hashlib
 import json
+import logging
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -16,32 +17,39 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, NumericType, StructType
+from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructType
 
 from tallymill.functions.columns import Names, as_names, column, columns, require_columns
-from tallymill.functions.missing import finite, is_floating
+from tallymill.functions.missing import empty_as_null, finite, is_floating
 from tallymill.functions.positions import stretch_id
 from tallymill.operators.joins import lookup_join
 from tallymill.sinks.task_files import TaskFolder
 from tallymill.sinks.xlsx_package import (
     MAX_SHEET_ROWS,
     MAX_TAB_NAME,
+    ROW_NUMBER,
     SheetForm,
     column_letters,
     write_workbook,
 )
 from tallymill.sources.deliveries import FILE_ID, read_deliveries
+from tallymill.sources.literal import literal_table
 from tallymill.sources.workbooks import Workbooks
-from tallymill.sources.xlsx_cells import BOOLEAN, NUMBER, TEXT
+from tallymill.sources.xlsx_cells import BOOLEAN, NUMBER
 from tallymill.storage import full_uri, join_path, make_folder
 
+log = logging.getLogger(__name__)
+
 _SUBFOLDER = "xlsx"
+# The characters that XML cannot hold, and those that it holds only as entities.
+_NOT_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
+_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 _TAB_NAME = re.compile(rf"[^\x00-\x1f\[\]:*?/\\]{{1,{MAX_TAB_NAME}}}")
 
 
 @dataclass(frozen=True)
 class WrittenWorkbooks:
-    """The ``folder`` that holds the workbooks, and a ``manifest`` of ``file_id`` and group keys."""
+    """The workbooks' ``folder``, and a ``manifest`` of ``file_id``, ``tabs`` and the group keys."""
 
     folder: str
     manifest: DataFrame
@@ -52,7 +60,7 @@ class WrittenWorkbooks:
 
     def with_keys(self, records: DataFrame) -> DataFrame:
         """Add the group keys to records that were read back."""
-        return lookup_join(records, self.manifest, FILE_ID)
+        return lookup_join(records, self.manifest.drop("tabs"), FILE_ID, stored=True)
 
 
 def write_workbooks(
@@ -69,15 +77,17 @@ def write_workbooks(
     columns but ``by`` are written. A struct column is an upper header merged over its fields.
 
     File names follow from the keys alone, so a task that is run again replaces its own files.
+    Rows beyond a sheet's limit go on to further tabs, which the manifest lists and a warning
+    counts.
     """
     keys, order = as_names(by), as_names(order)
     forms, tables = [], []
     for tab_no, (name, df) in enumerate(sheets.items()):
         require_columns(df.columns, [*keys, *order])
-        form, texts = _sheet_form(name, df.drop(*keys).schema)
+        form, xml = _sheet_form(name, df.drop(*keys))
         forms.append(form)
-        fields = F.struct(columns(keys)), F.lit(tab_no), F.struct(columns(order)), texts
-        tables.append(df.select(*fields).toDF("group", "tab_no", "order", "texts"))
+        fields = F.struct(columns(keys)), F.lit(tab_no), F.struct(columns(order)), xml
+        tables.append(df.select(*fields).toDF("group", "tab_no", "order", "xml"))
 
     gathered = reduce(DataFrame.union, tables).repartition("group")
     in_order = gathered.sortWithinPartitions("group", "tab_no", "order")
@@ -90,20 +100,21 @@ def write_workbook_parts(df: DataFrame, folder: str, sheet: str) -> DataFrame:
     Nothing is shuffled. ``df`` should be read from files, so that every attempt of a task meets
     its rows in the same order.
     """
-    form, texts = _sheet_form(sheet, df.schema)
+    form, xml = _sheet_form(sheet, df)
     part = F.struct(stretch_id(log2_rows=16).alias("part"))
-    rows = df.select(part, F.lit(0), texts).toDF("group", "tab_no", "texts")
+    rows = df.select(part, F.lit(0), xml).toDF("group", "tab_no", "xml")
     return _write(rows, [form], folder, MAX_SHEET_ROWS).open().values(df.schema)
 
 
 def _write(rows: DataFrame, forms: list[SheetForm], folder: str, max_rows: int) -> WrittenWorkbooks:
-    """Write rows of ``group``, ``tab_no`` and ``texts`` that each task meets in that order."""
+    """Write rows of ``group``, ``tab_no`` and ``xml`` that each task meets in that order."""
     spark = rows.sparkSession
     write = partial(_write_groups, uri=full_uri(spark, folder), forms=forms, max_rows=max_rows)
     manifest = (
-        rows.select(F.to_json("group").alias("group"), "tab_no", "texts")
-        .mapInArrow(write, f"{FILE_ID} string, group string")
-        .select(FILE_ID, F.inline(F.array(F.from_json("group", rows.schema["group"].dataType))))
+        rows.select(F.to_json("group").alias("group"), "tab_no", "xml")
+        .mapInArrow(write, f"{FILE_ID} string, tabs array<string>, group string")
+        .withColumn("group", F.from_json("group", rows.schema["group"].dataType))
+        .select(FILE_ID, "tabs", "group.*")
     )
     # Spark empties the folder before it starts the tasks that write the workbooks into it.
     manifest.write.parquet(str(folder), mode="overwrite")
@@ -111,15 +122,17 @@ def _write(rows: DataFrame, forms: list[SheetForm], folder: str, max_rows: int)
     files = join_path(folder, _SUBFOLDER)
     make_folder(spark, files)
     stored = spark.read.schema(manifest.schema).parquet(str(folder), pathGlobFilter="*.parquet")
+    if overflowing := stored.where(F.size("tabs") > len(forms)).count():
+        log.warning("%d workbooks in %s continue a sheet on further tabs", overflowing, files)
     return WrittenWorkbooks(files, stored)
 
 
-def _sheet_form(name: str, schema: StructType) -> tuple[SheetForm, Column]:
-    """Lay out a sheet for a table, and return the texts of a row's cells."""
+def _sheet_form(name: str, df: DataFrame) -> tuple[SheetForm, Column]:
+    """Lay out a sheet for a table, and return the XML of a row."""
     if not _TAB_NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a valid sheet name")
     uppers, lowers, merged, values = [], [], [], []
-    for field in schema:
+    for field in df.schema:
         if isinstance(field.dataType, StructType):
             first, last = len(lowers), len(lowers) + len(field.dataType) - 1
             uppers += [field.name] + [None] * (last - first)
@@ -132,21 +145,45 @@ def _sheet_form(name: str, schema: StructType) -> tuple[SheetForm, Column]:
             lowers.append(field.name)
             values.append((column(field.name), field.dataType))
 
-    kinds = "".join(_cell_kind(data_type) for _, data_type in values)
-    texts = F.array([_cell_text(value, data_type) for value, data_type in values])
-    return SheetForm(name, [uppers, lowers] if any(uppers) else [lowers], kinds, merged), texts
+    headers = [
+        _row_xml([(F.lit(label).cast("string"), StringType()) for label in labels])
+        for labels in ([uppers, lowers] if any(uppers) else [lowers])
+    ]
+    one_row = literal_table(df.sparkSession, [(1,)], "one int")
+    return SheetForm(name, tuple(one_row.select(headers).first()), merged), _row_xml(values)
+
+
+def _row_xml(values: list[tuple[Column, DataType]]) -> Column:
+    cells = [
+        _cell_xml(column_letters(place) + ROW_NUMBER, *value) for place, value in enumerate(values)
+    ]
+    return F.concat_ws("", F.lit(f'<row r="{ROW_NUMBER}">'), *cells, F.lit("</row>"))
+
+
+def _cell_xml(address: str, value: Column, data_type: DataType) -> Column:
+    """Return a cell, or null for a value that is missing, empty or not finite."""
+    if isinstance(data_type, (BooleanType, NumericType)):
+        is_boolean = isinstance(data_type, BooleanType)
+        kind, value = (BOOLEAN, value.cast("int")) if is_boolean else (NUMBER, value)
+        text = (finite(value) if is_floating(data_type) else value).cast("string")
+        return F.concat(F.lit(f'<c r="{address}" t="{kind}"><v>'), text, F.lit("</v></c>"))
+    opening = f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">'
+    text = _escaped(empty_as_null(value.cast("string")))
+    return F.concat(F.lit(opening), text, F.lit("</t></is></c>"))
 
 
-def _cell_kind(data_type: DataType) -> str:
-    if isinstance(data_type, BooleanType):
-        return BOOLEAN
-    return NUMBER if isinstance(data_type, NumericType) else TEXT
+def _escaped(text: Column) -> Column:
+    """Escape text for XML. The format spells what XML lacks as ``_xHHHH_``, and so escapes that."""
 
+    def spelled(character: Column) -> Column:
+        code = F.format_string("_x%04X_", F.ascii(character))
+        return F.when(character.rlike(_NOT_XML), code).otherwise(character)
 
-def _cell_text(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, BooleanType):
-        value = value.cast("int")
-    return (finite(value) if is_floating(data_type) else value).cast("string")
+    safe = F.regexp_replace(text, "_(?=x[0-9A-Fa-f]{4})", "_x005F_")
+    for character, entity in _ENTITIES.items():
+        safe = F.replace(safe, F.lit(character), F.lit(entity))
+    one_by_one = F.array_join(F.transform(F.split(safe, ""), spelled), "")
+    return F.when(text.rlike(_NOT_XML), one_by_one).otherwise(safe)
 
 
 def _write_groups(
@@ -157,8 +194,8 @@ def _write_groups(
     for group, members in groupby(rows, itemgetter(0)):
         name = _file_name(group)
         with folder.create(f"{_SUBFOLDER}/{name}") as stream:
-            write_workbook(stream, _rows_by_sheet(members, forms), max_rows)
-        yield pa.record_batch({FILE_ID: [name], "group": [group]})
+            tabs = write_workbook(stream, _rows_by_sheet(members, forms), max_rows)
+        yield pa.record_batch({FILE_ID: [name], "tabs": [tabs], "group": [group]})
 
 
 def _rows_by_sheet(rows: Iterator[tuple], forms: list[SheetForm]) -> Iterator[tuple]:

@@ -1,14 +1,11 @@
 """Streaming rows into one XLSX file, inside a task. Spark does the rest in ``workbooks``."""
 
-import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from io import TextIOWrapper
 from itertools import chain, islice
 from typing import BinaryIO, NamedTuple
-from xml.sax.saxutils import escape, quoteattr
-
-from tallymill.sources.xlsx_cells import TEXT
+from xml.sax.saxutils import quoteattr
 
 # The most rows that the format allows on a sheet, and the longest tab name.
 MAX_SHEET_ROWS = 1_048_576
@@ -21,25 +18,22 @@ _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _CONTENT_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 _LINKS_TYPE = "application/vnd.openxmlformats-package.relationships+xml"
 
-# Characters that XML cannot hold, and underscores that would read as the escape for one.
-_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
-
-Texts = Sequence[str | None]
+# Rows arrive as finished XML, with this character wherever their number belongs.
+ROW_NUMBER = "\x00"
 
 
 class SheetForm(NamedTuple):
-    """A sheet's tab name, header rows, the cell kind of each column, and its merged ranges."""
+    """A sheet's tab name, the XML of its header rows, and its merged ranges."""
 
     name: str
-    headers: Sequence[Texts]
-    kinds: str
+    headers: Sequence[str]
     merged: Sequence[str] = ()
 
 
 def write_workbook(
-    stream: BinaryIO, sheets: Iterable[tuple[SheetForm, Iterator[Texts]]], max_rows: int
-) -> None:
-    """Write sheets row by row. Rows beyond ``max_rows`` go on to tabs such as ``Sales (2)``."""
+    stream: BinaryIO, sheets: Iterable[tuple[SheetForm, Iterator[str]]], max_rows: int
+) -> list[str]:
+    """Write sheets and return their tabs. A full ``Sales`` goes on to ``Sales (2)`` and so on."""
     tabs = []
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED) as archive:
         for form, rows in sheets:
@@ -51,6 +45,7 @@ def write_workbook(
                     text.writelines(_sheet(form, page))
         for name, content in _index_parts(tabs).items():
             archive.writestr(name, content)
+    return tabs
 
 
 def column_letters(place: int) -> str:
@@ -58,23 +53,16 @@ def column_letters(place: int) -> str:
     return (column_letters(place // 26 - 1) if place >= 26 else "") + chr(ord("A") + place % 26)
 
 
-def _pages(rows: Iterator[Texts], size: int) -> Iterator[Iterator[Texts]]:
+def _pages(rows: Iterator[str], size: int) -> Iterator[Iterator[str]]:
     yield islice(rows, size)
     for first in rows:
         yield chain([first], islice(rows, size - 1))
 
 
-def _sheet(form: SheetForm, rows: Iterator[Texts]) -> Iterator[str]:
-    letters = [column_letters(place) for place in range(len(form.kinds))]
+def _sheet(form: SheetForm, rows: Iterator[str]) -> Iterator[str]:
     yield f'<worksheet xmlns="{_SPREADSHEET}"><sheetData>'
-    for row_no, texts in enumerate(chain(form.headers, rows), start=1):
-        kinds = form.kinds if row_no > len(form.headers) else TEXT * len(letters)
-        cells = (
-            _cell(f"{letter}{row_no}", kind, text)
-            for letter, kind, text in zip(letters, kinds, texts)
-            if text
-        )
-        yield f'<row r="{row_no}">{"".join(cells)}</row>'
+    for row_no, row in enumerate(chain(form.headers, rows), start=1):
+        yield row.replace(ROW_NUMBER, str(row_no))
     yield "</sheetData>"
     if form.merged:
         ranges = "".join(f'<mergeCell ref="{cells}"/>' for cells in form.merged)
@@ -82,13 +70,6 @@ def _sheet(form: SheetForm, rows: Iterator[Texts]) -> Iterator[str]:
     yield "</worksheet>"
 
 
-def _cell(address: str, kind: str, text: str) -> str:
-    if kind != TEXT:
-        return f'<c r="{address}" t="{kind}"><v>{text}</v></c>'
-    safe = escape(_NEEDS_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", text), {"\r": "&#13;"})
-    return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{safe}</t></is></c>'
-
-
 def _index_parts(tabs: list[str]) -> dict[str, str]:
     """Return the parts that tell a spreadsheet program where the sheets are."""
     parts = [f"worksheets/sheet{number}.xml" for number in range(1, len(tabs) + 1)]

@@ -4,6 +4,7 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -61,6 +62,28 @@ def test_an_envelope_holds_its_groups_ordered_records(spark, tmp_path):
     assert document == {"region": "N", "status": "success", "data": data}
 
 
+def test_envelopes_are_lines_of_their_own_and_gather_no_list(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(F, "collect_list")
+    rows = spark.range(3_000).selectExpr("concat('}', id % 3) AS region", "id")
+    write_json_envelopes(rows, tmp_path, "region")
+    lines = [line for file in data_files(tmp_path) for line in file.read_text().splitlines()]
+    assert sorted(map(json.loads, lines), key=str) == [
+        {"region": f"}}{n}", "status": "success", "data": [{"id": i} for i in range(n, 3_000, 3)]}
+        for n in range(3)
+    ]
+
+
+def test_compaction_leaves_the_scan_its_width(spark, tmp_path):
+    def with_task(batches):
+        for batch in batches:
+            yield batch.append_column("task", [TaskContext.get().partitionId()] * batch.num_rows)
+
+    scanned = spark.range(0, 60, 1, 6).mapInArrow(with_task, "id long, task long")
+    written = layout.write_compacted_files(scanned, tmp_path, 2)
+    assert_same_rows(written, [(n, n // 10) for n in range(60)])
+    assert len(data_files(tmp_path)) == 2
+
+
 def test_an_envelope_holds_no_nan(spark, tmp_path):
     rows = literal_table(spark, [("N", math.nan)], "region string, sales double")
     documents = write_json_envelopes(rows, tmp_path, "region")
@@ -81,6 +104,11 @@ def test_partition_folders_are_replaced_whatever_the_sessions_overwrite_mode(spa
         names = write_partitioned(orders, tmp_path, "region")
     assert names == ["region=North", "region=South", "region=__HIVE_DEFAULT_PARTITION__"]
     assert len(data_files(tmp_path)) == 3
+
+
+def test_ordinary_partition_values_add_no_column(spark, tmp_path):
+    orders = few_orders(spark).where("region IS DISTINCT FROM ''")
+    write_partitioned(orders, tmp_path, "region")
     assert sorted(spark.read.parquet(str(tmp_path)).columns) == sorted(orders.columns)
 
 
@@ -95,6 +123,20 @@ def test_any_text_can_be_a_partition_value(spark, tmp_path, rebalance):
         assert rows_of(only) == [(values.index(value), value)]
 
 
+def test_empty_text_shares_the_null_folder_but_can_be_asked_for(spark, tmp_path):
+    df = literal_table(spark, [(1, ""), (2, None), (3, "North")], "n int, key string")
+    assert len(write_partitioned(df, tmp_path, "key")) == 2
+    assert rows_of(read_partitioned(spark, tmp_path, "key", df.schema, only="")) == [(1, "")]
+    everything = read_partitioned(spark, tmp_path, "key", df.schema)
+    assert_same_rows(everything, [(1, None), (2, None), (3, "North")])
+
+
+def test_stand_in_folders_are_reported(spark, tmp_path, caplog):
+    df = literal_table(spark, [(1, "x" * 300)], "n int, key string")
+    (name,) = write_partitioned(df, tmp_path, "key")
+    assert name.removeprefix("key=") in caplog.text and "stand-in" in caplog.text
+
+
 def test_other_types_can_be_partition_values(spark, tmp_path):
     orders = few_orders(spark)
     write_partitioned(orders, tmp_path, "order_date")

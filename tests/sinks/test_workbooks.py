@@ -61,10 +61,12 @@ def test_struct_columns_become_merged_headers(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("count", "tabs"), [(6, ["S", "S (2)"]), (7, ["S", "S (2)", "S (3)"])])
-def test_rows_beyond_a_sheets_limit_go_on_to_further_tabs(spark, tmp_path, count, tabs):
+def test_rows_beyond_a_sheets_limit_go_on_to_further_tabs(spark, tmp_path, caplog, count, tabs):
     totals = literal_table(spark, [("N", f"city {n}", n) for n in range(count)], TOTALS)
     written = write_workbooks({"S": totals}, tmp_path, "region", "sales", max_sheet_rows=4)
     assert list(read_workbook(workbook_files(tmp_path)[0].read_bytes())) == tabs
+    assert written.manifest.first()["tabs"] == tabs
+    assert "1 workbooks" in caplog.text
     assert_same_rows(written.open().values("city string, sales bigint"), totals.drop("region"))
 
 
