@@ -1,4 +1,6 @@
-"""The form of CSV that the library reads and writes."""
+"""The form of CSV that the library reads and writes. All its readers cut records with these."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,19 +16,51 @@ CSV_DIALECT = {
     "columnPruning": False,
 }
 
-# A quoted or bare field and its comma. Possessive repeats keep long fields off the regex stack.
-_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+# Possessive repeats keep long fields and files off the regex stack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD_IN_LINE = rf"({_QUOTED}|[^,]*+),"
+_FIELD_IN_RECORD = rf"((?:{_QUOTED})?+[^,]*+),"
+_FIELD_IN_FILE = rf'(?>{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"{_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
 
 
 def split_csv_line(line: Column) -> Column:
     """Cut a CSV line into an array of its unquoted fields.
 
-    Unlike ``from_csv`` this needs no schema, so every line may have a width of its own.
+    Unlike ``from_csv`` this needs no schema, so every line may have a width of its own. A quote
+    that is not closed at the end of a field is ordinary text, and so harms no other field.
     """
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_IN_LINE), 1)
     return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
+def split_csv_records(text: Column) -> Column:
+    """Cut a file at every LF or CRLF outside quotes; a file that ends inside quotes gives null.
+
+    Only a quote at the start of a field opens quoting. Empty lines give empty records.
+    """
+    records = F.regexp_extract_all(text, F.lit(rf"\G({_RECORD})(?:\r?\n|\z)"), 1)
+    return F.when(text.rlike(rf"\A{_RECORD}(?:\r?\n{_RECORD})*+\z"), records)
+
+
+def split_csv_record(record: Column) -> Column:
+    """Cut one of the ``split_csv_records`` into its fields; text after a closing quote is kept."""
+
+    def unquote(field: Column) -> Column:
+        quoted = F.regexp_extract(field, rf"\A{_QUOTED}", 0)
+        rest = F.regexp_replace(field, rf"\A{_QUOTED}", "")
+        return F.when(field.startswith('"'), F.concat(_inside(quoted), rest)).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_IN_RECORD), 1)
+    unquoted = F.transform(fields, unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+
+
+def places_in(header: Column, names: Sequence[str]) -> Column:
+    """Return where each name first stands in a header, counted from 0, or -1 if it is absent."""
+    return F.array([F.array_position(header, name).cast("int") - 1 for name in names])
+
+
 def quote_csv_field(text: Column) -> Column:
     """Put a text in quotes, doubling those inside it."""
     return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
@@ -34,5 +68,8 @@ def quote_csv_field(text: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(is_quoted, _inside(field)).otherwise(field)
+
+
+def _inside(quoted: Column) -> Column:
+    return F.replace(F.substr(quoted, F.lit(2), F.length(quoted) - 2), F.lit('""'), F.lit('"'))

@@ -1,10 +1,11 @@
 """Strict reading of JSON text.
 
-``from_json`` alone ignores whatever follows the first value, takes an object for an array of one,
-and gives up on a whole array over one odd element. These functions close those gaps.
+``from_json`` alone ignores whatever follows the first value and takes an object for an array of
+one. These functions close those gaps. What they give up on gets a second reading in
+``json_repair``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,42 +21,52 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from tallymill.functions.columns import bind
+from tallymill.functions.parsing import is_whole_number
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A member's value with an exponent or with more digits than a decimal holds.
+_INEXACT_NUMBER = r":\s*+-?(?:[0-9.]{38}|[0-9.]++[eE])"
 
 
-def json_records(text: Column, schema: StructType) -> Column:
-    """Read an array into one struct per element, for ``record_values`` to type.
+def may_be_rounded(text: Column) -> Column:
+    """Tell whether a JSON text may hold a number that the parser would not read exactly."""
+    return text.rlike(_INEXACT_NUMBER)
 
-    An element that is no object has all members null. Any text but one valid array gives null.
-    """
-    record = _loose_record(schema)
-    elements = _whole_value(text, ArrayType(StringType()))
-    one_by_one = F.transform(elements, lambda element: F.from_json(element, record, _STRICT))
-    return F.coalesce(_whole_value(text, ArrayType(record)), one_by_one)
 
+def loose_record(schema: StructType) -> StructType:
+    """Return a record type that takes each member as a variant, for ``json_value`` to type."""
+    return StructType([StructField(name, VariantType()) for name in schema.names])
 
-def json_envelope(text: Column, data: str, schema: StructType, others: Sequence[str]) -> Column:
-    """Read an object into a struct of its ``data`` as ``json_records`` and its ``others`` as text.
 
-    Any text but one valid object gives null.
-    """
+def json_records(text: Column, record: DataType) -> Column:
+    """Read an array of objects and nulls; any other text gives null."""
+    return _whole_value(text, ArrayType(record))
 
-    def envelope(data_type: DataType) -> Column:
-        members = [StructField(name, StringType()) for name in others]
-        return _whole_value(text, StructType([StructField(data, data_type), *members]))
 
-    def with_records(found: Column) -> Column:
-        members = [found[name].alias(name) for name in others]
-        parsed = F.struct(json_records(found[data], schema).alias(data), *members)
-        return F.when(found.isNotNull(), parsed)
+def json_envelope(text: Column, record: DataType, data: str, others: Sequence[str]) -> Column:
+    """Read an object into a struct of its array ``data`` and its ``others`` as text."""
+    members = [StructField(name, StringType()) for name in others]
+    return _whole_value(text, StructType([StructField(data, ArrayType(record)), *members]))
 
-    regular = envelope(ArrayType(_loose_record(schema)))
-    return F.coalesce(regular, _evaluated_once(envelope(StringType()), with_records))
 
+def json_kind(value: Column) -> Column:
+    """Name a variant's kind: bigint, double, boolean, string, struct or array; null has none."""
+    name = F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
+    renamed = F.when(name == "object", "struct").when(name == "decimal", "double")
+    return renamed.when(name != "void", name)
 
-def record_values(record: Column, schema: StructType) -> list[Column]:
-    """Return the typed columns of one of the ``json_records``; a value of another kind is null."""
-    return [_typed(record[field.name], field.dataType).alias(field.name) for field in schema]
+
+def json_value(value: Column, data_type: DataType) -> Column:
+    """Return a variant as a value of the type, or null if it is of another kind."""
+    kind, converted = F.schema_of_variant(value), value.try_cast(data_type)
+    if isinstance(data_type, (BooleanType, StringType)):
+        return F.when(kind == data_type.simpleString().upper(), converted)
+    is_number = ~kind.isin("STRING", "BOOLEAN")
+    if isinstance(data_type, IntegralType):
+        is_whole = (kind == "BIGINT") | bind(value.cast("string"), is_whole_number)
+        return F.when(is_number & is_whole, converted)
+    return F.when(is_number, converted) if isinstance(data_type, NumericType) else converted
 
 
 def _whole_value(text: Column, data_type: DataType) -> Column:
@@ -72,28 +83,4 @@ def _whole_value(text: Column, data_type: DataType) -> Column:
         return F.when(intact & (F.array_size(parsed["values"]) == 1), F.get(parsed["values"], 0))
 
     options = {**_STRICT, "columnNameOfCorruptRecord": "_fault"}
-    return _evaluated_once(F.from_json(wrapped, wrapper, options), only_value)
-
-
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Apply a function that mentions a costly value several times without computing it again."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _loose_record(schema: StructType) -> StructType:
-    """Take all members but texts as variants, which accept a value of any kind."""
-    kinds = [StringType() if isinstance(f.dataType, StringType) else VariantType() for f in schema]
-    return StructType([StructField(name, kind) for name, kind in zip(schema.names, kinds)])
-
-
-def _typed(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, StringType):
-        return value
-    kind, converted = F.schema_of_variant(value), value.try_cast(data_type)
-    if isinstance(data_type, BooleanType):
-        return F.when(kind == "BOOLEAN", converted)
-    is_number = ~kind.isin("STRING", "BOOLEAN")
-    if isinstance(data_type, IntegralType):
-        is_whole = (kind == "BIGINT") | (value.try_cast("decimal(38,18)") == converted)
-        return F.when(is_number & is_whole, converted)
-    return F.when(is_number, converted) if isinstance(data_type, NumericType) else converted
+    return bind(F.from_json(wrapped, wrapper, options), only_value)

@@ -71,6 +71,17 @@ def parse_as(text: Column, data_type: DataType) -> Column:
     return F.when(_has_plain_form(text, data_type), value)
 
 
+def is_whole_number(text: Column) -> Column:
+    """Tell from its digits, without rounding, whether a number such as ``1.50e1`` is whole."""
+    mantissa = F.regexp_extract(text, "^[^eE]*", 0)
+    exponent = F.zeroifnull(F.regexp_extract(text, "[eE](.*)", 1).try_cast("double"))
+    digits = F.regexp_replace(mantissa, "[^0-9]", "")
+    significant = F.rtrim(digits, F.lit("0"))
+    trailing_zeros = F.length(digits) - F.length(significant)
+    places = F.length(F.regexp_extract(mantissa, r"\.([0-9]*)", 1)) - trailing_zeros
+    return (significant == "") | (places <= exponent)
+
+
 def inferred_type(text: Column, candidates: Sequence[DataType]) -> Column:
     """Aggregate: name the first candidate type that all non-null texts fit.
 

@@ -1,23 +1,25 @@
 """The job that takes a folder of delivered files into a table, and lists those it cannot read."""
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.columns import Schema
 from tallymill.sources.csv_deliveries import ingest_csv
-from tallymill.sources.deliveries import Ingest, read_deliveries
+from tallymill.sources.deliveries import FILE_ID, Ingest, read_deliveries
 from tallymill.sources.json_files import ingest_envelopes, ingest_json_arrays
+from tallymill.sources.literal import literal_table
 from tallymill.sources.tables import ParquetTable, Table
 from tallymill.sources.workbooks import ingest_workbooks
-from tallymill.storage import require_not_an_input
+from tallymill.storage import list_names, require_not_an_input
 
-# Each form of delivery, with the names of its files and its reader.
+# Each form of delivery, with the suffix of its files and its reader.
 FORMS: dict[str, tuple[str, Callable[..., Ingest]]] = {
-    "csv": ("*.csv", ingest_csv),
-    "json": ("*.json", ingest_json_arrays),
-    "envelope": ("*.json", ingest_envelopes),
-    "xlsx": ("*.xlsx", ingest_workbooks),
+    "csv": (".csv", ingest_csv),
+    "json": (".json", ingest_json_arrays),
+    "envelope": (".json", ingest_envelopes),
+    "xlsx": (".xlsx", ingest_workbooks),
 }
 
 
@@ -32,14 +34,30 @@ def run_intake(
 ) -> DataFrame:
     """Replace the target with the records of all readable files, and return it as read back.
 
-    The other files are listed in ``rejects_dir``. The ``options`` go to the form's reader.
+    Everything else in the folder is listed in ``rejects_dir``: with the reader's reason, as
+    ``empty``, or as ``unexpected`` if it is hidden, a folder, or lacks the form's suffix in any
+    case. The ``options`` go to the form's reader.
     """
     if form not in FORMS:
         raise ValueError(f"unknown form {form!r}; choose from {list(FORMS)}")
-    pattern, read = FORMS[form]
-    deliveries = read_deliveries(spark, folder, pattern)
+    suffix, read = FORMS[form]
+    any_case = "".join(f"[{letter}{letter.upper()}]" for letter in suffix)
+    deliveries = read_deliveries(spark, folder, f"*{any_case}")
     require_not_an_input(rejects_dir, deliveries)
     if isinstance(target, ParquetTable):
         require_not_an_input(target.path, deliveries)
-    target.replace(read(deliveries, schema, **options).report_to(rejects_dir))
+    ingest = read(deliveries, schema, **options)
+    rejects = ingest.rejects.union(_passed_over(deliveries, folder))
+    target.replace(Ingest(ingest.records, rejects).report_to(rejects_dir))
     return target.read(spark)
+
+
+def _passed_over(deliveries: DataFrame, folder: str) -> DataFrame:
+    """List the folder's entries that are no deliveries. Spark lists an empty file but skips it."""
+    spark = deliveries.sparkSession
+    listed = {unquote(file.rpartition("/")[2]) for file in deliveries.inputFiles()}
+    entries = [
+        (name, "empty" if name in listed else "unexpected") for name in list_names(spark, folder)
+    ]
+    everything = literal_table(spark, entries, f"{FILE_ID} string, reason string")
+    return everything.join(deliveries.select(FILE_ID), FILE_ID, "left_anti")

@@ -34,19 +34,23 @@ SCHEMAS = {
     "legacy_csv_files": (
         "file_id bigint, declared_encoding string, skip_rows int, file_bytes binary"
     ),
+    "order_csv_files": "file_id bigint, file_text string",
     "city_json_files": "file_id bigint, file_text string",
     "api_responses": "response_id bigint, body string",
     "sales_workbooks": "file_id bigint, file_bytes binary",
     "quarterly_workbooks": "file_id bigint, file_bytes binary",
 }
 
-# Landed files were just decoded and given uniform line ends, so reading them needs no checks.
-LANDED_FILES = {"check_encoding": False, "line_end": "\n"}
+# The tables of the order system, whose types are taken from their files.
+ORDER_SYSTEM = ("lineitem", "orders", "customer", "nation", "region", "part")
+
+# Landed files were just decoded and given one header and line end, so they need no checks.
+LANDED_FILES = {"in_schema_order": True, "line_end": "\n"}
 
 
 def table(data_dir: str, name: str) -> ParquetTable:
     """Return the table ``<data_dir>/<name>.parquet``."""
-    return ParquetTable(join_path(data_dir, f"{name}.parquet"), SCHEMAS[name])
+    return ParquetTable(join_path(data_dir, f"{name}.parquet"), SCHEMAS.get(name))
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,6 +85,11 @@ def load_sales_files(spark: SparkSession, data_dir: str) -> CsvDeliveries:
     return CsvDeliveries(load_deliveries(spark, data_dir, "sales_csv_files"))
 
 
+def load_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the order exports of the depots, whose records may span lines."""
+    return load_deliveries(spark, data_dir, "order_csv_files")
+
+
 def land_sales_files(spark: SparkSession, data_dir: str, *, tagged: bool = False) -> str:
     """Put the shops' archived files in a new folder, for the jobs that read a folder of CSV files.
 

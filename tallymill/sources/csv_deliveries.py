@@ -6,8 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
-from tallymill.functions.columns import Schema, as_schema, column
-from tallymill.functions.csv_lines import quote_csv_field, split_csv_line
+from tallymill.functions.columns import Schema, as_schema, bind, column
+from tallymill.functions.csv_lines import (
+    places_in,
+    quote_csv_field,
+    split_csv_line,
+    split_csv_record,
+    split_csv_records,
+)
 from tallymill.functions.missing import empty_as_null
 from tallymill.functions.parsing import inferred_type, null_tokens_as_null, parse_as
 from tallymill.functions.positions import place_in_task
@@ -21,6 +27,7 @@ from tallymill.functions.text import (
 from tallymill.sources.deliveries import (
     CONTENT,
     FILE_ID,
+    MAX_COLUMNS,
     RECORD,
     RECORDS,
     Ingest,
@@ -35,60 +42,101 @@ def ingest_csv(
     *,
     encoding: str = UTF_8,
     skip_rows: int = 0,
-    null_markers: Iterable[str] = (),
+    multiline: bool = False,
+    null_markers: Iterable[str] | None = (),
 ) -> Ingest:
     """Read files that share their encoding and preamble; see ``CsvDeliveries``."""
-    return CsvDeliveries(deliveries, encoding, skip_rows).ingest(schema, null_markers=null_markers)
+    files = CsvDeliveries(deliveries, encoding, skip_rows, multiline=multiline)
+    return files.ingest(schema, null_markers=null_markers)
+
+
+def ingest_csv_exports(deliveries: DataFrame, schema: Schema) -> Ingest:
+    """Read files as ``write_csv`` makes them: with quoted line breaks, and only empty for null."""
+    return ingest_csv(deliveries, schema, multiline=True, null_markers=None)
+
+
+def header_names(headers: DataFrame) -> list[str]:
+    """Return the distinct names in a column of headers, ordered by their leftmost place."""
+    places = headers.select(F.posexplode(headers[0]).alias("place", "name"))
+    found = places.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name")
+    names = [row.name for row in found.take(MAX_COLUMNS + 1)]
+    if len(names) > MAX_COLUMNS:
+        raise ValueError("the files do not share their header names")
+    return names
 
 
 class CsvDeliveries:
-    """Deliveries that hold header CSV with one record per line.
+    """Deliveries that hold header CSV.
 
     ``encoding`` and ``skip_rows``, the number of lines before the header, are each either one
     value for all files or a column of the deliveries. A file that fails to decode has no records.
     Empty lines are no records, and columns are found by their header names.
+
+    A record is a line, so a stray quote harms one field at most. With ``multiline``, quoted fields
+    may hold line breaks, and a file that ends inside quotes has no records.
     """
 
     def __init__(
-        self, deliveries: DataFrame, encoding: str | Column = UTF_8, skip_rows: int | Column = 0
+        self,
+        deliveries: DataFrame,
+        encoding: str | Column = UTF_8,
+        skip_rows: int | Column = 0,
+        *,
+        multiline: bool = False,
     ):
-        lines, skip = F.col("_lines"), F.greatest(F.lit(skip_rows), F.lit(0))
+        self._split = split_csv_record if multiline else split_csv_line
+        text, lines = without_byte_order_mark(F.col("_text")), F.col("_lines")
+        cut = F.array_remove(split_csv_records(text), "") if multiline else split_lines(text)
+        skip = F.greatest(F.lit(skip_rows), F.lit(0))
         self._files = (
             deliveries.withColumn("_text", decode_text(F.col(CONTENT), F.lit(encoding)))
-            .withColumn("_lines", split_lines(without_byte_order_mark(F.col("_text"))))
+            .withColumn("_lines", cut)
             .select(
                 FILE_ID,
                 "_text",
-                split_csv_line(empty_as_null(F.get(lines, skip))).alias("_header"),
+                self._split(empty_as_null(F.get(lines, skip))).alias("_header"),
                 F.array_remove(F.slice(lines, skip + 2, F.array_size(lines)), "").alias(RECORDS),
             )
         )
 
     def ingest(
-        self, schema: Schema, *, null_markers: Iterable[str] = (), head: int | None = None
+        self, schema: Schema, *, null_markers: Iterable[str] | None = (), head: int | None = None
     ) -> Ingest:
         """Read ``file_id``, ``record_no`` and the typed columns of the schema.
 
         A value is null if it is absent, does not fit its type, or is a default null token or one
-        of ``null_markers``. With ``head``, only that many records are taken from each file.
+        of ``null_markers``. If those are None, tokens such as ``NA`` are text like any other. With
+        ``head``, only that many records are taken from each file.
         """
-        schema, markers = as_schema(schema), tuple(null_markers)
-        typed = {
-            field.name: parse_as(null_tokens_as_null(column(field.name), markers), field.dataType)
-            for field in schema
-        }
-        return Ingest(self.raw_fields(schema.names, head=head).withColumns(typed), self.rejects())
+        schema = as_schema(schema)
+        texts = {name: column(name) for name in schema.names}
+        if null_markers is not None:
+            markers = tuple(null_markers)
+            texts = {name: null_tokens_as_null(text, markers) for name, text in texts.items()}
+        typed = {field.name: parse_as(texts[field.name], field.dataType) for field in schema}
+        records = self.raw_fields(schema.names, head=head).withColumns(typed)
+        return Ingest(records, self.rejects(schema.names))
 
     def raw_fields(self, names: Sequence[str], *, head: int | None = None) -> DataFrame:
-        """Read the named columns as unquoted text; only empty and absent fields are null."""
-        places = F.array([F.array_position("_header", name).cast("int") - 1 for name in names])
+        """Read the named columns as unquoted text; only empty and absent fields are null.
+
+        A file whose header has none of the names gives no rows.
+        """
         lines = F.col(RECORDS) if head is None else F.slice(RECORDS, 1, head)
-        files = self._files.select(FILE_ID, places.alias("_places"), lines.alias(RECORDS))
+        files = self._files.select(
+            FILE_ID,
+            places_in(F.col("_header"), names).alias("_places"),
+            F.when(_names_any(names), lines).alias(RECORDS),
+        )
         fields = [
             empty_as_null(F.get("_fields", F.col("_places")[place])).alias(name)
             for place, name in enumerate(names)
         ]
-        return _with_fields(explode_records(files)).select(FILE_ID, "record_no", *fields)
+        return self._with_fields(explode_records(files)).select(FILE_ID, "record_no", *fields)
+
+    def column_names(self) -> list[str]:
+        """Return every name that some file's header has."""
+        return header_names(self._files.select("_header"))
 
     def column_types(self) -> DataFrame:
         """Infer the type of each column of each file from all its values, and count the missing.
@@ -98,7 +146,7 @@ class CsvDeliveries:
         named = F.posexplode("_header").alias("_place", "column_name")
         is_missing = F.col("record_no").isNotNull() & F.col("_value").isNull()
         return (
-            _with_fields(explode_records(self._files, keep_empty=True))
+            self._with_fields(explode_records(self._files, keep_empty=True))
             .select(FILE_ID, "record_no", "_fields", named)
             .withColumn("_value", null_tokens_as_null(F.get("_fields", F.col("_place"))))
             .groupBy(FILE_ID, "column_name")
@@ -117,19 +165,34 @@ class CsvDeliveries:
             non_ascii_count(F.col("_text")).alias("non_ascii_chars"),
         )
 
-    def rejects(self) -> DataFrame:
-        """List the files that do not decode, with the reason ``encoding``."""
-        return rejects_where(self._files, F.when(F.col("_text").isNull(), "encoding"))
+    def rejects(self, names: Sequence[str] | None = None) -> DataFrame:
+        """List the files that do not decode, with the reason ``encoding``.
+
+        Given the wanted ``names``, also list those that are ``cut_short`` inside quotes, are
+        ``empty`` of even a header, or have an ``unknown_header`` with none of the names.
+        """
+        reason = F.when(F.col("_text").isNull(), "encoding")
+        if names is not None:
+            reason = (
+                reason.when(F.col(RECORDS).isNull(), "cut_short")
+                .when(F.col("_header").isNull(), "empty")
+                .when(~_names_any(names), "unknown_header")
+            )
+        return rejects_where(self._files, reason)
 
     def write_bundles(self, folder: str, header: Sequence[str], *, tagged: bool = False) -> None:
-        """Replace a folder with a few large CSV files that hold all record lines, unparsed.
+        """Replace a folder with a few large CSV files that hold all record lines under one header.
 
-        Listing and opening millions of small files would cost more than parsing them. All files
-        must have the given ``header``. Lines end in LF, and if ``tagged`` start with ``file_id``.
+        Listing and opening millions of small files would cost more than parsing them. Lines are
+        copied as they are, unless their file has other columns than ``header``; a file with none of
+        them is an error. Lines end in LF, and if ``tagged`` start with ``file_id``.
         """
-        complaint = F.concat(F.lit(f"expected the header {list(header)} in file "), FILE_ID)
-        checked = F.when(F.col("_header") != F.lit(list(header)), F.raise_error(complaint))
-        lines = self._files.withColumn(RECORD, F.explode(checked.otherwise(F.col(RECORDS))))
+        complaint = F.concat(F.lit(f"none of the columns {list(header)} in file "), FILE_ID)
+        checked = F.when(~_names_any(header), F.raise_error(complaint)).otherwise(F.col(RECORDS))
+        own_header = F.col("_header")
+        places = F.when(own_header != F.lit(list(header)), places_in(own_header, header))
+        files = self._files.select(FILE_ID, places.alias("_places"), checked.alias(RECORDS))
+        lines = files.withColumn(RECORD, F.explode(RECORDS)).withColumn(RECORD, self._rearranged())
         # Spark's reader would skip a line of white space, unless an empty field follows.
         line = F.when(F.col(RECORD).contains(","), F.col(RECORD))
         line = line.otherwise(F.concat(RECORD, F.lit(",")))
@@ -142,6 +205,19 @@ class CsvDeliveries:
         text = lines.select(F.concat_ws("\n", F.when(place_in_task() == 1, header_line), line))
         text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(str(folder))
 
+    def _rearranged(self) -> Column:
+        """Return the record with its fields in the order of ``_places``, if there are any."""
+
+        def in_order(fields: Column) -> Column:
+            picked = F.transform("_places", lambda place: quote_csv_field(F.get(fields, place)))
+            return F.array_join(picked, ",", "")
+
+        rewritten = bind(self._split(F.col(RECORD)), in_order)
+        return F.when(F.col("_places").isNull(), F.col(RECORD)).otherwise(rewritten)
+
+    def _with_fields(self, records: DataFrame) -> DataFrame:
+        return records.withColumn("_fields", self._split(F.col(RECORD)))
+
 
-def _with_fields(records: DataFrame) -> DataFrame:
-    return records.withColumn("_fields", split_csv_line(F.col(RECORD)))
+def _names_any(names: Sequence[str]) -> Column:
+    return F.arrays_overlap("_header", F.lit(list(names)))

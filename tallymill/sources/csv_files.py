@@ -1,28 +1,33 @@
 """Reading folders of header CSV files. Large files are split, so they may have any size."""
 
 import codecs
-import csv
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StructType
 
 from tallymill.errors import EncodingError
 from tallymill.functions.columns import Schema, as_schema, column, require_columns
-from tallymill.functions.csv_lines import CSV_DIALECT, split_csv_line
+from tallymill.functions.csv_lines import places_in, split_csv_line
 from tallymill.functions.parsing import (
     inferred_schema,
     inferred_type,
     null_tokens_as_null,
     parse_as,
 )
-from tallymill.sources.lines import FILE_ORDER, first_file_line, read_lines
+from tallymill.functions.text import LATIN_1, UTF_8
+from tallymill.operators.joins import lookup_join
+from tallymill.sources.csv_deliveries import CsvDeliveries, header_names
+from tallymill.sources.deliveries import FILE_ID, read_deliveries
+from tallymill.sources.lines import FILE_ORDER, TextFiles
+from tallymill.staging import fetch_or_stage
 
 _FILE = "_file"
 # Python's canonical names of the supported encodings, with Spark's names for them.
 _CHARSETS = {"utf-8": "UTF-8", "iso8859-1": "ISO-8859-1"}
-_INFERABLE_TYPES = (LongType(), DoubleType(), BooleanType())
+NUMBER_TYPES = (LongType(), DoubleType())
 
 
 def read_csv(
@@ -39,44 +44,54 @@ def read_csv(
     multiline: bool = False,
     line_end: str | None = None,
     file_column: str | None = None,
+    in_schema_order: bool = False,
+    inferable: Sequence[DataType] = (*NUMBER_TYPES, BooleanType()),
 ) -> DataFrame:
     """Read a file or folder into a typed table.
 
-    A value is null if its line ends before it, if it does not fit its type, or if the field is a
-    default null token or one of ``null_markers``. Text is not trimmed. A missing path, an unknown
-    column and a file with another header are errors.
+    Columns are found by name in each file's own header. A value is null if its file lacks the
+    column, if its line ends before it, if it does not fit its type, or if the field is a default
+    null token or one of ``null_markers``. Text is not trimmed, and further fields are ignored.
+    A missing path, a column that no file has, and a file with none of the columns are errors.
 
     Args:
-        schema: All columns of the files, in order. Without it, types are inferred from all the
-            records, which takes another scan; dates then stay text.
+        schema: The columns and their types. Without it, all columns are read and their types are
+            inferred from all the records, which takes another scan; dates then stay text.
         columns: The columns to return; the others are not converted.
         encoding: UTF-8 or Latin-1, by any of their usual names.
-        check_encoding: Scan UTF-8 files first and raise ``EncodingError`` for invalid bytes, which
-            Spark would silently replace.
+        check_encoding: While finding the headers, read UTF-8 files to their end and raise
+            ``EncodingError`` for invalid bytes, which Spark would silently replace.
         skip_rows: The number of lines before the header in each file, empty ones included.
         head: Return only this many records from the start of each file.
-        multiline: Allow line breaks within quoted fields. Each file is then read by one task.
+        multiline: Allow line breaks within quoted fields. Each file is then read whole by one task.
         line_end: What ends a line, if not any of LF, CRLF and CR.
         file_column: The name for a first column that holds each record's file name.
+        in_schema_order: Every file is known to have just the schema's columns, in order, and to be
+            valid in its encoding. This saves the scan that finds the headers.
+        inferable: The types that inference tries, in order, before it settles for text.
     """
     path, charset, markers = str(path), _charset(encoding), tuple(null_markers)
     by_position = skip_rows > 0 or head is not None
-    if by_position and (multiline or line_end):
-        raise ValueError("skip_rows and head need one record per line and the usual line ends")
-    if check_encoding and charset == "UTF-8":
-        _require_utf_8(spark, path)
+    if by_position and multiline:
+        raise ValueError("skip_rows and head need one record per line")
     declared = None if schema is None else as_schema(schema)
-    names = declared.names if declared else _header(spark, path, charset, skip_rows)
-    wanted = list(columns or names)
-    require_columns(names, wanted)
+    known = declared.names if declared else []
+    if declared:
+        require_columns(known, columns or [])
 
-    if by_position:
-        fields = _fields_by_position(spark, path, names, charset, skip_rows, head)
+    if multiline:
+        fields = _fields_of_whole_files(spark, path, charset, known, list(columns or known))
     else:
-        options = {"encoding": charset, "multiLine": multiline, "lineSep": line_end}
-        fields = _fields(spark, path, names, **options)
+        files = TextFiles(spark, path, charset, line_end, skip_rows)
+        if declared and in_schema_order:
+            headers = _Headers(known, known, ",".join(known))
+        else:
+            headers = _find_headers(files, known, check_encoding)
+        lines = _first_records(files, head) if by_position else files.records(headers.usual_line)
+        fields = headers.fields_of(lines, list(columns or known or headers.names))
+    wanted = fields.columns[1:]
     texts = fields.withColumns({n: null_tokens_as_null(column(n), markers) for n in wanted})
-    types = declared or _infer_schema(texts, wanted)
+    types = declared or _infer_schema(texts, wanted, inferable)
     file_name = [F.col(_FILE).alias(file_column)] if file_column else []
     values = [parse_as(column(name), types[name].dataType).alias(name) for name in wanted]
     return texts.select(*file_name, *values)
@@ -89,50 +104,72 @@ def _charset(encoding: str) -> str:
     return _CHARSETS[name]
 
 
-def _require_utf_8(spark: SparkSession, path: str) -> None:
-    faulty = spark.read.text(path).where(~F.is_valid_utf8("value"))
-    (file,) = faulty.select("_metadata.file_path").agg(F.min("file_path")).first()
-    if file:
-        raise EncodingError(f"{file} is not valid UTF-8; it may be Latin-1")
-
-
-def _fields(spark: SparkSession, path: str, names: list[str], **options: object) -> DataFrame:
-    """Return every record's fields as text, using Spark's CSV reader."""
-    as_text = StructType([StructField(name, StringType()) for name in names])
-    reader = spark.read.schema(as_text).options(**CSV_DIALECT)
-    fields = reader.csv(path, enforceSchema=False, **options)
-    return fields.withColumn(_FILE, F.col("_metadata.file_name"))
-
-
-def _header(spark: SparkSession, path: str, charset: str, skip_rows: int) -> list[str]:
-    """Return the column names of one of the files."""
-    line = first_file_line(spark, path, charset, skip_rows + 1)
-    if not line:
-        raise ValueError(f"no header line in {path}")
-    return next(csv.reader([line]))
+@dataclass(frozen=True)
+class _Headers:
+    """All ``names`` in the files, the ``usual`` header, and any ``others`` by path."""
+
+    names: list[str]
+    usual: list[str]
+    usual_line: str
+    others: DataFrame | None = None
+
+    def fields_of(self, lines: DataFrame, wanted: list[str]) -> DataFrame:
+        """Return the file name and the wanted fields of each line, as text."""
+        require_columns(self.names, wanted)
+        places = places_in(F.lit(self.usual), wanted)
+        if self.others is not None:
+            by_path = self.others.select("path", places_in(F.col("header"), wanted).alias("places"))
+            lines = lookup_join(lines, by_path, "path", stored=True)
+            places = F.coalesce("places", places)
+        return lines.withColumn("fields", split_csv_line(F.col("line"))).select(
+            F.col("file_name").alias(_FILE),
+            *(F.get("fields", places[at]).alias(name) for at, name in enumerate(wanted)),
+        )
+
+
+def _find_headers(files: TextFiles, known: list[str], check_encoding: bool) -> _Headers:
+    found = files.headers(check_utf_8=check_encoding and files.charset == "UTF-8")
+    found = fetch_or_stage(found.withColumn("header", split_csv_line(F.col("line"))), "csv-headers")
+    if faulty := found.where(~F.col("is_valid")).first():
+        raise EncodingError(f"{faulty.path} is not valid UTF-8; it may be Latin-1")
+    if known and (foreign := found.where(~F.arrays_overlap("header", F.lit(known))).first()):
+        raise ValueError(f"{foreign.path} has none of the columns {known}")
+
+    counted = found.dropna().groupBy("line", "header").count()
+    forms = counted.orderBy(F.desc("count"), "line").take(2)
+    if not forms:
+        if not known:
+            raise ValueError(f"no header line in {files.path}")
+        return _Headers(known, known, ",".join(known))
+    line, header, _ = forms[0]
+    if len(forms) == 1:
+        return _Headers(list(dict.fromkeys(header)), header, line)
+    names = list(dict.fromkeys([*header, *header_names(found.select("header"))]))
+    return _Headers(names, header, line, found.where(F.col("line") != line))
+
+
+def _first_records(files: TextFiles, head: int | None) -> DataFrame:
+    records = files.records_in_order()
+    if head is None:
+        return records
+    record_no = F.row_number().over(Window.partitionBy("path").orderBy(*FILE_ORDER))
+    return records.withColumn("record_no", record_no).where(F.col("record_no") <= head)
+
+
+def _fields_of_whole_files(
+    spark: SparkSession, path: str, charset: str, known: list[str], wanted: list[str]
+) -> DataFrame:
+    encoding = UTF_8 if charset == "UTF-8" else LATIN_1
+    files = CsvDeliveries(read_deliveries(spark, path), encoding, multiline=True)
+    names = files.column_names()
+    if faulty := files.rejects(known or names).where(F.col("reason") != "empty").first():
+        error = EncodingError if faulty.reason == "encoding" else ValueError
+        raise error(f"{faulty[FILE_ID]} in {path} cannot be read: {faulty.reason}")
+    require_columns(names, wanted)
+    wanted = wanted or names
+    return files.raw_fields(wanted).toDF(_FILE, "_record_no", *wanted).drop("_record_no")
 
 
-def _fields_by_position(
-    spark: SparkSession, path: str, names: list[str], charset: str, skip_rows: int, head: int | None
-) -> DataFrame:
-    """Return the fields of the records after each file's preamble, or of the first of them."""
-    lines, line_no = read_lines(spark, path, charset, skip_rows + 1), F.col("line_no")
-    header = split_csv_line(F.col("line"))
-    complaint = F.raise_error(F.concat(F.lit(f"expected the header {names} in "), F.col("path")))
-    records = lines.where(
-        F.when(line_no.isNull(), F.col("line") != "")
-        .when((line_no == skip_rows + 1) & (header != F.lit(names)), complaint)
-        .otherwise(False)
-    )
-    if head is not None:
-        record_no = F.row_number().over(Window.partitionBy("path").orderBy(*FILE_ORDER))
-        records = records.withColumn("record_no", record_no).where(F.col("record_no") <= head)
-    return records.select("file_name", split_csv_line(F.col("line")).alias("fields")).select(
-        F.col("file_name").alias(_FILE),
-        *(F.get("fields", place).alias(name) for place, name in enumerate(names)),
-    )
-
-
-def _infer_schema(texts: DataFrame, names: list[str]) -> StructType:
-    found = texts.agg(*(inferred_type(column(name), _INFERABLE_TYPES) for name in names)).first()
+def _infer_schema(texts: DataFrame, names: list[str], inferable: Sequence[DataType]) -> StructType:
+    found = texts.agg(*(inferred_type(column(name), inferable) for name in names)).first()
     return inferred_schema(dict(zip(names, found)))

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import columns
+from tallymill.functions.columns import behind_barrier, columns
 from tallymill.session import core_count, scan_tasks
 from tallymill.settings import BLOCK_RECORDS
 from tallymill.sinks.files import write_parquet
@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 FILE_ID, CONTENT = "file_id", "content"
 RECORDS, RECORD = "_records", "_record"
+# No schema is inferred for files that have more column names than this between them.
+MAX_COLUMNS = 16_384
 
 # A row holds at most 2 GB, or 16 ordinary scan tasks' worth. With that many tasks per core no
 # single delivery can hold up the stage.
@@ -48,7 +50,8 @@ def read_deliveries(spark: SparkSession, path: str, pattern: str = "*") -> DataF
 
 def rejects_where(files: DataFrame, reason: Column) -> DataFrame:
     """List the files for which ``reason`` is not null."""
-    return files.select(FILE_ID, reason.alias("reason")).where(F.col("reason").isNotNull())
+    judged = files.select(FILE_ID, behind_barrier(reason).alias("reason"))
+    return judged.where(F.col("reason").isNotNull())
 
 
 def explode_records(files: DataFrame, *, keep_empty: bool = False) -> DataFrame:

@@ -1,25 +1,43 @@
 """Reading JSON: arrays of records, API envelopes and JSON Lines."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from tallymill.functions.columns import Schema, as_schema, columns
-from tallymill.functions.json_values import json_envelope, json_records, record_values
+from pyspark.sql.types import MapType, StringType, StructType, VariantType
+
+from tallymill.functions.columns import Schema, as_schema, behind_barrier, columns
+from tallymill.functions.json_repair import repair_json
+from tallymill.functions.json_values import (
+    json_envelope,
+    json_kind,
+    json_records,
+    json_value,
+    loose_record,
+    may_be_rounded,
+)
+from tallymill.functions.parsing import EMPTY_TYPE
+from tallymill.operators.joins import table_figure
 from tallymill.sources.deliveries import (
     CONTENT,
     FILE_ID,
+    MAX_COLUMNS,
     RECORD,
     RECORDS,
     Ingest,
     explode_records,
     rejects_where,
 )
+from tallymill.staging import fetch_or_stage, stage
 
+_PARSED = "_parsed"
 # Asking for no members makes the parser check the records without building them.
 _NO_MEMBERS = StructType()
+# The columns' types for those inferred types that are not themselves the names of Spark types.
+_STORED_AS = {EMPTY_TYPE: "double", "struct": "variant", "array": "variant"}
 
 
 def read_json(
@@ -39,9 +57,9 @@ def ingest_json_arrays(deliveries: DataFrame, schema: Schema) -> Ingest:
     is no valid array is rejected as ``json`` and gives no records, not even those before the fault.
     """
     schema = as_schema(schema)
-    files = deliveries.select(FILE_ID, json_records(_text(), schema).alias(RECORDS))
-    records = explode_records(files).select(FILE_ID, *record_values(F.col(RECORD), schema))
-    return Ingest(records, _rejects(deliveries, json_records(_text(), _NO_MEMBERS)))
+    files = _parse(deliveries, partial(json_records, record=loose_record(schema)))
+    records = explode_records(files.toDF(FILE_ID, RECORDS)).select(FILE_ID, *_values(schema))
+    return Ingest(records, _rejects(_parse(deliveries, partial(json_records, record=_NO_MEMBERS))))
 
 
 def ingest_envelopes(
@@ -58,17 +76,93 @@ def ingest_envelopes(
     array of records is merely empty.
     """
     schema = as_schema(schema)
-    envelope = json_envelope(_text(), data, schema, copied)
-    members = deliveries.select(FILE_ID, F.inline(F.array(envelope)))
-    records = explode_records(members.toDF(FILE_ID, RECORDS, *copied)).select(
-        FILE_ID, "record_no", *record_values(F.col(RECORD), schema), *columns(copied)
+    envelope = partial(json_envelope, data=data, others=copied)
+    files = _parse(deliveries, partial(envelope, record=loose_record(schema)), data)
+    members = files.select(FILE_ID, f"{_PARSED}.*").toDF(FILE_ID, RECORDS, *copied)
+    records = explode_records(members).select(
+        FILE_ID, "record_no", *_values(schema), *columns(copied)
+    )
+    checked = _parse(deliveries, partial(envelope, record=_NO_MEMBERS), data)
+    return Ingest(records, _rejects(checked))
+
+
+@dataclass(frozen=True)
+class InferredIngest(Ingest):
+    """An ingest whose ``records`` have the columns that ``column_types`` describes."""
+
+    column_types: DataFrame
+
+
+def infer_json_arrays(deliveries: DataFrame) -> InferredIngest:
+    """Read files of record arrays with one schema that is inferred from all the valid ones.
+
+    Every member of a record is a column; of a repeated name the last counts, and elements that are
+    no objects are no records. ``column_types`` has ``column_name``, ``inferred_type``,
+    ``value_count`` and ``missing_count``. A column of several kinds of values is ``string``, unless
+    all are numbers. Columns of ``struct`` and ``array`` are read as variants.
+    """
+    any_record = MapType(StringType(), VariantType())
+    files = stage(_parse(deliveries, partial(json_records, record=any_record)), "json-records")
+    names = F.map_keys(RECORD)
+
+    def is_last_of_its_name(member: Column, at: Column) -> Column:
+        return ~F.array_contains(F.slice(names, at + 2, F.size(names)), member["key"])
+
+    members = F.map_from_entries(F.filter(F.map_entries(RECORD), is_last_of_its_name))
+    elements = explode_records(files.toDF(FILE_ID, RECORDS))
+    records = elements.where(F.col(RECORD).isNotNull()).select(members.alias(RECORD))
+    column_types = fetch_or_stage(_column_types(records), "json-columns")
+
+    found = column_types.orderBy("column_name").take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError("the records do not share their member names; declare a schema")
+    values = [
+        F.col(RECORD)[name].try_cast(_STORED_AS.get(kind, kind)).alias(name)
+        for name, kind, *_ in found
+    ]
+    return InferredIngest(records.select(values), _rejects(files), column_types)
+
+
+def _column_types(records: DataFrame) -> DataFrame:
+    kinds, values = F.col("kinds"), F.col("value_count")
+    fitting = (
+        F.when(values == 0, EMPTY_TYPE)
+        .when(F.size(kinds) == 1, kinds[0])
+        .when(F.sort_array(kinds) == F.lit(["bigint", "double"]), "double")
+        .otherwise("string")
+    )
+    missing = (table_figure(records, F.count("*")) - values).alias("missing_count")
+    return (
+        records.select(F.explode(RECORD).alias("column_name", "value"))
+        .withColumn("kind", json_kind(F.col("value")))
+        .groupBy("column_name")
+        .agg(F.collect_set("kind").alias("kinds"), F.count("kind").alias("value_count"))
+        .select("column_name", fitting.alias("inferred_type"), values, missing)
+    )
+
+
+def _parse(
+    deliveries: DataFrame, read: Callable[[Column], Column], data: str | None = None
+) -> DataFrame:
+    """Return each file's id and what ``read`` makes of it. Only files that fail go to Python."""
+
+    @F.arrow_udf("string")
+    def repaired(texts: pa.Array) -> pa.Array:
+        results = [text and repair_json(text, data) for text in texts.to_pylist()]
+        return pa.array(results, pa.string())
+
+    text, parsed = F.try_validate_utf8(F.col(CONTENT).cast("string")), F.col(_PARSED)
+    return (
+        deliveries.withColumn(_PARSED, behind_barrier(F.when(~may_be_rounded(text), read(text))))
+        .withColumn("_repaired", repaired(F.when(parsed.isNull(), text)))
+        .select(FILE_ID, F.coalesce(parsed, read(F.col("_repaired"))).alias(_PARSED))
     )
-    return Ingest(records, _rejects(deliveries, json_envelope(_text(), data, _NO_MEMBERS, ())))
 
 
-def _text() -> Column:
-    return F.try_validate_utf8(F.col(CONTENT).cast("string"))
+def _values(schema: StructType) -> list[Column]:
+    record = F.col(RECORD)
+    return [json_value(record[field.name], field.dataType).alias(field.name) for field in schema]
 
 
-def _rejects(deliveries: DataFrame, parsed: Column) -> DataFrame:
-    return rejects_where(deliveries.where(parsed.isNull()), F.lit("json"))
+def _rejects(files: DataFrame) -> DataFrame:
+    return rejects_where(files, F.when(F.col(_PARSED).isNull(), "json"))

@@ -1,55 +1,100 @@
-"""Reading text files so that the order of their lines is known, while they are still split."""
+"""Reading text files that start with a header, as lines that know their ``path``, still split."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Ordering the lines of one file by these columns restores their order in it.
 FILE_ORDER = ("split_start", "arrival")
+# Unicode reserves this code point for uses like standing between fields that are not to be cut.
+_NO_CHARACTER = chr(0xFFFF)
+_NOT_BLANK = r"[^\x00-\x20]"
+
+
+@dataclass(frozen=True)
+class TextFiles:
+    """A file or folder, with its charset, its line end if not any usual one, and its preamble."""
+
+    spark: SparkSession
+    path: str
+    charset: str
+    line_end: str | None = None
+    skip_rows: int = 0
+
+    def headers(self, *, check_utf_8: bool) -> DataFrame:
+        """Return each file's header ``line``, and whether the file ``is_valid`` UTF-8 if asked.
+
+        Without that check only first splits are read. Either way a task passes on only a few lines
+        per file. Unless there is a preamble, blank lines before the header are passed over.
+        """
+        lines = self._scan(F.lit(check_utf_8) | (F.col("_metadata.file_block_start") == 0))
+        is_faulty = F.lit(check_utf_8) & ~F.is_valid_utf8("line")
+        counts = F.lit(self.skip_rows > 0) | F.col("line").rlike(_NOT_BLANK)
+        line_no = F.row_number().over(Window.partitionBy("path", "is_faulty").orderBy("arrival"))
+        return (
+            lines.withColumn("is_faulty", is_faulty)
+            .where(F.col("is_faulty") | ((F.col("split_start") == 0) & counts))
+            .withColumn("line_no", line_no)
+            .where(F.col("line_no") <= self.skip_rows + 1)
+            .groupBy("path")
+            .agg(
+                F.bool_and(~F.col("is_faulty")).alias("is_valid"),
+                F.max(F.when(F.col("line_no") > self.skip_rows, F.col("line"))).alias("line"),
+            )
+        )
+
+    def records(self, usual_header: str) -> DataFrame:
+        """Return the lines after each file's header, but for blank ones, without a shuffle.
+
+        Spark's CSV reader is what knows the first line of a file. It is kept from parsing here, and
+        is told the ``usual_header`` only so that it does not warn about every file.
+        """
+        reader = self.spark.read.schema(StructType().add(usual_header, "string"))
+        lines = reader.csv(
+            self.path,
+            sep=_NO_CHARACTER,
+            quote="",
+            header=True,
+            encoding=self.charset,
+            lineSep=self.line_end,
+        )
+        origin = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+        return lines.select("*", *origin).toDF("line", "path", "file_name")
+
+    def records_in_order(self) -> DataFrame:
+        """Return the lines after each file's preamble and header, with the ``FILE_ORDER`` columns.
+
+        The header must lie in the file's first split, which is checked. Only first splits are
+        shuffled, and ``spark.sql.files.maxPartitionBytes`` bounds each of them.
+        """
+        split_start, leading = F.col("_metadata.file_block_start"), self.skip_rows + 1
+        in_split = Window.partitionBy("path").orderBy("arrival")
+        place, is_last = F.row_number().over(in_split), F.lead("arrival").over(in_split).isNull()
+        ends_early = (place < leading) & is_last & F.col("has_more")
+        complaint = F.concat(F.lit(f"fewer than {leading} lines in the first split of "), "path")
+        is_record = F.when(ends_early, F.raise_error(complaint)).otherwise(place > leading)
 
+        opening = self._scan(split_start == 0).withColumn("is_record", is_record).where("is_record")
+        lines = opening.drop("is_record").unionByName(self._scan(split_start > 0))
+        return lines.where(F.col("line") != "").drop("has_more")
 
-def read_lines(spark: SparkSession, path: str, charset: str, numbered: int) -> DataFrame:
-    """Return every ``line`` with its ``path``, ``file_name`` and the ``FILE_ORDER`` columns.
-
-    ``line_no`` counts the first ``numbered`` lines of each file from 1 and is null after them.
-    Those lines must lie in the file's first split, which is checked. Only first splits are
-    shuffled, and ``spark.sql.files.maxPartitionBytes`` bounds each of them.
-    """
-    split_start = F.col("_metadata.file_block_start")
-    in_split = Window.partitionBy("path").orderBy("arrival")
-    place = F.row_number().over(in_split)
-    ends_early = (place < numbered) & F.lead("arrival").over(in_split).isNull() & F.col("has_more")
-    complaint = F.concat(F.lit(f"fewer than {numbered} lines in the first split of "), "path")
-    line_no = F.when(ends_early, F.raise_error(complaint)).when(place <= numbered, place)
-
-    opening = _scan(spark, path, charset, split_start == 0).withColumn("line_no", line_no)
-    rest = _scan(spark, path, charset, split_start > 0)
-    return opening.unionByName(rest, allowMissingColumns=True).drop("has_more")
-
-
-def first_file_line(spark: SparkSession, path: str, charset: str, line_no: int) -> str | None:
-    """Return the line of this number from one of the files, or None if it has fewer."""
-    some_file = spark.read.text(path).select("_metadata.file_path").first()
-    if some_file is None:
-        return None
-    in_file = F.col("_metadata.file_path") == some_file[0]
-    opening = _scan(spark, path, charset, in_file & (F.col("_metadata.file_block_start") == 0))
-    found = opening.orderBy("arrival").offset(line_no - 1).first()
-    return found and found["line"]
-
-
-def _scan(spark: SparkSession, path: str, charset: str, splits: Column) -> DataFrame:
-    line = F.col("value")
-    split_end = F.col("_metadata.file_block_start") + F.col("_metadata.file_block_length")
-    return (
-        spark.read.text(path)
-        .where(splits)
-        .select(
-            (line if charset == "UTF-8" else F.decode(line.cast("binary"), charset)).alias("line"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            (split_end < F.col("_metadata.file_size")).alias("has_more"),
-            # A split is always read from front to back, so a rerun gives the same order.
-            F.monotonically_increasing_id().alias("arrival"),
+    def _scan(self, splits: Column) -> DataFrame:
+        line = F.col("value")
+        if self.charset != "UTF-8":
+            line = F.decode(line.cast("binary"), self.charset)
+        split_end = F.col("_metadata.file_block_start") + F.col("_metadata.file_block_length")
+        return (
+            self.spark.read.text(self.path, lineSep=self.line_end)
+            .where(splits)
+            .select(
+                line.alias("line"),
+                F.col("_metadata.file_path").alias("path"),
+                F.col("_metadata.file_name"),
+                F.col("_metadata.file_block_start").alias("split_start"),
+                (split_end < F.col("_metadata.file_size")).alias("has_more"),
+                # A split is always read from front to back, so a rerun gives the same order.
+                F.monotonically_increasing_id().alias("arrival"),
+            )
         )
-    )

@@ -23,8 +23,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tallymill.functions.columns import Schema, as_schema
-from tallymill.functions.parsing import EMPTY_TYPE, inferred_schema, parse_as
+from tallymill.functions.columns import Schema, as_schema, bind
+from tallymill.functions.parsing import EMPTY_TYPE, inferred_schema, is_whole_number, parse_as
 from tallymill.sources.deliveries import CONTENT, FILE_ID, Ingest, rejects_where, spread_over_cores
 from tallymill.sources.xlsx_cells import BOOLEAN, DAMAGE, NUMBER, TEXT, read_sheets
 from tallymill.staging import stage
@@ -126,6 +126,31 @@ class Workbooks:
         )
         return Ingest(records, self.rejects(sheet))
 
+    def discover_crosstab(self, sheet: Sheet | None, cell_type: DataType) -> Ingest:
+        """Read a sheet with labels in column A and two header rows, whatever those headers say.
+
+        Every later column with a lower header counts. Each data row gives, for each such column,
+        ``file_id``, ``row_no``, ``column_no``, ``label``, ``upper``, ``lower`` and ``value``.
+        """
+        # Cell A1 heads the labels, so it is not carried over the columns beside it.
+        pairs = F.transform(_header_pairs(first=2), lambda pair, at: F.struct(at + 1, pair))
+        place, pair = F.col("column_no"), F.col("pair")
+        cells = (
+            self._rows(sheet, F.array(), header_rows=2, pairs=pairs)
+            .select("*", F.inline("pairs").alias("column_no", "pair"))
+            .where((place > 1) & pair[1].isNotNull())
+            .select(
+                FILE_ID,
+                "row_no",
+                place,
+                F.get("texts", 0).alias("label"),
+                pair[0].alias("upper"),
+                pair[1].alias("lower"),
+                _cell(place, cell_type).alias("value"),
+            )
+        )
+        return Ingest(cells, self.rejects(sheet))
+
     def column_types(self, sheet: Sheet | None = None) -> DataFrame:
         """Count the kinds of cells below each header name, and name the type that fits them all.
 
@@ -181,24 +206,26 @@ class Workbooks:
         """Return each ``file_id`` with its sheet names in ``tabs``, or null if it is unreadable."""
         return self.blocks.where(F.col("sheet").isNull()).select(FILE_ID, "tabs")
 
-    def _rows(self, sheet: Sheet | None, places: Column, header_rows: int = 1) -> DataFrame:
+    def _rows(
+        self, sheet: Sheet | None, places: Column, header_rows: int = 1, **per_block: Column
+    ) -> DataFrame:
         """Return a sheet's data rows with ``places``, the wanted column numbers or 0 if absent."""
         blocks = self.blocks
         if sheet is not None:
             blocks = blocks.where(F.col("sheet" if isinstance(sheet, str) else "tab_no") == sheet)
         return (
-            blocks.withColumn("places", places.cast("array<int>"))
-            .select(FILE_ID, "sheet", "headers", "places", F.inline("rows"))
+            blocks.withColumns({"places": places.cast("array<int>"), **per_block})
+            .select(FILE_ID, "sheet", "headers", "places", *per_block, F.inline("rows"))
             .where(F.col("row_no") > header_rows)
         )
 
 
-def _header_pairs() -> Column:
+def _header_pairs(first: int = 1) -> Column:
     """Return each column's upper and lower header; a merged upper one is carried rightwards."""
     uppers, lowers = F.col("headers")[0], F.col("headers")[1]
 
     def pair(lower: Column, at: Column) -> Column:
-        upper = F.try_element_at(F.array_compact(F.slice(uppers, 1, at + 1)), F.lit(-1))
+        upper = F.try_element_at(F.array_compact(F.slice(uppers, first, at + 2 - first)), F.lit(-1))
         return F.array(upper, lower)
 
     return F.transform(lowers, pair)
@@ -215,8 +242,8 @@ def _cell(place: Column, data_type: DataType) -> Column:
         return F.when(kind == BOOLEAN, text.try_cast("boolean"))
     if isinstance(data_type, IntegralType):
         # Whole numbers may also be stored with a point or an exponent.
-        number = text.try_cast("decimal(38,18)")
-        whole = F.when(number % 1 == 0, number.try_cast(data_type))
+        number = text.try_cast("decimal(38,0)").try_cast(data_type)
+        whole = F.when(bind(text, is_whole_number), number)
         return F.when(kind == NUMBER, F.coalesce(text.try_cast(data_type), whole))
     if isinstance(data_type, NumericType):
         return F.when(kind == NUMBER, parse_as(text, data_type))

@@ -3,7 +3,7 @@ import pytest
 from tallymill.jobs.intake import run_intake
 from tallymill.sources.tables import ParquetTable
 from tests.support.plain_xlsx import make_workbook
-from tests.support.results import rows_of
+from tests.support.results import assert_same_rows
 
 RECORDS = '[{"city": "Sévre", "sales": 7}]'
 SHEETS = {"Cover": [["Report"]], "Sales": [["sales", "city"], [7, "Sévre"]]}
@@ -28,11 +28,15 @@ def test_a_damaged_file_is_listed_and_the_others_are_loaded(
     # This file is corrupted on purpose.
     (inbox / f"bad.{suffix}").write_bytes(content[:20] + b"\xff")
     (inbox / "notes.txt").write_text("no delivery")
+    (inbox / f"UPPER 5%.{suffix.upper()}").write_bytes(content)
+    (inbox / f"no bytes.{suffix}").touch()
 
     target = ParquetTable(tmp_path / "table")
     loaded = run_intake(spark, form, inbox, "city string, sales int", target, rejects, **options)
-    assert rows_of(loaded.select("file_id", "city", "sales")) == [(f"good.{suffix}", "Sévre", 7)]
-    assert rows_of(spark.read.parquet(rejects)) == [(f"bad.{suffix}", reason)]
+    expected = [(name, "Sévre", 7) for name in (f"good.{suffix}", f"UPPER 5%.{suffix.upper()}")]
+    assert_same_rows(loaded.select("file_id", "city", "sales"), expected)
+    listed = {f"bad.{suffix}": reason, "notes.txt": "unexpected", f"no bytes.{suffix}": "empty"}
+    assert_same_rows(spark.read.parquet(rejects), listed.items())
 
 
 @pytest.mark.parametrize(("table", "rejects"), [("inbox", "rejects"), ("table", ".")])

@@ -6,11 +6,13 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from tallymill.errors import EncodingError, UnknownColumnError
-from tallymill.session import core_count, session_settings
-from tallymill.sources.csv_deliveries import CsvDeliveries
+from tallymill.session import core_count, scan_tasks, session_settings
+from tallymill.sinks.files import write_csv
+from tallymill.sources.csv_deliveries import CsvDeliveries, ingest_csv_exports
 from tallymill.sources.csv_files import read_csv
 from tallymill.sources.deliveries import read_deliveries
 from tallymill.sources.literal import literal_table
+from tests.support.awkward_tables import NAMES
 from tests.support.results import assert_same_rows, data_files, plan_of, rows_of
 
 SCHEMA = "city string, sales bigint"
@@ -59,12 +61,58 @@ def test_a_missing_path_and_an_unknown_column_are_errors(spark, folder):
 
 
 @pytest.mark.parametrize("head", [None, 1])
-def test_a_file_with_another_header_is_an_error(spark, folder, head):
-    path = folder(a="city,sales\nOak,1\n", b="sales,city\n2,Elm\n")
-    with pytest.raises((Py4JJavaError, PySparkException), match="b.csv"):
+def test_a_file_with_none_of_the_columns_is_an_error(spark, folder, head):
+    path = folder(a="city,sales\nOak,1\n", b="Sales,City\n2,Elm\n")
+    with pytest.raises(ValueError, match="b.csv"):
         read_csv(spark, path, SCHEMA, head=head).collect()
 
 
+@pytest.mark.parametrize("head", [None, 9])
+def test_all_readers_agree_on_wide_lines_other_orders_and_stray_quotes(
+    spark, folder, tmp_path_factory, head
+):
+    # The lines are malformed on purpose.
+    path = folder(
+        a=f'id,city,sales\nA1,Oak,1{"," * 25_000}\n"A2,Elm,2\n"A3,"Ash, East",3\nA"4,Fir",4\n',
+        b='\ufeffsales,"city"\r\n5,"Yew ""Y"""\r\nsales,"city"\r\n',
+        c="city\nBay,6",
+    )
+    expected = [("Oak", 1), ("Elm", 2), ("Ash, East", 3), ('Fir"', 4), ('Yew "Y"', 5)]
+    expected += [("city", None), ("Bay", None)]
+    assert_same_rows(read_csv(spark, path, SCHEMA, head=head), expected)
+
+    deliveries, bundles = CsvDeliveries(read_deliveries(spark, path)), tmp_path_factory.mktemp("b")
+    assert_same_rows(deliveries.ingest(SCHEMA, head=head).records.select("city", "sales"), expected)
+    deliveries.write_bundles(bundles, ["id", "city", "sales"])
+    assert_same_rows(read_csv(spark, bundles, SCHEMA), expected)
+
+
+def test_files_with_headers_of_their_own_are_still_split_and_not_shuffled(spark, folder):
+    path = folder(
+        a="city,sales\n" + "".join(f"a{n},{n}\n" for n in range(300)),
+        b="sales,note,city\n" + "".join(f"{n},x,b{n}\n" for n in range(300)),
+    )
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        records = read_csv(spark, path)
+        assert scan_tasks(records) > 8
+        assert "Exchange hashpartitioning" not in plan_of(records, "simple")
+        expected = [row for n in range(300) for row in [(f"a{n}", n, None), (f"b{n}", n, "x")]]
+        assert_same_rows(records, expected)
+
+
+def test_a_delivery_with_none_of_the_columns_is_rejected(spark, folder):
+    ingest = CsvDeliveries(read_deliveries(spark, folder(a="City,Sales\nOak,1\n"))).ingest(SCHEMA)
+    assert (rows_of(ingest.records), rows_of(ingest.rejects)) == ([], [("a.csv", "unknown_header")])
+
+
+def test_an_export_is_ingested_without_damage(spark, tmp_path):
+    names = [*NAMES, '"\n' * 50_000] + ["Oak"] * 30_000
+    rows = [(name or None, at) for at, name in enumerate(names)]
+    write_csv(literal_table(spark, rows, SCHEMA).coalesce(1), tmp_path)
+    records = ingest_csv_exports(read_deliveries(spark, tmp_path), SCHEMA).records
+    assert_same_rows(records.select("city", "sales"), rows)
+
+
 @pytest.mark.parametrize("head", [None, 1])
 def test_latin_1_must_be_declared(spark, folder, head):
     path = folder(a="city,sales\nSão Tomé,1\n".encode("latin-1"))
@@ -132,8 +180,8 @@ def test_bundles_hold_every_record_under_one_header_per_file(spark, tmp_path):
     assert_same_rows(read_csv(spark, tmp_path), expected)
 
 
-def test_a_delivery_with_another_header_is_not_bundled(spark, tmp_path):
-    files = literal_table(spark, [(12, "sales,city\n2,Elm\n")], "file_id int, content string")
+def test_a_delivery_with_none_of_the_columns_is_not_bundled(spark, tmp_path):
+    files = literal_table(spark, [(12, "Sales,City\n2,Elm\n")], "file_id int, content string")
     with pytest.raises((Py4JJavaError, PySparkException), match="in file 12"):
         CsvDeliveries(files).write_bundles(tmp_path, ["city", "sales"])
 

@@ -1,7 +1,9 @@
 import datetime
 import random
+from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import LongType
 
 from tallymill.sources.deliveries import read_deliveries
 from tallymill.sources.literal import literal_table
@@ -119,3 +121,19 @@ def test_random_damage_is_recognized_or_harmless():
         except DAMAGE:
             continue
         assert found == expected
+
+
+def test_a_tiny_fraction_is_no_whole_number(spark):
+    content = make_workbook({"S": [["n"], [1e-30], [Decimal("5.0000000000000000001")], [1.5e16]]})
+    files = literal_table(spark, [(1, content)], "file_id int, content binary")
+    assert_same_rows(Workbooks.open(files).values("n bigint"), [(None,), (None,), (15 * 10**15,)])
+
+
+def test_headers_are_discovered_from_the_second_column_on(spark):
+    rows = [["Report", None, "Q3"], ["City", "Old", "Jul", None, "Jul"], ["Oak", 1, 2, 3]]
+    files = literal_table(spark, [(1, make_workbook({"S": rows}))], "file_id int, content binary")
+    cells = Workbooks.open(files).discover_crosstab("S", LongType()).records
+    assert_same_rows(
+        cells.drop("file_id", "row_no"),
+        [(2, "Oak", None, "Old", 1), (3, "Oak", "Q3", "Jul", 2), (5, "Oak", "Q3", "Jul", None)],
+    )
