@@ -12,20 +12,26 @@ from pyspark.sql.types import LongType
 from tallymill.analytics.deliveries import city_sales_by_source, reconcile_sheets
 from tallymill.functions.calendar import QUARTERS
 from tallymill.functions.columns import as_schema
+from tallymill.operators.cleaning import decimals_as_double
 from tallymill.operators.reshape import crosstab_to_long, union_tagged
 from tallymill.plans.tables import (
     CITY_SALES,
     LANDED_FILES,
+    ORDER,
     OUTLET_RECORD,
     SHOP_RECORD,
     land_sales_files,
     load_branch_exports,
     load_deliveries,
+    load_order_files,
     load_sales_files,
 )
+from tallymill.session import session_settings
+from tallymill.sinks.files import write_parquet
+from tallymill.sources.csv_deliveries import ingest_csv_exports
 from tallymill.sources.csv_files import read_csv
 from tallymill.sources.deliveries import FILE_ID, Ingest
-from tallymill.sources.json_files import ingest_envelopes, ingest_json_arrays
+from tallymill.sources.json_files import infer_json_arrays, ingest_envelopes, ingest_json_arrays
 from tallymill.sources.workbooks import Sheet, Workbooks, ingest_workbooks
 from tallymill.storage import new_run_folder
 
@@ -70,6 +76,12 @@ def csv_scan_null_markers(
     return _reported(ingest).drop("record_no")
 
 
+def csv_scan_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders in the depots' exports, whose quoted fields may hold line breaks."""
+    ingest = ingest_csv_exports(load_order_files(spark, data_dir), ORDER)
+    return decimals_as_double(_reported(ingest))
+
+
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each branch export, showing where bad values make it text."""
     return load_branch_exports(spark, data_dir).column_types()
@@ -80,6 +92,17 @@ def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reported(_json_files(spark, data_dir))
 
 
+def json_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns and types of the JSON files, found while loading them without a schema."""
+    ingest = infer_json_arrays(load_deliveries(spark, data_dir, "city_json_files"))
+    records = _reported(ingest)
+    # Members may differ in case only, and without any there is no table to store.
+    if records.columns:
+        with session_settings(spark, {"spark.sql.caseSensitive": True}):
+            write_parquet(records, new_run_folder(spark, "outlet-records"))
+    return ingest.column_types
+
+
 def api_envelope_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the API responses, each with its response's status."""
     return _reported(_api_responses(spark, data_dir)).withColumnRenamed(FILE_ID, "response_id")
@@ -114,6 +137,13 @@ def quarterly_workbooks_to_long(spark: SparkSession, data_dir: str) -> DataFrame
     return crosstab_to_long(crosstab, [FILE_ID, "city"], ["quarter", "month"], "sales")
 
 
+def crosstab_header_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the cross-tab workbooks, under whatever quarter and month its file gives it."""
+    books = _workbooks(spark, data_dir, "quarterly_workbooks", "Quarterly").staged()
+    cells = _reported(books.discover_crosstab("Quarterly", LongType()))
+    return cells.toDF(FILE_ID, "row_no", "column_no", "city", "quarter", "month", "sales")
+
+
 def workbook_backup_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each sales workbook's Backup sheet has drifted from its Sales sheet."""
     sheets = ("Sales", "Backup")

@@ -1,36 +1,82 @@
 """The report jobs and daily jobs, from end to end."""
 
+import logging
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallymill.analytics.order_lines import flatten_order_lines
+from tallymill.errors import StageError
+from tallymill.functions.columns import as_schema
 from tallymill.jobs import backfill, daily, sales_report
+from tallymill.jobs.ledgered_intake import LedgeredIntake
 from tallymill.jobs.publishing import publish_if_keyed
 from tallymill.jobs.regional_report import run_regional_report
+from tallymill.jobs.sales_report import ReportConfig
 from tallymill.jobs.warehouse import run_warehouse
 from tallymill.operators import snapshots
 from tallymill.operators.cleaning import decimals_as_double
 from tallymill.operators.quality import reconcile
 from tallymill.plans.tables import (
     LANDED_FILES,
+    ORDER,
+    ORDER_SYSTEM,
     SHOP_RECORD,
     land_sales_files,
     load,
+    load_order_files,
     load_orders,
+    load_sales_files,
     table,
 )
+from tallymill.session import run_together
+from tallymill.sinks.files import write_parquet
 from tallymill.sinks.partitioned import read_partitioned, write_partitioned
+from tallymill.sources.csv_files import NUMBER_TYPES
+from tallymill.sources.deliveries import FILE_ID
 from tallymill.sources.dumps import SNAPSHOT_DATE, daily_dumps
+from tallymill.sources.literal import literal_table
 from tallymill.sources.tables import ParquetTable, Table
 from tallymill.storage import join_path, new_run_folder
 
+log = logging.getLogger(__name__)
+
+_INFERRED_REPORT = "value_col string, region string, value_type string, total double"
+
 
 def config_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the sales files by region and save the report as CSV and Parquet."""
     return sales_report.run_sales_report(spark, _region_sales_config(spark, data_dir))
 
 
+def inferred_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total sales and profit by region from configs without a schema, with the types found."""
+    files, folder = load_sales_files(spark, data_dir), new_run_folder(spark, "sales-files")
+    files.write_bundles(folder, files.column_names())
+    reading = {"line_end": "\n", "inferable": NUMBER_TYPES}
+
+    def report_on(value_col: str) -> DataFrame:
+        output_dir = new_run_folder(spark, f"{value_col}-report")
+        config = ReportConfig(folder, "region", value_col, output_dir=output_dir, reading=reading)
+        try:
+            report = sales_report.run_sales_report(spark, config)
+        except StageError as error:
+            # No records, or a column that is absent or text, leave nothing to report.
+            if error.stage == "save" or not isinstance(error.__cause__, ValueError):
+                raise
+            log.warning("there is no report on %s: %s", value_col, error)
+            return literal_table(spark, [], _INFERRED_REPORT)
+        total, value_type = report.dtypes[-1]
+        figures = F.lit(value_col), "region", F.lit(value_type), F.col(total).cast("double")
+        return report.select(*figures).toDF(*as_schema(_INFERRED_REPORT).names)
+
+    sales, profit = run_together(spark, [partial(report_on, name) for name in ("sales", "profit")])
+    return sales.union(profit)
+
+
 def csv_clean_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales files' mean profit by region, with missing profits counted as 0."""
     return sales_report.aggregate_csv(
@@ -64,6 +110,23 @@ def report_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_report.run_report_batch(spark, configs)
 
 
+def incremental_order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the depots' order files in two runs, and show from the ledger what became of each."""
+    files = load_order_files(spark, data_dir)
+    intake = LedgeredIntake(new_run_folder(spark, "order-intake"), ORDER)
+    (middle,) = files.agg(F.percentile_approx(FILE_ID, 0.5)).first()
+    intake.run(files.where(F.col(FILE_ID) <= middle))
+    intake.run(files)
+    loaded_sales = F.sum("sales").cast("double").alias("loaded_sales")
+    return intake.statement(spark, loaded_sales)
+
+
+def flat_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the order system's lines together with their order, customer, region and product."""
+    flat = flatten_order_lines(*(load(spark, data_dir, name) for name in ORDER_SYSTEM))
+    return write_parquet(flat, new_run_folder(spark, "flat-order-lines"))
+
+
 def regional_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the orders and publish each region's summary and top orders; gives the summary."""
     folder = new_run_folder(spark, "regional-report")
@@ -154,10 +217,10 @@ class _InterruptedOnce(Table):
         self.table.replace(df)
 
 
-def _region_sales_config(spark: SparkSession, data_dir: str) -> sales_report.ReportConfig:
+def _region_sales_config(spark: SparkSession, data_dir: str) -> ReportConfig:
     # The report never computes with dates, so they stay text and are filled like any text.
     schema = SHOP_RECORD.replace("order_date date", "order_date string")
-    return sales_report.ReportConfig(
+    return ReportConfig(
         filepath=land_sales_files(spark, data_dir),
         group_col="region",
         value_col="sales",

@@ -1,10 +1,11 @@
-"""Every query that has a DuckDB statement returns the same rows as that statement."""
+"""Every query has its declared shape, and the same rows as its DuckDB statement if there is one."""
 
 import pytest
 
 from tallymill.plans.catalog import QUERIES
 from tallymill.plans.statements import has_statement, statement
-from tests.support.results import assert_same_rows, run_sql
+from tests.plans.shapes import assert_shape
+from tests.support.results import assert_same_rows, rows_of, run_sql
 
 
 @pytest.mark.parametrize("name", list(filter(has_statement, QUERIES)))
@@ -12,4 +13,12 @@ def test_query_matches_its_statement(spark, data_dir, name):
     names, expected = run_sql(data_dir, statement(name))
     result = QUERIES[name](spark, data_dir)
     assert result.columns == names
-    assert_same_rows(result, expected)
+    rows = rows_of(result)
+    assert_same_rows(rows, expected)
+    assert_shape(name, result.dtypes, rows)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if not has_statement(name)])
+def test_query_without_a_statement_has_its_shape(spark, awkward_dir, name):
+    result = QUERIES[name](spark, awkward_dir)
+    assert_shape(name, result.dtypes, rows_of(result))

@@ -57,6 +57,20 @@ def test_one_sheet_by_name_and_by_position(spark, data_dir):
     assert_same_rows(queries.workbook_scan_sheet(spark, data_dir), expected)
 
 
+def test_every_period_is_discovered(spark, data_dir):
+    expected = []
+    for file_id, sheets in workbooks(data_dir, "quarterly_workbooks").items():
+        sheet = (sheets or {}).get("Quarterly", {})
+        for letter, month in sheet.get(2, {}).items():
+            above = [text for at, text in sheet.get(1, {}).items() if "B" <= at <= letter]
+            quarter, column_no = above[-1] if above else None, ord(letter) - ord("A") + 1
+            for row_no, row in sheet.items():
+                cells = row.get("A"), quarter, month, whole_number(row.get(letter))
+                if row_no > 2 and column_no > 1:
+                    expected.append((file_id, row_no, column_no, *cells))
+    assert_same_rows(queries.crosstab_header_discovery(spark, data_dir), expected)
+
+
 def test_column_types(spark, data_dir):
     cells, places = defaultdict(list), defaultdict(list)
     for sheets in filter(None, workbooks(data_dir).values()):

@@ -64,6 +64,16 @@ ARROW_SCHEMAS = {
     "api_responses": dict(response_id=_ID, body=_TEXT),
     "sales_workbooks": dict(file_id=_ID, file_bytes=pa.binary()),
     "quarterly_workbooks": dict(file_id=_ID, file_bytes=pa.binary()),
+    "order_csv_files": dict(file_id=_ID, file_text=_TEXT),
+    "lineitem": {
+        **dict(l_orderkey=_ID, l_partkey=_ID, l_linenumber=pa.int32()),
+        **dict(l_extendedprice=pa.float64(), l_discount=pa.float64()),
+    },
+    "orders": dict(o_orderkey=_ID, o_custkey=_ID, o_orderdate=pa.timestamp("us")),
+    "customer": dict(c_custkey=_ID, c_name=_TEXT, c_nationkey=pa.int32()),
+    "nation": dict(n_nationkey=pa.int32(), n_regionkey=pa.int32()),
+    "region": dict(r_regionkey=pa.int32(), r_name=_TEXT),
+    "part": dict(p_partkey=_ID, p_type=_TEXT),
 }
 
 
@@ -93,6 +103,8 @@ def build(seed=7):
         "api_responses": _numbered(_envelopes(pick)),
         "sales_workbooks": _numbered(_sales_workbooks(pick)),
         "quarterly_workbooks": _numbered(_quarterly_workbooks(pick)),
+        "order_csv_files": _numbered(_order_exports(pick)),
+        **_order_system(pick),
     }
 
 
@@ -170,7 +182,7 @@ def _csv_line(pick, fields):
     """Join all, too few or too many fields, quoting where needed and sometimes where not."""
 
     def quoted(field):
-        needed = '"' in field or "," in field or pick.random() < 0.1
+        needed = any(mark in field for mark in '",\r\n') or pick.random() < 0.1
         return '"' + field.replace('"', '""') + '"' if needed else field
 
     length = pick.choice([*[len(fields)] * 8, 2, len(fields) - 1, len(fields) + 1])
@@ -193,6 +205,47 @@ def _sales_files(pick):
     return [*files, files[2], "\ufeff" + files[3], odd_lines, SHOP_HEADER, ""]
 
 
+def _order_exports(pick):
+    def export(count, header=tuple(_ORDER), end="\n"):
+        def record():
+            names = [*NAMES, 'x\n1,"y",z\r\n\norder_id']
+            fields = {
+                "order_id": pick.choice(["7", "-1", "T-4471", "1.0", "9223372036854775808", ""]),
+                "sales": pick.choice(["12.50", "-0.01", "3", "1,250.00", "tbd", " 4", "NaN", ""]),
+                "profit": pick.choice(["2.5", ""]),
+                "order_date": pick.choice(DATE_FIELDS),
+            }
+            return _csv_line(pick, [fields.get(name, pick.choice(names)) for name in header])
+
+        lines = [",".join(header), *(record() + pick.choice(["", "", end]) for _ in range(count))]
+        return end.join(_with_repeats(lines)) + pick.choice([end, ""])
+
+    whole, cut = export(40), export(2) + '\n7,"Ash ""x""\n'
+    reordered = export(20, ["note", "sales", "customer", "order_id", "customer"], "\r\n")
+    loose_quotes = 'order_id,customer,region\n1,6" pipe,"N,"ext"ra\n""\n \n2,a\\,"\\"\n'
+    return [
+        *(whole, "\ufeff\n\r\n" + reordered, cut, "", "\ufeff\r\n", "Sales,City\n1,2", '"Sales'),
+        *("sales", loose_quotes, whole, cut, "", "sales", whole),
+    ]
+
+
+def _order_system(pick):
+    def key(count):
+        return pick.choice([None, 99, 1, 1, pick.randrange(count), pick.randrange(count)])
+
+    amounts = [None, float("nan"), 0.0, 0.25, 12.5]
+    late = datetime.datetime(2024, 3, 9, 23, 59)
+    lines = [(key(20) or 0, key(6), key(7), *pick.choices(amounts, k=2)) for _ in range(100)]
+    return {
+        "lineitem": _with_repeats(lines),
+        "orders": [(at, key(8), pick.choice([None, late, late])) for at in range(20)],
+        "customer": [(at, pick.choice(NAMES), key(4)) for at in range(8)],
+        "nation": [(0, 0), (1, 1), (2, None), (3, 99), (None, 1)],
+        "region": [(0, "North"), (1, "South"), (None, "Nowhere")],
+        "part": [(at, pick.choice(NAMES)) for at in range(6)],
+    }
+
+
 def _branch_exports(pick):
     latin = [name for name in ONE_LINE_NAMES if max(name or " ") < "Ā"]
     text = _csv_text(pick, 30, latin).replace("٣", "ÿ")

@@ -9,7 +9,7 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from tallymill.plans.tables import SCHEMAS
+from tallymill.plans.tables import ORDER_SYSTEM, SCHEMAS
 
 
 def rows_of(df):
@@ -24,10 +24,10 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
-def run_sql(data_dir, sql):
+def run_sql(data_dir, sql, tables=(*SCHEMAS, *ORDER_SYSTEM)):
     """Return the column names and rows of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = connection.execute(sql)
         return [description[0] for description in result.description], result.fetchall()
