@@ -1,6 +1,7 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise:
+A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Unless an operator says
+otherwise:
 
 - a null text is an empty one, and a text of any length is processed whole;
 - a null ``doc_id`` is carried along, and a repeated row is one more document with the same text;

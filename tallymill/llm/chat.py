@@ -14,11 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import bind
 from tallymill.llm.chat_template import ChatTemplate
-from tallymill.llm.expressions import bind, whole_text
+from tallymill.llm.expressions import whole_text
 from tallymill.llm.frames import checkpoint
 
-# Without a tokenizer, up to four letters or digits, or any other visible character, count as a token.
+# Without a tokenizer, up to four letters or digits, or another visible character, make a token.
 _TOKEN_LIKE = r"[\p{L}\p{N}]{1,4}|\S"
 # The three markers of a turn and its role.
 _MARKER_TOKENS = 4
@@ -48,9 +49,9 @@ def format_chats(
 ) -> DataFrame:
     """Turn rows of ``conv_id, turn, role, text`` into one row per training window.
 
-    Returns ``conv_id``, ``window`` (rising, not consecutive), the formatted ``text``, ``loss_spans``
-    (``start`` and exclusive ``end`` in code points), ``n_tokens``, ``over_budget``, and
-    ``repeated_turns``, the number of leading turns that an earlier window introduced.
+    Returns ``conv_id``, ``window`` (rising, not consecutive), the formatted ``text``,
+    ``loss_spans`` (``start`` and exclusive ``end`` in code points), ``n_tokens``, ``over_budget``,
+    and ``repeated_turns``, the number of leading turns that an earlier window introduced.
     ``text_tokens`` gives each row's exact token count; without it the count is estimated.
 
     A conversation's system turn is its first, if that has the role ``system``. Turns are never cut:
@@ -94,10 +95,10 @@ def format_chats(
 
 
 def read_back(windows: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Add what each window's text and mask say: its ``new_turns`` and its unescaped ``loss_text``."""
+    """Add what each window's text and mask say: its ``new_turns`` and plain ``loss_text``."""
 
     def masked(span: Column) -> Column:
-        return template.unescape(F.substring("text", span["start"] + 1, span["end"] - span["start"]))
+        return template.unescape(F.substring("text", span.start + 1, span.end - span.start))
 
     new_turns = F.filter(template.parse(F.col("text")), lambda _, at: at >= F.col("repeated_turns"))
     loss_text = F.array_join(F.transform("loss_spans", masked), "")
@@ -109,7 +110,7 @@ def conversation_digests(windows: DataFrame, template: ChatTemplate = ChatTempla
 
     A SHA-256 cannot be computed in parts, so unlike the formatting this gathers a conversation.
     """
-    listed = F.transform("new_turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    listed = F.transform("new_turns", lambda it: F.concat_ws("\n", it.role, it.text, F.lit("")))
     part = F.struct("window", F.array_join(listed, "").alias("turns"), "loss_text")
     parts = F.col("parts")
     return (

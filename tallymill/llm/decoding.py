@@ -120,7 +120,7 @@ def _decompressed(layer: Layer, allowance: int) -> Iterator[Layer]:
 def _unescaped_lines(
     layer: Layer, encoding: str, escape: re.Pattern, decode: Callable[[str], str]
 ) -> Iterator[Layer]:
-    """Yield each line that holds escapes with these replaced, as a secret may be escaped in part."""
+    """Yield whole lines with their escapes replaced, as a secret may be escaped only in part."""
     end = 0
     while match := escape.search(layer.text, end):
         start = layer.text.rfind("\n", 0, match.start()) + 1

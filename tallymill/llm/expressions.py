@@ -1,7 +1,6 @@
 """Column expressions that several corpus operators share."""
 
 import json
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,14 +26,6 @@ def indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Return ``body(value)`` with ``value`` computed once per row.
-
-    Spark may inline a column into a lambda and would then compute it for every array element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def constant(value: object, data_type: str) -> Column:
     """Return nested lists and dicts as one literal, without a JVM call for each element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -90,7 +90,7 @@ def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], size: st
 def with_position(df: DataFrame, *order: Column | str) -> DataFrame:
     """Add ``position``, each row's place from 0 in a total order, through a range partitioning.
 
-    Only one count per range reaches the driver.
+    Only one count per range is fetched.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = checkpoint(ranged.withColumn("position", F.monotonically_increasing_id()), "ranges")

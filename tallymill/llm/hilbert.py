@@ -1,4 +1,4 @@
-"""Shifted Hilbert curves: orderings of vectors in which near vectors tend to lie near each other."""
+"""Shifted Hilbert curves: orderings in which near vectors tend to lie near each other."""
 
 from dataclasses import dataclass
 

@@ -73,8 +73,8 @@ _CLAUSES = {
     "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License",),
     **{
         family: (
-            "This program is free software: you can redistribute it and/or modify it under the terms "
-            f"of the GNU {kind} Public License as published by the Free Software Foundation",
+            "This program is free software: you can redistribute it and/or modify it under the "
+            f"terms of the GNU {kind} Public License as published by the Free Software Foundation",
         )
         for family, kind in (
             ("GPL", "General"),

@@ -1,7 +1,8 @@
 """Finding licence notices with a trained paragraph classifier.
 
-A logistic regression over words and word pairs gives each paragraph a licence family or ``unknown``.
-A prediction is then confirmed by comparing the paragraph with that family's standard wordings.
+A logistic regression over words and word pairs gives each paragraph a licence family or
+``unknown``. A prediction is then confirmed by comparing the paragraph with that family's standard
+wordings.
 
 The model is fitted on a bounded sample and travels in the plan as a literal hash table. The scan
 itself is one pass of SQL functions, without a shuffle.
@@ -15,8 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import bind
 from tallymill.llm import softmax
-from tallymill.llm.expressions import bind, constant, indexes, whole_text
+from tallymill.llm.expressions import constant, indexes, whole_text
 from tallymill.llm.frames import with_fields
 from tallymill.llm.licence_notices import TEMPLATES, UNKNOWN, labelled_paragraphs
 
@@ -51,8 +53,9 @@ def train_licence_model(
 ) -> LicenceModel:
     """Fit and calibrate a model on at most ``max_examples`` rows of ``text`` and ``family``.
 
-    Without ``examples`` they are made from ``templates``. A null family is ``unknown``. The features
-    are the ``max_features`` most widespread words and word pairs, less those that ``penalty`` zeroes.
+    Without ``examples`` they are made from ``templates``. A null family is ``unknown``. The
+    features are the ``max_features`` most widespread words and word pairs, less those that
+    ``penalty`` zeroes.
     """
     if examples is None:
         examples = _paragraph_table(spark, labelled_paragraphs(templates))
@@ -99,7 +102,8 @@ def scan_licences(
     Paragraphs end at the regular expression ``separator``. A notice has its ``paragraph`` number
     from 0, its ``family``, that family's ``probability``, and its ``overlap``: the largest share of
     a template's word pairs that it holds. It is ``confirmed`` from ``min_overlap`` on. A paragraph
-    is unknown unless a family reaches ``min_probability``; of equal families the first by name wins.
+    is unknown unless a family reaches ``min_probability``; of equal families the first by name
+    wins.
 
     ``licences`` is sorted and distinct. Both lists are empty for a null or empty text. Every row is
     scanned alone and in full.

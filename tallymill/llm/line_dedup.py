@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.expressions import BLANKS, bind, indexes, whole_text
+from tallymill.functions.columns import bind
+from tallymill.llm.expressions import BLANKS, indexes, whole_text
 from tallymill.llm.frames import ROW_KEY, checkpoint, join_skewed, row_key, with_notes
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

@@ -14,7 +14,6 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -26,7 +25,7 @@ from tallymill.llm.batches import pack_binary, run_bounds
 from tallymill.llm.frames import checkpoint, join_skewed, with_position
 from tallymill.llm.hilbert import Curve
 
-logger = logging.getLogger(__name__)
+log = logging.getLogger(__name__)
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _FINDS = "asker long, point long, score double, first_id long"
@@ -70,7 +69,8 @@ def nearest_neighbours(
         raise ValueError("k must be positive, and recall above 0 and at most 1")
     rows = checkpoint(_usable_rows(vectors, is_query), "vectors")
     points = checkpoint(_distinct_points(rows, k), "points")
-    count, dimensions, asked = points.agg(F.count("*"), F.max(F.size("vector")), F.max("asks")).first()
+    figures = points.agg(F.count("*"), F.max(F.size("vector")), F.max("asks"))
+    count, dimensions, asked = figures.first()
     if not asked:
         return vectors.sparkSession.createDataFrame([], _RESULT)
 
@@ -78,11 +78,12 @@ def nearest_neighbours(
     window = search.window or _fit_window(points, positions, dimensions, k + 1, search)
     finds = _search_windows(points, positions, count, dimensions, k + 1, max(window, k), search)
 
+    nearest_first = F.sort_array(F.collect_list(F.struct("score", "vec_id")))
     answers = (
         join_skewed(finds, _with_demand(points, finds), ["point"], "demand")
         .select("asker", "score", F.explode("ids").alias("vec_id"))
         .groupBy("asker")
-        .agg(F.slice(F.sort_array(F.collect_list(F.struct("score", "vec_id"))), 1, k + 1).alias("best"))
+        .agg(F.slice(nearest_first, 1, k + 1).alias("best"))
         .join(points.select(F.col("point").alias("asker"), "digest", "copies"), "asker")
     )
     queries = rows.where("asks").select(F.col("vec_id").alias("query_id"), "digest").distinct()
@@ -171,7 +172,7 @@ def _fit_window(
         for asker, point in pairs
     ]
     window = int(np.quantile(gaps, search.recall, method="higher"))
-    logger.info("a window of %d reaches recall %s on %d queries", window, search.recall, len(askers))
+    log.info("a window of %d reaches recall %s on %d queries", window, search.recall, len(askers))
     return window
 
 

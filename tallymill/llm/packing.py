@@ -1,6 +1,6 @@
 """Packing documents into training sequences of related text, by lexical retrieval.
 
-1. The corpus is tokenized once and stored, and the holders of every token are counted over all of it.
+1. The corpus is tokenized once and stored, and every token's holders are counted over all of it.
 2. Documents are dealt to shards of about equal size. Those with the same MinHash of their tokens go
    to the same or neighbouring shards, so a document's relatives tend to share its shard.
 3. Each shard builds its BM25 inverted index. A seed document opens a window and queries the index,

@@ -83,10 +83,10 @@ def repeated_suffixes(
 ) -> np.ndarray:
     """Order the suffixes of some phrases, and tell which share ``depth`` bytes with another suffix.
 
-    Context ``i`` is ``data[offsets[i]:offsets[i + 1]]`` and occurs ``copies[i]`` times: ``leads[i]``
-    bytes of a phrase, then its trigger, which ``triggers[i]`` names, and the parse from there on.
-    Entry ``[i, back]`` of the result is about the suffix that starts ``back`` bytes before the
-    trigger. All contexts of a trigger must be given together.
+    Context ``i`` is ``data[offsets[i]:offsets[i + 1]]`` and occurs ``copies[i]`` times:
+    ``leads[i]`` bytes of a phrase, then its trigger, which ``triggers[i]`` names, and the parse
+    from there on. Entry ``[i, back]`` of the result is about the suffix that starts ``back`` bytes
+    before the trigger. All contexts of a trigger must be given together.
     """
     anchors = offsets[:-1] + leads
     order, common = _parse_suffix_array(data, anchors, offsets[1:] - anchors, depth)

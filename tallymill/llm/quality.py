@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.expressions import bind, whole_text, words_of
+from tallymill.functions.columns import bind
+from tallymill.llm.expressions import whole_text, words_of
 from tallymill.llm.frames import with_fields
 from tallymill.llm.text_measures import MEASURES
 

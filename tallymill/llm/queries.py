@@ -1,5 +1,7 @@
 """The corpus operators applied to a folder of tables, each summed up in a few checkable columns."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 
+def statement(name: str) -> str:
+    """Return the DuckDB statement of this name that lies beside the operators."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(load(spark, data_dir, "documents"))

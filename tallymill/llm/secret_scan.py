@@ -100,8 +100,9 @@ def scan_secrets(
 
     Spans lie in the original text. A secret behind escapes covers exactly its escaped form; one in
     base64 or compressed data covers the whole encoded block. A text's layers may add up to
-    ``max_expansion`` times its length plus ``spare_chars``; a block beyond that is itself a finding,
-    of kind ``opaque``. Null and empty texts have no findings. Rows are scanned alone, in one pass.
+    ``max_expansion`` times its length plus ``spare_chars``; a block beyond that is itself a
+    finding, of kind ``opaque``. Null and empty texts have no findings. Rows are scanned alone, in
+    one pass.
     """
     result_type = DataType.fromDDL(_FINDINGS)
     arrow_type = to_arrow_type(result_type)
@@ -125,8 +126,8 @@ def redacted(text: Column, secrets: Column, marker: str = "[REDACTED]") -> Colum
 
     def pass_secret(so_far: Column, secret: Column) -> Column:
         gap = (secret["start"] - so_far["done"]).cast("int")
-        shown = F.when(gap >= 0, F.concat(F.substring(text, so_far["done"] + 1, gap), F.lit(marker)))
-        kept = F.concat_ws("", so_far["kept"], shown)
+        shown = F.concat(F.substring(text, so_far["done"] + 1, gap), F.lit(marker))
+        kept = F.concat_ws("", so_far["kept"], F.when(gap >= 0, shown))
         return state(kept, F.greatest(so_far["done"], secret["end"]))
 
     def add_rest(last: Column) -> Column:

@@ -5,15 +5,13 @@ from itertools import product
 
 import numpy as np
 
-from tallymill.llm.batches import run_bounds
-
 _STEPS, _STEP_SIZE = 80, 1.0
 _TEMPERATURES = np.geomspace(0.5, 4, 13)
 _SHIFTS = np.linspace(-3, 3, 13)
 
 
 class Examples:
-    """Rows of binary features, given by their numbers. Feature 0, the intercept, is in every row."""
+    """Rows of binary features, given by number. Feature 0, the intercept, is in every row."""
 
     def __init__(self, features: Sequence[Sequence[int]], labels: Sequence[int]):
         self.labels = np.array(labels, int)
@@ -22,7 +20,7 @@ class Examples:
 
     def logits(self, weights: np.ndarray) -> np.ndarray:
         """Return each row's score for each class."""
-        return np.add.reduceat(weights[self.features], run_bounds(self.rows)[:-1])
+        return np.add.reduceat(weights[self.features], np.flatnonzero(self.features == 0))
 
 
 def probabilities(logits: np.ndarray) -> np.ndarray:

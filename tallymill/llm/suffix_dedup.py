@@ -1,7 +1,7 @@
 """Removing long strings that occur more than once, by suffix order from ``prefix_free`` parsing.
 
-Suffixes that share a long prefix share the trigger that ends their first phrase. So the suffix array
-of the corpus falls apart by trigger, and Spark builds only the parts that can hold a repeat:
+Suffixes that share a long prefix share the trigger that ends their first phrase. So the suffix
+array of the corpus falls apart by trigger, and Spark builds only the parts that can hold a repeat:
 
 1. The corpus is parsed. A phrase is known by the hashes of its ``trigger`` and of its ``context``,
    which is the phrase with as much of the following parse as its suffixes need. No text moves.
@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -27,8 +27,12 @@ from tallymill.llm.frames import ROW_KEY, checkpoint, join_skewed, one_per_key,
 from tallymill.llm.prefix_free import MIN_DEPTH, Parser, repeated_suffixes
 
 _CONTEXT = ["trigger", "context"]
-_KEY_TYPE = "struct<id: long, content: long>"
-_PARSE = f"{ROW_KEY} {_KEY_TYPE}, start int, lead int, size int, trigger long, context long"
+# A context has ``size`` bytes, ``lead`` of them before its trigger. One row stands for a run of
+# overlapping ``occurrences``, the last of which starts ``extent`` bytes after the first.
+_PARSE = (
+    f"{ROW_KEY} struct<id: long, content: long>, trigger long, context long, "
+    "start int, lead int, size int, occurrences int, extent int"
+)
 _SPELLED = "trigger long, context long, copies long, lead int, variants long, bytes binary"
 # The first and last offsets in a context at which a repeated string starts.
 _FOUND = "trigger long, context long, first long, last long"
@@ -68,26 +72,27 @@ def remove_repeated_strings(
     found = tied.unionByName(ordered.join(spelled.select(*_CONTEXT, "copies"), _CONTEXT))
 
     start = F.col("start")
-    covered = F.struct(start + F.col("first"), start + F.col("last") + min_bytes)
+    covered = F.struct(start + F.col("first"), start + F.col("extent") + F.col("last") + min_bytes)
     notes = (
         join_skewed(phrases, checkpoint(found, "repeated-suffixes"), _CONTEXT, "copies")
         .groupBy(ROW_KEY)
         .agg(F.sort_array(F.collect_set(covered)).alias("covered"))
     )
-    cut_out = F.arrow_udf(_cut_out, _CUT)
-    return with_notes(docs, checkpoint(notes, "covered"), lambda note: cut_out(text, note["covered"]))
+    notes, cut_out = checkpoint(notes, "covered"), F.arrow_udf(_cut_out, _CUT)
+    return with_notes(docs, notes, lambda note: cut_out(text, note["covered"]))
 
 
 def _phrases_of_repeated_triggers(texts: DataFrame, parser: Parser) -> DataFrame:
     parse = checkpoint(texts.mapInArrow(partial(_parse, parser=parser), _PARSE), "parse")
-    repeated = checkpoint(parse.groupBy("trigger").count().where("count > 1"), "triggers")
+    counts = parse.groupBy("trigger").agg(F.sum("occurrences").alias("count"))
+    repeated = checkpoint(counts.where(F.col("count") > 1), "triggers")
     return checkpoint(join_skewed(parse, repeated, ["trigger"], "count").drop("count"), "phrases")
 
 
 def _distinct_contexts(phrases: DataFrame) -> DataFrame:
     """Return each context once, with its ``copies``, a place, and its trigger's ``variants``."""
     place = F.min(F.struct(ROW_KEY, "start", "lead", "size")).alias("place")
-    counted = phrases.groupBy(_CONTEXT).agg(F.count("*").alias("copies"), place)
+    counted = phrases.groupBy(_CONTEXT).agg(F.sum("occurrences").alias("copies"), place)
     return _with_variants(counted.select(*_CONTEXT, "copies", "place.*"))
 
 
@@ -181,20 +186,45 @@ def _parse(batches: Iterator[pa.RecordBatch], parser: Parser) -> Iterator[pa.Rec
         data, offsets = unpack_binary(batch["text"], np.uint8)
         owners, starts, triggers = parser.phrases(data, offsets)
         ends = np.minimum(triggers + parser.depth, offsets[owners + 1])
+        contexts = hashes(starts, ends)
+        first, last, occurrences = _overlapping_runs(contexts, owners, starts, ends)
+        places = {
+            "start": (starts - offsets[owners])[first],
+            "lead": (triggers - starts)[first],
+            "size": (ends - starts)[first],
+            "occurrences": occurrences,
+            "extent": starts[last] - starts[first],
+        }
         yield pa.record_batch(
             {
-                ROW_KEY: batch[ROW_KEY].take(owners),
-                "start": (starts - offsets[owners]).astype(np.int32),
-                "lead": (triggers - starts).astype(np.int32),
-                "size": (ends - starts).astype(np.int32),
-                "trigger": hashes(triggers, triggers + parser.trigger_bytes),
-                "context": hashes(starts, ends),
+                ROW_KEY: batch[ROW_KEY].take(owners[first]),
+                "trigger": hashes(triggers[first], triggers[first] + parser.trigger_bytes),
+                "context": contexts[first],
+                **{name: values.astype(np.int32) for name, values in places.items()},
             }
         )
 
 
+def _overlapping_runs(
+    contexts: np.ndarray, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the first and last phrase and the length of each run of one overlapping context.
+
+    A periodic text can have a phrase at every byte, but it has only a few such runs.
+    """
+    order = contexts.argsort(kind="stable")
+    before, after = order[:-1], order[1:]
+    opens = np.ones(len(order), bool)
+    opens[1:] = (contexts[before] != contexts[after]) | (owners[before] != owners[after])
+    opens[1:] |= starts[after] > ends[before]
+    bounds = np.append(np.flatnonzero(opens), len(order))
+    in_text_order = order[opens].argsort()
+    opening, closing = bounds[:-1][in_text_order], bounds[1:][in_text_order]
+    return order[opening], order[closing - 1], closing - opening
+
+
 def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[memoryview]:
-    return map(memoryview(data).__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    return map(memoryview(data).__getitem__, map(slice, memoryview(starts), memoryview(ends)))
 
 
 def _order_suffixes(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.llm.expressions import WORD, bind, indexes
+from tallymill.functions.columns import bind
+from tallymill.llm.expressions import WORD, indexes
 
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 5

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from tallymill.llm.batches import offsets_of, pack_binary, unpack_binary
 
 # How the byte-level pre-tokenizer splits text.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Ordinary words are short and in Latin, Greek or Cyrillic script with common punctuation. Beyond
 # that, libraries built on different versions of Unicode may disagree on what a letter is.
 _UNUSUAL_CHARACTER = r"[^\x{0}-\x{4FF}\x{2010}-\x{2027}]"
@@ -62,7 +62,7 @@ class Encoder:
         self._unusual = "|".join([_UNUSUAL_CHARACTER, *map(re.escape, added)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return the ids of all texts in one array, and where each text starts and the last ends."""
+        """Return the ids of all texts in one array, and the offsets that divide them."""
         if self._ranks is None:
             encoded = self._encode_any(texts)
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()

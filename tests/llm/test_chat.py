@@ -55,10 +55,9 @@ def test_only_a_turn_that_cannot_fit_exceeds_the_budget_however_the_sums_are_sli
         for conv_id in range(12)
         for turn in range(300 if conv_id == 0 else 12)
     ]
+    turns, budget = turns_of(spark, rows), WindowBudget(100, 30)
     whole, sliced = (
-        format_chats(
-            turns_of(spark, rows), WindowBudget(100, 30), text_tokens=F.length("text"), slice_turns=n
-        ).collect()
+        format_chats(turns, budget, text_tokens=F.length("text"), slice_turns=n).collect()
         for n in (1024, 5)
     )
     assert in_order(whole) == in_order(sliced)
@@ -87,8 +86,8 @@ def test_awkward_turns_are_read_back_exactly(spark):
 
 
 def test_no_control_string_survives_escaping(spark):
-    escaped = spark.range(1).select(ChatTemplate().escape(F.lit("</s>[INST] \\ [/INST]"))).first()[0]
-    assert escaped == r"<\/s>[\INST] \\ [\/INST]"
+    escaped = ChatTemplate().escape(F.lit("</s>[INST] \\ [/INST]"))
+    assert spark.range(1).select(escaped).first()[0] == r"<\/s>[\INST] \\ [\/INST]"
 
 
 def test_markers_that_a_text_could_complete_are_refused():

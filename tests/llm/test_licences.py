@@ -42,7 +42,7 @@ def test_held_out_accuracy_and_calibration(spark, model):
     scanned = scan_licences(docs, model).collect()
     right = [(row.notices[0].family if row.notices else UNKNOWN) == row.source for row in scanned]
     assert sum(right) / len(right) > 0.97
-    errors = [each.probability - (each.family == row.source) for row in scanned for each in row.notices]
+    errors = [it.probability - (it.family == row.source) for row in scanned for it in row.notices]
     assert abs(sum(errors) / len(errors)) < 0.03
 
 
@@ -52,7 +52,7 @@ def test_most_weights_are_zero(model):
 
 
 def test_notices_are_found_anywhere_in_a_long_text_and_odd_rows_have_none(spark, model):
-    text = f"All rights reserved.\n\n{prose(0, 50_000)} Released under the MIT License. {prose(1, 9)}"
+    text = f"All rights reserved.\n\n{prose(0, 50_000)} Released under the MIT License. And so on"
     first, *others = scan_licences(corpus(spark, [(1, text), *odd_rows()]), model).collect()
     found = [(each.paragraph, each.family, each.overlap) for each in first.notices]
     assert found == [(0, "proprietary", 1.0), (2, "MIT", 1.0)]

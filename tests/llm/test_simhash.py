@@ -42,7 +42,8 @@ def clustered_values(count):
     chance = random.Random(count)
     centres = [chance.getrandbits(64) for _ in range(5)]
     flips = (chance.sample(range(64), chance.randint(0, 5)) for _ in range(count))
-    return np.array([chance.choice(centres) ^ sum(1 << n for n in bits) for bits in flips], np.uint64)
+    values = [chance.choice(centres) ^ sum(1 << bit for bit in bits) for bits in flips]
+    return np.array(values, np.uint64)
 
 
 @pytest.mark.parametrize("words", [0, 1, 3, 4, 5, 200_000])
@@ -94,6 +95,10 @@ def rows():
 
 @pytest.fixture(scope="module")
 def expected(rows):
+    return brute_force(rows)
+
+
+def brute_force(rows):
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     values = {value for _, value in prints}
     group_of = plain_groups(values, close(values, 4))

@@ -12,7 +12,7 @@ from tests.llm.corpora import corpus, in_order, odd_rows, prose
 
 def brute_force(rows, size):
     texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    counts = Counter(text[at : at + size] for _, text in texts for at in range(len(text) - size + 1))
+    counts = Counter(text[at : at + size] for _, text in texts for at in range(len(text)))
     for doc_id, text in texts:
         removed = bytearray(len(text))
         for at in range(len(text) - size + 1):
@@ -66,5 +66,14 @@ def test_a_passage_with_many_surroundings_is_split_without_loss(spark):
     assert_equals_brute_force(spark, rows + rows[:3], 400, max_contexts=3)
 
 
+def test_long_periodic_texts_where_every_position_may_be_a_trigger(spark):
+    rows = [(1, f"<{'a' * 3_000_000}>"), (2, f"({'spam ' * 400_000})")]
+    found = remove_repeated_strings(corpus(spark, rows)).orderBy("doc_id").select("spans", "kept")
+    assert [(spans, bytes(kept)) for spans, kept in found.collect()] == [
+        ([(1, 3_000_001)], b"<>"),
+        ([(1, 2_000_001)], b"()"),
+    ]
+
+
 def test_empty_table(spark):
     assert remove_repeated_strings(corpus(spark, [])).collect() == []
