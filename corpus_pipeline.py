@@ -1,10 +1,12 @@
 """From raw documents to packed training sequences.
 
-Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet and read back
-as the next stage's ``docs``, so a failure never repeats more than one stage. All stages but the
-last return the columns of their input.
+Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet and read
+back as the next stage's ``docs``, so a failure never repeats more than one stage. All stages but
+the last return the columns of their input.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tallymill.llm.packing import pack_documents
 from tallymill.llm.quality import keep_good_documents
 from tallymill.llm.queries import SOURCE_WEIGHTS, load
 from tallymill.llm.simhash import drop_near_duplicates
+from tallymill.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, function in cleaning:
         docs = checkpoint(function(spark, docs, sf_dir), name)
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
