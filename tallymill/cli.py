@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 from tallymill.errors import StageError, VerificationError
 from tallymill.jobs import backfill, daily, intake, sales_report, warehouse
+from tallymill.jobs.ledgered_intake import LedgeredIntake
 from tallymill.jobs.regional_report import run_regional_report
 from tallymill.plans.catalog import QUERIES
 from tallymill.session import build_session
@@ -65,6 +66,13 @@ def _intake(spark: SparkSession, args: Namespace) -> None:
     ).show()
 
 
+def _load_exports(spark: SparkSession, args: Namespace) -> None:
+    """Add the new CSV files of an archive (file_id, content) to the table and ledger in OUTPUT."""
+    ledgered = LedgeredIntake(args.output, args.schema)
+    ledgered.run(_table(spark, args.source).extract(spark))
+    ledgered.ledger(spark).groupBy("status").count().show()
+
+
 def _sales_report(spark: SparkSession, args: Namespace) -> None:
     """Read, clean and aggregate CSV files, and save the report as CSV and Parquet."""
     run = sales_report.run_with_metrics if args.metrics else sales_report.run_sales_report
@@ -148,13 +156,14 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    def table_job(name: str, run: Callable, *tables: str, dated: bool = False) -> None:
+    def table_job(name: str, run: Callable, *tables: str, dated: bool = False) -> ArgumentParser:
         job = command(name, run)
         for option in tables:
             job.add_argument(option, required=True, help=_TABLE_HELP)
         job.add_argument("--output", required=True, help="the folder of the job's files")
         if dated:
             job.add_argument("--run-date", default=daily.DEFAULT_RUN_DATE, help="as yyyy-MM-dd")
+        return job
 
     files = command("intake", _intake)
     files.add_argument("form", choices=intake.FORMS)
@@ -164,6 +173,9 @@ def _parser() -> ArgumentParser:
     files.add_argument("--rejects", required=True, help="the folder that lists unreadable files")
     files.add_argument("--options", type=json.loads, default={}, help="for the reader, as JSON")
 
+    exports = table_job("load-exports", _load_exports, "--source")
+    exports.add_argument("--schema", required=True, help="the columns of the files' records")
+
     report = command("sales-report", _sales_report)
     report.add_argument("config", help="a JSON file with the settings of ReportConfig")
     report.add_argument("--metrics", action="store_true", help="also measure every stage")

@@ -40,6 +40,14 @@ def test_delivered_files_are_loaded_with_the_readers_options(spark, tmp_path, ca
     assert "Sévre" in capsys.readouterr().out
 
 
+def test_an_archive_of_exports_is_loaded_with_a_ledger(spark, tmp_path, capsys):
+    archive = spark.range(2).selectExpr("id AS file_id", "'city\\nOak' AS content")
+    archive.write.parquet(str(tmp_path / "archive"))
+    folders = [f"--source={tmp_path}/archive", f"--output={tmp_path}/loaded"]
+    assert main(["load-exports", *folders, "--schema=city string"]) == 0
+    assert "resent" in capsys.readouterr().out
+
+
 def test_a_failed_report_names_its_stage(spark, tmp_path, caplog):
     config = tmp_path / "report.json"
     config.write_text(json.dumps({"filepath": "absent.csv", "group_col": "a", "value_col": "b"}))

@@ -67,7 +67,7 @@ def test_workbooks_whose_writer_is_killed(rows, tmp_path, monkeypatch):
         if TaskContext.get().attemptNumber() == 0:
             stream.write(b"half a workbook")
             os._exit(1)
-        write_workbook(stream, *arguments)
+        return write_workbook(stream, *arguments)
 
     monkeypatch.setattr(workbooks, "write_workbook", write_or_die)
     written = workbooks.write_workbooks({"Rows": rows}, tmp_path, "key")
