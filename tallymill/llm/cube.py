@@ -10,6 +10,7 @@ import numpy as np
 
 # Probabilities this close to 0 or 1 are settled.
 _TOLERANCE = 1e-9
+_LANDING_TRIES = 32
 
 
 def undecided(chances: np.ndarray) -> np.ndarray:
@@ -52,6 +53,22 @@ def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
     return chances.round()
 
 
+def land_within(
+    chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, tokens: float
+) -> np.ndarray:
+    """Land again until the token total is missed by at most ``tokens``, or take the closest try.
+
+    A first try seldom fails unless there are few units. Then their probabilities give way a little.
+    """
+    tries = []
+    for _ in range(_LANDING_TRIES):
+        landed = land(chances, sizes, random)
+        tries.append((abs((landed - chances) @ sizes), landed))
+        if tries[-1][0] <= tokens:
+            break
+    return min(tries, key=lambda each: each[0])[1]
+
+
 def _move(chances: np.ndarray, directions: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Move each row along or against its direction to a face of the cube, with fair odds."""
     rising = directions > 0

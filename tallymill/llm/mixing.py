@@ -28,6 +28,8 @@ Weigher = Callable[[DataFrame], DataFrame]
 
 # A block that does not land passes on one in so many of the documents that it was meant to hold.
 _POOLING = 128
+# A landing is tried again if it misses a source's target by more than this share.
+_CLOSE_ENOUGH = 0.005
 
 
 def fixed_weights(weights: Mapping[str | None, float]) -> Weigher:
@@ -137,7 +139,8 @@ def _draw(units: DataFrame, seed: int, leave: int) -> DataFrame:
         sizes = block["size"].to_numpy().astype(float)
         chances = cube.fly(chances, sizes, random, leave)
         if block["blocks"][0].as_py() == 1:
-            chances = cube.land(chances, sizes, random)
+            leeway = _CLOSE_ENOUGH * block["target"][0].as_py()
+            chances = cube.land_within(chances, sizes, random, leeway)
         at = block.schema.get_field_index("copies")
         return block.set_column(at, block.field(at), pa.array(certain + chances))
 

@@ -27,6 +27,13 @@ def test_units_are_drawn_with_their_probabilities_and_balanced():
     assert np.abs(draws @ sizes - chances @ sizes).max() <= sizes.max() / 2
 
 
+def test_a_handful_of_uneven_units_still_lands_near_its_total():
+    sizes, chances = np.array([30.0, 70, 110, 160, 230, 310, 420, 560, 900]), np.full(9, 0.36)
+    for seed in range(10):
+        landed = cube.land_within(chances, sizes, np.random.default_rng(seed), tokens=5)
+        assert landed @ sizes == pytest.approx(chances @ sizes, rel=0.03)
+
+
 def test_excess_is_reshared_until_no_source_is_above_its_ceiling(spark):
     sizes = {"B": 10, "a": 100, "é": 590, None: 300}
     docs = corpus(spark, [(n, "w " * size, name) for n, (name, size) in enumerate(sizes.items())])
