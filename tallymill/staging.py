@@ -3,11 +3,11 @@
 Nothing stays on the executors, so losing one does not lose the table.
 """
 
-import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import column
 from tallymill.settings import BROADCAST_BYTES, BROADCAST_ROWS
 from tallymill.storage import new_run_folder
 
@@ -26,19 +26,15 @@ def fetch_if_small(df: DataFrame) -> DataFrame | None:
     """
     spark = df.sparkSession
     max_rows, max_bytes = BROADCAST_ROWS.get(spark), BROADCAST_BYTES.get(spark)
-    row = F.struct("*")
-    size = F.zeroifnull(F.sum(F.octet_length(row.cast("string"))))
-    fits = (F.count("*") <= max_rows) & (size <= max_bytes)
-    probe = (
-        df.limit(max_rows + 1)
-        .agg(fits.alias("fits"), F.collect_list(row).alias("rows"))
-        .select(F.when(F.col("fits"), F.col("rows")))
-        .toArrow()
-    )
-    rows = probe[0].combine_chunks()
-    if rows.null_count:
+    all_rows = Window.partitionBy(F.spark_partition_id())
+    size = F.sum(F.octet_length(F.struct("*").cast("string"))).over(all_rows)
+    fits = (F.count("*").over(all_rows) <= max_rows) & (size <= max_bytes)
+    measured = df.limit(max_rows + 1).coalesce(1).withColumn("_fits", fits)
+    values = [F.when(F.col("_fits"), column(name)).alias(name) for name in df.columns]
+    probe = measured.select("_fits", *values).toArrow()
+    if probe.num_rows and not probe["_fits"][0].as_py():
         return None
-    return spark.createDataFrame(pa.Table.from_struct_array(rows.flatten()), df.schema)
+    return spark.createDataFrame(probe.drop_columns("_fits"), df.schema)
 
 
 def fetch_or_stage(df: DataFrame, label: str) -> DataFrame:
