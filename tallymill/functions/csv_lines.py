@@ -24,14 +24,16 @@ _FIELD_IN_FILE = rf'(?>{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"{_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
 
 
-def split_csv_line(line: Column) -> Column:
+def split_csv_line(line: Column, needed: int | None = None) -> Column:
     """Cut a CSV line into an array of its unquoted fields.
 
     Unlike ``from_csv`` this needs no schema, so every line may have a width of its own. A quote
-    that is not closed at the end of a field is ordinary text, and so harms no other field.
+    that is not closed at the end of a field is ordinary text, and so harms no other field. If only
+    the first ``needed`` fields matter, the rest of the line may be left uncut.
     """
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_IN_LINE), 1)
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
+    bare = F.split(line, ",", needed + 1 if needed else -1)
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(bare)
 
 
 def split_csv_records(text: Column) -> Column:

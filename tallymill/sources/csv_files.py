@@ -51,8 +51,9 @@ def read_csv(
 
     Columns are found by name in each file's own header. A value is null if its file lacks the
     column, if its line ends before it, if it does not fit its type, or if the field is a default
-    null token or one of ``null_markers``. Text is not trimmed, and further fields are ignored.
-    A missing path, a column that no file has, and a file with none of the columns are errors.
+    null token or one of ``null_markers``. Text is not trimmed; blank lines and further fields are
+    ignored. A missing path, a column that no file has, and a file with none of the columns are
+    errors.
 
     Args:
         schema: The columns and their types. Without it, all columns are read and their types are
@@ -117,11 +118,12 @@ class _Headers:
         """Return the file name and the wanted fields of each line, as text."""
         require_columns(self.names, wanted)
         places = places_in(F.lit(self.usual), wanted)
-        if self.others is not None:
+        needed = None if self.others else max(map(self.usual.index, wanted)) + 1
+        if self.others:
             by_path = self.others.select("path", places_in(F.col("header"), wanted).alias("places"))
             lines = lookup_join(lines, by_path, "path", stored=True)
             places = F.coalesce("places", places)
-        return lines.withColumn("fields", split_csv_line(F.col("line"))).select(
+        return lines.withColumn("fields", split_csv_line(F.col("line"), needed)).select(
             F.col("file_name").alias(_FILE),
             *(F.get("fields", places[at]).alias(name) for at, name in enumerate(wanted)),
         )

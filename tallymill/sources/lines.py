@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 # Ordering the lines of one file by these columns restores their order in it.
 FILE_ORDER = ("split_start", "arrival")
-# Unicode reserves this code point for uses like standing between fields that are not to be cut.
-_NO_CHARACTER = chr(0xFFFF)
+# A separator and a quote that text does not have: Unicode reserves these code points for such uses.
+_NO_PARSING = {"sep": "\uffff\ufdd0\ufffe", "quote": "\ufdd1"}
 _NOT_BLANK = r"[^\x00-\x20]"
 
 
@@ -52,14 +52,8 @@ class TextFiles:
         is told the ``usual_header`` only so that it does not warn about every file.
         """
         reader = self.spark.read.schema(StructType().add(usual_header, "string"))
-        lines = reader.csv(
-            self.path,
-            sep=_NO_CHARACTER,
-            quote="",
-            header=True,
-            encoding=self.charset,
-            lineSep=self.line_end,
-        )
+        options = {"encoding": self.charset, "lineSep": self.line_end, **_NO_PARSING}
+        lines = reader.csv(self.path, header=True, **options)
         origin = F.col("_metadata.file_path"), F.col("_metadata.file_name")
         return lines.select("*", *origin).toDF("line", "path", "file_name")
 

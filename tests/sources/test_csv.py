@@ -46,6 +46,12 @@ def test_an_empty_file_does_not_hide_the_header(spark, folder):
     assert rows_of(read_csv(spark, folder(a="", b="city,sales\nOak,1"))) == [("Oak", 1)]
 
 
+def test_unusual_characters_are_text_like_any_other(spark, folder):
+    cities = ["\x00a", "b\uffffc", "\\d\\", "#e"]
+    path = folder(a="city,sales\n" + "".join(f"{city},1\n" for city in cities))
+    assert rows_of(read_csv(spark, path)) == [(city, 1) for city in cities]
+
+
 def test_columns_and_markers_are_settings(spark, folder):
     path = folder(a="city,sales,day\n-,1,2024-01-02\nOak ,x,missing\n")
     df = read_csv(spark, path, f"{SCHEMA}, day date", columns=["day", "city"], null_markers=["-"])
