@@ -30,7 +30,11 @@ def fetch_if_small(df: DataFrame) -> DataFrame | None:
     size = F.sum(F.octet_length(F.struct("*").cast("string"))).over(all_rows)
     fits = (F.count("*").over(all_rows) <= max_rows) & (size <= max_bytes)
     measured = df.limit(max_rows + 1).coalesce(1).withColumn("_fits", fits)
-    values = [F.when(F.col("_fits"), column(name)).alias(name) for name in df.columns]
+    # Arrow cannot blank a struct whose fields may not be null.
+    values = [
+        F.when(F.col("_fits"), column(field.name).cast(field.dataType)).alias(field.name)
+        for field in df.schema.toNullable()
+    ]
     probe = measured.select("_fits", *values).toArrow()
     if probe.num_rows and not probe["_fits"][0].as_py():
         return None

@@ -47,6 +47,7 @@ def test_only_tables_within_both_limits_are_fetched(spark):
     with session_settings(spark, limits):
         assert fetch_if_small(spark.range(10)).count() == 10
         assert fetch_if_small(spark.range(11)) is None
+        assert fetch_if_small(spark.range(11).select(F.struct("id").alias("nested"))) is None
         assert fetch_if_small(spark.range(2).withColumn("text", F.lit("x" * 600))) is None
         fetched, staged = (fetch_or_stage(spark.range(size), "numbers") for size in (10, 11))
     assert (fetched.count(), fetched.inputFiles()) == (10, [])
