@@ -61,16 +61,17 @@ def with_notes(
     return with_fields(joined, outputs(note)).drop(name)
 
 
-def one_per_key(df: DataFrame) -> DataFrame:
-    """Keep one row of each ``ROW_KEY``; after a join on that key this needs no further shuffle."""
+def join_one_each(stored: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Give each row of a stored table one of the rows of ``keyed`` that have its ``ROW_KEY``."""
+    # The join keeps the stored key. Spark casts the other, and would shuffle again to group by it.
     nth = F.row_number().over(Window.partitionBy(ROW_KEY).orderBy(ROW_KEY))
-    return df.withColumn("nth", nth).where(F.col("nth") == 1).drop("nth")
+    return stored.join(keyed, ROW_KEY).withColumn("nth", nth).where(F.col("nth") == 1).drop("nth")
 
 
 def repeat_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """Return, for each ``ROW_KEY`` of ``wanted``, one document of that ``key`` ``copies`` times."""
     keyed = docs.select(key.alias(ROW_KEY), F.struct("*").alias("document"))
-    chosen = one_per_key(keyed.join(wanted.where(F.col("copies") > 0), ROW_KEY))
+    chosen = join_one_each(wanted.where(F.col("copies") > 0), keyed)
     return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 

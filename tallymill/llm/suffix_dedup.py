@@ -5,8 +5,8 @@ array of the corpus falls apart by trigger, and Spark builds only the parts that
 
 1. The corpus is parsed. A phrase is known by the hashes of its ``trigger`` and of its ``context``,
    which is the phrase with as much of the following parse as its suffixes need. No text moves.
-2. Phrases whose trigger occurs once are dropped, and equal contexts collapse into one. In
-   repetitive text that leaves little: a million copies of a document cost no more than two.
+2. Phrases whose trigger occurs once are dropped, and those with the same two hashes, 128 bits in
+   all, collapse into one. That leaves little: a million copies of a text sort as fast as two.
 3. Where a trigger has several contexts, their bytes are fetched, and one task orders their
    suffixes and compares neighbours. A trigger with too many is split by longer keys first.
 4. The findings go back to every occurrence and are merged into spans.
@@ -23,7 +23,14 @@ from xxhash import xxh3_64_intdigest
 
 from tallymill.llm.batches import slices_by_bytes, unpack_binary, whole_groups
 from tallymill.llm.expressions import whole_text
-from tallymill.llm.frames import ROW_KEY, checkpoint, join_skewed, one_per_key, row_key, with_notes
+from tallymill.llm.frames import (
+    ROW_KEY,
+    checkpoint,
+    join_one_each,
+    join_skewed,
+    row_key,
+    with_notes,
+)
 from tallymill.llm.prefix_free import MIN_DEPTH, Parser, repeated_suffixes
 
 _CONTEXT = ["trigger", "context"]
@@ -119,7 +126,7 @@ def _spell(contexts: DataFrame, texts: DataFrame) -> DataFrame:
                 described = some.drop_columns(["start", "size"])
                 yield described.append_column("bytes", pa.array(spelled, pa.binary()))
 
-    holders = one_per_key(texts.join(wanted, ROW_KEY)).select("text", "wanted")
+    holders = join_one_each(wanted, texts).select("text", "wanted")
     return checkpoint(holders.mapInArrow(fetch, _SPELLED), "spelled")
 
 
