@@ -27,7 +27,7 @@ from tallymill.operators.joins import lookup_join
 Weigher = Callable[[DataFrame], DataFrame]
 
 # A block that does not land passes on one in so many of the documents that it was meant to hold.
-_POOLING = 128
+_POOLING = 16
 # A landing is tried again if it misses a source's target by more than this share.
 _CLOSE_ENOUGH = 0.005
 
@@ -58,7 +58,7 @@ def plan_mix(
     share: float = 1.0,
     max_repeats: int = 3,
     seed: int = 0,
-    block_documents: int = 16_384,
+    block_documents: int = 2048,
 ) -> DataFrame:
     """Decide how many ``copies`` of each row the mix takes.
 
