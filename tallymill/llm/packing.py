@@ -21,6 +21,7 @@ from tallymill.llm.bm25 import IndexShard, inverse_frequencies, postings
 from tallymill.llm.expressions import whole_text
 from tallymill.llm.frames import checkpoint
 from tallymill.llm.tokenizing import Encoder, default_tokenizer_file, read_tokenizer
+from tallymill.session import shuffle_width
 
 ID_TYPE = np.dtype("<u4")
 
@@ -85,7 +86,9 @@ def pack_documents(
         return _cut_into_pieces(shard.take(order), stored_type, window)
 
     sharded = _with_shard(tokenized.drop("tally"), shard_tokens)
-    return sharded.groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    # Shards are dealt to the tasks in turn; by their hash some tasks would get several times more.
+    dealt = sharded.repartitionById(shuffle_width(docs.sparkSession), "shard")
+    return dealt.groupBy("shard").applyInArrow(pack_shard, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -183,9 +186,9 @@ def _with_shard(tokenized: DataFrame, shard_tokens: int) -> DataFrame:
     starts = offsets_of(cells["cell_tokens"].to_numpy())[:-1]
     stretches = tokenized.sparkSession.createDataFrame(cells.append_column("cell_start", [starts]))
     place = F.col("cell_start") + F.pmod(F.xxhash64("row_id"), "cell_tokens")
-    return tokenized.join(F.broadcast(stretches), "cell").select(
-        F.floor(place / shard_tokens).alias("shard"), "doc_id", "row_id", "doc_tokens", "ids"
-    )
+    shard = F.floor(place / shard_tokens).cast("int").alias("shard")
+    placed = tokenized.join(F.broadcast(stretches), "cell")
+    return placed.select(shard, "doc_id", "row_id", "doc_tokens", "ids")
 
 
 def _cut_into_pieces(ordered: pa.Table, stored_type: np.dtype, window: int) -> pa.Table:

@@ -15,7 +15,7 @@ from tallymill.llm.batches import offsets_of
 from tallymill.llm.bm25 import IndexShard, inverse_frequencies
 from tallymill.llm.packing import ID_TYPE, assemble_sequences, pack_documents, retrieval_order
 from tallymill.llm.tokenizing import Encoder, default_tokenizer_file, read_tokenizer
-from tests.llm.corpora import corpus, in_order, odd_rows, prose
+from tests.llm.corpora import corpus, in_order, odd_rows, plan_of, prose
 
 AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0\u2003'’sa1.é日", "  ", "'ll", "<|endoftext|>", "x" * 300]
 
@@ -104,7 +104,9 @@ def test_windows_gather_documents_of_one_topic(spark):
     chance, topics = random.Random(0), [prose(topic, 12).split() for topic in range(8)]
     rows = [(n, " ".join(chance.choices(topics[n % 8], k=10))) for n in range(400)]
     topics_in = defaultdict(set)
-    for piece in pack_documents(corpus(spark, rows), 128).collect():
+    pieces = pack_documents(corpus(spark, rows), 128)
+    assert plan_of(pieces).count(" Exchange") == 1
+    for piece in pieces.collect():
         topics_in[piece.sequence_id].add(piece.doc_id % 8)
     assert np.mean([len(found) == 1 for found in topics_in.values()]) > 0.9
 
