@@ -5,8 +5,9 @@ conversation. After the first window, windows advance by the budget less the sys
 history. Each starts with the system turn and as many of the preceding turns as fit. The loss covers
 an assistant's text only in the window that introduces it.
 
-The sums are taken within slices of a conversation and then over the slices' totals, so one very
-long conversation is spread over many tasks.
+A very long conversation is cut into slices by turn number, and so spread over many tasks. Each
+slice is given the system turn and the turns just before it, and lays out its windows alone. The
+texts are therefore shuffled only once.
 """
 
 from dataclasses import dataclass
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import bind
 from tallymill.llm.chat_template import ChatTemplate
 from tallymill.llm.expressions import whole_text
-from tallymill.llm.frames import checkpoint
 
 # Without a tokenizer, up to four letters or digits, or another visible character, make a token.
 _TOKEN_LIKE = r"[\p{L}\p{N}]{1,4}|\S"
 # The three markers of a turn and its role.
 _MARKER_TOKENS = 4
-_SLICE, _WINDOW = ["conversation", "slice"], ["conversation", "window"]
+_SLICE = ["conv_id", "slice"]
+# Where a slice's rows come from, in order: the conversation's start, the slice before, itself.
+_OPENING, _HANDED_ON, _OWN = range(3)
 
 
 @dataclass(frozen=True)
@@ -49,10 +51,11 @@ def format_chats(
 ) -> DataFrame:
     """Turn rows of ``conv_id, turn, role, text`` into one row per training window.
 
-    Returns ``conv_id``, ``window`` (rising, not consecutive), the formatted ``text``,
+    Returns ``conv_id``, ``slice`` and ``window`` (which give the order), the formatted ``text``,
     ``loss_spans`` (``start`` and exclusive ``end`` in code points), ``n_tokens``, ``over_budget``,
     and ``repeated_turns``, the number of leading turns that an earlier window introduced.
-    ``text_tokens`` gives each row's exact token count; without it the count is estimated.
+    ``text_tokens`` gives each row's exact token count; without it the count is estimated. A new
+    window starts at every multiple of ``slice_turns``.
 
     A conversation's system turn is its first, if that has the role ``system``. Turns are never cut:
     one that cannot fit beside the system turn gets a window of its own, marked ``over_budget``.
@@ -62,35 +65,25 @@ def format_chats(
     if text_tokens is None:
         text_tokens = F.regexp_count(whole_text(), F.lit(_TOKEN_LIKE))
     rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
         F.coalesce(F.floor(F.col("turn") / slice_turns), F.lit(2**63 - 1)).alias("slice"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         whole_text().alias("text"),
         (F.greatest(text_tokens, F.lit(0)).cast("long") + _MARKER_TOKENS).alias("tokens"),
     )
-    placed = checkpoint(_with_window(_with_prefix_sums(rows), budget), "chat-turns")
-    introduced = placed.withColumn("repeated", F.lit(False))
-    member = F.struct("position", "repeated", "tokens", "role", "text")
-    members = F.col("members")
-    n_tokens = F.col("n_tokens")
+    sliced = _with_handed_on(rows, slice_turns, budget).unionByName(_openings(rows))
+    members, n_tokens = F.col("members"), F.col("n_tokens")
     return (
-        introduced.unionByName(_repeated_turns(placed, budget))
-        .groupBy(_WINDOW)
-        .agg(
-            F.sort_array(F.collect_list(member)).alias("members"),
-            F.sum("tokens").alias("n_tokens"),
-            F.count_if("repeated").cast("int").alias("repeated_turns"),
-        )
-        .withColumn("written", _write(members, template))
-        .select(
-            "conversation.conv_id",
-            "window",
-            "written.*",
-            n_tokens,
-            (n_tokens > budget.tokens).alias("over_budget"),
-            "repeated_turns",
+        _gather_windows(_with_window(_with_prefix_sums(sliced), budget), budget)
+        .withColumns(
+            {
+                "written": _write(members, F.col("repeated_turns"), template),
+                "n_tokens": F.aggregate(members["tokens"], F.lit(0).cast("long"), F.try_add),
+            }
         )
+        .withColumn("over_budget", n_tokens > budget.tokens)
+        .select(*_SLICE, "window", "written.*", n_tokens, "over_budget", "repeated_turns")
     )
 
 
@@ -111,7 +104,7 @@ def conversation_digests(windows: DataFrame, template: ChatTemplate = ChatTempla
     A SHA-256 cannot be computed in parts, so unlike the formatting this gathers a conversation.
     """
     listed = F.transform("new_turns", lambda it: F.concat_ws("\n", it.role, it.text, F.lit("")))
-    part = F.struct("window", F.array_join(listed, "").alias("turns"), "loss_text")
+    part = F.struct("slice", "window", F.array_join(listed, "").alias("turns"), "loss_text")
     parts = F.col("parts")
     return (
         read_back(windows, template)
@@ -134,93 +127,90 @@ def conversation_digests(windows: DataFrame, template: ChatTemplate = ChatTempla
     )
 
 
-def _with_prefix_sums(rows: DataFrame) -> DataFrame:
-    """Add each turn's ``position`` from 1, its conversation's ``system_tokens``, and its ``end``.
+def _with_handed_on(rows: DataFrame, slice_turns: int, budget: WindowBudget) -> DataFrame:
+    """Add each row's ``origin``, and copy the last turns of every slice into the next."""
+    is_late = F.pmod("turn", F.lit(slice_turns)) >= slice_turns - budget.history_turns
+    origins = F.when(is_late, F.lit([_OWN, _HANDED_ON])).otherwise(F.lit([_OWN]))
+    moved = F.col("slice") + (F.col("origin") == _HANDED_ON).cast("long")
+    return rows.withColumn("origin", F.explode(origins)).withColumn("slice", moved)
 
-    ``end`` counts the tokens up to and including the turn, without the system turn.
-    """
-    in_slice = Window.partitionBy(_SLICE).orderBy(F.asc_nulls_last("turn"), "role", "text")
-    in_slice = in_slice.rowsBetween(Window.unboundedPreceding, 0)
-    sums = {"position": F.row_number().over(in_slice), "end": F.sum("tokens").over(in_slice)}
-    local = checkpoint(rows.withColumns(sums), "chat-slices")
-
-    opens_as_system = (F.col("position") == 1) & (F.col("role") == "system")
-    so_far = Window.partitionBy("conversation").orderBy("slice")
-    slices = (
-        local.groupBy(_SLICE)
-        .agg(
-            F.count("*").alias("turns"),
-            F.sum("tokens").alias("tokens"),
-            F.max(F.when(opens_as_system, F.col("tokens")).otherwise(0)).alias("opening"),
-        )
-        .select(
-            *_SLICE,
-            (F.sum("turns").over(so_far) - F.col("turns")).alias("turns_before"),
-            (F.sum("tokens").over(so_far) - F.col("tokens")).alias("tokens_before"),
-            F.first("opening").over(so_far).alias("system_tokens"),
-        )
-    )
-    return local.join(slices, _SLICE).select(
-        "conversation",
-        (F.col("turns_before") + F.col("position")).alias("position"),
-        (F.col("tokens_before") + F.col("end") - F.col("system_tokens")).alias("end"),
-        "system_tokens",
-        "tokens",
-        "role",
-        "text",
+
+def _openings(rows: DataFrame) -> DataFrame:
+    """Return, for each slice but a conversation's first, the system turn or else a row of nulls."""
+    if_system = F.when(F.col("role") == "system", F.struct("role", "text", "tokens"))
+    earliest = F.min(F.struct("turn", "role", if_system.alias("system")))["system"]
+    by_slice = Window.partitionBy("conv_id").orderBy("slice")
+    return (
+        rows.groupBy(_SLICE)
+        .agg(earliest.alias("system"))
+        .withColumns({"system": F.first("system").over(by_slice), "nth": F.rank().over(by_slice)})
+        .where(F.col("nth") > 1)
+        .select(*_SLICE, F.lit(None).alias("turn"), "system.*", F.lit(_OPENING).alias("origin"))
     )
 
 
+def _with_prefix_sums(rows: DataFrame) -> DataFrame:
+    """Add the slice's ``system_tokens``, and each turn's ``start`` and ``end`` after those."""
+    order = "origin", F.asc_nulls_last("turn"), "role", "text"
+    so_far = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    if_system = F.when(F.col("role") == "system", F.col("tokens")).otherwise(0)
+    system_tokens = F.first(if_system).over(so_far)
+    end = F.sum("tokens").over(so_far) - system_tokens
+    summed = rows.withColumns({"system_tokens": system_tokens, "end": end})
+    return summed.withColumn("start", F.col("end") - F.col("tokens"))
+
+
 def _with_window(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     """Add the ``window`` that introduces each turn.
 
-    Span ``n`` of a conversation's tokens is ``room`` long and starts at ``n * stride``. A turn goes
+    Span ``n`` of a slice's tokens is ``room`` long and starts at ``n * stride``. A turn goes
     to the first span that holds its end, or alone just before it if it starts outside that span.
     """
     room = F.greatest(budget.tokens - F.col("system_tokens"), F.lit(1))
     stride = F.greatest(room - budget.history_tokens, F.ceil(room / 2))
     span = F.greatest(F.ceil((F.col("end") - room) / stride), F.lit(0))
-    start = F.col("end") - F.col("tokens")
+    start = F.col("start")
     window = 2 * span - (start < span * stride).cast("long")
     # The turn after the system turn stays with it, whatever its length.
     return turns.withColumn("window", F.when(start <= 0, 0).otherwise(window))
 
 
-def _repeated_turns(placed: DataFrame, budget: WindowBudget) -> DataFrame:
-    """Return, for every window but the first, the system turn and the history that it repeats."""
-    first, start = F.col("first"), F.col("end") - F.col("tokens")
-    recent = F.sequence(F.greatest(first - budget.history_turns, F.lit(1)), first)
-    wanted = (
-        placed.where(F.col("window") > 0)
-        .groupBy(_WINDOW)
+def _gather_windows(turns: DataFrame, budget: WindowBudget) -> DataFrame:
+    """Return each window's ``members``, of which the first ``repeated_turns`` are not new."""
+    turn = F.struct("start", "end", "tokens", "role", "text")
+    in_order = Window.partitionBy(_SLICE).orderBy("start")
+    recent = [F.lag(turn, back).over(in_order) for back in range(budget.history_turns, 0, -1)]
+    first = F.first(turn).over(in_order)
+    new, start = F.col("new"), F.col("new")[0]["start"]
+
+    def is_repeated(old: Column, at: Column) -> Column:
+        needed = F.col("system_tokens") + F.element_at(new, -1)["end"] - old["start"]
+        is_recent = old["start"] >= F.greatest(start - budget.history_tokens, F.lit(0))
+        # The system turn comes first, and is repeated unless it is itself new.
+        as_system = F.when(at == 0, old["start"] < start)
+        return as_system.otherwise(is_recent & (needed <= budget.tokens))
+
+    return (
+        turns.withColumn("earlier", F.array(F.when(first["end"] == 0, first), *recent))
+        .where(F.col("origin") == _OWN)
+        .groupBy(*_SLICE, "window", "system_tokens")
         .agg(
-            F.min("position").alias("first"),
-            F.min(start).alias("new_start"),
-            F.max("end").alias("new_end"),
+            F.sort_array(F.collect_list(turn)).alias("new"),
+            F.min_by("earlier", "start").alias("earlier"),
         )
-        .withColumn("position", F.explode(F.array_union(recent, F.array(F.lit(1)))))
-        .where(F.col("position") < first)
-    )
-    fits = (F.col("new_start") - start <= budget.history_tokens) & (
-        F.col("system_tokens") + F.col("new_end") - start <= budget.tokens
-    )
-    # Adaptive execution splits the one large key here, a long conversation's first turn.
-    return (
-        placed.drop("window")
-        .join(wanted, ["conversation", "position"])
-        .where((F.col("end") == 0) | fits)
-        .select(*placed.columns, F.lit(True).alias("repeated"))
+        .withColumn("members", F.concat(F.filter("earlier", is_repeated), new))
+        .withColumn("repeated_turns", F.size("members") - F.size(new))
     )
 
 
-def _write(members: Column, template: ChatTemplate) -> Column:
+def _write(members: Column, repeated: Column, template: ChatTemplate) -> Column:
     """Return the ``text`` and ``loss_spans`` of a window's turns."""
 
-    def written(member: Column) -> Column:
+    def written(member: Column, at: Column) -> Column:
         return F.struct(
             template.header(member["role"]).alias("header"),
             template.escape(member["text"]).alias("body"),
-            ((member["role"] == "assistant") & ~member["repeated"]).alias("learned"),
+            ((member["role"] == "assistant") & (at >= repeated)).alias("learned"),
         )
 
     def state(length: Column, spans: Column) -> Column:

@@ -1,8 +1,10 @@
 """Every chat turn in this file is made up for the tests."""
 
+import math
 import random
 from collections import defaultdict
 from hashlib import sha256
+from itertools import groupby
 
 import pyarrow as pa
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.chat import WindowBudget, conversation_digests, format_chats
 from tallymill.llm.chat_template import ChatTemplate
-from tests.llm.corpora import assert_native, in_order, prose
+from tests.llm.corpora import assert_native, in_order, plan_of, prose
 
 
 def turns_of(spark, rows):
@@ -31,6 +33,25 @@ def plain_digests(rows):
         yield conv_id, len(turns), turns_digest, len(loss), loss_digest
 
 
+def plain_windows(sizes, slice_turns):
+    """Lay out a system turn and further turns of these sizes under ``WindowBudget(100, 30, 2)``."""
+    room = max(100 - sizes[0], 1)
+    stride = max(room - 30, math.ceil(room / 2))
+    for first in range(0, len(sizes), slice_turns):
+        own, counted_from = range(first, min(first + slice_turns, len(sizes))), max(first - 2, 1)
+
+        def window_of(turn):
+            start = sum(sizes[counted_from:turn])
+            span = max(math.ceil((start + sizes[turn] - room) / stride), 0)
+            return (span, start >= span * stride) if start else (0, True)
+
+        for new in (list(turns) for _, turns in groupby(own, window_of)):
+            spare = min(30, 100 - sizes[0] - sum(sizes[turn] for turn in new))
+            recent = range(max(new[0] - 2, 1), new[0])
+            old = [0] * (new[0] > 0) + [at for at in recent if sum(sizes[at : new[0]]) <= spare]
+            yield [sizes[turn] for turn in old + new], len(old)
+
+
 def test_windows_repeat_the_system_turn_and_history_but_no_target(spark):
     roles = ["system", *["user", "assistant"] * 3]
     rows = [(1, turn, role, f"{role[0]}{turn}") for turn, role in enumerate(roles)]
@@ -46,9 +67,12 @@ def test_windows_repeat_the_system_turn_and_history_but_no_target(spark):
     assert [first.text[start:end] for start, end in first.loss_spans] == ["a2", "a4"]
     assert [second.text[start:end] for start, end in second.loss_spans] == ["a6"]
     assert_native(windows)
+    # Two of the shuffles only bring system turns to later slices.
+    assert plan_of(windows).count("Exchange") == 3
 
 
-def test_only_a_turn_that_cannot_fit_exceeds_the_budget_however_the_sums_are_sliced(spark):
+@pytest.mark.parametrize("slice_turns", [1024, 5])
+def test_windows_equal_a_plain_layout_and_keep_the_budget(spark, slice_turns):
     chance = random.Random(0)
     rows = [
         (conv_id, turn, "assistant" if turn else "system", "x" * chance.choice([0, 5, 20, 60, 130]))
@@ -56,12 +80,17 @@ def test_only_a_turn_that_cannot_fit_exceeds_the_budget_however_the_sums_are_sli
         for turn in range(300 if conv_id == 0 else 12)
     ]
     turns, budget = turns_of(spark, rows), WindowBudget(100, 30)
-    whole, sliced = (
-        format_chats(turns, budget, text_tokens=F.length("text"), slice_turns=n).collect()
-        for n in (1024, 5)
-    )
-    assert in_order(whole) == in_order(sliced)
-    for window in whole:
+    formatted = format_chats(turns, budget, text_tokens=F.length("text"), slice_turns=slice_turns)
+    windows = sorted(formatted.collect())
+    assert [
+        ([turn.count("x") + 4 for turn in window.text.split("<s>")[1:]], window.repeated_turns)
+        for window in windows
+    ] == [
+        window
+        for _, own in groupby(rows, lambda row: row[0])
+        for window in plain_windows([len(row[3]) + 4 for row in own], slice_turns)
+    ]
+    for window in windows:
         assert window.text.startswith("<s>system[TEXT]")
         assert window.n_tokens == window.text.count("x") + 4 * window.text.count("<s>")
         assert window.n_tokens <= 100 or (window.over_budget and window.text.count("<s>") == 2)
