@@ -24,8 +24,13 @@ _TOKEN_LIKE = r"[\p{L}\p{N}]{1,4}|\S"
 # The three markers of a turn and its role.
 _MARKER_TOKENS = 4
 _SLICE = ["conv_id", "slice"]
-# Where a slice's rows come from, in order: the conversation's start, the slice before, itself.
-_OPENING, _HANDED_ON, _OWN = range(3)
+_ALL_ROWS = Window.unboundedPreceding, Window.unboundedFollowing
+# Where a slice's rows come from, in order: the conversation's start, the slice before, itself,
+# and a last row that only tells a first slice that others follow.
+_OPENING, _HANDED_ON, _OWN, _CONTINUED = range(4)
+# What the digest of a conversation adds up, and what it joins and hashes.
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_windows")
+_TEXTS = ("turns", "loss_text")
 
 
 @dataclass(frozen=True)
@@ -53,9 +58,9 @@ def format_chats(
 
     Returns ``conv_id``, ``slice`` and ``window`` (which give the order), the formatted ``text``,
     ``loss_spans`` (``start`` and exclusive ``end`` in code points), ``n_tokens``, ``over_budget``,
-    and ``repeated_turns``, the number of leading turns that an earlier window introduced.
-    ``text_tokens`` gives each row's exact token count; without it the count is estimated. A new
-    window starts at every multiple of ``slice_turns``.
+    ``repeated_turns``, the number of leading turns that an earlier window introduced, and the
+    conversation's ``n_slices``. ``text_tokens`` gives each row's exact token count; without it the
+    count is estimated. A new slice and window start at every multiple of ``slice_turns``.
 
     A conversation's system turn is its first, if that has the role ``system``. Turns are never cut:
     one that cannot fit beside the system turn gets a window of its own, marked ``over_budget``.
@@ -72,7 +77,8 @@ def format_chats(
         whole_text().alias("text"),
         (F.greatest(text_tokens, F.lit(0)).cast("long") + _MARKER_TOKENS).alias("tokens"),
     )
-    sliced = _with_handed_on(rows, slice_turns, budget).unionByName(_openings(rows))
+    sliced = _with_handed_on(rows, slice_turns, budget)
+    sliced = sliced.unionByName(_openings(rows), allowMissingColumns=True)
     members, n_tokens = F.col("members"), F.col("n_tokens")
     return (
         _gather_windows(_with_window(_with_prefix_sums(sliced), budget), budget)
@@ -83,7 +89,9 @@ def format_chats(
             }
         )
         .withColumn("over_budget", n_tokens > budget.tokens)
-        .select(*_SLICE, "window", "written.*", n_tokens, "over_budget", "repeated_turns")
+        .select(
+            *_SLICE, "window", "written.*", n_tokens, "over_budget", "repeated_turns", "n_slices"
+        )
     )
 
 
@@ -101,30 +109,43 @@ def read_back(windows: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
 def conversation_digests(windows: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Sum up each conversation as read back from its windows, to audit the formatting.
 
-    A SHA-256 cannot be computed in parts, so unlike the formatting this gathers a conversation.
+    A conversation of one slice is hashed where it was formatted. A SHA-256 cannot be computed in
+    parts, so the texts of a longer one are gathered.
     """
     listed = F.transform("new_turns", lambda it: F.concat_ws("\n", it.role, it.text, F.lit("")))
-    part = F.struct("slice", "window", F.array_join(listed, "").alias("turns"), "loss_text")
-    parts = F.col("parts")
-    return (
-        read_back(windows, template)
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("new_turns")).alias("n_turns"),
-            F.sum(F.length("loss_text")).alias("loss_chars"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-            F.sort_array(F.collect_list(part)).alias("parts"),
-        )
-        .select(
-            "conv_id",
-            "n_turns",
-            F.sha2(F.array_join(parts["turns"], ""), 256).alias("turns_sha256"),
-            "loss_chars",
-            F.sha2(F.array_join(parts["loss_text"], ""), 256).alias("loss_sha256"),
-            "formatted_chars",
-            F.size(parts).cast("long").alias("n_windows"),
-        )
+    parts = read_back(windows, template).withColumns(
+        {
+            "turns": F.array_join(listed, ""),
+            "n_turns": F.size("new_turns"),
+            "loss_chars": F.length("loss_text"),
+            "formatted_chars": F.length("text"),
+            "n_windows": F.lit(1),
+        }
     )
+    in_one_slice = F.col("n_slices") == 1
+    slices = _join_parts(parts, _SLICE, "window", hash_if=in_one_slice)
+    return _join_parts(slices, ["conv_id"], "slice", hash_if=~in_one_slice).select(
+        "conv_id",
+        "n_turns",
+        F.col("turns").alias("turns_sha256"),
+        "loss_chars",
+        F.col("loss_text").alias("loss_sha256"),
+        "formatted_chars",
+        "n_windows",
+    )
+
+
+def _join_parts(parts: DataFrame, keys: list[str], order: str, hash_if: Column) -> DataFrame:
+    """Add up each group's counts, and join its texts in order or replace them by their hashes."""
+
+    def joined(name: str) -> Column:
+        text = F.array_join(F.col("parts")[name], "")
+        return F.when(hash_if, F.sha2(text, 256)).otherwise(text)
+
+    in_order = F.sort_array(F.collect_list(F.struct(order, *_TEXTS))).alias("parts")
+    totals = [F.sum(name).alias(name) for name in _COUNTS]
+    gathered = parts.groupBy(*keys, "n_slices").agg(in_order, *totals)
+    return gathered.withColumns({name: joined(name) for name in _TEXTS}).drop("parts")
 
 
 def _with_handed_on(rows: DataFrame, slice_turns: int, budget: WindowBudget) -> DataFrame:
@@ -136,28 +157,39 @@ def _with_handed_on(rows: DataFrame, slice_turns: int, budget: WindowBudget) ->
 
 
 def _openings(rows: DataFrame) -> DataFrame:
-    """Return, for each slice but a conversation's first, the system turn or else a row of nulls."""
+    """Tell each slice of a longer conversation its ``n_slices`` and the system turn, if any."""
     if_system = F.when(F.col("role") == "system", F.struct("role", "text", "tokens"))
     earliest = F.min(F.struct("turn", "role", if_system.alias("system")))["system"]
     by_slice = Window.partitionBy("conv_id").orderBy("slice")
     return (
         rows.groupBy(_SLICE)
         .agg(earliest.alias("system"))
-        .withColumns({"system": F.first("system").over(by_slice), "nth": F.rank().over(by_slice)})
-        .where(F.col("nth") > 1)
-        .select(*_SLICE, F.lit(None).alias("turn"), "system.*", F.lit(_OPENING).alias("origin"))
+        .withColumns(
+            {
+                "system": F.first("system").over(by_slice),
+                "origin": F.when(F.rank().over(by_slice) > 1, _OPENING).otherwise(_CONTINUED),
+                "n_slices": F.count("*").over(by_slice.rowsBetween(*_ALL_ROWS)),
+            }
+        )
+        .where(F.col("n_slices") > 1)
+        .select(*_SLICE, "system.*", "origin", "n_slices")
     )
 
 
 def _with_prefix_sums(rows: DataFrame) -> DataFrame:
-    """Add the slice's ``system_tokens``, and each turn's ``start`` and ``end`` after those."""
+    """Add ``n_slices``, the ``system_tokens``, and each turn's ``start`` and ``end`` after them."""
     order = "origin", F.asc_nulls_last("turn"), "role", "text"
-    so_far = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(_SLICE).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     if_system = F.when(F.col("role") == "system", F.col("tokens")).otherwise(0)
     system_tokens = F.first(if_system).over(so_far)
     end = F.sum("tokens").over(so_far) - system_tokens
-    summed = rows.withColumns({"system_tokens": system_tokens, "end": end})
-    return summed.withColumn("start", F.col("end") - F.col("tokens"))
+    n_slices = F.coalesce(F.max("n_slices").over(in_order.rowsBetween(*_ALL_ROWS)), F.lit(1))
+    return (
+        rows.withColumns({"system_tokens": system_tokens, "end": end, "n_slices": n_slices})
+        .where(F.col("origin") != _CONTINUED)
+        .withColumn("start", F.col("end") - F.col("tokens"))
+    )
 
 
 def _with_window(turns: DataFrame, budget: WindowBudget) -> DataFrame:
@@ -193,7 +225,7 @@ def _gather_windows(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     return (
         turns.withColumn("earlier", F.array(F.when(first["end"] == 0, first), *recent))
         .where(F.col("origin") == _OWN)
-        .groupBy(*_SLICE, "window", "system_tokens")
+        .groupBy(*_SLICE, "window", "system_tokens", "n_slices")
         .agg(
             F.sort_array(F.collect_list(turn)).alias("new"),
             F.min_by("earlier", "start").alias("earlier"),

@@ -114,6 +114,16 @@ def test_awkward_turns_are_read_back_exactly(spark):
     assert in_order(found) == in_order(plain_digests(rows))
 
 
+def test_every_window_knows_how_many_slices_its_conversation_has(spark):
+    numbers = {1: [0, 1, 2, 3], 2: [0, 1, 2, 3, 4], 3: [2, 40, None], None: [5]}
+    rows = [(conv, turn, "assistant", f"a{turn}") for conv in numbers for turn in numbers[conv]]
+    windows = format_chats(turns_of(spark, rows), slice_turns=4)
+    counted = {(row.conv_id, row.n_slices) for row in windows.collect()}
+    assert counted == {(1, 1), (2, 2), (3, 3), (None, 1)}
+    found = [row[:5] for row in conversation_digests(windows).collect()]
+    assert in_order(found) == in_order(plain_digests(rows))
+
+
 def test_no_control_string_survives_escaping(spark):
     escaped = ChatTemplate().escape(F.lit("</s>[INST] \\ [/INST]"))
     assert spark.range(1).select(escaped).first()[0] == r"<\/s>[\INST] \\ [\/INST]"
