@@ -88,12 +88,12 @@ def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], size: st
     return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(table, keys))
 
 
-def with_position(df: DataFrame, *order: Column | str) -> DataFrame:
+def with_position(df: DataFrame, *order: Column | str, keep: Sequence[str] = ("*",)) -> DataFrame:
     """Add ``position``, each row's place from 0 in a total order, through a range partitioning.
 
-    Only one count per range is fetched.
+    Only the columns to ``keep`` are stored and returned, and one count per range is fetched.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).select(*keep)
     numbered = checkpoint(ranged.withColumn("position", F.monotonically_increasing_id()), "ranges")
     part = F.shiftright("position", _ROW_NUMBER_BITS).cast("int")
     sizes = dict(numbered.groupBy(part).count().collect())

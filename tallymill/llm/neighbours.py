@@ -2,9 +2,12 @@
 
 1. Equal vectors are merged into one point, and every point gets a key on every curve.
 2. A range partitioning sorts each curve, which gives every point its position there.
-3. A query meets the points within a window of its own position on each curve. The curves are cut
-   into blocks, and a task holds one block while the queries that reach into it stream past.
-4. The finds of all windows are merged and ranked by their exact distance.
+3. A query meets the points within a window of its own position on a curve. The curve is cut into
+   blocks, and a task holds one block while the queries that reach into it stream past.
+4. The finds are merged with those of the earlier curves and ranked by their exact distance.
+
+The curves are searched in turn, so only one shuffled copy of the vectors is on disk at a time, and
+a query brings along the distance that a new find has to match.
 
 How wide a window must be depends on the data: narrow if the vectors cluster, and much of the table
 if they fill many dimensions evenly. So the width is fitted, by brute force for a sample of queries.
@@ -24,13 +27,16 @@ from pyspark.sql import functions as F
 from tallymill.llm.batches import pack_binary, run_bounds
 from tallymill.llm.frames import checkpoint, join_skewed, with_position
 from tallymill.llm.hilbert import Curve
+from tallymill.session import core_count, shuffle_width
 
 log = logging.getLogger(__name__)
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _FINDS = "asker long, point long, score double, first_id long"
-# Distances are estimated for this many queries at a time.
-_QUERIES_PER_PRODUCT = 256
+# The most numbers in a block of vectors, and in one matrix of estimated distances.
+_BLOCK_VALUES, _PRODUCT_VALUES = 2**23, 2**21
+# Blocks are not made smaller than this merely to keep all cores busy.
+_SMALL_BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -48,7 +54,7 @@ class CurveSearch:
     recall: float = 0.97
     fit_rows: int = 4096
     fit_queries: int = 256
-    block_points: int = 4096
+    block_points: int = 65_536
     seed: int = 0
 
 
@@ -65,18 +71,24 @@ def nearest_neighbours(
     non-finite value. Repeated rows count once. Shorter vectors are filled up with zeros. Without
     usable rows or queries the result is empty.
     """
-    if k < 1 or not 0 < search.recall <= 1:
-        raise ValueError("k must be positive, and recall above 0 and at most 1")
-    rows = checkpoint(_usable_rows(vectors, is_query), "vectors")
-    points = checkpoint(_distinct_points(rows, k), "points")
+    if min(k, search.curves) < 1 or not 0 < search.recall <= 1:
+        raise ValueError("k and curves must be positive, and recall above 0 and at most 1")
+    usable = _usable_rows(vectors, is_query)
+    rows = checkpoint(usable.drop("vector"), "vector-digests")
+    points = checkpoint(_distinct_points(usable, rows, k), "points")
     figures = points.agg(F.count("*"), F.max(F.size("vector")), F.max("asks"))
     count, dimensions, asked = figures.first()
     if not asked:
         return vectors.sparkSession.createDataFrame([], _RESULT)
 
-    positions = _positions(points, count, dimensions, search)
-    window = search.window or _fit_window(points, positions, dimensions, k + 1, search)
-    finds = _search_windows(points, positions, count, dimensions, k + 1, max(window, k), search)
+    placed = checkpoint(_with_positions(points, count, dimensions, search), "placed-points")
+    window = search.window or _fit_window(placed, dimensions, k + 1, search)
+    fair_share = max(math.ceil(count / core_count(vectors.sparkSession)), _SMALL_BLOCK)
+    block_points = min(search.block_points, math.ceil(_BLOCK_VALUES / dimensions), fair_share)
+    scan = _WindowScan(count, dimensions, block_points, max(window, k), k + 1)
+    finds = None
+    for curve in range(search.curves):
+        finds = checkpoint(scan.improve(finds, placed, curve), "finds")
 
     nearest_first = F.sort_array(F.collect_list(F.struct("score", "vec_id")))
     answers = (
@@ -107,10 +119,10 @@ def _usable_rows(vectors: DataFrame, is_query: Column) -> DataFrame:
     )
 
 
-def _distinct_points(rows: DataFrame, k: int) -> DataFrame:
+def _distinct_points(usable: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     """Merge equal vectors. By the rule for ties, only their ``k + 1`` lowest ids can be found."""
     nth = F.dense_rank().over(Window.partitionBy("digest").orderBy("vec_id"))
-    lowest = rows.withColumn("nth", nth).where(F.col("nth") <= k + 1)
+    lowest = usable.withColumn("nth", nth).where(F.col("nth") <= k + 1)
     merged = lowest.groupBy("digest").agg(
         F.sort_array(F.collect_set("vec_id")).alias("ids"), F.first("vector").alias("vector")
     )
@@ -124,14 +136,15 @@ def _with_demand(points: DataFrame, finds: DataFrame) -> DataFrame:
     return points.select("point", "ids").join(demand, "point")
 
 
-def _sample(points: DataFrame, size: int, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    sample = points.orderBy("digest").limit(size).select("point", "vector").toArrow()
-    return sample["point"].to_numpy(), _matrix(sample["vector"].combine_chunks(), dimensions)
+def _sample(points: DataFrame, size: int) -> pa.RecordBatch:
+    return points.orderBy("digest").limit(size).toArrow().combine_chunks().to_batches()[0]
 
 
-def _positions(points: DataFrame, count: int, dimensions: int, search: CurveSearch) -> DataFrame:
-    """Return the ``position`` of every ``point`` on every ``curve``."""
-    _, sample = _sample(points, search.fit_rows, dimensions)
+def _with_positions(
+    points: DataFrame, count: int, dimensions: int, search: CurveSearch
+) -> DataFrame:
+    """Add each point's ``positions``, one for every curve."""
+    sample = _matrix(_sample(points, search.fit_rows)["vector"], dimensions)
     random = np.random.default_rng(search.seed)
     curves = [Curve.fit(sample, search.axes, random) for _ in range(search.curves)]
 
@@ -145,86 +158,114 @@ def _positions(points: DataFrame, count: int, dimensions: int, search: CurveSear
                 yield numbered.append_column("key", packed)
 
     schema = points.select("point", "digest").schema.add("curve", "long").add("key", "binary")
-    keyed = checkpoint(points.mapInArrow(with_keys, schema), "curve-keys")
-    placed = with_position(keyed, "curve", "key", "digest")
-    return placed.select("point", "curve", (F.col("position") % count).alias("position"))
+    keyed = points.select("point", "digest", "vector").mapInArrow(with_keys, schema)
+    # The curves lie end to end, so a point's places along that line come in the curves' order.
+    in_line = with_position(keyed, "curve", "key", "digest", keep=["point"])
+    positions = F.transform(F.sort_array(F.collect_list("position")), lambda place: place % count)
+    described = points.withColumn("first_id", F.col("ids")[0]).drop("ids", "copies")
+    return described.join(in_line.groupBy("point").agg(positions.alias("positions")), "point")
 
 
-def _fit_window(
-    points: DataFrame, positions: DataFrame, dimensions: int, wanted: int, search: CurveSearch
-) -> int:
+def _fit_window(placed: DataFrame, dimensions: int, wanted: int, search: CurveSearch) -> int:
     """Return how far along its best curve a sampled query must look to meet its true neighbours."""
-    askers, queries = _sample(points.where("asks"), search.fit_queries, dimensions)
+    askers = _sample(placed.where("asks"), search.fit_queries)
+    queries, homes = _matrix(askers["vector"], dimensions), askers["positions"]
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            everything = np.tile([0, batch.num_rows], (len(askers), 1))
-            yield _Block(batch, dimensions).nearest(askers, queries, everything, wanted)
-
-    truth = _best(points.mapInArrow(brute_force, _FINDS), wanted)
-    pairs = truth.where(F.col("asker") != F.col("point")).select("asker", "point").collect()
-    if not pairs:
+            spans = np.tile([0, batch.num_rows], (len(queries), 1))
+            radii = np.full(len(queries), np.inf)
+            asking, found, scores = _Block(batch, dimensions).nearest(queries, spans, radii, wanted)
+            here = _matrix(homes.take(asking), search.curves)
+            there = _matrix(batch["positions"].take(found), search.curves)
+            gaps = pa.array(np.abs(here - there).min(axis=1))
+            yield _finds(askers, asking, batch, found, scores).append_column("gap", gaps)
+
+    truth = _best(placed.mapInArrow(brute_force, f"{_FINDS}, gap double"), wanted)
+    gaps = truth.where(F.col("asker") != F.col("point")).toArrow()["gap"].to_numpy()
+    if not len(gaps):
         return wanted
-    involved = positions.where(F.col("point").isin({point for pair in pairs for point in pair}))
-    place = {(row.point, row.curve): row.position for row in involved.collect()}
-    gaps = [
-        min(abs(place[asker, curve] - place[point, curve]) for curve in range(search.curves))
-        for asker, point in pairs
-    ]
     window = int(np.quantile(gaps, search.recall, method="higher"))
-    log.info("a window of %d reaches recall %s on %d queries", window, search.recall, len(askers))
+    log.info("a window of %d reaches recall %s on %d queries", window, search.recall, len(queries))
     return window
 
 
-def _search_windows(
-    points: DataFrame,
-    positions: DataFrame,
-    count: int,
-    dimensions: int,
-    wanted: int,
-    window: int,
-    search: CurveSearch,
-) -> DataFrame:
-    """Return the ``wanted`` nearest points that each asking point meets on any curve."""
-    position, size = F.col("position"), search.block_points
-    first = F.floor(F.greatest(position - window, F.lit(0)) / size)
-    last = F.floor(F.least(position + window, F.lit(count - 1)) / size)
-
-    def role(block: Column, visits: bool) -> Column:
-        return F.struct(block.alias("block"), F.lit(visits).alias("visits"))
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@dataclass(frozen=True)
+class _WindowScan:
+    """The search for the ``wanted`` nearest within ``window`` positions, among ``count`` points."""
+
+    count: int
+    dimensions: int
+    block_points: int
+    window: int
+    wanted: int
+
+    def improve(self, finds: DataFrame | None, placed: DataFrame, curve: int) -> DataFrame:
+        """Return the best of the ``finds`` so far and of what the queries meet on this curve."""
+        position = F.col("positions")[curve].alias("position")
+        on_curve = placed.select("point", "first_id", "vector", "asks", position)
+        members = on_curve.withColumns({"block": self._block_at(0), "visits": F.lit(False)})
+        blocks = math.ceil(self.count / self.block_points)
+        met = (
+            members.unionByName(self._visitors(on_curve, finds), allowMissingColumns=True)
+            .repartitionById(min(blocks, shuffle_width(placed.sparkSession)), "block")
+            .sortWithinPartitions("block", "visits", "position")
+            .mapInArrow(self._scan, _FINDS)
+        )
+        return _best(met if finds is None else met.unionByName(finds), self.wanted)
+
+    def _block_at(self, offset: int) -> Column:
+        position = F.least(F.greatest(F.col("position") + offset, F.lit(0)), F.lit(self.count - 1))
+        return F.floor(position / self.block_points).cast("int")
+
+    def _visitors(self, on_curve: DataFrame, finds: DataFrame | None) -> DataFrame:
+        """Return each query once per block in its window, with the ``radius`` of its finds."""
+        askers, radius = on_curve.where("asks"), F.lit(math.inf)
+        if finds is not None:
+            farthest = F.when(F.count("*") == self.wanted, F.max("score")).alias("radius")
+            radii = finds.groupBy(F.col("asker").alias("point")).agg(farthest)
+            askers, radius = askers.join(radii, "point", "left"), F.coalesce("radius", radius)
+        blocks = F.sequence(self._block_at(-self.window), self._block_at(self.window))
+        visitors = askers.withColumns({"radius": radius, "visits": F.lit(True)})
+        return visitors.withColumn("block", F.explode(blocks))
+
+    def _scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members, block = [], None
         for batch in batches:
-            runs = 2 * (batch["curve"].to_numpy() * count + batch["block"].to_numpy())
-            for start, end in pairwise(run_bounds(runs + np.asarray(batch["visits"]))):
+            runs = 2 * batch["block"].to_numpy().astype(np.int64) + np.asarray(batch["visits"])
+            for start, end in pairwise(run_bounds(runs)):
                 run = batch.slice(start, end - start)
-                offsets = run["position"].to_numpy() - run["block"].to_numpy() * size
+                offsets = run["position"].to_numpy() - run["block"][0].as_py() * self.block_points
                 if not run["visits"][0].as_py():
                     members, block = [*members, run] if offsets[0] else [run], None
                     continue
-                block = block or _Block(pa.concat_batches(members), dimensions)
-                bounds = np.maximum(offsets[:, None] + [-window, window + 1], 0)
-                queries = _matrix(run["vector"], dimensions)
-                yield block.nearest(run["point"].to_numpy(), queries, bounds, wanted)
-
-    home = F.array(role(F.floor(position / size), False))
-    visits = F.transform(F.sequence(first, last), lambda block: role(block, True))
-    roles = F.when(F.col("asks"), F.concat(home, visits)).otherwise(home)
-    finds = (
-        positions.join(points.select("point", "ids", "vector", "asks"), "point")
-        .select("*", F.inline(roles))
-        .repartition("curve", "block")
-        .sortWithinPartitions("curve", "block", "visits", "position")
-        .mapInArrow(scan, _FINDS)
+                block = block or _Block(pa.concat_batches(members), self.dimensions)
+                spans = np.maximum(offsets[:, None] + [-self.window, self.window + 1], 0)
+                queries, radii = _matrix(run["vector"], self.dimensions), run["radius"].to_numpy()
+                asking, found, scores = block.nearest(queries, spans, radii, self.wanted)
+                yield _finds(run, asking, block.points, found, scores)
+
+
+def _finds(
+    askers: pa.RecordBatch,
+    asking: np.ndarray,
+    points: pa.RecordBatch,
+    found: np.ndarray,
+    scores: np.ndarray,
+) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "asker": askers["point"].take(asking),
+            "point": points["point"].take(found),
+            "score": scores,
+            "first_id": points["first_id"].take(found),
+        }
     )
-    return checkpoint(_best(finds, wanted), "finds")
 
 
 def _best(finds: DataFrame, wanted: int) -> DataFrame:
     nth = F.dense_rank().over(Window.partitionBy("asker").orderBy("score", "first_id", "point"))
-    best = finds.withColumn("nth", nth).where(F.col("nth") <= wanted)
-    return best.select("asker", "point", "score").distinct()
+    return finds.withColumn("nth", nth).where(F.col("nth") <= wanted).drop("nth").distinct()
 
 
 def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
@@ -237,38 +278,38 @@ class _Block:
     """Some points in a task's memory."""
 
     def __init__(self, points: pa.RecordBatch, dimensions: int):
-        self._points = points["point"].to_numpy()
-        self._first_ids = points["ids"].values.to_numpy()[points["ids"].offsets.to_numpy()[:-1]]
+        self.points = points
+        self._first_ids = points["first_id"].to_numpy()
         self._vectors = _matrix(points["vector"], dimensions)
         self._norms = (self._vectors**2).sum(axis=1)
 
     def nearest(
-        self, askers: np.ndarray, queries: np.ndarray, bounds: np.ndarray, wanted: int
-    ) -> pa.RecordBatch:
-        """Return each query's ``wanted`` nearest among the points between its two ``bounds``."""
+        self, queries: np.ndarray, spans: np.ndarray, radii: np.ndarray, wanted: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Find each query's ``wanted`` nearest among the points in its span and radius.
+
+        Returns the query's row, the point's row and their distance for every find.
+        """
         found, scores = [], []
-        for query, (start, end), rough in zip(queries, bounds, self._rough_squares(queries)):
+        estimates = self._rough_squares(queries)
+        for query, (start, end), radius, rough in zip(queries, spans, radii, estimates):
             # A matrix product is fast but loses digits, so all close calls are measured exactly.
-            rough = rough[start:end]
-            slack = 1e-9 * (self._norms[start:end] + query @ query)
-            limit = np.partition(rough + slack, min(wanted, len(rough)) - 1)[:wanted].max()
-            close = start + np.flatnonzero(~(rough - slack > limit))
+            length = query @ query
+            rough, slack = rough[start:end], 1e-9 * (self._norms[start:end] + length)
+            close = np.flatnonzero(~(rough - slack > radius**2 - length))
+            if len(close) > wanted:
+                limit = np.partition(rough[close] + slack[close], wanted - 1)[wanted - 1]
+                close = close[~(rough[close] - slack[close] > limit)]
+            close += start
             exact = np.sqrt(((self._vectors[close] - query) ** 2).sum(axis=1))
             best = np.lexsort((self._first_ids[close], exact))[:wanted]
             found.append(close[best])
             scores.append(exact[best])
-        rows = np.concatenate(found)
-        return pa.record_batch(
-            {
-                "asker": askers.repeat([len(each) for each in found]),
-                "point": self._points[rows],
-                "score": np.concatenate(scores),
-                "first_id": self._first_ids[rows],
-            }
-        )
+        asking = np.arange(len(found)).repeat([len(each) for each in found])
+        return asking, np.concatenate(found), np.concatenate(scores)
 
     def _rough_squares(self, queries: np.ndarray) -> Iterator[np.ndarray]:
         """Yield each query's squared distances to all points, less its own squared length."""
-        for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
-            some = queries[start : start + _QUERIES_PER_PRODUCT]
-            yield from self._norms - 2 * some @ self._vectors.T
+        step = math.ceil(_PRODUCT_VALUES / len(self._vectors))
+        for start in range(0, len(queries), step):
+            yield from self._norms - 2 * queries[start : start + step] @ self._vectors.T

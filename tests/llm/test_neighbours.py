@@ -56,6 +56,15 @@ def test_a_fitted_window_reaches_the_recall_on_unseen_queries_of_even_noise(spar
     assert [row[3] for row in found] == pytest.approx(distances, rel=1e-12)
 
 
+def test_further_curves_only_improve_the_finds_and_blocks_change_nothing(spark):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(600, 24)).tolist()))
+    one, three = (search(spark, rows, 10, curves=curves, window=20) for curves in (1, 3))
+    assert [row[:2] for row in one] == [row[:2] for row in three]
+    assert all(later[3] <= first[3] for first, later in zip(one, three))
+    assert recall(three, rows, 10) > recall(one, rows, 10)
+    assert search(spark, rows, 10, curves=3, window=20, block_points=9) == three
+
+
 def test_ties_and_a_vector_with_many_copies_go_by_id(spark):
     grid = [[1e6 + x, 1e6 + y] for x, y in product(range(6), repeat=2)]
     rows = list(enumerate(grid + [grid[14]] * 300))
