@@ -22,6 +22,9 @@ from tallymill.llm.expressions import constant, indexes, whole_text
 from tallymill.llm.frames import with_fields
 from tallymill.llm.licence_notices import TEMPLATES, UNKNOWN, labelled_paragraphs
 
+# A line break ends a paragraph unless it only wraps the text: it cuts a sentence after 50 to 100
+# characters, and the next line has a letter, perhaps behind comment marks.
+PARAGRAPH_END = r"(?m)\n(?!(?<=^.{49,99}[^.!?\s]\r?\n)[^\p{L}\n]*\p{L})"
 # English function words. A feature must hold at least one other word.
 _FUNCTION_WORDS = frozenset(
     "a an and are as at be by for in is it of on or that the this to was with".split()
@@ -93,17 +96,17 @@ def scan_licences(
     docs: DataFrame,
     model: LicenceModel,
     *,
-    separator: str = "\n",
+    separator: str = PARAGRAPH_END,
     min_probability: float = 0.5,
     min_overlap: float = 0.6,
 ) -> DataFrame:
     """Add ``notices``, the paragraphs taken for licence notices, and the confirmed ``licences``.
 
-    Paragraphs end at the regular expression ``separator``. A notice has its ``paragraph`` number
-    from 0, its ``family``, that family's ``probability``, and its ``overlap``: the largest share of
-    a template's word pairs that it holds. It is ``confirmed`` from ``min_overlap`` on. A paragraph
-    is unknown unless a family reaches ``min_probability``; of equal families the first by name
-    wins.
+    Paragraphs end at the regular expression ``separator``; by default a wrapped notice stays one
+    paragraph. A notice has its ``paragraph`` number from 0, its ``family``, that family's
+    ``probability``, and its ``overlap``: the largest share of a template's word pairs that it
+    holds. It is ``confirmed`` from ``min_overlap`` on. A paragraph is unknown unless a family
+    reaches ``min_probability``; of equal families the first by name wins.
 
     ``licences`` is sorted and distinct. Both lists are empty for a null or empty text. Every row is
     scanned alone and in full.

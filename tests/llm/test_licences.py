@@ -1,6 +1,8 @@
+import textwrap
+
 import pytest
 
-from tallymill.llm.licence_notices import UNKNOWN, labelled_paragraphs
+from tallymill.llm.licence_notices import TEMPLATES, UNKNOWN, labelled_paragraphs
 from tallymill.llm.licences import scan_licences, train_licence_model
 from tests.llm.corpora import assert_native, corpus, odd_rows, plan_of, prose
 
@@ -36,6 +38,27 @@ def test_unseen_wordings_get_their_family_and_other_text_gets_none(spark, model)
     assert "Exchange" not in plan_of(scanned)
 
 
+@pytest.mark.parametrize(("mark", "line_end"), [("", "\n"), (" * ", "\n"), ("# ", "\r\n")])
+def test_a_notice_that_is_wrapped_in_a_file_header_is_one_paragraph(spark, model, mark, line_end):
+    def header(family):
+        wrapped = textwrap.wrap(TEMPLATES[family][-1], 68)
+        return line_end.join(mark + line for line in ["A title", *wrapped, "", prose(0, 30)])
+
+    families = ["MIT", "BSD", "ISC", "MPL", "GPL", "LGPL", "AGPL"]
+    docs = corpus(spark, [(0, header(family), family) for family in families])
+    found = {
+        row.source: [(each.paragraph, each.family, each.overlap) for each in row.notices]
+        for row in scan_licences(docs, model).collect()
+    }
+    assert found == {family: [(1, family, 1.0)] for family in families}
+
+
+def test_notices_on_neighbouring_lines_stay_apart(spark, model):
+    text = "The code of this library is released under the MIT License.\nAll rights reserved."
+    (row,) = scan_licences(corpus(spark, [(0, text)]), model).collect()
+    assert row.licences == ["MIT", "proprietary"]
+
+
 def test_held_out_accuracy_and_calibration(spark, model):
     examples = labelled_paragraphs(variants=2, seed=99)
     docs = corpus(spark, [(0, row["text"], row["family"]) for row in examples])
