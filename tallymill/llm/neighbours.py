@@ -27,14 +27,15 @@ from pyspark.sql import functions as F
 from tallymill.llm.batches import pack_binary, run_bounds
 from tallymill.llm.frames import checkpoint, join_skewed, with_position
 from tallymill.llm.hilbert import Curve
+from tallymill.llm.vectors import Block, Layout, packed, value_type
 from tallymill.session import core_count, shuffle_width
 
 log = logging.getLogger(__name__)
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _FINDS = "asker long, point long, score double, first_id long"
-# The most numbers in a block of vectors, and in one matrix of estimated distances.
-_BLOCK_VALUES, _PRODUCT_VALUES = 2**23, 2**21
+# The most numbers in a block of vectors.
+_BLOCK_VALUES = 2**23
 # Blocks are not made smaller than this merely to keep all cores busy.
 _SMALL_BLOCK = 4096
 
@@ -75,17 +76,19 @@ def nearest_neighbours(
         raise ValueError("k and curves must be positive, and recall above 0 and at most 1")
     usable = _usable_rows(vectors, is_query)
     rows = checkpoint(usable.drop("vector"), "vector-digests")
-    points = checkpoint(_distinct_points(usable, rows, k), "points")
-    figures = points.agg(F.count("*"), F.max(F.size("vector")), F.max("asks"))
+    dtype = value_type(usable.schema["vector"].dataType)
+    points = checkpoint(_distinct_points(usable, rows, dtype, k), "points")
+    figures = points.agg(F.count("*"), F.max("dimensions"), F.max("asks"))
     count, dimensions, asked = figures.first()
     if not asked:
         return vectors.sparkSession.createDataFrame([], _RESULT)
 
-    placed = checkpoint(_with_positions(points, count, dimensions, search), "placed-points")
-    window = search.window or _fit_window(placed, dimensions, k + 1, search)
+    layout = Layout(dtype, dimensions)
+    placed = checkpoint(_with_positions(points, count, layout, search), "placed-points")
+    window = search.window or _fit_window(placed, layout, k + 1, search)
     fair_share = max(math.ceil(count / core_count(vectors.sparkSession)), _SMALL_BLOCK)
     block_points = min(search.block_points, math.ceil(_BLOCK_VALUES / dimensions), fair_share)
-    scan = _WindowScan(count, dimensions, block_points, max(window, k), k + 1)
+    scan = _WindowScan(count, layout, block_points, max(window, k), k + 1)
     finds = None
     for curve in range(search.curves):
         finds = checkpoint(scan.improve(finds, placed, curve), "finds")
@@ -109,8 +112,10 @@ def nearest_neighbours(
 
 def _usable_rows(vectors: DataFrame, is_query: Column) -> DataFrame:
     vector = F.col("embedding")
-    finite = F.forall(vector, lambda value: F.abs(value.cast("double")) < math.inf)
-    usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0)
+    largest = F.greatest(-F.array_min(vector).cast("double"), F.array_max(vector).cast("double"))
+    # The search gives null if it fails in a vector that holds a null.
+    all_numbers = ~F.array_contains(vector, math.nan)
+    usable = F.col("vec_id").isNotNull() & all_numbers & (largest > 0) & (largest < math.inf)
     return vectors.where(usable).select(
         F.col("vec_id").cast("long"),
         vector.alias("vector"),
@@ -119,7 +124,7 @@ def _usable_rows(vectors: DataFrame, is_query: Column) -> DataFrame:
     )
 
 
-def _distinct_points(usable: DataFrame, rows: DataFrame, k: int) -> DataFrame:
+def _distinct_points(usable: DataFrame, rows: DataFrame, dtype: np.dtype, k: int) -> DataFrame:
     """Merge equal vectors. By the rule for ties, only their ``k + 1`` lowest ids can be found."""
     nth = F.dense_rank().over(Window.partitionBy("digest").orderBy("vec_id"))
     lowest = usable.withColumn("nth", nth).where(F.col("nth") <= k + 1)
@@ -128,7 +133,9 @@ def _distinct_points(usable: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     )
     counted = rows.groupBy("digest").agg(F.count("*").alias("copies"), F.max("asks").alias("asks"))
     ordered = merged.join(counted, "digest").sortWithinPartitions("digest")
-    return ordered.withColumn("point", F.monotonically_increasing_id())
+    return ordered.withColumn("point", F.monotonically_increasing_id()).withColumns(
+        {"dimensions": F.size("vector"), "vector": packed(F.col("vector"), dtype)}
+    )
 
 
 def _with_demand(points: DataFrame, finds: DataFrame) -> DataFrame:
@@ -141,47 +148,48 @@ def _sample(points: DataFrame, size: int) -> pa.RecordBatch:
 
 
 def _with_positions(
-    points: DataFrame, count: int, dimensions: int, search: CurveSearch
+    points: DataFrame, count: int, layout: Layout, search: CurveSearch
 ) -> DataFrame:
     """Add each point's ``positions``, one for every curve."""
-    sample = _matrix(_sample(points, search.fit_rows)["vector"], dimensions)
+    sample = layout.matrix(_sample(points, search.fit_rows)["vector"])
     random = np.random.default_rng(search.seed)
     curves = [Curve.fit(sample, search.axes, random) for _ in range(search.curves)]
 
     def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix, names = _matrix(batch["vector"], dimensions), batch.select(["point", "digest"])
+            matrix, names = layout.matrix(batch["vector"]), batch.select(["point", "digest"])
             for number, curve in enumerate(curves):
                 keys = curve.keys(matrix)
-                packed = pack_binary(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1])
+                as_bytes = pack_binary(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1])
                 numbered = names.append_column("curve", pa.array(np.full(len(keys), number)))
-                yield numbered.append_column("key", packed)
+                yield numbered.append_column("key", as_bytes)
 
     schema = points.select("point", "digest").schema.add("curve", "long").add("key", "binary")
     keyed = points.select("point", "digest", "vector").mapInArrow(with_keys, schema)
     # The curves lie end to end, so a point's places along that line come in the curves' order.
     in_line = with_position(keyed, "curve", "key", "digest", keep=["point"])
     positions = F.transform(F.sort_array(F.collect_list("position")), lambda place: place % count)
-    described = points.withColumn("first_id", F.col("ids")[0]).drop("ids", "copies")
+    described = points.withColumn("first_id", F.col("ids")[0]).drop("ids", "copies", "dimensions")
     return described.join(in_line.groupBy("point").agg(positions.alias("positions")), "point")
 
 
-def _fit_window(placed: DataFrame, dimensions: int, wanted: int, search: CurveSearch) -> int:
+def _fit_window(placed: DataFrame, layout: Layout, wanted: int, search: CurveSearch) -> int:
     """Return how far along its best curve a sampled query must look to meet its true neighbours."""
     askers = _sample(placed.where("asks"), search.fit_queries)
-    queries, homes = _matrix(askers["vector"], dimensions), askers["positions"]
+    queries = layout.matrix(askers["vector"])
+
+    def positions(points: pa.RecordBatch) -> np.ndarray:
+        return points["positions"].flatten().to_numpy().reshape(-1, search.curves)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = np.tile([0, batch.num_rows], (len(queries), 1))
             radii = np.full(len(queries), np.inf)
-            asking, found, scores = _Block(batch, dimensions).nearest(queries, spans, radii, wanted)
-            here = _matrix(homes.take(asking), search.curves)
-            there = _matrix(batch["positions"].take(found), search.curves)
-            gaps = pa.array(np.abs(here - there).min(axis=1))
-            yield _finds(askers, asking, batch, found, scores).append_column("gap", gaps)
+            asking, found, scores = Block(batch, layout).nearest(queries, spans, radii, wanted)
+            gaps = np.abs(positions(askers)[asking] - positions(batch)[found]).min(axis=1)
+            yield _finds(askers, asking, batch, found, scores).append_column("gap", pa.array(gaps))
 
-    truth = _best(placed.mapInArrow(brute_force, f"{_FINDS}, gap double"), wanted)
+    truth = _best(placed.mapInArrow(brute_force, f"{_FINDS}, gap long"), wanted)
     gaps = truth.where(F.col("asker") != F.col("point")).toArrow()["gap"].to_numpy()
     if not len(gaps):
         return wanted
@@ -195,7 +203,7 @@ class _WindowScan:
     """The search for the ``wanted`` nearest within ``window`` positions, among ``count`` points."""
 
     count: int
-    dimensions: int
+    layout: Layout
     block_points: int
     window: int
     wanted: int
@@ -239,9 +247,9 @@ class _WindowScan:
                 if not run["visits"][0].as_py():
                     members, block = [*members, run] if offsets[0] else [run], None
                     continue
-                block = block or _Block(pa.concat_batches(members), self.dimensions)
+                block = block or Block(pa.concat_batches(members), self.layout)
                 spans = np.maximum(offsets[:, None] + [-self.window, self.window + 1], 0)
-                queries, radii = _matrix(run["vector"], self.dimensions), run["radius"].to_numpy()
+                queries, radii = self.layout.matrix(run["vector"]), run["radius"].to_numpy()
                 asking, found, scores = block.nearest(queries, spans, radii, self.wanted)
                 yield _finds(run, asking, block.points, found, scores)
 
@@ -266,50 +274,3 @@ def _finds(
 def _best(finds: DataFrame, wanted: int) -> DataFrame:
     nth = F.dense_rank().over(Window.partitionBy("asker").orderBy("score", "first_id", "point"))
     return finds.withColumn("nth", nth).where(F.col("nth") <= wanted).drop("nth").distinct()
-
-
-def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), dimensions))
-    matrix[np.arange(dimensions) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten()
-    return matrix
-
-
-class _Block:
-    """Some points in a task's memory."""
-
-    def __init__(self, points: pa.RecordBatch, dimensions: int):
-        self.points = points
-        self._first_ids = points["first_id"].to_numpy()
-        self._vectors = _matrix(points["vector"], dimensions)
-        self._norms = (self._vectors**2).sum(axis=1)
-
-    def nearest(
-        self, queries: np.ndarray, spans: np.ndarray, radii: np.ndarray, wanted: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Find each query's ``wanted`` nearest among the points in its span and radius.
-
-        Returns the query's row, the point's row and their distance for every find.
-        """
-        found, scores = [], []
-        estimates = self._rough_squares(queries)
-        for query, (start, end), radius, rough in zip(queries, spans, radii, estimates):
-            # A matrix product is fast but loses digits, so all close calls are measured exactly.
-            length = query @ query
-            rough, slack = rough[start:end], 1e-9 * (self._norms[start:end] + length)
-            close = np.flatnonzero(~(rough - slack > radius**2 - length))
-            if len(close) > wanted:
-                limit = np.partition(rough[close] + slack[close], wanted - 1)[wanted - 1]
-                close = close[~(rough[close] - slack[close] > limit)]
-            close += start
-            exact = np.sqrt(((self._vectors[close] - query) ** 2).sum(axis=1))
-            best = np.lexsort((self._first_ids[close], exact))[:wanted]
-            found.append(close[best])
-            scores.append(exact[best])
-        asking = np.arange(len(found)).repeat([len(each) for each in found])
-        return asking, np.concatenate(found), np.concatenate(scores)
-
-    def _rough_squares(self, queries: np.ndarray) -> Iterator[np.ndarray]:
-        """Yield each query's squared distances to all points, less its own squared length."""
-        step = math.ceil(_PRODUCT_VALUES / len(self._vectors))
-        for start in range(0, len(queries), step):
-            yield from self._norms - 2 * queries[start : start + step] @ self._vectors.T

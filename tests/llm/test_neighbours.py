@@ -78,6 +78,14 @@ def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     assert search(spark, rows + list(enumerate(unusable, 3)), 1) == list(brute_force(usable, 1))
 
 
+@pytest.mark.parametrize("kind", ["float", "double", "int", "decimal(9, 2)"])
+def test_vectors_may_hold_any_kind_of_number(spark, kind):
+    rows = spark.sql("VALUES (0, array(1, 1)), (1, array(-2, 5)), (2, array(1, NULL)) t(vec_id, v)")
+    vectors = rows.withColumn("embedding", F.col("v").cast(f"array<{kind}>"))
+    found = nearest_neighbours(vectors, F.lit(True), search=CurveSearch(curves=1))
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 5.0), (1, 1, 0, 5.0)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [2.0])]])
 def test_nothing_to_find(spark, rows):
     assert search(spark, rows, 100) == []
