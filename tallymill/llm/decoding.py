@@ -32,7 +32,6 @@ _DISGUISE = re.compile(
 _BASE64 = re.compile(
     r"(?<![\w+/-])(?=[\w+/-]{16})(?:[\w+/-]{64}(?:[\w+/-]{12})?\r?\n)*[\w+/-]+={0,2}", re.ASCII
 )
-_READABLE = re.compile(rb"[\x20-\x7E]{12}")
 # The first bytes of gzip, zlib, bzip2, xz and Zstandard streams.
 _DECOMPRESSORS = (
     ((b"\x1f\x8b", b"x\x01", b"x\x5e", b"x\x9c", b"x\xda"), lambda: zlib.decompressobj(wbits=47)),
@@ -40,6 +39,9 @@ _DECOMPRESSORS = (
     ((b"\xfd7zXZ",), lambda: lzma.LZMADecompressor()),
     ((b"\x28\xb5\x2f\xfd",), lambda: zstandard.ZstdDecompressor().decompressobj()),
 )
+_MAGICS = [magic for magics, _ in _DECOMPRESSORS for magic in magics]
+# Decoded bytes are followed if they hold a stretch of text or the start of such a stream.
+_MEANINGFUL = re.compile(b"|".join([rb"[\x20-\x7E]{12}", *map(re.escape, _MAGICS)]))
 # Compressed data is fed in such small bites that no single one can expand beyond control.
 _BITE_BYTES = 32
 
@@ -86,9 +88,10 @@ def _decode_once(layer: Layer, allowance: int) -> Iterator[Layer]:
         yield from _unescaped_lines(layer, "unicode", _DISGUISE, _from_disguise)
     for match in _BASE64.finditer(layer.text):
         digits = "".join(match[0].split()).rstrip("=")
-        data = base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
-        if _READABLE.search(data) or any(data.startswith(magic) for magic, _ in _DECOMPRESSORS):
-            yield _block(layer, "base64", match.span(), data)
+        # A path or a prefix may be glued to the front, which shifts the groups of four digits.
+        for data in (_from_base64(digits[skipped:]) for skipped in range(4)):
+            if _MEANINGFUL.search(data):
+                yield _block(layer, "base64", match.span(), data)
     if layer.encodings:
         yield from _decompressed(layer, allowance)
 
@@ -147,6 +150,10 @@ def _unescaped(
     return Layer("".join(parts), encodings, lambda start, end: (starts[start], ends[end]))
 
 
+def _from_base64(digits: str) -> bytes:
+    return base64.urlsafe_b64decode(digits[: len(digits) - (len(digits) % 4 == 1)] + "==")
+
+
 def _from_percent(escape: str) -> str:
     return unquote(escape, errors="surrogateescape")
 
