@@ -1,7 +1,12 @@
 """Reading text files that start with a header, as lines that know their ``path``, still split."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -60,18 +65,13 @@ class TextFiles:
     def records_in_order(self) -> DataFrame:
         """Return the lines after each file's preamble and header, with the ``FILE_ORDER`` columns.
 
-        The header must lie in the file's first split, which is checked. Only first splits are
-        shuffled, and ``spark.sql.files.maxPartitionBytes`` bounds each of them.
+        The header must lie in the file's first split, which is checked. The task that reads that
+        split cuts the leading lines off its batches, so nothing is shuffled.
         """
-        split_start, leading = F.col("_metadata.file_block_start"), self.skip_rows + 1
-        in_split = Window.partitionBy("path").orderBy("arrival")
-        place, is_last = F.row_number().over(in_split), F.lead("arrival").over(in_split).isNull()
-        ends_early = (place < leading) & is_last & F.col("has_more")
-        complaint = F.concat(F.lit(f"fewer than {leading} lines in the first split of "), "path")
-        is_record = F.when(ends_early, F.raise_error(complaint)).otherwise(place > leading)
-
-        opening = self._scan(split_start == 0).withColumn("is_record", is_record).where("is_record")
-        lines = opening.drop("is_record").unionByName(self._scan(split_start > 0))
+        split_start = F.col("_metadata.file_block_start")
+        opening, rest = self._scan(split_start == 0), self._scan(split_start > 0)
+        without_leading = partial(_without_leading_lines, leading=self.skip_rows + 1)
+        lines = opening.mapInArrow(without_leading, opening.schema).unionByName(rest)
         return lines.where(F.col("line") != "").drop("has_more")
 
     def _scan(self, splits: Column) -> DataFrame:
@@ -92,3 +92,22 @@ class TextFiles:
                 F.monotonically_increasing_id().alias("arrival"),
             )
         )
+
+
+def _without_leading_lines(
+    batches: Iterator[pa.RecordBatch], leading: int
+) -> Iterator[pa.RecordBatch]:
+    """Drop so many lines from the start of each file; a task meets its files one after another."""
+    runs = (
+        batch.slice(start, end - start)
+        for batch in batches
+        for start, end in pairwise([0, *pc.run_end_encode(batch["path"]).run_ends.to_pylist()])
+    )
+    for (path, has_more), own in groupby(runs, lambda run: (run["path"][0], run["has_more"][0])):
+        to_skip = leading
+        for run in own:
+            if run.num_rows > to_skip:
+                yield run.slice(to_skip)
+            to_skip = max(to_skip - run.num_rows, 0)
+        if to_skip and has_more.as_py():
+            raise ValueError(f"fewer than {leading} lines in the first split of {path}")

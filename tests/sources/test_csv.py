@@ -140,6 +140,25 @@ def test_positions_hold_in_files_that_are_split(spark, folder):
         assert_same_rows(first, [(f"{n}.csv", *row) for n in records for row in records[n][:150]])
 
 
+def test_preambles_are_cut_without_a_shuffle_wherever_batches_end(spark, folder):
+    preamble = "Oak,1\n\nOak,1\ncity,sales\n"
+    path = folder(a=f"{preamble}Oak,1\nElm,2\n", b=preamble, c="Ash,9\n", d=f"{preamble}Fir,3")
+    one_task_in_small_batches = {
+        "spark.sql.files.minPartitionNum": 1,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 3,
+    }
+    with session_settings(spark, one_task_in_small_batches):
+        records = read_csv(spark, path, SCHEMA, skip_rows=3)
+        assert_same_rows(records, [("Oak", 1), ("Elm", 2), ("Fir", 3)])
+        assert "Exchange" not in plan_of(records)
+
+
+def test_unchecked_invalid_bytes_after_a_preamble_do_not_stop_the_read(spark, folder):
+    path = folder(a=b"Caf\xe9\ncity,sales\nK\xf6ln,1\n")
+    records = read_csv(spark, path, SCHEMA, columns=["sales"], skip_rows=1, check_encoding=False)
+    assert rows_of(records) == [(1,)]
+
+
 def test_a_preamble_beyond_the_first_split_is_an_error(spark, folder):
     path = folder(a="a long line of the preamble\n" * 20 + "city,sales\nOak,1\n")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
