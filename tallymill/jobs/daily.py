@@ -5,6 +5,7 @@ filters the input, and a run replaces the folder of its own date and no other.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tallymill.functions.columns import require_columns
 from tallymill.operators.quality import missing_counts, reconcile, require_reconciled
 from tallymill.operators.reshape import union_tagged
 from tallymill.operators.salting import group_sizes
+from tallymill.session import run_together
 from tallymill.sinks.files import write_parquet
 from tallymill.sinks.partitioned import dated_folder, read_partitioned, write_partitioned
 from tallymill.sources.tables import Table
@@ -49,7 +51,8 @@ def run_daily_enrichment(
     """Publish the enriched orders as ``<base>/<run_date>/region=...`` and as the target table.
 
     Returns the number of orders. If any lacks its id, ``NullKeyError`` is raised and nothing is
-    written. ``orders`` is read three times, so take it from ``Table.extract``.
+    written. The two outputs are written side by side; if either fails, run the job again.
+    ``orders`` is read three times, so take it from ``Table.extract``.
     """
     folder = dated_folder(base, run_date)
     require_columns(orders.columns, ["order_id", "region"])
@@ -60,8 +63,8 @@ def run_daily_enrichment(
         raise NullKeyError("order_id", null_ids, row_count)
     log.info("extracted %d rows for %s", row_count, run_date)
     enriched = enrich_orders(orders, run_date)
-    write_partitioned(enriched, folder, "region", sizes=sizes.drop("order_id"))
-    target.replace(enriched)
+    by_region = partial(write_partitioned, enriched, folder, "region", sizes=sizes.drop("order_id"))
+    run_together(orders.sparkSession, [by_region, partial(target.replace, enriched)])
     return row_count
 
 
