@@ -9,7 +9,8 @@ import unicodedata
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Any
 from urllib.parse import unquote
 
 import numpy as np
@@ -23,11 +24,15 @@ _UNICODE_ESCAPE = re.compile(
     r"\\(?:u[0-9a-fA-F]{4}|u\{[0-9a-fA-F]{1,5}\}|U000[0-9a-fA-F]{5}|x[0-9a-fA-F]{2}|[\"'/])"
     r"|&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|amp|quot|apos|equals|colon);"
 )
+# How JSON and string literals write line breaks, tabs and the backslash itself.
+_LITERAL_ESCAPE = re.compile(r"\\[nrt\\]")
 # Full-width forms of ASCII, and characters of no width.
 _DISGUISE = re.compile(
     "[\N{FULLWIDTH EXCLAMATION MARK}-\N{FULLWIDTH TILDE}\N{ZERO WIDTH SPACE}-\N{ZERO WIDTH JOINER}"
     "\N{WORD JOINER}\N{ZERO WIDTH NO-BREAK SPACE}\N{SOFT HYPHEN}]"
 )
+# ASCII as UTF-16 of either byte order, when read byte by byte.
+_WIDE_TEXT = re.compile(r"(?:[\t-\r -~]\x00){8,}[\t-\r -~]?")
 # Either alphabet, on one line or wrapped at the usual 64 or 76 columns.
 _BASE64 = re.compile(
     r"(?<![\w+/-])(?=[\w+/-]{16})(?:[\w+/-]{64}(?:[\w+/-]{12})?\r?\n)*[\w+/-]+={0,2}", re.ASCII
@@ -39,9 +44,12 @@ _DECOMPRESSORS = (
     ((b"\xfd7zXZ",), lambda: lzma.LZMADecompressor()),
     ((b"\x28\xb5\x2f\xfd",), lambda: zstandard.ZstdDecompressor().decompressobj()),
 )
-_MAGICS = [magic for magics, _ in _DECOMPRESSORS for magic in magics]
+# The header of a deflated ZIP member, which ends with the lengths of its name and extra field.
+_ZIP_MAGIC = b"PK\x03\x04"
+_ZIP_MEMBER = re.compile(_ZIP_MAGIC + rb".{4}\x08\x00.{16}(..)(..)", re.DOTALL)
+_MAGICS = [_ZIP_MAGIC, *(magic for magics, _ in _DECOMPRESSORS for magic in magics)]
 # Decoded bytes are followed if they hold a stretch of text or the start of such a stream.
-_MEANINGFUL = re.compile(b"|".join([rb"[\x20-\x7E]{12}", *map(re.escape, _MAGICS)]))
+_MEANINGFUL = re.compile(b"|".join([rb"(?:[ -~]\x00?){12}", *map(re.escape, _MAGICS)]))
 # Compressed data is fed in such small bites that no single one can expand beyond control.
 _BITE_BYTES = 32
 
@@ -62,30 +70,35 @@ def unwrap(text: str, allowance: int) -> Iterator[Layer]:
 
     A text that was already reached at the same place is not followed again, which ends cycles and
     merges different orders of decoding. Decoding may produce ``allowance`` characters in all. What
-    exceeds that, such as a decompression bomb, is yielded as ``opaque`` and not passed over.
+    exceeds that, such as a decompression bomb, is yielded as ``opaque`` and not passed over. Each
+    such layer halves what is left, so that no number of them can stall the scan.
     """
     waiting, seen = deque([Layer(text)]), set()
     while waiting:
         layer = waiting.popleft()
         yield layer
-        for inner in _decode_once(layer, allowance):
+        for inner in _decode_once(layer, lambda: allowance):
             content = xxh3_128_digest(inner.text.encode(errors="surrogatepass"))
-            identity = content, inner.locate(0, len(inner.text))
-            if identity in seen:
-                continue
+            identity = content, inner.locate(0, len(inner.text)), inner.opaque
+            is_new, fits = identity not in seen, len(inner.text) <= allowance
             seen.add(identity)
-            if len(inner.text) > allowance:
-                yield Layer(inner.text, inner.encodings, inner.locate, opaque=True)
-            else:
-                allowance -= len(inner.text)
+            if is_new or len(inner.text) > len(layer.text):
+                allowance = allowance - len(inner.text) if fits else allowance // 2
+            if is_new and fits:
                 waiting.append(inner)
+            elif is_new:
+                yield replace(inner, opaque=True)
 
 
-def _decode_once(layer: Layer, allowance: int) -> Iterator[Layer]:
+def _decode_once(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer]:
     yield from _unescaped_lines(layer, "url", _PERCENT_ESCAPE, _from_percent)
     yield from _unescaped_lines(layer, "unicode", _UNICODE_ESCAPE, _from_escape)
+    yield from _unescaped_lines(layer, "literal", _LITERAL_ESCAPE, _from_literal)
     if not layer.text.isascii():
         yield from _unescaped_lines(layer, "unicode", _DISGUISE, _from_disguise)
+    if "\x00" in layer.text:
+        for match in _WIDE_TEXT.finditer(layer.text):
+            yield _block(layer, "unicode", match.span(), match[0][::2].encode())
     for match in _BASE64.finditer(layer.text):
         digits = "".join(match[0].split()).rstrip("=")
         # A path or a prefix may be glued to the front, which shifts the groups of four digits.
@@ -103,21 +116,33 @@ def _block(outer: Layer, encoding: str, span: tuple[int, int], data: bytes) -> L
     return Layer(text, (*outer.encodings, encoding), lambda start, end: place)
 
 
-def _decompressed(layer: Layer, allowance: int) -> Iterator[Layer]:
+def _decompressed(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer]:
     """Yield what the compressed streams in a layer hold, as far as they are intact."""
-    data = layer.text.encode(errors="surrogateescape")
+    data, whole = layer.text.encode(errors="surrogateescape"), (0, len(layer.text))
+    for first, decompressor in _streams(data):
+        if not (limit := allowance()):
+            yield replace(_block(layer, "compressed", whole, data), opaque=True)
+            return
+        content = bytearray()
+        for start in range(first, len(data), _BITE_BYTES):
+            try:
+                content += decompressor.decompress(data[start : start + _BITE_BYTES])
+            except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
+                break
+            if decompressor.eof or len(content) > limit:
+                break
+        if content:
+            yield _block(layer, "compressed", whole, content)
+
+
+def _streams(data: bytes) -> Iterator[tuple[int, Any]]:
+    """Yield each place at which a compressed stream may start, with a decompressor for it."""
     for magics, new_decompressor in _DECOMPRESSORS:
         for match in re.finditer(b"|".join(map(re.escape, magics)), data):
-            decompressor, content = new_decompressor(), bytearray()
-            for start in range(match.start(), len(data), _BITE_BYTES):
-                try:
-                    content += decompressor.decompress(data[start : start + _BITE_BYTES])
-                except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-                    break
-                if decompressor.eof or len(content) > allowance:
-                    break
-            if content:
-                yield _block(layer, "compressed", (0, len(layer.text)), content)
+            yield match.start(), new_decompressor()
+    for match in _ZIP_MEMBER.finditer(data):
+        skipped = sum(int.from_bytes(length, "little") for length in match.groups())
+        yield match.end() + skipped, zlib.decompressobj(-zlib.MAX_WBITS)
 
 
 def _unescaped_lines(
@@ -166,6 +191,10 @@ def _from_escape(escape: str) -> str:
     return chr(int(escape[2:].strip("{}"), 16)).encode(errors="replace").decode()
 
 
+def _from_literal(escape: str) -> str:
+    return escape.encode().decode("unicode_escape")
+
+
 def _from_disguise(character: str) -> str:
     plain = unicodedata.normalize("NFKC", character)
     return plain if plain.isascii() else ""

@@ -48,7 +48,11 @@ DEFAULT_DETECTORS = (
     *BASIC_DETECTORS,
     Detector(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[\sA-Za-z0-9+/=]*-----END [A-Z ]{1,32}-----)?",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:\s+(?:Proc-Type|DEK-Info|Version|Comment): .*)*"
+        r"(?:[\sA-Za-z0-9+/=]*-----END [A-Z ]{1,32}-----"
+        # A key that was cut short has no last line.
+        r"|(?:\s*[A-Za-z0-9+/=]{16,})*)",
     ),
     Detector("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,}"),
     Detector("url_password", r"://[^\s/:@]+:[^\s/:@]{3,}@"),
