@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.expressions import constant
-from tallymill.session import session_settings
+from tallymill.session import session_settings, shuffle_width
 from tallymill.staging import stage
 
 ROW_KEY = "row_key"
@@ -15,6 +15,8 @@ ROW_KEY = "row_key"
 _HOT_KEYS, _MIN_HOT_ROWS = 2048, 64
 # ``monotonically_increasing_id`` holds the partition above this many bits of row number.
 _ROW_NUMBER_BITS = 33
+# ``expand_rows`` leaves at most this many repeats of a row together.
+_RUN_ROWS = 4096
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -75,6 +77,18 @@ def repeat_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
+def expand_rows(stored: DataFrame, count: str) -> DataFrame:
+    """Return each row of a stored table ``count`` times, one or more, with ``nth`` from 0.
+
+    A row with many repeats is dealt out over the tasks in runs; the others are not shuffled.
+    """
+    times, nth = F.col(count), F.col("nth")
+    runs = stored.withColumn("nth", F.explode(F.sequence(F.lit(0), times - 1, F.lit(_RUN_ROWS))))
+    dealt = runs.where(times > _RUN_ROWS).repartition(shuffle_width(stored.sparkSession))
+    run = F.sequence(nth, F.least(nth + _RUN_ROWS, times) - 1)
+    return runs.where(times <= _RUN_ROWS).unionByName(dealt).withColumn("nth", F.explode(run))
+
+
 def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Inner-join ``rows`` to a table with one narrow row per key, however uneven the keys are.
 

@@ -5,7 +5,8 @@ probability 0.4. Independent draws would miss the target by a random amount; the
 draws so that the source's totals of both words and documents come out as expected.
 
 A source flies in blocks of bounded size. What the blocks leave undecided is pooled into fewer
-blocks that fly again, until a single small block per source remains to land.
+blocks that fly again, until a single small block per source remains to land. Identical rows fly as
+one unit, so no number of them can crowd a block.
 """
 
 import math
@@ -20,7 +21,14 @@ from pyspark.sql import functions as F
 
 from tallymill.llm import cube
 from tallymill.llm.expressions import WORD, constant, whole_text
-from tallymill.llm.frames import ROW_KEY, checkpoint, repeat_rows, row_key, with_position
+from tallymill.llm.frames import (
+    ROW_KEY,
+    checkpoint,
+    expand_rows,
+    repeat_rows,
+    row_key,
+    with_position,
+)
 from tallymill.operators.joins import lookup_join
 
 # Takes one row per ``source``, with its ``source_size`` and ``documents``, and adds ``weight``.
@@ -68,28 +76,27 @@ def plan_mix(
 
     Returns ``doc_id``, ``size``, ``source_size``, the source's ``target``, ``taken`` (words, with
     repeats), ``copies``, ``source`` and a key of the row. Documents are taken whole, so a source
-    misses its target by at most half a document. Repeated rows are drawn separately. The same rows
-    and settings give the same mix, however they are partitioned.
+    misses its target by at most half a document. Repeated rows share their copies evenly. The same
+    rows and settings give the same mix, however they are partitioned.
     """
     if block_documents < 2 * _POOLING:
         raise ValueError(f"block_documents must be at least {2 * _POOLING}")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
-    sized = checkpoint(
-        docs.select("doc_id", "source", row_key("source").alias(ROW_KEY), size), "document-sizes"
-    )
+    described = docs.select("doc_id", "source", row_key("source").alias(ROW_KEY), size)
+    sized, rows = checkpoint(described.groupBy(described.columns).count(), "sizes"), F.col("count")
     sources = sized.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.count("*").alias("documents")
+        F.sum(rows * F.col("size")).alias("source_size"), F.sum(rows).alias("documents")
     )
     targets = source_targets(weigh(checkpoint(sources, "source-sizes")), share, max_repeats)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     units = lookup_join(sized, targets, "source", match_nulls=True).withColumns(
         {
-            "copies": F.least(rate, F.lit(float(max_repeats))),
+            "copies": rows * F.least(rate, F.lit(float(max_repeats))),
             "blocks": F.ceil(F.col("documents") / block_documents),
         }
     )
-    copies = F.col("copies").cast("long")
-    return _draw(units, seed, block_documents // _POOLING).select(
+    copies = F.floor((F.col("copies") + F.col("nth")) / rows)
+    return expand_rows(_draw(units, seed, block_documents // _POOLING), "count").select(
         "doc_id",
         "size",
         "source_size",

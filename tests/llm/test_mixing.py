@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.llm import cube
 from tallymill.llm.mixing import apply_mix, cyclic_weights, fixed_weights, plan_mix
@@ -72,5 +73,13 @@ def test_odd_rows_are_planned_and_repeated_as_planned(spark):
     assert in_order(apply_mix(docs, plan).collect()) == in_order(expected)
 
 
+def test_very_many_identical_rows_share_their_copies_and_are_spread(spark):
+    rows = [(None, "same four small words", "a")] * 20_000 + [(1, "w " * 20_000, "b")]
+    plan = plan_mix(corpus(spark, rows), fixed_weights({"a": 3, "b": 2}))
+    planned = plan.where("source = 'a'").select("copies", F.spark_partition_id()).collect()
+    assert Counter(copies for copies, _ in planned) == {1: 15_000, 0: 5_000}
+    assert max(Counter(task for _, task in planned).values()) < 10_000
+
+
 def test_empty_table(spark):
     assert plan_mix(corpus(spark, []), cyclic_weights((5, 2, 1))).collect() == []
