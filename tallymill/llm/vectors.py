@@ -64,11 +64,11 @@ class Block:
         Returns the query's row, the point's row and their distance for every find.
         """
         found, scores = [], []
-        estimates = self._rough_squares(queries)
+        estimates = self._rough_squares(queries, spans)
         for query, (start, end), radius, rough in zip(queries, spans, radii, estimates):
             # A matrix product is fast but loses digits, so all close calls are measured exactly.
             length = query @ query
-            rough, slack = rough[start:end], 1e-9 * (self._norms[start:end] + length)
+            slack = 1e-9 * (self._norms[start:end] + length)
             close = np.flatnonzero(~(rough - slack > radius**2 - length))
             if len(close) > wanted:
                 limit = np.partition(rough[close] + slack[close], wanted - 1)[wanted - 1]
@@ -81,8 +81,15 @@ class Block:
         asking = np.arange(len(found)).repeat([len(each) for each in found])
         return asking, np.concatenate(found), np.concatenate(scores)
 
-    def _rough_squares(self, queries: np.ndarray) -> Iterator[np.ndarray]:
-        """Yield each query's squared distances to all points, less its own squared length."""
+    def _rough_squares(self, queries: np.ndarray, spans: np.ndarray) -> Iterator[np.ndarray]:
+        """Yield each query's squared distances within its span, less its own squared length.
+
+        Queries come in the order of their spans, so a few of them share one short stretch.
+        """
         step = math.ceil(_PRODUCT_VALUES / len(self._vectors))
-        for start in range(0, len(queries), step):
-            yield from self._norms - 2 * queries[start : start + step] @ self._vectors.T
+        for first in range(0, len(queries), step):
+            some = slice(first, first + step)
+            reach = slice(spans[some].min(), spans[some].max())
+            squares = self._norms[reach] - 2 * queries[some] @ self._vectors[reach].T
+            for row, (start, end) in zip(squares, spans[some] - reach.start):
+                yield row[start:end]
