@@ -11,7 +11,7 @@ from tallymill.session import session_settings, shuffle_width
 from tallymill.staging import stage
 
 ROW_KEY = "row_key"
-# ``join_skewed`` broadcasts at most this many keys, among those that have at least so many rows.
+# At most this many keys are broadcast; ``join_skewed`` takes those with at least so many rows.
 _HOT_KEYS, _MIN_HOT_ROWS = 2048, 64
 # ``monotonically_increasing_id`` holds the partition above this many bits of row number.
 _ROW_NUMBER_BITS = 33
@@ -70,11 +70,27 @@ def join_one_each(stored: DataFrame, keyed: DataFrame) -> DataFrame:
     return stored.join(keyed, ROW_KEY).withColumn("nth", nth).where(F.col("nth") == 1).drop("nth")
 
 
-def repeat_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """Return, for each ``ROW_KEY`` of ``wanted``, one document of that ``key`` ``copies`` times."""
+def repeat_rows(docs: DataFrame, key: Column, wanted: DataFrame, listed: DataFrame) -> DataFrame:
+    """Return, for each ``ROW_KEY`` of ``wanted``, one document of that ``key`` ``copies`` times.
+
+    ``listed`` has the ``ROW_KEY`` of every row of ``docs``. The rows of the most repeated keys are
+    merged before they are shuffled, and their copies are dealt out over the tasks.
+    """
+
+    def repeated(rows: DataFrame) -> DataFrame:
+        nth = F.explode(F.sequence(F.lit(1), "copies"))
+        return join_one_each(wanted, rows).withColumn("nth", nth).select("document.*")
+
     keyed = docs.select(key.alias(ROW_KEY), F.struct("*").alias("document"))
-    chosen = join_one_each(wanted.where(F.col("copies") > 0), keyed)
-    return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+    wanted = wanted.where(F.col("copies") > 0)
+    crowded = listed.groupBy(ROW_KEY).count().where(F.col("count") > _RUN_ROWS)
+    hot = checkpoint(crowded.orderBy(F.desc("count"), ROW_KEY).limit(_HOT_KEYS), "hot-rows")
+    if hot.isEmpty():
+        return repeated(keyed)
+    merged = keyed.join(F.broadcast(hot), ROW_KEY, "left_semi").dropDuplicates([ROW_KEY])
+    dealt = expand_rows(checkpoint(merged.join(wanted, ROW_KEY), "hot-documents"), "copies")
+    others = keyed.join(F.broadcast(hot), ROW_KEY, "left_anti")
+    return repeated(others).union(dealt.select("document.*"))
 
 
 def expand_rows(stored: DataFrame, count: str) -> DataFrame:

@@ -111,7 +111,7 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Return each row of ``docs``, unchanged, as often as ``plan_mix`` decided."""
     wanted = plan.groupBy(ROW_KEY).agg(F.sum("copies").alias("copies"))
-    return repeat_rows(docs, row_key("source"), wanted)
+    return repeat_rows(docs, row_key("source"), wanted, plan)
 
 
 def source_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:

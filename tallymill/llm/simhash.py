@@ -70,9 +70,10 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, *, part_size: int = 2048
 ) -> DataFrame:
     """Return one row of each of the ``near_duplicate_groups``: that with the smallest id."""
-    _, leaders = _groups(_fingerprints(docs, shingle_words), max_distance, part_size)
+    prints = _fingerprints(docs, shingle_words)
+    _, leaders = _groups(prints, max_distance, part_size)
     wanted = leaders.select(F.col("leader")[ROW_KEY].alias(ROW_KEY), F.lit(1).alias("copies"))
-    return repeat_rows(docs, row_key(), wanted)
+    return repeat_rows(docs, row_key(), wanted, prints)
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int, part_size: int = 2048) -> DataFrame:
