@@ -1,11 +1,18 @@
 """One shard of a BM25 inverted index, whose terms are token ids."""
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 import numpy as np
 
 from tallymill.llm.batches import offsets_of, ranges, run_bounds
 
 # The usual saturation of term counts and strength of length normalisation.
 _K1, _B = 1.2, 0.75
+# A matrix product is faster than lists for terms in this share of the queries; so many fit in it.
+_DENSE_SHARE, _DENSE_TERMS = 1 / 32, 2048
+# The other terms are added up for about so many pairs of query and posting at a time.
+_PAIRS = 2**17
 
 
 def postings(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -26,13 +33,27 @@ def inverse_frequencies(holders: np.ndarray, documents: int) -> np.ndarray:
     return np.log1p((documents - holders + 0.5) / (holders + 0.5))
 
 
+def weighted_postings(
+    ids: np.ndarray, offsets: np.ndarray, idf: np.ndarray, mean_length: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the ``postings`` with their BM25 weights in place of their counts."""
+    terms, documents, counts = postings(ids, offsets)
+    saturation = _K1 * (1 - _B + _B * np.diff(offsets) / mean_length)
+    return terms, documents, idf[terms] * (_K1 + 1) * counts / (counts + saturation[documents])
+
+
+def heaviest(terms: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """Return the ``count`` terms of the greatest weights."""
+    if len(terms) <= count:
+        return terms
+    return terms[weights.argpartition(-count)[-count:]]
+
+
 class IndexShard:
     """Posting lists of some documents, weighted by the statistics of the whole corpus."""
 
     def __init__(self, ids: np.ndarray, offsets: np.ndarray, idf: np.ndarray, mean_length: float):
-        terms, self._documents, counts = postings(ids, offsets)
-        saturation = _K1 * (1 - _B + _B * np.diff(offsets) / mean_length)
-        self._weights = idf[terms] * (_K1 + 1) * counts / (counts + saturation[self._documents])
+        terms, self._documents, self._weights = weighted_postings(ids, offsets, idf, mean_length)
         self._list_lengths = np.bincount(terms, minlength=len(idf))
         self._list_starts = offsets_of(self._list_lengths)
         self._size = len(offsets) - 1
@@ -47,13 +68,48 @@ class IndexShard:
     def telling_terms(self, document: int, count: int) -> np.ndarray:
         """Return the ``count`` heaviest terms that a document shares with others of the shard."""
         own = slice(self._own_starts[document], self._own_starts[document + 1])
-        terms = self._own_terms[own]
-        if len(terms) <= count:
-            return terms
-        return terms[self._own_weights[own].argpartition(-count)[-count:]]
+        return heaviest(self._own_terms[own], self._own_weights[own], count)
 
     def search(self, terms: np.ndarray) -> np.ndarray:
         """Return the BM25 score of every document of the shard for a query of distinct terms."""
         hits = ranges(self._list_starts[terms], self._list_lengths[terms])
         scores = np.bincount(self._documents[hits], self._weights[hits], self._size)
         return scores.astype(float, copy=False)
+
+
+class QueryBatch:
+    """Many queries of distinct terms, which are scored together against one shard after another."""
+
+    def __init__(self, queries: Sequence[np.ndarray], vocabulary: int):
+        offsets = offsets_of([len(query) for query in queries])
+        terms, self._askers, _ = postings(np.concatenate(queries), offsets)
+        self._list_lengths = np.bincount(terms, minlength=vocabulary)
+        self._list_starts = offsets_of(self._list_lengths)
+
+        common = np.flatnonzero(self._list_lengths > _DENSE_SHARE * len(queries))
+        common = heaviest(common, self._list_lengths[common], _DENSE_TERMS)
+        self._list_lengths[common] = 0
+        # The terms that keep their lists share a last column, which counts for nothing.
+        self._columns = np.full(vocabulary, len(common))
+        self._columns[common] = np.arange(len(common))
+        self._asked = np.zeros((len(queries), len(common) + 1), np.float32)
+        self._asked[self._askers, self._columns[terms]] = 1
+        self._asked[:, -1] = 0
+
+    def scores(self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Return a row of BM25 scores per query, for documents given by their weighted terms."""
+        size = len(offsets) - 1
+        documents = np.arange(size).repeat(np.diff(offsets))
+        held = np.zeros((size, self._asked.shape[1]), np.float32)
+        held[documents, self._columns[terms]] = weights
+        scores = held @ self._asked.T
+
+        lengths = self._list_lengths[terms]
+        listed = np.flatnonzero(lengths)
+        for start, end in pairwise(run_bounds(lengths[listed].cumsum() // _PAIRS)):
+            part = listed[start:end]
+            counts = lengths[part]
+            cells = self._askers[ranges(self._list_starts[terms[part]], counts)]
+            cells += (documents[part] * len(self._asked)).repeat(counts)
+            np.add.at(scores.reshape(-1), cells, weights[part].repeat(counts))
+        return scores.T

@@ -17,12 +17,12 @@ _HOT_KEYS, _MIN_HOT_ROWS = 2048, 64
 _ROW_NUMBER_BITS = 33
 # ``expand_rows`` leaves at most this many repeats of a row together.
 _RUN_ROWS = 4096
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def checkpoint(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared folder and let Spark release the shuffles that produced it."""
-    with session_settings(df.sparkSession, _RELEASE_SHUFFLES):
+    with session_settings(df.sparkSession, RELEASE_SHUFFLES):
         return stage(df, label)
 
 

@@ -1,14 +1,18 @@
 """Packing documents into training sequences of related text, by lexical retrieval.
 
 1. The corpus is tokenized once and stored, and every token's holders are counted over all of it.
-2. Documents are dealt to shards of about equal size. Those with the same MinHash of their tokens go
-   to the same or neighbouring shards, so a document's relatives tend to share its shard.
-3. Each shard builds its BM25 inverted index. A seed document opens a window and queries the index,
-   and the best unused neighbours fill the window. What overflows seeds the next one.
+2. A seed document opens a window and queries every shard of a BM25 index, and the best unused
+   neighbours of the whole corpus fill the window. What overflows seeds another one. Seeds ask in
+   batches and then choose in turn; one whose hits were all taken asks again.
+3. Once all that is left fits into one shard, a single task packs it in the same way.
+
+The search is exhaustive, so its work grows with the square of the corpus. The tokens stay on the
+executors; the coordinating process keeps a few numbers per document and the terms of one batch.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -16,28 +20,30 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import offsets_of, pack_binary, slices_by_bytes, unpack_binary
+from tallymill.llm.batches import offsets_of, pack_binary, ranges, slices_by_bytes, unpack_binary
 from tallymill.llm.bm25 import IndexShard, inverse_frequencies, postings
 from tallymill.llm.expressions import whole_text
 from tallymill.llm.frames import checkpoint
+from tallymill.llm.retrieval import CorpusIndex
 from tallymill.llm.tokenizing import Encoder, default_tokenizer_file, read_tokenizer
-from tallymill.session import shuffle_width
 
 ID_TYPE = np.dtype("<u4")
 
 _TOKENIZED = (
-    "doc_id long, row_id long, ids binary, doc_tokens long, cell int, "
+    "doc_id long, row_id long, ids binary, doc_tokens long, "
     "tally array<struct<term: long, holders: long>>"
 )
 _PIECES = (
     "doc_id long, row_id long, start long, length long, doc_tokens long, "
     "sequence_id long, offset long, ids binary"
 )
-# A task tokenizes this much text at a time.
-_SLICE_BYTES = 12 * 1024 * 1024
-# Two MinHashes with so many values each make a document's cell.
-_MINHASH_VALUES = 256
-# A sequence's id holds its shard above this many bits.
+# A stretch of a document's tokens, and its place in the windows of a batch laid end to end.
+_RUN = ("row_id", "start", "length", "batch", "place")
+# A task tokenizes this much text, and cuts so many bytes of ids, at a time.
+_SLICE_BYTES, _CUT_BYTES = 12 * 1024 * 1024, 2 * 1024 * 1024
+# A batch of seeds fetches so many hits in all, and at least so many for each seed.
+_BATCH_HITS, _LEAST_DEPTH = 2**21, 512
+# A sequence's id holds its batch above this many bits; the last shard is batch 0.
 _SEQUENCE_BITS = 32
 
 
@@ -53,14 +59,15 @@ def pack_documents(
     """Cut the documents' tokens into pieces that fill sequences of ``window`` tokens.
 
     A document is its token ids and then ``end_id``; a null or empty text is ``end_id`` alone. Every
-    token lies in exactly one piece, and only the last sequence of a shard can be short. A seed asks
-    with the ``query_terms`` heaviest terms of its whole text, and every unused document of its
-    shard is a candidate; ties go to the smaller id.
+    token lies in exactly one piece, and at most one sequence is short. A seed asks with the
+    ``query_terms`` heaviest terms of its whole text, and every unused document of the corpus is a
+    candidate; ties go to the smaller id. Overflows that are left at the end fill each other's
+    windows. ``shard_tokens`` is the most that a single task packs.
 
     Returns per piece ``doc_id``, ``start`` and ``length`` within the document's ``doc_tokens``,
     ``sequence_id`` (unique, not consecutive), ``offset`` within the sequence, and ``ids`` as
     little-endian 32-bit numbers. Repeated rows are all packed and differ in ``row_id``; rows with
-    the same ``doc_id`` share a window only when their shard has nothing else left.
+    the same ``doc_id`` share a window only when no other candidate is left.
     """
     spec = read_tokenizer(tokenizer_file or default_tokenizer_file())
     if min(window, shard_tokens, query_terms) < 1 or not 0 <= end_id < spec["size"]:
@@ -74,7 +81,7 @@ def pack_documents(
     tokenize = partial(_tokenize, spec=context.broadcast(spec), end_id=end_id)
     tokenized = checkpoint(texts.mapInArrow(tokenize, _TOKENIZED), "tokens")
 
-    weights, mean_length = _corpus_statistics(tokenized, spec["size"])
+    weights, mean_length, total = _corpus_statistics(tokenized, spec["size"])
     idf, stored_type = context.broadcast(weights), Encoder(**spec).dtype
 
     def pack_shard(shard: pa.Table) -> pa.Table:
@@ -82,13 +89,38 @@ def pack_documents(
         ids, offsets = unpack_binary(shard["ids"].combine_chunks(), stored_type)
         index = IndexShard(ids, offsets, idf.value, mean_length)
         names = shard["doc_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
-        order = retrieval_order(index, np.diff(offsets), names, window, query_terms)
-        return _cut_into_pieces(shard.take(order), stored_type, window)
+        lengths = np.diff(offsets) - shard["start"].to_numpy()
+        order = retrieval_order(index, lengths, names, window, query_terms)
+        runs = shard.append_column("length", [lengths]).take(order)
+        runs = runs.append_column("place", [offsets_of(lengths[order])[:-1]])
+        return _cut_into_pieces(runs, stored_type, window)
+
+    def pack_together(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("batch", F.lit(0)).groupBy("batch").applyInArrow(pack_shard, _PIECES)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in slices_by_bytes(batches, "ids", _CUT_BYTES):
+            yield from _cut_into_pieces(pa.table(runs), stored_type, window).to_batches()
+
+    tokenized = tokenized.drop("tally")
+    if total <= shard_tokens:
+        return pack_together(tokenized.withColumn("start", F.lit(0)))
 
-    sharded = _with_shard(tokenized.drop("tally"), shard_tokens)
-    # Shards are dealt to the tasks in turn; by their hash some tasks would get several times more.
-    dealt = sharded.repartitionById(shuffle_width(docs.sparkSession), "shard")
-    return dealt.groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    listed = tokenized.drop("ids").toArrow()
+    listed = listed.sort_by([("doc_id", "ascending"), ("row_id", "ascending")])
+    row_ids = listed["row_id"].to_numpy()
+    names = listed["doc_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+    corpus_index = CorpusIndex(tokenized, row_ids, stored_type, idf, mean_length)
+    layout = _Layout(listed["doc_tokens"].to_numpy(), names, window)
+    runs = layout.fill(partial(corpus_index.neighbours, query_terms=query_terms), shard_tokens)
+
+    def with_tokens(table: pa.Table) -> DataFrame:
+        return tokenized.join(docs.sparkSession.createDataFrame(table), "row_id")
+
+    waiting = np.flatnonzero(layout.left)
+    placed = pa.table([row_ids[runs[:, 0]], *runs.T[1:]], names=_RUN)
+    last = pa.table({"row_id": row_ids[waiting], "start": (layout.lengths - layout.left)[waiting]})
+    return with_tokens(placed).mapInArrow(cut, _PIECES).union(pack_together(with_tokens(last)))
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -138,19 +170,82 @@ def retrieval_order(
     return order
 
 
+class _Layout:
+    """Which tokens of the numbered documents are ``left``, while windows are filled in turn."""
+
+    def __init__(self, lengths: np.ndarray, names: np.ndarray, window: int):
+        self.lengths, self.left = lengths, lengths.copy()
+        self._names, self._window = names, window
+        self._unused = np.ones(len(lengths), bool)
+
+    def fill(self, neighbours: Callable[..., np.ndarray], shard_tokens: int) -> np.ndarray:
+        """Return a ``_RUN`` per row, by document number, until what is left fits into a shard."""
+        batches, depth = [], _LEAST_DEPTH
+        for batch in count(1):
+            waiting = np.flatnonzero(self.left)
+            if self.lengths[waiting].sum() <= shard_tokens:
+                return np.concatenate(batches)
+            if self.left[self._unused].sum() < self._window:
+                self._unused[waiting] = True
+            size = max(min(_BATCH_HITS // depth, len(waiting) // 4), 1)
+            seeds = waiting[self._unused[waiting].argsort(kind="stable")[:size]]
+            is_complete = depth >= self._unused.sum()
+            is_last = self.left.sum() < self._window
+
+            runs, place, put_off = [], 0, 0
+            for seed, hits in zip(seeds.tolist(), neighbours(seeds, self._unused, depth)):
+                if not self.left[seed]:
+                    continue
+                members, room = self._choose(seed, hits, is_complete)
+                if room and not is_last:
+                    # Only the windows that the seed fills alone are settled.
+                    members = [(seed, self.left[seed] // self._window * self._window)]
+                    put_off += 1
+                for document, length in members:
+                    if length:
+                        start = self.lengths[document] - self.left[document]
+                        runs.append((document, start, length, batch, place))
+                        self.left[document] -= length
+                        self._unused[document] = False
+                        place += length
+            batches.append(np.array(runs, np.int64).reshape(-1, len(_RUN)))
+            if put_off > size / 2 and not is_complete:
+                depth *= 2
+            elif put_off < size / 16:
+                depth = max(depth // 2, _LEAST_DEPTH)
+
+    def _choose(self, seed: int, hits: np.ndarray, is_complete: bool) -> tuple[list, int]:
+        """Return the documents of a seed's windows with their tokens there, and the room left."""
+        members, room = [(seed, self.left[seed])], -self.left[seed] % self._window
+        candidates = self._candidates(seed, hits, is_complete)
+        while room and (document := next(candidates, None)) is not None:
+            length = self.left[document]
+            overflow = max(length - room, 0) % self._window
+            members.append((document, length - overflow))
+            room = max(room - length, 0)
+        return members, room
+
+    def _candidates(self, seed: int, hits: np.ndarray, is_complete: bool) -> Iterator[int]:
+        """Yield the unused hits; further rows of one document come only after the whole corpus."""
+        names, twins = {self._names[seed]}, []
+        for document in hits[self._unused[hits] & (hits != seed)]:
+            if self._names[document] in names:
+                twins.append(document)
+            else:
+                names.add(self._names[document])
+                yield document
+        if is_complete:
+            yield from twins
+
+
 def _tokenize(
     batches: Iterator[pa.RecordBatch], spec: Broadcast, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     """Yield the documents' ids; the first row of each slice has the slice's ``tally`` of terms."""
-    encoder, random = Encoder(**spec.value), np.random.default_rng(0)
-    shuffles = [random.permutation(encoder.size).astype(encoder.dtype) for _ in range(2)]
+    encoder = Encoder(**spec.value)
     for batch in slices_by_bytes(batches, "text", _SLICE_BYTES):
         ids, offsets = encoder.encode(batch["text"])
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-        coarse, fine = (
-            np.minimum.reduceat(shuffle[ids], offsets[:-1]).astype(np.int32) % _MINHASH_VALUES
-            for shuffle in shuffles
-        )
         holders = np.bincount(postings(ids, offsets)[0])
         terms = np.flatnonzero(holders)
         tally = pa.StructArray.from_arrays([terms, holders[terms]], ["term", "holders"])
@@ -160,51 +255,37 @@ def _tokenize(
                 "row_id": batch["row_id"],
                 "ids": pack_binary(ids, offsets),
                 "doc_tokens": np.diff(offsets),
-                "cell": coarse * _MINHASH_VALUES + fine,
                 "tally": pa.ListArray.from_arrays([0] + [len(terms)] * batch.num_rows, tally),
             }
         )
 
 
-def _corpus_statistics(tokenized: DataFrame, vocabulary: int) -> tuple[np.ndarray, float]:
-    """Return every term's weight and the mean length; the vocabulary bounds what is fetched."""
-    documents, mean_length = tokenized.agg(F.count("*"), F.avg("doc_tokens")).first()
+def _corpus_statistics(tokenized: DataFrame, vocabulary: int) -> tuple[np.ndarray, float, int]:
+    """Return the term weights and the mean and total length; the vocabulary bounds the fetch."""
+    documents, total = tokenized.agg(F.count("*"), F.sum("doc_tokens")).first()
     tally = tokenized.select(F.inline("tally")).groupBy("term").agg(F.sum("holders")).toArrow()
     holders = np.zeros(vocabulary)
     holders[tally[0].to_numpy()] = tally[1].to_numpy()
-    return inverse_frequencies(holders, documents), mean_length or 1.0
+    return inverse_frequencies(holders, documents), total / documents if total else 1.0, total or 0
 
 
-def _with_shard(tokenized: DataFrame, shard_tokens: int) -> DataFrame:
-    """Lay the cells end to end by their tokens and cut that line into shards.
-
-    A document falls at a random place of its cell's stretch, so even a cell that holds most of the
-    corpus is spread evenly. The table of cells has at most 65,536 rows.
-    """
-    cells = tokenized.groupBy("cell").agg(F.sum("doc_tokens").alias("cell_tokens")).toArrow()
-    cells = cells.sort_by("cell")
-    starts = offsets_of(cells["cell_tokens"].to_numpy())[:-1]
-    stretches = tokenized.sparkSession.createDataFrame(cells.append_column("cell_start", [starts]))
-    place = F.col("cell_start") + F.pmod(F.xxhash64("row_id"), "cell_tokens")
-    shard = F.floor(place / shard_tokens).cast("int").alias("shard")
-    placed = tokenized.join(F.broadcast(stretches), "cell")
-    return placed.select(shard, "doc_id", "row_id", "doc_tokens", "ids")
-
-
-def _cut_into_pieces(ordered: pa.Table, stored_type: np.dtype, window: int) -> pa.Table:
-    ids, offsets = unpack_binary(ordered["ids"].combine_chunks(), stored_type)
-    cuts = np.union1d(offsets, np.arange(0, len(ids), window))
-    starts = cuts[:-1]
-    owners = offsets.searchsorted(starts, "right") - 1
+def _cut_into_pieces(runs: pa.Table, stored_type: np.dtype, window: int) -> pa.Table:
+    ids, offsets = unpack_binary(runs["ids"].combine_chunks(), stored_type)
+    start, length, batch, place = (runs[name].to_numpy().astype(np.int64) for name in _RUN[1:])
+    ids = ids[ranges(offsets[:-1] + start, length)]
+    counts = (place + length - 1) // window - place // window + 1
+    owners, numbers = np.arange(len(runs)).repeat(counts), ranges(place // window, counts)
+    starts = np.maximum(numbers * window, place[owners])
+    lengths = np.minimum((numbers + 1) * window, (place + length)[owners]) - starts
     return pa.table(
         {
-            "doc_id": ordered["doc_id"].take(owners),
-            "row_id": ordered["row_id"].take(owners),
-            "start": starts - offsets[owners],
-            "length": np.diff(cuts),
-            "doc_tokens": ordered["doc_tokens"].take(owners),
-            "sequence_id": (ordered["shard"][0].as_py() << _SEQUENCE_BITS) + starts // window,
+            "doc_id": runs["doc_id"].take(owners),
+            "row_id": runs["row_id"].take(owners),
+            "start": starts + (start - place)[owners],
+            "length": lengths,
+            "doc_tokens": runs["doc_tokens"].take(owners),
+            "sequence_id": (batch[owners] << _SEQUENCE_BITS) + numbers,
             "offset": starts % window,
-            "ids": pack_binary(ids.astype(ID_TYPE), cuts),
+            "ids": pack_binary(ids.astype(ID_TYPE), offsets_of(lengths)),
         }
     )

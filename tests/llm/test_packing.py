@@ -111,6 +111,39 @@ def test_windows_gather_documents_of_one_topic(spark):
     assert np.mean([len(found) == 1 for found in topics_in.values()]) > 0.9
 
 
+def windows_of(pieces):
+    windows = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        windows[piece.sequence_id].append(piece)
+    return windows
+
+
+@pytest.mark.parametrize("depth", [2, 512])
+def test_seeds_take_the_best_unused_documents_of_all_shards(spark, tokenizer, monkeypatch, depth):
+    monkeypatch.setattr("tallymill.llm.packing._LEAST_DEPTH", depth, raising=False)
+    chance, words = random.Random(0), prose(0, 150).split()
+    rows = [(n, " ".join(chance.choices(words, k=chance.randint(2, 6)))) for n in range(120)]
+    documents = [[*tokenizer.encode(text).ids, 0] for _, text in rows]
+    index, _ = shard_of(documents, tokenizer.get_vocab_size())
+    windows = windows_of(pack_documents(corpus(spark, rows), 64, shard_tokens=600).collect())
+
+    unused, checked = set(range(120)), 0
+    for seed, *others in (pieces for number, pieces in windows.items() if number >> 32):
+        unused.discard(seed.doc_id)
+        scores = index.search(np.unique(documents[seed.doc_id]))
+        for piece in (piece for piece in others if piece.start == 0):
+            assert scores[piece.doc_id] == pytest.approx(scores[list(unused)].max(), rel=1e-5)
+            unused.remove(piece.doc_id)
+            checked += 1
+    assert checked > 50
+
+
+def test_copies_of_one_document_that_exceed_a_shard_still_fill_their_windows(spark):
+    pieces = pack_documents(corpus(spark, [(1, "a b")] * 9), 8, shard_tokens=1).collect()
+    filled = [sum(piece.length for piece in window) for window in windows_of(pieces).values()]
+    assert filled == [8, 8, 8, 3]
+
+
 @pytest.mark.parametrize(("text", "padding"), [("a b", 5), ("a b c", 0)])
 def test_sequences_are_padded_unless_at_a_power_of_two(spark, tokenizer, text, padding):
     pieces = pack_documents(corpus(spark, [(1, text)]), 8)
