@@ -48,7 +48,7 @@ _DECOMPRESSORS = (
 _ZIP_MAGIC = b"PK\x03\x04"
 _ZIP_MEMBER = re.compile(_ZIP_MAGIC + rb".{4}\x08\x00.{16}(..)(..)", re.DOTALL)
 _MAGICS = [_ZIP_MAGIC, *(magic for magics, _ in _DECOMPRESSORS for magic in magics)]
-# Decoded bytes are followed if they hold a stretch of text or the start of such a stream.
+# A stretch of plain text, or the start of such a stream.
 _MEANINGFUL = re.compile(b"|".join([rb"(?:[ -~]\x00?){12}", *map(re.escape, _MAGICS)]))
 # Compressed data is fed in such small bites that no single one can expand beyond control.
 _BITE_BYTES = 32
@@ -103,12 +103,22 @@ def _decode_once(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer]:
         digits = "".join(match[0].split()).rstrip("=")
         # A path or a prefix may be glued to the front, which shifts the groups of four digits.
         for data in (_from_base64(digits[skipped:]) for skipped in range(4)):
-            if _MEANINGFUL.search(data):
+            if _is_meaningful(data):
                 yield _block(layer, "base64", match.span(), data)
     if layer.encodings:
         yield from _decompressed(layer, allowance)
 
 
+def _is_meaningful(data: bytes) -> bool:
+    """Tell text, also disguised or amid other bytes, and compressed streams from mere noise."""
+    if _MEANINGFUL.search(data):
+        return True
+    try:
+        return bool(data.decode())
+    except UnicodeDecodeError:
+        return bool(_DISGUISE.search(data.decode(errors="surrogateescape")))
+
+
 def _block(outer: Layer, encoding: str, span: tuple[int, int], data: bytes) -> Layer:
     """Return decoded bytes as a layer, all of which stands for the whole encoded span."""
     place = outer.locate(*span)
