@@ -42,9 +42,9 @@ def weighted_postings(
     return terms, documents, idf[terms] * (_K1 + 1) * counts / (counts + saturation[documents])
 
 
-def heaviest(terms: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """Return the ``count`` terms of the greatest weights."""
-    if len(terms) <= count:
+def heaviest(terms: np.ndarray, weights: np.ndarray, count: int | None) -> np.ndarray:
+    """Return the ``count`` terms of the greatest weights, or all of them without a count."""
+    if count is None or len(terms) <= count:
         return terms
     return terms[weights.argpartition(-count)[-count:]]
 
@@ -65,8 +65,8 @@ class IndexShard:
         self._own_terms, self._own_weights = terms[by_owner], self._weights[by_owner]
         self._own_starts = offsets_of(np.bincount(owners, minlength=self._size)).tolist()
 
-    def telling_terms(self, document: int, count: int) -> np.ndarray:
-        """Return the ``count`` heaviest terms that a document shares with others of the shard."""
+    def telling_terms(self, document: int, count: int | None) -> np.ndarray:
+        """Return all, or the ``count`` heaviest, terms that a document shares within the shard."""
         own = slice(self._own_starts[document], self._own_starts[document + 1])
         return heaviest(self._own_terms[own], self._own_weights[own], count)
 

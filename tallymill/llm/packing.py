@@ -54,15 +54,15 @@ def pack_documents(
     tokenizer_file: str | None = None,
     end_id: int = 0,
     shard_tokens: int = 2**20,
-    query_terms: int = 32,
+    query_terms: int | None = None,
 ) -> DataFrame:
     """Cut the documents' tokens into pieces that fill sequences of ``window`` tokens.
 
     A document is its token ids and then ``end_id``; a null or empty text is ``end_id`` alone. Every
-    token lies in exactly one piece, and at most one sequence is short. A seed asks with the
-    ``query_terms`` heaviest terms of its whole text, and every unused document of the corpus is a
-    candidate; ties go to the smaller id. Overflows that are left at the end fill each other's
-    windows. ``shard_tokens`` is the most that a single task packs.
+    token lies in exactly one piece, and at most one sequence is short. A seed asks with all terms
+    of its text, or its ``query_terms`` heaviest if that is given, and every unused document of the
+    corpus is a candidate; ties go to the smaller id. Overflows that are left at the end fill each
+    other's windows. ``shard_tokens`` is the most that a single task packs.
 
     Returns per piece ``doc_id``, ``start`` and ``length`` within the document's ``doc_tokens``,
     ``sequence_id`` (unique, not consecutive), ``offset`` within the sequence, and ``ids`` as
@@ -70,7 +70,8 @@ def pack_documents(
     the same ``doc_id`` share a window only when no other candidate is left.
     """
     spec = read_tokenizer(tokenizer_file or default_tokenizer_file())
-    if min(window, shard_tokens, query_terms) < 1 or not 0 <= end_id < spec["size"]:
+    sizes = [size for size in (window, shard_tokens, query_terms) if size is not None]
+    if min(sizes) < 1 or not 0 <= end_id < spec["size"]:
         raise ValueError("sizes must be positive, and end_id must be an id of the tokenizer")
     context = docs.sparkSession.sparkContext
     texts = docs.select(
@@ -149,7 +150,7 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -
 
 
 def retrieval_order(
-    index: IndexShard, lengths: np.ndarray, names: np.ndarray, window: int, query_terms: int
+    index: IndexShard, lengths: np.ndarray, names: np.ndarray, window: int, query_terms: int | None
 ) -> list[int]:
     """Return the documents of a shard in the order in which they fill consecutive windows.
 

@@ -56,7 +56,7 @@ class CorpusIndex:
         self._postings = checkpoint(weighed, "postings")
 
     def neighbours(
-        self, seeds: np.ndarray, allowed: np.ndarray, depth: int, query_terms: int
+        self, seeds: np.ndarray, allowed: np.ndarray, depth: int, query_terms: int | None
     ) -> np.ndarray:
         """Return for each seed the ``depth`` best documents in the mask ``allowed``, best first."""
         queries = self._queries(seeds, query_terms)
@@ -77,7 +77,7 @@ class CorpusIndex:
         hits, _ = unpack_binary(found.sort_by("query")["hits"].combine_chunks(), np.int64)
         return (~hits & _NUMBER_MASK).reshape(len(seeds), -1)
 
-    def _queries(self, seeds: np.ndarray, count: int) -> list[np.ndarray]:
+    def _queries(self, seeds: np.ndarray, count: int | None) -> list[np.ndarray]:
         wanted = pa.table({"document": seeds, "query": np.arange(len(seeds))})
         rows = self._postings.join(F.broadcast(self._spark.createDataFrame(wanted)), "document")
         rows = rows.toArrow().sort_by("query")

@@ -138,6 +138,17 @@ def test_seeds_take_the_best_unused_documents_of_all_shards(spark, tokenizer, mo
     assert checked > 50
 
 
+@pytest.mark.parametrize("shard_tokens", [400, 2**20])
+def test_a_seed_asks_with_its_lighter_terms_too(spark, tokenizer, shard_tokens):
+    words = [f" {word[1:]}" for word in sorted(tokenizer.get_vocab()) if word[0] == "Ġ"]
+    words = [word for word in words if word.isascii() and word[1:].isalpha()][:1000]
+    words = [word for word in words if len(tokenizer.encode(word).ids) == 1]
+    heavy, light = "".join(words[:32]), "".join(words[32:182])
+    rows = [(0, heavy * 4 + light), (1, heavy), (2, light)]
+    pieces = pack_documents(corpus(spark, rows), 300, shard_tokens=shard_tokens).collect()
+    assert [0, 2] in [[piece.doc_id for piece in window] for window in windows_of(pieces).values()]
+
+
 def test_copies_of_one_document_that_exceed_a_shard_still_fill_their_windows(spark):
     pieces = pack_documents(corpus(spark, [(1, "a b")] * 9), 8, shard_tokens=1).collect()
     filled = [sum(piece.length for piece in window) for window in windows_of(pieces).values()]
