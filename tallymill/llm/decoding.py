@@ -61,7 +61,7 @@ class Layer:
     text: str
     encodings: tuple[str, ...] = ()
     locate: Callable[[int, int], tuple[int, int]] = lambda start, end: (start, end)
-    # Set on a layer that was left undecoded, as the allowance had run out.
+    # Set on a layer that is only the start of a compressed stream, as the allowance ran out.
     opaque: bool = False
 
 
@@ -69,9 +69,10 @@ def unwrap(text: str, allowance: int) -> Iterator[Layer]:
     """Yield ``text`` and every layer that decodes from it or from another layer, to a fixpoint.
 
     A text that was already reached at the same place is not followed again, which ends cycles and
-    merges different orders of decoding. Decoding may produce ``allowance`` characters in all. What
-    exceeds that, such as a decompression bomb, is yielded as ``opaque`` and not passed over. Each
-    such layer halves what is left, so that no number of them can stall the scan.
+    merges different orders of decoding. Escapes and base64 only shrink a text and are always
+    followed. Decompression stops once decoded blocks add up to ``allowance`` characters. A stream
+    beyond that, such as a bomb, is followed as far as the allowance reaches and marked ``opaque``.
+    Each such layer halves what is left, so that no number of bombs can stall the scan.
     """
     waiting, seen = deque([Layer(text)]), set()
     while waiting:
@@ -80,14 +81,14 @@ def unwrap(text: str, allowance: int) -> Iterator[Layer]:
         for inner in _decode_once(layer, lambda: allowance):
             content = xxh3_128_digest(inner.text.encode(errors="surrogatepass"))
             identity = content, inner.locate(0, len(inner.text)), inner.opaque
-            is_new, fits = identity not in seen, len(inner.text) <= allowance
+            is_new, has_grown = identity not in seen, len(inner.text) > len(layer.text)
             seen.add(identity)
-            if is_new or len(inner.text) > len(layer.text):
-                allowance = allowance - len(inner.text) if fits else allowance // 2
-            if is_new and fits:
+            if inner.opaque:
+                allowance //= 2
+            elif inner.encodings[-1] in ("base64", "compressed") and (is_new or has_grown):
+                allowance = max(allowance - len(inner.text), 0)
+            if is_new:
                 waiting.append(inner)
-            elif is_new:
-                yield replace(inner, opaque=True)
 
 
 def _decode_once(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer]:
@@ -131,7 +132,7 @@ def _decompressed(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer]
     data, whole = layer.text.encode(errors="surrogateescape"), (0, len(layer.text))
     for first, decompressor in _streams(data):
         if not (limit := allowance()):
-            yield replace(_block(layer, "compressed", whole, data), opaque=True)
+            yield replace(_block(layer, "compressed", whole, b""), opaque=True)
             return
         content = bytearray()
         for start in range(first, len(data), _BITE_BYTES):
@@ -142,7 +143,8 @@ def _decompressed(layer: Layer, allowance: Callable[[], int]) -> Iterator[Layer]
             if decompressor.eof or len(content) > limit:
                 break
         if content:
-            yield _block(layer, "compressed", whole, content)
+            unpacked = _block(layer, "compressed", whole, content[:limit])
+            yield replace(unpacked, opaque=len(content) > limit)
 
 
 def _streams(data: bytes) -> Iterator[tuple[int, Any]]:

@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType
 from tallymill.llm.decoding import unwrap
 from tallymill.llm.expressions import whole_text
 
-# The kind of a span whose encoded content was too large to look into.
+# The kind of a span whose encoded content was too large to look through to its end.
 OPAQUE = "opaque"
 _FINDINGS = "array<struct<kind: string, start: long, end: long, encodings: array<string>>>"
 
@@ -75,14 +75,13 @@ def find_secrets(text: str, detectors: Sequence[Detector], allowance: int) -> li
     """
     found: dict[tuple[int, int, int], tuple[str, ...]] = {}
     for layer in unwrap(text, allowance):
+        spans = [
+            (number, span)
+            for number, detector in enumerate(detectors)
+            for span in detector.spans(layer.text)
+        ]
         if layer.opaque:
-            spans = [(len(detectors), (0, len(layer.text)))]
-        else:
-            spans = [
-                (number, span)
-                for number, detector in enumerate(detectors)
-                for span in detector.spans(layer.text)
-            ]
+            spans.append((len(detectors), (0, len(layer.text))))
         for number, span in spans:
             start, end = map(int, layer.locate(*span))
             found.setdefault((start, number, end), layer.encodings)
@@ -103,10 +102,10 @@ def scan_secrets(
     """Add ``secrets``, the list of each row's findings: ``kind, start, end, encodings``.
 
     Spans lie in the original text. A secret behind escapes covers exactly its escaped form; one in
-    base64 or compressed data covers the whole encoded block. A text's layers may add up to
-    ``max_expansion`` times its length plus ``spare_chars``; a block beyond that is itself a
-    finding, of kind ``opaque``. Null and empty texts have no findings. Rows are scanned alone, in
-    one pass.
+    base64 or compressed data covers the whole encoded block. A text's blocks may unpack to
+    ``max_expansion`` times its length plus ``spare_chars``; a block beyond that is scanned that far
+    and is itself a finding, of kind ``opaque``. Null and empty texts have no findings. Rows are
+    scanned alone, in one pass.
     """
     result_type = DataType.fromDDL(_FINDINGS)
     arrow_type = to_arrow_type(result_type)
