@@ -10,14 +10,22 @@ slice is given the system turn and the turns just before it, and lays out its wi
 texts are therefore shuffled only once.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallymill.functions.columns import bind
 from tallymill.llm.chat_template import ChatTemplate
 from tallymill.llm.expressions import whole_text
+from tallymill.llm.frames import checkpoint
 
 # Without a tokenizer, up to four letters or digits, or another visible character, make a token.
 _TOKEN_LIKE = r"[\p{L}\p{N}]{1,4}|\S"
@@ -109,8 +117,9 @@ def read_back(windows: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
 def conversation_digests(windows: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Sum up each conversation as read back from its windows, to audit the formatting.
 
-    A conversation of one slice is hashed where it was formatted. A SHA-256 cannot be computed in
-    parts, so the texts of a longer one are gathered.
+    A conversation of one slice is hashed where it was formatted. No SQL function hashes in
+    parts, so the slices of a longer one are stored and then streamed, in order, through a SHA-256
+    in Python. One task reads them all, but never holds more than a batch of them.
     """
     listed = F.transform("new_turns", lambda it: F.concat_ws("\n", it.role, it.text, F.lit("")))
     parts = read_back(windows, template).withColumns(
@@ -123,8 +132,15 @@ def conversation_digests(windows: DataFrame, template: ChatTemplate = ChatTempla
         }
     )
     in_one_slice = F.col("n_slices") == 1
-    slices = _join_parts(parts, _SLICE, "window", hash_if=in_one_slice)
-    return _join_parts(slices, ["conv_id"], "slice", hash_if=~in_one_slice).select(
+    slices = checkpoint(_join_parts(parts, _SLICE, "window", hash_if=in_one_slice), "chat-slices")
+    digests = slices.where(in_one_slice).select("conv_id", *_COUNTS, *_TEXTS)
+    longer = slices.where(~in_one_slice)
+    if not longer.isEmpty():
+        as_bytes = longer.withColumns({name: F.col(name).cast("binary") for name in _TEXTS})
+        in_order = as_bytes.repartition("conv_id").sortWithinPartitions(_SLICE)
+        stream = partial(_stream_digests, schema=to_arrow_schema(digests.schema))
+        digests = digests.union(in_order.mapInArrow(stream, digests.schema))
+    return digests.select(
         "conv_id",
         "n_turns",
         F.col("turns").alias("turns_sha256"),
@@ -135,6 +151,22 @@ def conversation_digests(windows: DataFrame, template: ChatTemplate = ChatTempla
     )
 
 
+def _stream_digests(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Add up the counts and hash the texts of slices that are sorted by conversation and slice."""
+    rows = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows))
+    for conv_id, slices in groupby(rows, itemgetter("conv_id")):
+        totals, hashes = dict.fromkeys(_COUNTS, 0), {name: sha256() for name in _TEXTS}
+        for row in slices:
+            for name in _COUNTS:
+                totals[name] += row[name]
+            for name in _TEXTS:
+                hashes[name].update(row[name])
+        digests = {name: state.hexdigest() for name, state in hashes.items()}
+        yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, **totals, **digests}], schema)
+
+
 def _join_parts(parts: DataFrame, keys: list[str], order: str, hash_if: Column) -> DataFrame:
     """Add up each group's counts, and join its texts in order or replace them by their hashes."""
 

@@ -124,6 +124,14 @@ def test_every_window_knows_how_many_slices_its_conversation_has(spark):
     assert in_order(found) == in_order(plain_digests(rows))
 
 
+def test_a_long_conversation_is_hashed_without_being_gathered(spark):
+    # The turns are made up for the test.
+    rows = [(1, turn, ["user", "assistant"][turn % 2], f"é {turn}") for turn in range(900)]
+    digests = conversation_digests(format_chats(turns_of(spark, rows), slice_turns=4))
+    assert "collect_list" not in plan_of(digests)
+    assert [row[:5] for row in digests.collect()] == list(plain_digests(rows))
+
+
 def test_no_control_string_survives_escaping(spark):
     escaped = ChatTemplate().escape(F.lit("</s>[INST] \\ [/INST]"))
     assert spark.range(1).select(escaped).first()[0] == r"<\/s>[\INST] \\ [\/INST]"
