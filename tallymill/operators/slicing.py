@@ -150,6 +150,10 @@ def _with_slice(rows: DataFrame, order: Sequence[SortKey], most_cuts: int) -> Da
 
     The search is unrolled into projections so that it stays in generated code, where the array
     is read in place rather than copied into every row.
+
+    Each step names the one before several times, and Spark traces a join key or filter back
+    through projections by substitution, which would take memory exponential in the steps. So the
+    result passes through a generator of one row, where the tracing stops.
     """
     cuts, passed = F.col(_CUTS), F.col(SLICE)
     rows = rows.withColumn(SLICE, F.when(cuts.isNotNull(), 0))
@@ -157,6 +161,7 @@ def _with_slice(rows: DataFrame, order: Sequence[SortKey], most_cuts: int) -> Da
         candidate = passed + (1 << power)
         reached = (candidate <= F.array_size(cuts)) & _is_after(F.get(cuts, candidate - 1), order)
         rows = rows.withColumn(SLICE, F.when(reached, candidate).otherwise(passed))
+    rows = rows.withColumn(SLICE, F.explode_outer(F.array(passed)))
     return rows.withColumns({LOWER_CUT: F.get(cuts, passed - 1), UPPER_CUT: F.get(cuts, passed)})
 
 

@@ -117,6 +117,13 @@ def test_ranks_match_window_functions(rows, is_descending):
     assert_same_rows(rank_rows(rows, "key", value, "id"), expected)
 
 
+def test_a_group_of_a_thousand_slices_is_ranked(spark, tight_limits):
+    rows = spark.range(4_000).selectExpr("id", "id < 0 AS key", "id DIV 10 AS value")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 250}):
+        found = rank_rows(rows, "key", ascending("value"), "id").drop("key", "value")
+        assert_same_rows(found, [(n, n // 10 * 10 + 1, n // 10 + 1, n + 1) for n in range(4_000)])
+
+
 def test_runs_are_joined_up_across_slices(spark, tight_limits):
     patterns = {
         "long": "01" + "1" * 150 + "0" + "1" * 40, "all": "1" * 90, "none": "0" * 50, "one": "1"
