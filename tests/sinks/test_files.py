@@ -167,6 +167,16 @@ def test_sorted_files_follow_the_order_by_name(spark, tmp_path, tight_limits):
     assert stored == [(*row, place) for place, row in enumerate(expected, start=1)]
 
 
+def test_sorted_files_are_written_at_sparks_default_shuffle_width(spark, tmp_path, tight_limits):
+    rows = spark.range(2_000).selectExpr("id", "string(id % 3) AS key", "id % 7 AS value")
+    order = [ascending("key"), descending("value"), ascending("id")]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 200}):
+        written = layout.write_sorted_files(rows, tmp_path, order)
+    expected = sorted(range(2_000), key=lambda n: (n % 3, -(n % 7), n))
+    assert_same_rows(written.select("place", "id"), list(enumerate(expected, start=1)))
+    assert len(data_files(tmp_path)) == 200
+
+
 def test_large_keys_get_files_of_their_own(spark, tmp_path):
     rows = spark.range(200_000).select((F.col("id") % 4).alias("key"))
     with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": 1_000}):
