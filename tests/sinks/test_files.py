@@ -21,7 +21,7 @@ from tallymill.sinks.files import (
 from tallymill.sinks.partitioned import dated_folder, read_partitioned, write_partitioned
 from tallymill.sources.literal import literal_table
 from tests.support.awkward_tables import NAMES
-from tests.support.results import assert_same_rows, data_files, rows_of
+from tests.support.results import assert_same_rows, data_files, plan_of, rows_of
 from tests.support.samples import few_orders, skewed_rows
 
 
@@ -183,3 +183,31 @@ def test_large_keys_get_files_of_their_own(spark, tmp_path):
         layout.write_clustered_files(rows, tmp_path, 4, "key")
     keys = [pq.read_table(file)["key"].unique().to_pylist() for file in data_files(tmp_path)]
     assert sorted(keys) == [[0], [1], [2], [3]]
+
+
+@pytest.fixture
+def writer_plans(monkeypatch):
+    """The plans by which the layout's final files are written."""
+    plans, write_parquet = [], layout.write_parquet
+
+    def record(df, folder, **options):
+        plans.append(plan_of(df))
+        return write_parquet(df, folder, **options)
+
+    monkeypatch.setattr(layout, "write_parquet", record)
+    return plans
+
+
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_the_writers_of_a_few_even_files_read_no_shuffle(spark, tmp_path, writer_plans, tasks):
+    rows = spark.range(0, 1_000, 1, tasks).selectExpr("id DIV 900 AS mostly_equal")
+    assert_same_rows(layout.write_even_files(rows, tmp_path, 4), rows)
+    sizes = [pq.read_metadata(file).num_rows for file in data_files(tmp_path)]
+    assert sizes == pytest.approx([250] * 4, abs=tasks - 1)
+    assert "Exchange" not in writer_plans[0]
+
+
+def test_many_even_files(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 1)
+    assert_same_rows(layout.write_even_files(rows, tmp_path, 40), rows)
+    assert [pq.read_metadata(file).num_rows for file in data_files(tmp_path)] == [10] * 40
