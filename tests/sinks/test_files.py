@@ -211,3 +211,17 @@ def test_many_even_files(spark, tmp_path):
     rows = spark.range(0, 400, 1, 1)
     assert_same_rows(layout.write_even_files(rows, tmp_path, 40), rows)
     assert [pq.read_metadata(file).num_rows for file in data_files(tmp_path)] == [10] * 40
+
+
+@pytest.mark.parametrize("keys", [0, 1, 2, 30])
+def test_clustered_files_keep_their_numbers_without_a_shuffle(spark, tmp_path, writer_plans, keys):
+    rows = spark.range(10 * keys).selectExpr("id", "id DIV 10 AS key")
+    written = layout.with_file_no(layout.write_clustered_files(rows, tmp_path, 4, "key"))
+    assert_same_rows(written, rows.selectExpr("*", "pmod(hash(key), 4) + 1"))
+    assert "Exchange" not in writer_plans[0]
+
+
+def test_the_writers_of_compacted_files_read_no_shuffle(spark, tmp_path, writer_plans):
+    written = layout.write_compacted_files(spark.range(0, 60, 1, 6), tmp_path, 2)
+    assert_same_rows(layout.with_file_no(written), [(n, n // 10 % 2 + 1) for n in range(60)])
+    assert "Exchange" not in writer_plans[0]
