@@ -1,8 +1,12 @@
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallymill.llm.batches import offsets_of
-from tallymill.llm.bm25 import IndexShard, QueryBatch, inverse_frequencies, postings
+from tallymill.llm import retrieval
+from tallymill.llm.batches import offsets_of, pack_binary, unpack_binary
+from tallymill.llm.bm25 import IndexShard, QueryBatch, Scorer, inverse_frequencies, postings
 from tallymill.llm.retrieval import CorpusIndex
 
 VOCABULARY = 5_000
@@ -53,3 +57,53 @@ def test_neighbours_are_those_of_brute_force(spark, depth):
         scores = plain.search(np.unique(documents[seed]))
         assert allowed[hits].all() and len(set(hits)) == len(hits)
         np.testing.assert_allclose(scores[hits], np.sort(scores[allowed])[::-1][:depth], rtol=1e-5)
+
+
+def with_whole_weights(documents):
+    """Whole numbers add up exactly, and give many ties."""
+    terms, offsets = np.concatenate(documents), offsets_of([len(each) for each in documents])
+    return terms, np.random.default_rng(1).integers(1, 4, len(terms)).astype(np.float32), offsets
+
+
+def with_odd_texts(documents):
+    """Add texts in two languages, texts of one term and copies."""
+    mixed = [np.concatenate(documents[n : n + 2]) for n in range(30)]
+    short = [each[-1:] for each in documents[:30]] + [each[:1] for each in documents[:30]]
+    return [np.unique(each) for each in documents + mixed + short + documents[:1] * 30]
+
+
+@pytest.mark.parametrize("inside", [True, False])
+def test_no_score_exceeds_its_bound(inside):
+    documents = with_odd_texts(in_three_languages(300))
+    batch, weighted = QueryBatch(documents, VOCABULARY), with_whole_weights(documents)
+    for family in range(3):
+        queries = batch.members(family, inside)
+        by_query, by_document = batch.bounds(family, queries, weighted)
+        scores = batch.scorer(family, queries).scores(*weighted)
+        assert (scores <= by_document[:, None] + by_query).all()
+
+
+@pytest.mark.parametrize("shard_bytes", [2**18, 2**24])
+def test_hopeless_pairs_are_not_scored_and_no_hit_is_lost(monkeypatch, shard_bytes):
+    documents = with_odd_texts(in_three_languages(3_000))
+    (terms, weights, offsets), numbers = with_whole_weights(documents), np.arange(len(documents))
+    columns = {"terms": pack_binary(terms, offsets), "weights": pack_binary(weights, offsets)}
+    stored = pa.table({"document": numbers, **columns}).take(numbers[::-1]).to_batches(700)
+    scored, scores_of, queries = [], Scorer.scores, documents[::7]
+
+    def counted(*args, **options):
+        scored.append((scores := scores_of(*args, **options)).size)
+        return scores
+
+    monkeypatch.setattr(Scorer, "scores", counted)
+    monkeypatch.setattr(retrieval, "_SLICE_ROWS", 50)
+    monkeypatch.setattr(retrieval, "_SHARD_BYTES", shard_bytes, raising=False)
+    request = SimpleNamespace(value=(QueryBatch(queries, VOCABULARY), np.packbits(numbers >= 0)))
+    (found,) = retrieval._search(iter(stored), request, terms.dtype, 10)
+    hits, _ = unpack_binary(found.sort_by("query")["hits"], np.int64)
+
+    held = np.zeros((VOCABULARY, len(documents)), np.int8)
+    held[terms, numbers.repeat(np.diff(offsets))] = weights
+    expected = [(-held[query].sum(axis=0)).argsort(kind="stable")[:10] for query in queries]
+    assert np.array_equal(np.sort(~hits.reshape(-1, 10)) % 2**32, expected)
+    assert sum(scored) < 0.5 * len(queries) * len(documents)
