@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tallymill.llm import packing
 from tallymill.llm.batches import offsets_of
 from tallymill.llm.bm25 import IndexShard, inverse_frequencies
 from tallymill.llm.packing import ID_TYPE, assemble_sequences, pack_documents, retrieval_order
@@ -155,6 +156,28 @@ def test_copies_of_one_document_that_exceed_a_shard_still_fill_their_windows(spa
     assert filled == [8, 8, 8, 3]
 
 
+def test_a_large_corpus_asks_in_large_batches_and_hands_its_layout_over_in_parts():
+    documents, asked = 300_000, []
+
+    def neighbours(seeds, allowed, depth):
+        asked.append(len(seeds))
+        return list(np.flatnonzero(allowed)[::-1][: len(seeds), None])
+
+    layout = packing._Layout(np.full(documents, 4), np.arange(documents), 8)
+    parts = list(layout.fill(neighbours, 2**16))
+    assert max(asked) == 16_384 and len(asked) < 20
+    assert 1 < len(parts) < 10 and max(map(len, parts)) < 100_000
+    assert np.array_equal(np.sort(np.concatenate(parts)[:, 0]), np.flatnonzero(layout.left == 0))
+
+
+def test_a_layout_that_is_stored_in_parts_gives_the_same_pieces(spark, monkeypatch):
+    docs = corpus(spark, [(n, prose(n, 10)) for n in range(16)])
+    at_once = pack_documents(docs, 64, shard_tokens=300).collect()
+    monkeypatch.setattr(packing, "_HELD_RUNS", 1)
+    assert len({piece.sequence_id >> 32 for piece in at_once}) > 2
+    assert sorted(pack_documents(docs, 64, shard_tokens=300).collect()) == sorted(at_once)
+
+
 @pytest.mark.parametrize(("text", "padding"), [("a b", 5), ("a b c", 0)])
 def test_sequences_are_padded_unless_at_a_power_of_two(spark, tokenizer, text, padding):
     pieces = pack_documents(corpus(spark, [(1, text)]), 8)

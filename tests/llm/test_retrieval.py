@@ -107,3 +107,66 @@ def test_hopeless_pairs_are_not_scored_and_no_hit_is_lost(monkeypatch, shard_byt
     expected = [(-held[query].sum(axis=0)).argsort(kind="stable")[:10] for query in queries]
     assert np.array_equal(np.sort(~hits.reshape(-1, 10)) % 2**32, expected)
     assert sum(scored) < 0.5 * len(queries) * len(documents)
+
+
+def pairs_scored(monkeypatch, documents, queries):
+    """Search documents whose terms all weigh 1, check the ten best hits and count the work."""
+    terms, offsets = np.concatenate(documents), offsets_of([len(each) for each in documents])
+    weights, numbers = np.ones(len(terms), np.float32), np.arange(len(documents))
+    columns = {"terms": pack_binary(terms, offsets), "weights": pack_binary(weights, offsets)}
+    stored = pa.record_batch({"document": numbers, **columns})
+    scored, scores_of = [], Scorer.scores
+
+    def counted(*args, **options):
+        scored.append((scores := scores_of(*args, **options)).size)
+        return scores
+
+    monkeypatch.setattr(Scorer, "scores", counted)
+    monkeypatch.setattr(retrieval, "_SLICE_ROWS", 60)
+    request = SimpleNamespace(value=(QueryBatch(queries, VOCABULARY), np.packbits(numbers >= 0)))
+    (found,) = retrieval._search(iter([stored]), request, terms.dtype, 10)
+    hits, _ = unpack_binary(found.sort_by("query")["hits"], np.int64)
+
+    overlaps = [np.add.reduceat(weights * np.isin(terms, query), offsets[:-1]) for query in queries]
+    expected = [(-overlap).argsort(kind="stable")[:10] for overlap in overlaps]
+    assert np.array_equal(np.sort(~hits.reshape(-1, 10)) % 2**32, expected)
+    return sum(scored)
+
+
+def of_one_language(sizes):
+    """Distinct token ids made up for the test, all from the same hundred."""
+    chance = np.random.default_rng(0)
+    return [np.sort(chance.permutation(100)[:size]).astype(np.uint16) for size in sizes]
+
+
+def test_the_first_hits_rule_out_weak_documents_of_the_same_language_and_shard(monkeypatch):
+    documents = of_one_language([20] * 940 + [90] * 60)
+    assert pairs_scored(monkeypatch, documents, documents[-20:]) == 60 * 20
+
+
+def test_repeated_documents_are_scored_once_and_all_are_hits(monkeypatch):
+    distinct = of_one_language([90] * 100)
+    documents = [each for each in distinct for _ in range(3)]
+    assert pairs_scored(monkeypatch, documents, distinct[:20]) == 100 * 20
+
+
+def test_a_ranking_ends_where_a_task_may_have_held_back_better_hits():
+    def hits(*scores):
+        """Each document has its score as its number."""
+        return np.array([score << 32 | ~score % 2**32 for score in scores], np.int64).tobytes()
+
+    parts = [[hits(9, 7, 8), hits(10, 2, 1)], [hits(9, 7), hits(10, 1)], [hits(9), hits(3, 1, 2)]]
+    (merged,) = retrieval._merge([pa.record_batch({"query": [0, 1, 2], "parts": parts})], 6, 3)
+    ranked = [np.frombuffer(each, np.uint32).tolist() for each in merged["documents"].to_pylist()]
+    assert ranked == [[10, 9, 8, 7], [10, 9, 7, 1], [9, 3, 2, 1]]
+
+
+def test_tasks_that_keep_only_their_share_still_give_the_head_of_the_ranking(spark):
+    documents = in_three_languages(900)
+    stored, plain = indexes_of(spark, documents)
+    seeds, allowed = np.arange(300) // 3, np.arange(900) % 7 > 0
+    for seed, hits in zip(seeds, stored.neighbours(seeds, allowed, 200, None), strict=True):
+        scores = plain.search(np.unique(documents[seed]))
+        assert allowed[hits].all() and 50 <= len(set(hits)) == len(hits) <= 200
+        best = np.sort(scores[allowed])[::-1][: len(hits)]
+        np.testing.assert_allclose(scores[hits], best, rtol=1e-5)
