@@ -5,9 +5,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tallymill.llm import suffix_dedup
 from tallymill.llm.prefix_free import Parser
 from tallymill.llm.suffix_dedup import remove_repeated_strings
-from tests.llm.corpora import corpus, in_order, odd_rows, prose
+from tests.llm.corpora import assert_native, corpus, in_order, odd_rows, prose
 
 
 def brute_force(rows, size):
@@ -75,5 +76,28 @@ def test_long_periodic_texts_where_every_position_may_be_a_trigger(spark):
     ]
 
 
+def test_texts_reach_python_only_in_small_batches(spark, monkeypatch):
+    parse = suffix_dedup._parse
+
+    def checked(batches, parser):
+        for batch in batches:
+            if batch.nbytes > 2**21:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from parse([batch], parser)
+
+    monkeypatch.setattr(suffix_dedup, "_parse", checked)
+    text = prose("copied", 15_000)
+    cleaned = remove_repeated_strings(corpus(spark, [(n, text) for n in range(60)], 1))
+    assert_native(cleaned)
+    found = [(row.spans, bytes(row.kept)) for row in cleaned.select("spans", "kept").collect()]
+    assert found == [([(0, len(text.encode()))], b"")] * 60
+
+
+def test_a_text_with_thousands_of_spans_that_end_inside_characters(spark):
+    chance = random.Random(2)
+    signs = ["".join(map(chr, chance.sample(range(0x4E00, 0x5E00), 4))) for _ in range(3000)]
+    assert_equals_brute_force(spark, [(1, "the same few words".join(signs))], 16)
+
+
 def test_empty_table(spark):
     assert remove_repeated_strings(corpus(spark, [])).collect() == []
