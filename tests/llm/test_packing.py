@@ -2,7 +2,7 @@ import math
 import os
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +48,24 @@ def test_every_ordinary_character_is_split_as_the_tokenizer_splits_it(encoder, t
     assert_same_ids(encoder, tokenizer, [f"a{c}'s 1{c}1 {c}{c}.{c}\n\n{c}" for c in characters])
 
 
+def test_every_run_of_blanks_is_split_as_the_tokenizer_splits_it(encoder, tokenizer):
+    runs = ["".join(run) for size in range(5) for run in product(" \n\x0b\x85\xa0", repeat=size)]
+    sides = ["", "a", "à", "."]
+    assert_same_ids(encoder, tokenizer, list(map("".join, product(sides, runs, sides))))
+
+
+def test_plain_words_are_encoded_in_one_stretch(encoder, tokenizer, monkeypatch):
+    encode, stretches = encoder._fast.encode_to_numpy, []
+
+    def counted(text, **options):
+        stretches.append(text.count("\uffff") + 1)
+        return encode(text, **options)
+
+    monkeypatch.setattr(encoder._fast, "encode_to_numpy", counted)
+    assert_same_ids(encoder, tokenizer, [prose(0, 1000)])
+    assert stretches == [1]
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert_same_ids(Encoder(**read_tokenizer(path)), Tokenizer.from_file(path), ["Two  Words", ""])
