@@ -196,6 +196,23 @@ def test_a_layout_that_is_stored_in_parts_gives_the_same_pieces(spark, monkeypat
     assert sorted(pack_documents(docs, 64, shard_tokens=300).collect()) == sorted(at_once)
 
 
+def test_later_searches_read_fewer_documents_and_give_the_same_pieces(spark, monkeypatch):
+    docs = corpus(spark, [(n, prose(n, 5 + n % 11)) for n in range(30)])
+    from_whole_index = pack_documents(docs, 64, shard_tokens=1).collect()
+    neighbours, read = packing.CorpusIndex.neighbours, []
+
+    def counted(index, *args, **options):
+        read.append(index._postings.count())
+        return neighbours(index, *args, **options)
+
+    monkeypatch.setattr(packing.CorpusIndex, "neighbours", counted)
+    monkeypatch.setattr("tallymill.llm.retrieval._SHRINK_ROWS", 1, raising=False)
+    assert sorted(pack_documents(docs, 64, shard_tokens=1).collect()) == sorted(from_whole_index)
+    sizes = list(dict.fromkeys(read))
+    assert sizes[0] == 30 and len(sizes) > 2
+    assert all(3 * later <= earlier for earlier, later in pairwise(sizes))
+
+
 @pytest.mark.parametrize(("text", "padding"), [("a b", 5), ("a b c", 0)])
 def test_sequences_are_padded_unless_at_a_power_of_two(spark, tokenizer, text, padding):
     pieces = pack_documents(corpus(spark, [(1, text)]), 8)

@@ -59,6 +59,20 @@ def test_neighbours_are_those_of_brute_force(spark, depth):
         np.testing.assert_allclose(scores[hits], np.sort(scores[allowed])[::-1][:depth], rtol=1e-5)
 
 
+def test_a_shrunken_index_holds_just_the_needed_documents_and_stays_exact(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "_SHRINK_ROWS", 1)
+    documents = in_three_languages(900)
+    stored, plain = indexes_of(spark, documents)
+    needed, allowed = np.arange(900) % 7 == 3, np.arange(900) % 14 == 3
+    stored.shrink_to(needed)
+    seeds = np.flatnonzero(needed)
+    assert sorted(row.document for row in stored._postings.collect()) == seeds.tolist()
+    for seed, hits in zip(seeds, stored.neighbours(seeds, allowed, 10, None), strict=True):
+        scores = plain.search(np.unique(documents[seed]))
+        assert allowed[hits].all()
+        np.testing.assert_allclose(scores[hits], np.sort(scores[allowed])[::-1][:10], rtol=1e-5)
+
+
 def with_whole_weights(documents):
     """Whole numbers add up exactly, and give many ties."""
     terms, offsets = np.concatenate(documents), offsets_of([len(each) for each in documents])
